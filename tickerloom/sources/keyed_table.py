@@ -1,0 +1,60 @@
+"""A stored table that is updated by key at the cost of the change, not of the table."""
+
+from __future__ import annotations
+
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import DataFrame
+
+from tickerloom.operators.keyed import last_per_key
+from tickerloom.sources.store import StoredTable
+
+# Readers merge at most this many updates before they are folded into one.
+_MAX_UPDATES = 24
+
+
+class KeyedTable:
+    """An update appends new versions of rows, and a read keeps the newest version of each key."""
+
+    def __init__(self, table: StoredTable, key: Sequence[str]):
+        self.table = table
+        self._key = tuple(key)
+
+    def read(self, matching: DataFrame | None = None, without: Sequence[str] = ()) -> DataFrame:
+        """The current rows, or just those that agree with ``matching`` on its key columns.
+
+        Columns in ``without`` are dropped before versions are merged, and so are never read.
+        """
+        versions = self.table.read().drop(*without)
+        columns = [name for name in versions.columns if name != "_version"]
+        if matching is not None:
+            versions = versions.join(matching, matching.columns, "left_semi")
+        if len(self.table.folders) > 1:
+            versions = last_per_key(versions, self._key, ["_version"])
+        return versions.selectExpr(*columns)
+
+    def reset(self, rows: DataFrame) -> None:
+        """Make these rows, one per key, the whole table."""
+        self.table.replace(self._versioned(rows))
+
+    def upsert(
+        self,
+        rows: DataFrame,
+        progress: Mapping[str, int] | None = None,
+        *,
+        unlisted: Sequence[str] = (),
+    ) -> DataFrame:
+        """Insert or replace these rows, one per key, in one commit. Returns them as written.
+
+        ``unlisted`` columns are written and returned, but do not become columns of the table.
+        """
+        if len(self.table.folders) >= _MAX_UPDATES:
+            self.reset(self.read())
+        versioned = self._versioned(rows)
+        folder = self.table.write(versioned)
+        columns = {name: kind for name, kind in versioned.dtypes if name not in unlisted}
+        self.table.commit([folder], columns, progress)
+        return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+    def _versioned(self, rows: DataFrame) -> DataFrame:
+        return rows.selectExpr("*", f"{self.table.version + 1}L AS _version")
