@@ -28,6 +28,11 @@ def duckdb_over(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def query_duckdb(sql: str, data_dir: str) -> list[tuple]:
+    with duckdb_over(data_dir) as connection:
+        return connection.sql(sql).fetchall()
+
+
 def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
     """The same columns, types and rows in any order. Only doubles may differ, by rounding."""
     with duckdb_over(data_dir) as connection:

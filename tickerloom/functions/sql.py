@@ -15,7 +15,8 @@ def named(**expressions: str) -> list[Column]:
 
 def literal(text: str) -> str:
     """A string literal that holds exactly this text."""
-    escaped = text.replace("\\", "\\\\").replace("'", "\\'")
+    # Spark would also replace ${name} with a setting or an environment variable.
+    escaped = text.replace("\\", "\\\\").replace("'", "\\'").replace("${", "$\\{")
     return f"'{escaped}'"
 
 

@@ -78,10 +78,8 @@ class StagingArea:
         )
 
     def _rows_of(self, table: LoadedTable) -> DataFrame:
-        own_files = " OR ".join(
-            f"endswith(file_name, '_{dataset}.csv')" for dataset in feeds.datasets_of([table])
-        )
-        return staged.data_rows(staged.with_header(self.files().where(own_files)))
+        own_files = self.files().where(staged.names_dataset(table))
+        return staged.data_rows(staged.with_header(own_files))
 
 
 def collect(

@@ -80,6 +80,7 @@ def load_runs(
     files: DataFrame | str,
     tables: Sequence[LoadedTable] = LOADED_TABLES,
     *,
+    takes: Callable[[LoadedTable], str] = staged.matches_pattern,
     rules: Sequence[str] = tuple(staged.ROW_RULES),
     before_each: Callable[[Load], None] | None = None,
 ) -> list[Load]:
@@ -87,14 +88,15 @@ def load_runs(
 
     A load that committed earlier is never applied again and is left out of the result, so a
     stopped job is resumed by calling this once more. ``before_each`` is called just before each
-    load is settled; if it raises, the job stops there.
+    load is settled; if it raises, the job stops there. ``takes`` says which file names a table
+    takes, and ``rules`` which of the row rules apply.
     """
     if isinstance(files, str):
         files = read_staged_files(store.spark, files)
     done = {table.name: committed_runs(store, table) for table in tables}
 
     offered = staged.offered_rows(
-        _pending_files(files, tables, done), rules=rules, keep_empty_files=True
+        _pending_files(files, tables, takes, done), rules=rules, keep_empty_files=True
     )
     offered = offered.drop("line", "amount_texts").persist()
     try:
@@ -184,14 +186,17 @@ def holdings(store: Store) -> DataFrame:
 
 
 def _pending_files(
-    files: DataFrame, tables: Sequence[LoadedTable], done: dict[str, set[date]]
+    files: DataFrame,
+    tables: Sequence[LoadedTable],
+    takes: Callable[[LoadedTable], str],
+    done: dict[str, set[date]],
 ) -> DataFrame:
     """The routed files of uncommitted loads. Other files stay, emptied, to announce their run."""
     unfinished = files.where(f"NOT {in_runs(set.intersection(*done.values()))}")
     is_pending = " OR ".join(
         f"(table_name = {literal(name)} AND NOT {in_runs(runs)})" for name, runs in done.items()
     )
-    return staged.route_files(unfinished, tables, keep_unrouted=True).selectExpr(
+    return staged.route_files(unfinished, tables, takes=takes, keep_unrouted=True).selectExpr(
         *staged.FILE_COLUMNS,
         f"IF({is_pending}, table_name, '{staged.UNROUTED}') AS table_name",
         f"IF({is_pending}, body, '') AS body",

@@ -1,4 +1,4 @@
-"""The as-of join: match each row with the nearest row of another table in time."""
+"""The as-of join: match each row with the latest row of another table up to its time."""
 
 from __future__ import annotations
 
@@ -9,19 +9,11 @@ from pyspark.sql import DataFrame
 from tickerloom.operators.keyed import union_all
 
 
-def asof_join(
-    rows: DataFrame,
-    lookups: Mapping[str, DataFrame],
-    key: str,
-    time: str,
-    *,
-    forward: bool = False,
-) -> DataFrame:
+def asof_join(rows: DataFrame, lookups: Mapping[str, DataFrame], key: str, time: str) -> DataFrame:
     """Add one struct column per lookup: its row of the same key that is in force at ``time``.
 
-    That is the latest row at or before the time or, with ``forward``, the earliest at or after
-    it; null if there is none. A lookup has the ``key`` and ``time`` columns and at most one row
-    for each pair of them. Rows with a null key are left out.
+    That is the latest row at or before the time, or null. A lookup has the ``key`` and ``time``
+    columns and at most one row for each pair of them. Rows with a null key are left out.
 
     All inputs are stacked and sorted in one shuffle, so no row is paired with more than its
     match. A key's rows meet in one task: use it for calendars, not for unbounded event logs.
@@ -36,7 +28,7 @@ def asof_join(
         ]
     ).where(f"{key} IS NOT NULL")
     so_far = (
-        f"PARTITION BY {key} ORDER BY {time} {'DESC' if forward else 'ASC'}, _is_input "
+        f"PARTITION BY {key} ORDER BY {time}, _is_input "
         "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
     )
     matches = [f"last({name}, true) OVER ({so_far}) AS {name}" for name in lookups]

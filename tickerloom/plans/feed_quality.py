@@ -5,9 +5,10 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tickerloom.functions.numbers import is_finite, percent
-from tickerloom.functions.sql import literal, literals, named
+from tickerloom.functions.sql import literal, named
 from tickerloom.operators.keyed import union_all
 from tickerloom.plans import feeds, staged
 from tickerloom.schema import LOADED_TABLES, PRICE_FEED, STAGED_FILES, STATEMENT_FEED, Table
@@ -148,9 +149,9 @@ def frequent_feed_tickers(price_feed: DataFrame, min_share: float = 0.01) -> Dat
     frequent one. Only they are then counted, so nothing is shuffled per ticker.
     """
     candidates = price_feed.stat.freqItems(["ticker"], min_share / 2).first()[0]
-    candidate = f"IF(ticker IN ({literals(candidates) or 'NULL'}), ticker, NULL)"
+    ticker = F.col("ticker")
     return (
-        price_feed.groupBy(*named(ticker=candidate))
+        price_feed.groupBy(F.when(ticker.isin(candidates), ticker).alias("ticker"))
         .agg(*named(row_estimate="count(*)"))
         .selectExpr("*", "sum(row_estimate) OVER () AS total_rows")
         .where(f"ticker IS NOT NULL AND row_estimate >= {min_share} * total_rows")

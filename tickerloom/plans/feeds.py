@@ -27,7 +27,6 @@ STATEMENT = ("ticker", "kind", "period_type")
 STATEMENT_RESPONSE = (*STATEMENT, *RESPONSE_ORDER)
 FIGURE_KEY = ("ticker", "period_type", "period_date", "measure")
 
-# A dataset is what one request asks for: prices, or one kind of statement at one frequency.
 STATEMENT_DATASET = "concat(kind, '_', period_type)"
 HAS_PERIOD = "(exists(cells, cell -> cell.period_end IS NOT NULL) IS TRUE)"
 
@@ -40,13 +39,6 @@ _MEASURES = ", ".join(
 )
 
 
-def datasets_of(tables: Sequence[LoadedTable]) -> list[str]:
-    """The names of the datasets that fill these tables."""
-    statements = [table for table in tables if table is not PRICES]
-    prices = [PRICES.kind] if PRICES in tables else []
-    return prices + [f"{table.kind}_{period}" for table in statements for period in PERIOD_TYPES]
-
-
 def bars(price_feed: DataFrame) -> DataFrame:
     """Every delivered bar, dated by the exchange's own calendar day and with NaN as null."""
     return price_feed.selectExpr(
@@ -162,5 +154,5 @@ def statement_responses(statement_feed: DataFrame) -> DataFrame:
 
 def expected_datasets(tickers: DataFrame, tables: Sequence[LoadedTable]) -> DataFrame:
     """One row per ticker and dataset that a complete collection delivers."""
-    datasets = f"array({literals(datasets_of(tables))})"
-    return tickers.selectExpr("ticker", f"explode({datasets}) AS dataset")
+    datasets = literals(dataset for table in tables for dataset in table.datasets)
+    return tickers.selectExpr("ticker", f"explode(array({datasets})) AS dataset")

@@ -47,13 +47,27 @@ ROW_RULES = {
 UNKNOWN_TICKER = "unknown_ticker"
 
 
+def matches_pattern(table: LoadedTable) -> str:
+    """True for every file name that a table takes, stray copies included."""
+    return f"file_name RLIKE r'{table.file_pattern}'"
+
+
+def names_dataset(table: LoadedTable) -> str:
+    """True only for the names that a collection gives to the table's files."""
+    return " OR ".join(f"endswith(file_name, '_{dataset}.csv')" for dataset in table.datasets)
+
+
 def route_files(
-    files: DataFrame, tables: Sequence[LoadedTable] = LOADED_TABLES, *, keep_unrouted: bool = False
+    files: DataFrame,
+    tables: Sequence[LoadedTable] = LOADED_TABLES,
+    *,
+    takes: Callable[[LoadedTable], str] = matches_pattern,
+    keep_unrouted: bool = False,
 ) -> DataFrame:
-    """One row per file and ``table_name`` whose pattern its name matches."""
+    """One row per file and ``table_name`` that takes it. The name alone decides."""
     if not keep_unrouted:
-        files = files.where(_is_routed(tables))
-    targets = names_where({table.name: _is_routed([table]) for table in tables})
+        files = files.where(" OR ".join(map(takes, tables)))
+    targets = names_where({table.name: takes(table) for table in tables})
     return files.selectExpr("*", f"explode_outer({targets}) AS target").selectExpr(
         *files.columns, f"coalesce(target, '{UNROUTED}') AS table_name"
     )
@@ -99,7 +113,8 @@ def scan_mixed_csv(files: DataFrame) -> DataFrame:
 
 def ticker_cells(files: DataFrame) -> DataFrame:
     """The ``ticker`` cell and ``run_date`` of every data row in a file that some table takes."""
-    bound = with_header(files.where(_is_routed(LOADED_TABLES))).selectExpr(
+    routed = files.where(" OR ".join(map(matches_pattern, LOADED_TABLES)))
+    bound = with_header(routed).selectExpr(
         "run_date", "data_lines", f"{position_of('header', literal('ticker'))} AS ticker_at"
     )
     return data_rows(bound).selectExpr("run_date", f"{cell_at('cells', 'ticker_at')} AS ticker")
@@ -196,7 +211,3 @@ def conform_rows(files: DataFrame, table: LoadedTable) -> DataFrame:
     """A dry run of one table's load: every offered row, valid or not, in the table's columns."""
     offered = offered_rows(route_files(files, [table]))
     return offered.selectExpr("file_id", "row_no", *table_columns(table))
-
-
-def _is_routed(tables: Sequence[LoadedTable]) -> str:
-    return " OR ".join(f"file_name RLIKE r'{table.file_pattern}'" for table in tables)

@@ -67,7 +67,7 @@ class LoadedTable(FactTable):
     """A fact table that is filled from staged CSV files."""
 
     kind: str
-    """The dataset's name in the feeds and in file names."""
+    """The table's name in the feeds and in file names."""
 
     labels: Mapping[str, str]
     """For each decimal column, the label it has in the vendor's data."""
@@ -81,6 +81,13 @@ class LoadedTable(FactTable):
     headline: str
     """The column that stands for the table in load summaries."""
 
+    @property
+    def datasets(self) -> list[str]:
+        """What one request asks the vendor for: prices, or one statement at one frequency."""
+        if "period_type" not in self.key:
+            return [self.kind]
+        return [f"{self.kind}_{period_type}" for period_type in PERIOD_TYPES]
+
 
 _PERIOD_COLUMNS = {
     "id": "bigint",

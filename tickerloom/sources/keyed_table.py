@@ -9,16 +9,17 @@ from pyspark.sql import DataFrame
 from tickerloom.operators.keyed import last_per_key
 from tickerloom.sources.store import StoredTable
 
-# Readers merge at most this many updates before they are folded into one.
-_MAX_UPDATES = 24
-
 
 class KeyedTable:
-    """An update appends new versions of rows, and a read keeps the newest version of each key."""
+    """An update appends new versions of rows, and a read keeps the newest version of each key.
+
+    Once readers have ``max_updates`` updates to merge, the next update first folds them into one.
+    """
 
-    def __init__(self, table: StoredTable, key: Sequence[str]):
+    def __init__(self, table: StoredTable, key: Sequence[str], max_updates: int = 24):
         self.table = table
         self._key = tuple(key)
+        self._max_updates = max_updates
 
     def read(self, matching: DataFrame | None = None, without: Sequence[str] = ()) -> DataFrame:
         """The current rows, or just those that agree with ``matching`` on its key columns.
@@ -48,7 +49,7 @@ class KeyedTable:
 
         ``unlisted`` columns are written and returned, but do not become columns of the table.
         """
-        if len(self.table.folders) >= _MAX_UPDATES:
+        if len(self.table.folders) >= self._max_updates:
             self.reset(self.read())
         versioned = self._versioned(rows)
         folder = self.table.write(versioned)

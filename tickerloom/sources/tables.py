@@ -55,19 +55,25 @@ def require_columns(rows: DataFrame, required: Iterable[str], source: str) -> No
         raise ValueError(f"{source} lacks the required columns {', '.join(missing)}.")
 
 
-def working_store(spark: SparkSession, data_dir: str, *tables: Table) -> Store:
-    """A new store in scratch space that starts out with these tables of a data folder.
+def take_over(store: Store, data_dir: str, tables: Iterable[Table]) -> None:
+    """Start tables of a store from those of a data folder.
 
-    It refers to their files in place, so it costs no copy and jobs leave the folder unchanged.
+    The store refers to their files in place, so this costs no copy and leaves the folder as it is.
     """
-    source, store = Store(spark, data_dir), Store(spark, scratch_folder(spark, "store"))
+    source = Store(store.spark, data_dir)
 
-    def take_over(table: Table) -> None:
+    def start(table: Table) -> None:
         original = source[table]
         if original.exists:
             store[table].commit(original.folders, original.columns, original.progress)
         else:
             store[table].adopt(parquet_path(data_dir, table))
 
-    concurrently(spark, take_over, tables)
+    concurrently(store.spark, start, tables)
+
+
+def working_store(spark: SparkSession, data_dir: str, *tables: Table) -> Store:
+    """A new store in scratch space that starts out with these tables of a data folder."""
+    store = Store(spark, scratch_folder(spark, "store"))
+    take_over(store, data_dir, tables)
     return store
