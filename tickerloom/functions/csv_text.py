@@ -12,7 +12,7 @@ _CELL = r'("[^"]*+(?:""[^"]*+)*+"|[^,]*+),'
 
 def split_lines(body: str) -> str:
     """The non-empty lines of a file, which end in LF or CRLF."""
-    return rf"array_remove(split({body}, r'\r?\n'), '')"
+    return rf"array_remove(split(replace({body}, '\r\n', '\n'), '\n'), '')"
 
 
 def first_line(body: str) -> str:

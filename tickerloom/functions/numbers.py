@@ -71,6 +71,13 @@ def fraction(numerator: str, divisor: str) -> str:
     return f"try_divide(double({numerator}), double({divisor}))"
 
 
+def quantile(ascending: str, share: float) -> str:
+    """An interpolated quantile of a short sorted array of doubles; null if it is empty."""
+    place = f"((size({ascending}) - 1) * {share}D)"
+    below, above = (f"get({ascending}, int({side}({place})))" for side in ("floor", "ceil"))
+    return f"({below} + ({above} - {below}) * ({place} - floor({place})))"
+
+
 def shortest_text(double: str) -> str:
     """The shortest decimal text that stands for a double.
 
@@ -90,7 +97,17 @@ def shortest_text(double: str) -> str:
 
 def as_money(double: str) -> str:
     """A double rounded to cents; null if it is not finite or too large for a money column."""
-    return f"try_cast({shortest_text(double)} AS {MONEY})"
+    # Most amounts are whole, and those convert without the slow detour through text.
+    is_whole = f"abs({double}) < 1e15 AND {double} = rint({double})"
+    return (
+        f"CASE WHEN {is_whole} THEN try_cast(bigint({double}) AS {MONEY}) "
+        f"WHEN {fits_money(double)} THEN try_cast({shortest_text(double)} AS {MONEY}) END"
+    )
+
+
+def fits_money(double: str) -> str:
+    """True if the double is not null as money. Cheaper than converting it."""
+    return f"abs({double}) < 1e18"
 
 
 def as_price(double: str) -> str:

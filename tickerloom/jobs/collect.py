@@ -15,11 +15,12 @@ from pyspark.sql import DataFrame, SparkSession
 from tickerloom.functions.csv_text import cell_at, position_of, to_cell, to_line
 from tickerloom.functions.numbers import shortest_text
 from tickerloom.functions.sql import literal, literals, named
-from tickerloom.operators.keyed import last_per_key, union_all
+from tickerloom.operators.keyed import fresh_key, last_per_key, union_all
 from tickerloom.plans import feeds, staged
 from tickerloom.plans.feeds import RESPONSE_ORDER
 from tickerloom.schema import LOADED_TABLES, PERIOD_KEY, PRICE_COLUMNS, PRICES, LoadedTable
-from tickerloom.sources.staging import read_staged_files, write_named_files
+from tickerloom.sources.keyed_table import KeyedTable
+from tickerloom.sources.staging import read_named_files, write_named_files
 from tickerloom.sources.store import Store
 
 log = logging.getLogger(__name__)
@@ -27,7 +28,7 @@ log = logging.getLogger(__name__)
 _RESPONSE = ("ticker", "dataset", *RESPONSE_ORDER)
 _FILE = ("subfolder", "ticker", "dataset")
 # A price file is built in pieces of at most 2^14 consecutive bar ids.
-_PIECE_BITS = 14
+_PIECE_NO = "shiftright(bar_id, 14)"
 
 
 class StagingArea:
@@ -36,20 +37,21 @@ class StagingArea:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
-        self.log = Store(spark, f"{self.path}/_log")
+        records = Store(spark, f"{self.path}/_log")
+        self.response_log = records["responses"]
+        self.file_log = KeyedTable(records["files"], key=_FILE)
 
-    def files(self, runs: Sequence[date] | None = None) -> DataFrame:
-        """The staged files, or those in some runs' subfolders, ready to be loaded."""
-        return read_staged_files(self.spark, self.path, only_runs=runs)
+    def files(self, condition: str = "true") -> DataFrame:
+        """The staged files whose listing meets a condition, with their content."""
+        return read_named_files(self.listing().where(condition), self.path)
 
     def listing(self) -> DataFrame:
         """Per staged file: the response it holds, its number of rows and their range of dates."""
-        entries = self.log["files"].read()
-        return last_per_key(entries, _FILE, ["collection_no"]).drop("collection_no")
+        return self.file_log.read()
 
     def skipped(self) -> DataFrame:
         """What gave no file: each ``empty`` response, and each ticker's ``absent`` datasets."""
-        responses = self.log["responses"].read().where("outcome <> 'staged'")
+        responses = self.response_log.read().where("outcome <> 'staged'")
         return responses.selectExpr("collection_no", *_RESPONSE, "outcome")
 
     def price_rows(self) -> DataFrame:
@@ -78,7 +80,7 @@ class StagingArea:
         )
 
     def _rows_of(self, table: LoadedTable) -> DataFrame:
-        own_files = self.files().where(staged.names_dataset(table))
+        own_files = self.files(staged.names_dataset(table))
         return staged.data_rows(staged.with_header(own_files))
 
 
@@ -121,8 +123,9 @@ def collect(
         "*",
         f"{_subfolder(folder_per_run)} AS subfolder",
         "concat(ticker, '_', dataset, '.csv') AS file_name",
+        "octet_length(text) AS size",
     )
-    staging.log["files"].append(
+    staging.file_log.upsert(
         write_named_files(addressed, staging.path)
         .groupBy(*_FILE, "file_name", *RESPONSE_ORDER)
         .agg(
@@ -130,7 +133,7 @@ def collect(
                 data_rows="sum(data_rows)",
                 first_date="min(first_date)",
                 last_date="max(last_date)",
-                collection_no=str(collection_no),
+                size="sum(size)",
             )
         )
     )
@@ -145,8 +148,7 @@ def _plan_collection(
     staging: StagingArea, expected: DataFrame, responses: DataFrame, folder_per_run: bool
 ) -> int:
     """Log the newest usable response of each file, and all that gives none. Returns the entry."""
-    response_log = staging.log["responses"]
-    collection_no = response_log.version + 1
+    collection_no = staging.response_log.version + 1
     # Usable responses compete for their file, while every empty one keeps a row of its own.
     contenders = responses.selectExpr(
         "*",
@@ -154,7 +156,7 @@ def _plan_collection(
         "IF(has_rows, NULL, struct(run_date, fetch_id)) AS empty_response",
     )
     decided = last_per_key(contenders, (*_FILE, "empty_response"), RESPONSE_ORDER)
-    response_log.append(
+    staging.response_log.append(
         expected.join(decided, ["ticker", "dataset"], "left").selectExpr(
             f"{collection_no} AS collection_no",
             "subfolder",
@@ -167,9 +169,9 @@ def _plan_collection(
 
 
 def _responses_to_write(staging: StagingArea, collection_no: int) -> DataFrame:
-    planned = staging.log["responses"].read()
+    planned = staging.response_log.read()
     chosen = planned.where(f"collection_no = {collection_no} AND outcome = 'staged'")
-    if staging.log["files"].exists:
+    if staging.file_log.table.exists:
         held = staging.listing().selectExpr(*_FILE, "struct(run_date, fetch_id) AS held")
         chosen = chosen.join(held, list(_FILE), "left").where(
             "held IS NULL OR struct(run_date, fetch_id) >= held"
@@ -186,7 +188,7 @@ def _price_pieces(price_feed: DataFrame, chosen: DataFrame, start: date) -> Data
         .where(feeds.in_requested_range(start))
         .join(chosen, ["ticker", *RESPONSE_ORDER])
         .selectExpr(*_RESPONSE, "bar_id", "date", f"{to_line(f'array({cells})')} AS line")
-        .groupBy(*_RESPONSE, *named(piece_no=f"shiftright(bar_id, {_PIECE_BITS})"))
+        .groupBy(fresh_key(_RESPONSE, "response"), *named(piece_no=_PIECE_NO))
         .agg(
             *named(
                 bars="sort_array(collect_set(struct(bar_id, line)))",
@@ -194,8 +196,12 @@ def _price_pieces(price_feed: DataFrame, chosen: DataFrame, start: date) -> Data
                 last_date="max(date)",
             )
         )
-        .selectExpr("*", "array_join(bars.line, '') AS text", "size(bars) AS data_rows")
-        .drop("bars")
+        .selectExpr(
+            "response.*",
+            "* EXCEPT (response, bars)",
+            "array_join(bars.line, '') AS text",
+            "size(bars) AS data_rows",
+        )
     )
     header = to_line(f"array({literals(PRICES.required_labels)})")
     # The header has no piece number, and nulls sort first.

@@ -2,25 +2,33 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tickerloom.functions.dates import date_literal
 from tickerloom.schema import FactTable
+from tickerloom.sources.store import StoredTable
 
+_HIGHEST_ID = "highest id seen"
 
-def with_new_ids(rows: DataFrame, stored: DataFrame, order: Sequence[str] = ()) -> DataFrame:
-    """Put an ``id`` first that exceeds all stored ids and rises with ``order``.
 
-    Ids have gaps, so that every task can number its rows without asking the others. Write the
-    result in one job: evaluating it again may number the rows differently.
+class NewIds:
+    """Ids for rows that are about to be added to a table.
+
+    Commit ``progress`` with the rows: the next search for the highest id then starts from this
+    one, and Parquet's statistics let it skip all older data.
     """
-    highest = stored.selectExpr("coalesce(max(id), 0)").scalar()
-    ordered = rows.orderBy(*order) if order else rows
-    return ordered.select((highest + F.expr("1 + monotonically_increasing_id()")).alias("id"), "*")
+
+    def __init__(self, table: StoredTable):
+        known = table.progress.get(_HIGHEST_ID, 0)
+        newer = table.read().where(f"id > {known}").selectExpr("max(id)").first()[0]
+        self.progress = {_HIGHEST_ID: newer or known}
+
+    @property
+    def expression(self) -> str:
+        """Unused ids that rise in row order, with gaps so that no task waits for another."""
+        return f"{self.progress[_HIGHEST_ID] + 1} + monotonically_increasing_id()"
 
 
 def rows_dated(

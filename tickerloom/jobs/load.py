@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tickerloom.functions.dates import date_literal
 from tickerloom.functions.numbers import wide
 from tickerloom.functions.sql import literal, named, none_null
-from tickerloom.jobs.inserts import rows_dated, with_new_ids
+from tickerloom.jobs.inserts import NewIds, rows_dated
 from tickerloom.operators.keyed import union_all, unseen_rows
 from tickerloom.plans import staged
 from tickerloom.schema import COMPANIES, LOADED_TABLES, MONEY, PRICES, LoadedTable
@@ -75,6 +75,16 @@ class Load:
         return "an earlier table of the run failed" if self.status == SKIPPED else None
 
 
+@dataclass(frozen=True)
+class _NewRows:
+    """Rows that are written for a table, in a subfolder per run, but not yet committed."""
+
+    table: LoadedTable
+    folder: str = ""
+    counts: dict[date, int] = field(default_factory=dict)
+    progress: dict[str, int] = field(default_factory=dict)
+
+
 def load_runs(
     store: Store,
     files: DataFrame | str,
@@ -101,22 +111,18 @@ def load_runs(
     offered = offered.drop("line", "amount_texts").persist()
     try:
         loads = _judge(_report_files(store, offered), done)
-        accepted = {
-            table: [x for x in loads if x.table_name == table.name and x.status == COMMITTED]
-            for table in tables
-        }
-        folders = concurrently(
-            store.spark, lambda table: _write_new_rows(store, table, offered, accepted[table]), tables
+        written = concurrently(
+            store.spark, lambda table: _write_new_rows(store, table, offered, loads), tables
         )
     finally:
         offered.unpersist()
 
-    written = {table.name: (table, folder) for table, folder in zip(tables, folders)}
+    new_rows = {rows.table.name: rows for rows in written}
     for load in loads:
         if before_each:
             before_each(load)
         if load.status == COMMITTED:
-            _commit(store, load, *written[load.table_name])
+            _commit(store, load, new_rows[load.table_name])
         else:
             log.warning("%s, %s: %s, %s.", load.run_date, load.table_name, load.status, load.reason)
     return loads
@@ -264,39 +270,45 @@ def _judge(file_report: DataFrame, done: dict[str, set[date]]) -> list[Load]:
 
 
 def _write_new_rows(
-    store: Store, table: LoadedTable, offered: DataFrame, accepted: Sequence[Load]
-) -> str | None:
-    """Write what the accepted loads add to a table, a subfolder per run, and note their counts."""
-    loads = [load for load in accepted if load.offered_rows]
-    if not loads:
-        return None
+    store: Store, table: LoadedTable, offered: DataFrame, loads: Sequence[Load]
+) -> _NewRows:
+    """Write what the accepted loads add to one table."""
+    accepted = [
+        load
+        for load in loads
+        if load.table_name == table.name and load.status == COMMITTED and load.offered_rows
+    ]
+    if not accepted:
+        return _NewRows(table)
     rows = offered.where(
         f"table_name = {literal(table.name)} AND row_no IS NOT NULL "
-        f"AND {in_runs(load.run_date for load in loads)}"
+        f"AND {in_runs(load.run_date for load in accepted)}"
     ).selectExpr(*staged.OFFER_ORDER, *staged.table_columns(table))
 
-    stored = store[table].read()
-    rivals = rows_dated(
-        stored, table, min(x.first_date for x in loads), max(x.last_date for x in loads)
-    )
-    new_rows = unseen_rows(rows, rivals, table.key, staged.OFFER_ORDER)
-    numbered = with_new_ids(new_rows, stored, staged.OFFER_ORDER).selectExpr(
-        *table.columns, "run_date AS loaded_run", "run_date"
+    first_date = min(load.first_date for load in accepted)
+    last_date = max(load.last_date for load in accepted)
+    rivals = rows_dated(store[table].read(), table, first_date, last_date)
+    ids = NewIds(store[table])
+    numbered = unseen_rows(rows, rivals, table.key, staged.OFFER_ORDER).selectExpr(
+        f"{ids.expression} AS id",
+        *table.key,
+        *table.value_columns,
+        "run_date AS loaded_run",
+        "run_date",
     )
     folder = store[table].write(numbered, partition_by=["run_date"])
 
-    written = store.spark.read.schema(numbered.schema).parquet(folder)
-    added = dict(written.groupBy("run_date").count().collect())
-    for load in loads:
-        load.added_rows = added.get(load.run_date, 0)
-    return folder
+    counts = store.spark.read.schema(numbered.schema).parquet(folder).groupBy("run_date").count()
+    return _NewRows(table, folder, dict(counts.collect()), ids.progress)
 
 
-def _commit(store: Store, load: Load, table: LoadedTable, folder: str | None) -> None:
+def _commit(store: Store, load: Load, new_rows: _NewRows) -> None:
+    table = new_rows.table
+    load.added_rows = new_rows.counts.get(load.run_date, 0)
     store[table].commit(
-        [f"{folder}/run_date={load.run_date}"] if load.added_rows else [],
+        [f"{new_rows.folder}/run_date={load.run_date}"] if load.added_rows else [],
         {**table.columns, "loaded_run": "date"},
-        run_progress(load.run_date, load.added_rows),
+        run_progress(load.run_date, load.added_rows) | new_rows.progress,
     )
     log.info(
         "%s, %s: added %d of %d rows from %d files.",

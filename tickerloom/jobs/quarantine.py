@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from tickerloom.functions.sql import literal, named, none_null
-from tickerloom.jobs.inserts import rows_dated, with_new_ids
+from tickerloom.jobs.inserts import NewIds, rows_dated
 from tickerloom.jobs.load import committed_runs, in_runs, run_progress
 from tickerloom.operators.keyed import union_all
 from tickerloom.plans import staged
@@ -57,7 +57,8 @@ def load_with_quarantine(store: Store, files: DataFrame | str) -> DataFrame:
             if load.table_name == table.name:
                 progress |= run_progress(load.run_date, load.added_rows)
         if progress:
-            store[table].append(_inserted_rows(store, table, decided), progress)
+            ids = NewIds(store[table])
+            store[table].append(_inserted_rows(table, decided, ids), progress | ids.progress)
 
     # The quarantine commits first: once a table has, its rows are never looked at again.
     _quarantine(store, decided, [f"{load.table_name} {load.run_date}" for load in loads])
@@ -107,9 +108,8 @@ def _quarantine(store: Store, decided: DataFrame, loads: list[str]) -> None:
     )
 
 
-def _inserted_rows(store: Store, table: LoadedTable, decided: DataFrame) -> DataFrame:
+def _inserted_rows(table: LoadedTable, decided: DataFrame, ids: NewIds) -> DataFrame:
     rows = decided.where(f"table_name = {literal(table.name)} AND outcome = 'inserted'")
-    typed = rows.selectExpr(*OFFER_ORDER, *staged.table_columns(table))
-    return with_new_ids(typed, store[table].read(), OFFER_ORDER).selectExpr(
-        *table.columns, "run_date AS loaded_run"
+    return rows.orderBy(*OFFER_ORDER).selectExpr(
+        f"{ids.expression} AS id", *staged.table_columns(table), "run_date AS loaded_run"
     )

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from tickerloom.functions.numbers import as_money, growth_percent
 from tickerloom.functions.sql import literal, literals, named, none_null
-from tickerloom.jobs.inserts import with_new_ids
+from tickerloom.jobs.inserts import NewIds
 from tickerloom.operators.keyed import first_per_key, union_all
 from tickerloom.plans import feeds, reports
 from tickerloom.schema import COMPANIES, INCOME, PERIOD_KEY, PERIOD_TYPES, LoadedTable
@@ -53,13 +53,13 @@ def upsert_restatements(
     unmatched = stored.where(f"NOT {none_null(PERIOD_KEY)}").selectExpr(
         "*", "'unchanged' AS outcome"
     )
-    rows = matched.unionByName(unmatched).withColumnRenamed("id", "stored_id")
-    merged = with_new_ids(rows, stored).selectExpr(
-        "coalesce(stored_id, id) AS id", "* EXCEPT (id, stored_id)"
+    ids = NewIds(target)
+    merged = matched.unionByName(unmatched).selectExpr(
+        f"coalesce(id, {ids.expression}) AS id", "* EXCEPT (id)"
     )
 
     # The outcome is in the files but not among the table's columns.
-    target.commit([target.write(merged)], columns, replace=True)
+    target.commit([target.write(merged)], columns, ids.progress, replace=True)
     return target.read(outcome="string").selectExpr(*PERIOD_KEY, *measures, "outcome")
 
 

@@ -19,12 +19,13 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 
+from tickerloom.functions.numbers import quantile
 from tickerloom.functions.sql import literals, named
 from tickerloom.operators.keyed import first_per_key
 from tickerloom.plans import feeds
 from tickerloom.plans.feeds import FIGURE_KEY, RESPONSE_ORDER
-from tickerloom.plans.revisions import stored_figures
-from tickerloom.schema import PERIOD_TYPES, LoadedTable
+from tickerloom.plans.revisions import stored_periods
+from tickerloom.schema import PERIOD_KEY, PERIOD_TYPES, LoadedTable
 from tickerloom.session import materialize
 
 _SERIES = ("ticker", "period_type", "measure")
@@ -51,7 +52,7 @@ def statement_anomaly_scores(
 
     ``run_date`` and ``fetch_id`` name the first response with that amount.
     """
-    history = stored_figures(stored).where(f"ticker IS NOT NULL AND {_REGULAR}")
+    history = stored_periods(stored).where(_REGULAR)
     offered = feeds.money_figures(feeds.measure_lines(statement_feed).where(_REGULAR))
     peer_groups = companies.selectExpr("ticker", "business_model")
 
@@ -60,7 +61,7 @@ def statement_anomaly_scores(
 
     figures = materialize(
         first_per_key(offered, (*FIGURE_KEY, "amount"), RESPONSE_ORDER)
-        .join(history, list(FIGURE_KEY), "left_anti")
+        .join(history, ["kind", *PERIOD_KEY], "left_anti")
         .join(peer_groups, "ticker")
         .join(_baselines(history, recent_periods), list(_SERIES), "left")
         .selectExpr(
@@ -100,21 +101,22 @@ def statement_anomaly_scores(
 
 
 def _baselines(history: DataFrame, recent_periods: int) -> DataFrame:
-    """The quartiles and usual magnitude of each series' latest stored figures."""
-    newest_first = f"PARTITION BY {', '.join(_SERIES)} ORDER BY period_date DESC"
+    """The quartiles and usual magnitude of each series over its latest stored periods."""
+    newest_first = "PARTITION BY ticker, kind, period_type ORDER BY period_date DESC"
+    quartiles = ", ".join(quantile("amounts", share) for share in (0.25, 0.5, 0.75))
     return (
-        history.where("stored_amount IS NOT NULL")
-        .selectExpr(
-            *_SERIES, "double(stored_amount) AS past", f"row_number() OVER ({newest_first}) AS age"
-        )
+        history.selectExpr("*", f"row_number() OVER ({newest_first}) AS age")
         .where(f"age <= {recent_periods:d}")
-        .groupBy(*_SERIES)
-        .agg(
-            *named(
-                history_count="count(*)",
-                quartiles=f"percentile(past, {_QUARTILES})",
-                usual_size="median(abs(past))",
-            )
+        .selectExpr("ticker", "kind", "period_type", "explode(amounts) AS (measure, past)")
+        .where("past IS NOT NULL")
+        .groupBy("kind", *_SERIES)
+        .agg(*named(amounts="sort_array(collect_list(double(past)))"))
+        .selectExpr("*", "sort_array(transform(amounts, amount -> abs(amount))) AS sizes")
+        .selectExpr(
+            *_SERIES,
+            "size(amounts) AS history_count",
+            f"array({quartiles}) AS quartiles",
+            f"{quantile('sizes', 0.5)} AS usual_size",
         )
     )
 

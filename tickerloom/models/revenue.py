@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from tickerloom.functions.dates import month_number
+from tickerloom.functions.numbers import quantile
 from tickerloom.functions.sql import named
 from tickerloom.plans.fundamentals import DAYS_PER_YEAR, MIN_SPAN_DAYS
 from tickerloom.plans.reports import company_periods
@@ -81,7 +82,7 @@ def quarterly_revenue_backtest(income: DataFrame, min_history: int = 12) -> Data
         later -> transform(
             filter(history, earlier -> earlier.months_ago = later.months_ago + horizon),
             earlier -> later.level - earlier.level))))"""
-    median_step = "(get(steps, int((size(steps) - 1) / 2)) + get(steps, int(size(steps) / 2))) / 2"
+    median_step = quantile("steps", 0.5)
     return companies.selectExpr("*", f"{seasonal_steps} AS steps").selectExpr(
         "ticker",
         "period_date",

@@ -1,4 +1,4 @@
-"""Choose one row per key, and insert rows only where their key is new.
+"""Reduce rows per key: choose one, count distinct ids, or keep those whose key is new.
 
 These are aggregates and not windows: every task reduces its own rows before the shuffle, so a
 key that holds a large share of the input sends on just one row per task.
@@ -9,7 +9,8 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from tickerloom.functions.sql import named, none_null
 
@@ -30,12 +31,31 @@ def unseen_rows(
     """The offered rows that a unique constraint on ``key`` lets into the stored table.
 
     The first offer of a new key wins. As in SQL, a key that holds a null equals no other, so
-    all such rows pass; they skip the shuffle, where they would pile up in one partition.
+    all such rows pass. They come last and in ``order``, which is all that tells them apart.
     """
     keyed = none_null(key)
     winners = first_per_key(offered.where(keyed), key, order)
     new_keys = winners.join(stored.selectExpr(*key), list(key), "left_anti")
-    return new_keys.unionByName(offered.where(f"NOT {keyed}"))
+    return new_keys.unionByName(offered.where(f"NOT {keyed}").orderBy(*order))
+
+
+def fresh_key(columns: Sequence[str], name: str) -> Column:
+    """Columns packed into one grouping key, for an aggregate that follows a join on them.
+
+    Grouped by the bare columns, it would keep the join's partitions, and Spark would then not
+    split a join partition that a hot key has overfilled.
+    """
+    return F.expr(f"struct({', '.join(columns)}) AS {name}")
+
+
+def id_bits(rows: DataFrame, key: Sequence[str], id_column: str) -> DataFrame:
+    """Each key's distinct ids as set ``bits``, with one row per ``word`` of 64 successive ids.
+
+    Summing ``bit_count(bits)`` counts them exactly. Sequential ids shrink up to 64 times before
+    the shuffle, and words from different batches merge with ``bit_or``.
+    """
+    words = rows.groupBy(*key, *named(word=f"shiftright({id_column}, 6)"))
+    return words.agg(*named(bits=f"bit_or(shiftleft(1L, int({id_column} & 63)))"))
 
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tickerloom.functions.numbers import is_finite, percent
 from tickerloom.functions.sql import literal, named
-from tickerloom.operators.keyed import union_all
+from tickerloom.operators.keyed import id_bits, union_all
 from tickerloom.plans import feeds, staged
 from tickerloom.schema import LOADED_TABLES, PRICE_FEED, STAGED_FILES, STATEMENT_FEED, Table
 
@@ -50,23 +50,18 @@ def orphan_tickers(
             *named(row_count=row_count, first_run="min(run_date)", last_run="max(run_date)")
         )
 
-    def unknown(rows: DataFrame) -> DataFrame:
-        return rows.join(companies, "ticker", "left_anti")
+    def in_feed(feed: DataFrame, source: Table, row_id: str) -> DataFrame:
+        seen = id_bits(feed, ["ticker", "run_date"], row_id)
+        return occurrences(seen, source, "sum(bit_count(bits))")
 
-    def orphans_in(feed: DataFrame, source: Table, row_id: str) -> DataFrame:
-        # Orphans are rare: finding them first spares the exact count a shuffle of the whole feed.
-        tickers = unknown(feed.selectExpr("ticker").distinct())
-        rows = feed.join(tickers, "ticker", "left_semi")
-        return occurrences(rows, source, f"count(DISTINCT {row_id})")
-
-    staged_tickers = occurrences(staged.ticker_cells(staged_files), STAGED_FILES, "count(ticker)")
-    orphans = union_all(
+    mentions = union_all(
         [
-            orphans_in(price_feed, PRICE_FEED, "bar_id"),
-            orphans_in(statement_feed, STATEMENT_FEED, "line_id"),
-            unknown(staged_tickers.where("row_count > 0")),
+            in_feed(price_feed, PRICE_FEED, "bar_id"),
+            in_feed(statement_feed, STATEMENT_FEED, "line_id"),
+            occurrences(staged.ticker_cells(staged_files), STAGED_FILES, "count(ticker)"),
         ]
     )
+    orphans = mentions.where("row_count > 0").join(companies, "ticker", "left_anti")
     requested = watchlist.selectExpr("ticker", "true AS requested").distinct()
     return orphans.join(requested, "ticker", "left").selectExpr(
         "source",

@@ -12,9 +12,9 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from tickerloom.functions.dates import date_literal, local_date
-from tickerloom.functions.numbers import as_money
+from tickerloom.functions.numbers import as_money, fits_money
 from tickerloom.functions.sql import literal, literals, named
-from tickerloom.operators.keyed import first_per_key, last_per_key
+from tickerloom.operators.keyed import fresh_key, last_per_key
 from tickerloom.schema import PERIOD_TYPES, PRICE_COLUMNS, PRICES, STATEMENT_TABLES, LoadedTable
 
 HISTORY_START = date(2019, 1, 1)
@@ -98,17 +98,20 @@ def figures(labelled_lines: DataFrame) -> DataFrame:
 
     Where it has several, the first cell of the first line counts, even if its amount is missing.
     """
-    key = (*STATEMENT_RESPONSE, "label", "period_date")
-    return first_per_key(cells(labelled_lines), key, order=("line_id", "cell_no"))
+    # One number keeps the aggregate in a hash table, where a pair would need a sort.
+    place = f"CAST(line_id AS decimal(19,0)) * {2**31} + cell_no"
+    return (
+        cells(labelled_lines)
+        .groupBy(fresh_key(STATEMENT_RESPONSE, "response"), "label", "measure", "period_date")
+        .agg(*named(amount=f"min_by(amount, {place})"))
+        .selectExpr("response.*", "label", "measure", "period_date", "amount")
+    )
 
 
 def money_figures(labelled_lines: DataFrame) -> DataFrame:
     """The figures that have a usable amount, as money."""
-    return (
-        figures(labelled_lines)
-        .selectExpr(*FIGURE_KEY, *RESPONSE_ORDER, f"{as_money('amount')} AS amount")
-        .where("amount IS NOT NULL")
-    )
+    usable = figures(labelled_lines).where(fits_money("amount"))
+    return usable.selectExpr(*FIGURE_KEY, "kind", *RESPONSE_ORDER, f"{as_money('amount')} AS amount")
 
 
 def newest_figures(labelled_lines: DataFrame) -> DataFrame:

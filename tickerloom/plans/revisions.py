@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tickerloom.functions.dates import date_literal
 from tickerloom.functions.numbers import as_price, fits_price, is_finite, wide
-from tickerloom.functions.sql import literal, named
+from tickerloom.functions.sql import literal, named, none_null
 from tickerloom.operators.keyed import last_per_key, union_all
 from tickerloom.plans import feeds
 from tickerloom.plans.feeds import BAR_ORDER, FIGURE_KEY
@@ -21,12 +21,16 @@ from tickerloom.schema import CASH_FLOWS, PERIOD_KEY, LoadedTable
 IMPAIRMENT_LABEL = "Asset Impairment Charge"
 
 
-def stored_figures(stored: Mapping[LoadedTable, DataFrame]) -> DataFrame:
-    """Stored statements in long form: one ``stored_amount``, possibly null, per measure."""
-    return union_all(
-        rows.unpivot(list(PERIOD_KEY), table.money_columns, "measure", "stored_amount")
-        for table, rows in stored.items()
-    )
+def stored_periods(stored: Mapping[LoadedTable, DataFrame]) -> DataFrame:
+    """Stored statements with a whole key, in one layout: ``kind`` and ``amounts`` by measure."""
+
+    def one_layout(table: LoadedTable, rows: DataFrame) -> DataFrame:
+        amounts = ", ".join(f"{literal(name)}, {name}" for name in table.money_columns)
+        return rows.where(none_null(PERIOD_KEY)).selectExpr(
+            f"{literal(table.kind)} AS kind", *PERIOD_KEY, f"map({amounts}) AS amounts"
+        )
+
+    return union_all(one_layout(table, rows) for table, rows in stored.items())
 
 
 def ignored_restatements(
@@ -35,7 +39,8 @@ def ignored_restatements(
     """Stored amounts that are null, or differ from what the vendor reports now."""
     return (
         feeds.newest_figures(feeds.measure_lines(statement_feed))
-        .join(stored_figures(stored), list(FIGURE_KEY))
+        .join(stored_periods(stored), ["kind", *PERIOD_KEY])
+        .selectExpr("*", "amounts[measure] AS stored_amount")
         .where("stored_amount IS DISTINCT FROM amount")
         .selectExpr(
             *FIGURE_KEY,
@@ -124,23 +129,20 @@ def price_revisions(price_feed: DataFrame, prices: DataFrame) -> DataFrame:
     return revised_days.join(stored, ["ticker", "date"], "left")
 
 
-def corporate_actions(price_feed: DataFrame, column: str) -> DataFrame:
-    """The days whose newest bar has a positive ``stock_splits`` or ``dividends`` value.
-
-    Such days are rare. They are found first, so that only their bars need to be compared.
-    """
-    is_action = f"{column} > 0 AND {is_finite(column)}"
-    all_bars = feeds.bars(price_feed).selectExpr("ticker", "date", *BAR_ORDER, column)
-    candidate_days = all_bars.where(is_action).selectExpr("ticker", "date").distinct()
-    candidates = all_bars.join(candidate_days, ["ticker", "date"], "left_semi")
-    newest = last_per_key(candidates, ["ticker", "date"], BAR_ORDER)
-    return newest.where(is_action).selectExpr("ticker", "date", column)
+def share_splits(price_feed: DataFrame) -> DataFrame:
+    """The days whose newest bar marks a split, with its ratio as ``stock_splits``."""
+    all_bars = feeds.bars(price_feed).selectExpr("ticker", "date", *BAR_ORDER, "stock_splits")
+    return (
+        last_per_key(all_bars, ["ticker", "date"], BAR_ORDER)
+        .where(f"stock_splits > 0 AND {is_finite('stock_splits')}")
+        .selectExpr("ticker", "date", "stock_splits")
+    )
 
 
 def split_adjusted_prices(prices: DataFrame, price_feed: DataFrame) -> DataFrame:
     """Stored closes divided by the product of all later split ratios."""
     closes = prices.where("ticker IS NOT NULL").selectExpr("ticker", "date", "close")
-    timeline = union_all([closes, corporate_actions(price_feed, "stock_splits")])
+    timeline = union_all([closes, share_splits(price_feed)])
     # Newest first, and a close before the split of its own day, which it already reflects.
     later_splits = (
         Window.partitionBy("ticker")

@@ -28,7 +28,7 @@ from tickerloom.schema import (
     Table,
 )
 from tickerloom.session import scratch_folder
-from tickerloom.sources.tables import read_feed, read_table, working_store
+from tickerloom.sources.tables import read_feed, read_files_to_parse, read_table, working_store
 
 
 def weekly_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -136,7 +136,7 @@ MIGRATE_MONEY_COLUMNS_SQL = "\nUNION ALL\n".join(
 def load_all(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load every staged run into the four tables, and report what committed, failed or skipped."""
     store = working_store(spark, data_dir, COMPANIES, *LOADED_TABLES)
-    loads = load.load_runs(store, read_table(spark, data_dir, STAGED_FILES))
+    loads = load.load_runs(store, read_files_to_parse(spark, data_dir))
     return load.outcome_table(spark, loads)
 
 
@@ -153,7 +153,7 @@ FROM loads l"""
 
 def _load_table(spark: SparkSession, data_dir: str, table: LoadedTable) -> DataFrame:
     store = working_store(spark, data_dir, COMPANIES, table)
-    load.load_runs(store, read_table(spark, data_dir, STAGED_FILES), [table])
+    load.load_runs(store, read_files_to_parse(spark, data_dir), [table])
     return load.loaded_rows(store, table)
 
 
@@ -210,7 +210,7 @@ LOAD_CASHFLOW_SQL = _loaded_table_sql(CASH_FLOWS)
 def load_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stop a load between two commits and resume it, counting the rows that readers see."""
     store = working_store(spark, data_dir, COMPANIES, *LOADED_TABLES)
-    return restart_drill(store, read_table(spark, data_dir, STAGED_FILES))
+    return restart_drill(store, read_files_to_parse(spark, data_dir))
 
 
 LOAD_RESTART_SQL = f"""
@@ -231,7 +231,7 @@ FROM steps LEFT JOIN final_rows USING (table_name) GROUP BY ALL"""
 def load_with_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load all valid staged rows, set the others aside, and return each row's outcome."""
     store = working_store(spark, data_dir, COMPANIES, *LOADED_TABLES)
-    return quarantine.load_with_quarantine(store, read_table(spark, data_dir, STAGED_FILES))
+    return quarantine.load_with_quarantine(store, read_files_to_parse(spark, data_dir))
 
 
 LOAD_WITH_QUARANTINE_SQL = f"""
@@ -260,7 +260,7 @@ FROM staged_files LEFT JOIN routes USING (file_id)"""
 
 def scan_mixed_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every cell of the staged CSV files, under the label from its own file's header."""
-    return staged.scan_mixed_csv(read_table(spark, data_dir, STAGED_FILES))
+    return staged.scan_mixed_csv(read_files_to_parse(spark, data_dir))
 
 
 SCAN_MIXED_CSV_SQL = f"""
@@ -272,7 +272,7 @@ WHERE ends_with(file_name, '.csv') AND label <> ''"""
 
 def conform_statement(spark: SparkSession, data_dir: str) -> DataFrame:
     """A dry run of the income load: every staged row as the table would receive it."""
-    return staged.conform_rows(read_table(spark, data_dir, STAGED_FILES), INCOME)
+    return staged.conform_rows(read_files_to_parse(spark, data_dir), INCOME)
 
 
 CONFORM_STATEMENT_SQL = f"""

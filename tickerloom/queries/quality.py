@@ -16,7 +16,7 @@ from tickerloom.schema import (
     STATEMENT_FEED,
     WATCHLIST,
 )
-from tickerloom.sources.tables import read_by_table, read_table, read_tables
+from tickerloom.sources.tables import read_by_table, read_files_to_parse, read_table, read_tables
 
 
 def missing_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,8 +95,8 @@ FROM price_feed GROUP BY ticker HAVING 100 * count(*) >= (SELECT count(*) FROM p
 
 def constraint_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every staged row that would fail its load, with each rule it breaks."""
-    tables = read_tables(spark, data_dir, STAGED_FILES, COMPANIES)
-    return staged_quality.constraint_violations(*tables)
+    files = read_files_to_parse(spark, data_dir)
+    return staged_quality.constraint_violations(files, read_table(spark, data_dir, COMPANIES))
 
 
 CONSTRAINT_VIOLATIONS_SQL = f"""
@@ -106,7 +106,7 @@ SELECT file_id, table_name, row_no, unnest(broken_rules) AS rule, ticker FROM of
 
 def load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per staged file: the table that takes it, the rows it offers and those stored already."""
-    files = read_table(spark, data_dir, STAGED_FILES)
+    files = read_files_to_parse(spark, data_dir)
     return staged_quality.load_audit(files, read_by_table(spark, data_dir, LOADED_TABLES))
 
 
@@ -121,7 +121,7 @@ FROM staged_files f LEFT JOIN routes r USING (file_id)"""
 
 def unparsed_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staged amounts that the lenient parse silently turns into null."""
-    return staged_quality.unparsed_amounts(read_table(spark, data_dir, STAGED_FILES))
+    return staged_quality.unparsed_amounts(read_files_to_parse(spark, data_dir))
 
 
 UNPARSED_AMOUNTS_SQL = f"""

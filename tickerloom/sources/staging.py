@@ -10,7 +10,7 @@ from __future__ import annotations
 import itertools
 import re
 import uuid
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterator
 from datetime import date
 from urllib.parse import quote
 
@@ -23,35 +23,28 @@ from tickerloom.sources.folder import Folder
 
 # File names come from tickers. These characters would leave the folder, confuse Hadoop's paths
 # or hide the file from Spark, so they are percent-encoded on disk.
-_UNSAFE_IN_NAME = r"^[._]|[/\\:%\x00-\x1f]"
+_UNSAFE_IN_NAME = re.compile(r"^[._]|[/\\:%\x00-\x1f]")
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 
-# Spark counts every file as 4 MB, which would give each task just a few dozen small files.
-_READ_TASKS_PER_CORE = 2
+_FILE_ID = "xxhash64(run_date, file_name) AS file_id"
+_BYTES_PER_TASK = 128 * 2**20
+# Opening a file takes about as long as parsing this much of it.
+_OPEN_COST_BYTES = 8 * 2**10
+_FILES_PER_BATCH = 256
 
 
-def read_staged_files(
-    spark: SparkSession,
-    path: str,
-    run_date: date | None = None,
-    *,
-    only_runs: Iterable[date] | None = None,
-) -> DataFrame:
-    """Read a staging folder as one row per file: ``file_id, run_date, file_name, body``.
+def read_staged_files(spark: SparkSession, path: str, run_date: date | None = None) -> DataFrame:
+    """Read any folder of files as one row per file: ``file_id, run_date, file_name, body``.
 
     Files outside a dated subfolder belong to the run of ``run_date``, which defaults to today.
-    With ``only_runs``, nothing but the subfolders of those runs is listed.
     """
-    folder = Folder(spark, path)
-    roots = [folder.uri]
-    if only_runs is not None:
-        roots = [f"{folder.uri}/{run}" for run in only_runs if folder.has(str(run))]
+    uri = Folder(spark, path).uri
     reader = spark.read.format("binaryFile").option("recursiveFileLookup", "true")
-    files = reader.load(roots).selectExpr("path", "string(content) AS body")
-    files = files.coalesce(spark.sparkContext.defaultParallelism * _READ_TASKS_PER_CORE)
+    # Spark gives each task a few dozen files, largest first, which leaves tasks tiny and uneven.
+    files = reader.load(uri).selectExpr("path", "string(content) AS body").hint("rebalance")
 
     # Spark's file sources pass over files without content, but load reports count them.
-    empty_paths = [empty for root in roots for empty in _empty_files(root)]
+    empty_paths = _empty_files(uri)
     if empty_paths:
         empty_files = pa.table({"path": empty_paths, "body": [""] * len(empty_paths)})
         files = files.unionByName(spark.createDataFrame(empty_files))
@@ -62,7 +55,39 @@ def read_staged_files(
         f"coalesce({parse_date(parent)}, {date_literal(run_date or date.today())}) AS run_date",
         f"coalesce(try_url_decode(replace({name}, '+', '%2B')), {name}) AS file_name",
         "body",
-    ).selectExpr("xxhash64(run_date, file_name) AS file_id", "*")
+    ).selectExpr(_FILE_ID, "*")
+
+
+def read_named_files(listing: DataFrame, path: str) -> DataFrame:
+    """Read files that :func:`write_named_files` wrote, in the form of :func:`read_staged_files`.
+
+    ``listing`` has their ``run_date``, ``subfolder``, ``file_name`` and ``size``. The folder is
+    never listed, so no single machine has to hold the names of all its files.
+    """
+    spark = listing.sparkSession
+    connect = _file_access(spark, path)
+    work = listing.selectExpr(f"coalesce(sum(size + {_OPEN_COST_BYTES}), 0)").first()[0]
+    tasks = max(spark.sparkContext.defaultParallelism, work // _BYTES_PER_TASK)
+
+    def read_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        files, locate = connect()
+
+        def content(entry: dict) -> bytes:
+            with files.open_input_file(locate(entry["subfolder"], entry["file_name"])) as file:
+                return file.read()
+
+        for batch in batches:
+            for offset in range(0, batch.num_rows, _FILES_PER_BATCH):
+                entries = batch.slice(offset, _FILES_PER_BATCH)
+                bodies = pa.array(map(content, entries.to_pylist()), pa.string())
+                yield entries.drop_columns("subfolder").append_column("body", bodies)
+
+    return (
+        listing.selectExpr("run_date", "file_name", "subfolder")
+        .repartition(tasks, "subfolder", "file_name")
+        .mapInArrow(read_partition, "run_date date, file_name string, body string")
+        .selectExpr(_FILE_ID, "*")
+    )
 
 
 def write_named_files(pieces: DataFrame, path: str) -> DataFrame:
@@ -74,12 +99,10 @@ def write_named_files(pieces: DataFrame, path: str) -> DataFrame:
 
     Nothing is written until the returned DataFrame is evaluated.
     """
-    root_uri = _arrow_uri(Folder(pieces.sparkSession, path).uri)
-    receipts = pieces.drop("text").schema
-    unsafe = re.compile(_UNSAFE_IN_NAME)
+    connect = _file_access(pieces.sparkSession, path)
 
     def write_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        files, root = arrow_fs.FileSystem.from_uri(root_uri)
+        files, locate = connect()
         written, made_folders = [], set()
 
         def all_pieces() -> Iterator[tuple[str, str, str]]:
@@ -87,8 +110,8 @@ def write_named_files(pieces: DataFrame, path: str) -> DataFrame:
                 written.append(batch.drop_columns("text"))
                 yield from zip(*(batch[c].to_pylist() for c in ("subfolder", "file_name", "text")))
 
-        for (subfolder, name), group in itertools.groupby(all_pieces(), lambda piece: piece[:2]):
-            folder = f"{root}/{subfolder}".rstrip("/")
+        for target, group in itertools.groupby(all_pieces(), lambda piece: locate(*piece[:2])):
+            folder = target.rpartition("/")[0]
             if folder not in made_folders:
                 files.create_dir(folder)
                 made_folders.add(folder)
@@ -96,17 +119,32 @@ def write_named_files(pieces: DataFrame, path: str) -> DataFrame:
             with files.open_output_stream(draft) as stream:
                 for _, _, text in group:
                     stream.write(text.encode())
-            safe_name = unsafe.sub(lambda match: f"%{ord(match[0]):02X}", name)
-            files.move(draft, f"{folder}/{safe_name}")
+            files.move(draft, target)
         yield from written
 
     return (
         pieces.repartition("subfolder", "file_name")
         .sortWithinPartitions("subfolder", "file_name", "piece_no")
-        .mapInArrow(write_partition, receipts)
+        .mapInArrow(write_partition, pieces.drop("text").schema)
     )
 
 
+def _file_access(spark: SparkSession, path: str) -> Callable:
+    """A function for tasks that gives the folder's file system and a way to locate a file in it."""
+    uri = _arrow_uri(Folder(spark, path).uri)
+
+    def connect() -> tuple[arrow_fs.FileSystem, Callable[[str, str], str]]:
+        files, root = arrow_fs.FileSystem.from_uri(uri)
+
+        def locate(subfolder: str, file_name: str) -> str:
+            safe_name = _UNSAFE_IN_NAME.sub(lambda match: f"%{ord(match[0]):02X}", file_name)
+            return "/".join(filter(None, (root, subfolder, safe_name)))
+
+        return files, locate
+
+    return connect
+
+
 def _arrow_uri(hadoop_uri: str) -> str:
     scheme, rest = hadoop_uri.split(":", 1)
     return f"{_ARROW_SCHEMES.get(scheme, scheme)}:{quote(rest, safe='/:@')}"

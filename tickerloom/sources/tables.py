@@ -6,8 +6,8 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickerloom.schema import OPERATING_METRICS, Table
-from tickerloom.session import concurrently, scratch_folder
+from tickerloom.schema import OPERATING_METRICS, STAGED_FILES, Table
+from tickerloom.session import concurrently, scratch_folder, spread
 from tickerloom.sources.store import Store
 
 # Columns that a feed may leave out: only the analyses of corporate actions read them.
@@ -38,6 +38,11 @@ def read_by_table(
     return {table: read_table(spark, data_dir, table) for table in tables}
 
 
+def read_files_to_parse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The table of staged files, spread over all cores for jobs that parse every row."""
+    return spread(read_table(spark, data_dir, STAGED_FILES))
+
+
 def read_feed(spark: SparkSession, data_dir: str, feed: Table) -> DataFrame:
     """Read a vendor feed with its declared schema, dropping extra columns.
 

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tickerloom.functions.numbers import as_price, fits_price, mean_price
 from tickerloom.functions.sql import named
-from tickerloom.jobs.inserts import rows_dated, with_new_ids
+from tickerloom.jobs.inserts import NewIds, rows_dated
 from tickerloom.operators.keyed import first_per_key, last_per_key
 from tickerloom.plans import feeds
 from tickerloom.plans.feeds import BAR_ORDER
@@ -37,26 +37,31 @@ def start_price_ingest(
     day open for a later bar.
     """
 
+    def tracked(rows: DataFrame) -> DataFrame:
+        return rows.join(store[COMPANIES].read(), "ticker", "left_semi")
+
     def process(batch: Batch) -> None:
-        def tracked(rows: DataFrame) -> DataFrame:
-            return rows.join(store[COMPANIES].read(), "ticker", "left_semi")
+        first_day, last_day, has_bad_bars = batch.rows.selectExpr(
+            "min(date)", "max(date)", f"bool_or({_HAS_BAD_PRICE})"
+        ).first()
 
         quarantine = store[QUARANTINED_BARS]
-        set_aside = tracked(batch.rows.where(_HAS_BAD_PRICE).distinct())
-        if quarantine.exists:
-            set_aside = set_aside.join(quarantine.read(), "bar_id", "left_anti")
-        batch.append(quarantine, set_aside)
-
-        usable = batch.rows.where(f"NOT ({_HAS_BAD_PRICE})")
-        stored = store[PRICES].read()
-        rivals = rows_dated(stored, PRICES, *usable.selectExpr("min(date)", "max(date)").first())
-        new_bars = first_per_key(usable, PRICES.key, ["bar_id"]).join(
-            rivals, list(PRICES.key), "left_anti"
-        )
-        typed = tracked(new_bars).selectExpr(
-            *PRICES.key, *(f"{as_price(c)} AS {c}" for c in PRICE_COLUMNS), "volume", "bar_id"
+        quarantine.create(dict(batch.rows.dtypes))
+        if has_bad_bars:
+            set_aside = tracked(batch.rows.where(_HAS_BAD_PRICE).distinct())
+            batch.append(quarantine, set_aside.join(quarantine.read(), "bar_id", "left_anti"))
+
+        firsts = first_per_key(batch.rows.where(f"NOT ({_HAS_BAD_PRICE})"), PRICES.key, ["bar_id"])
+        rivals = rows_dated(store[PRICES].read(), PRICES, first_day, last_day)
+        ids = NewIds(store[PRICES])
+        new_rows = tracked(firsts.join(rivals, list(PRICES.key), "left_anti")).selectExpr(
+            f"{ids.expression} AS id",
+            *PRICES.key,
+            *(f"{as_price(name)} AS {name}" for name in PRICE_COLUMNS),
+            "volume",
+            "bar_id",
         )
-        batch.append(store[PRICES], with_new_ids(typed, stored))
+        batch.append(store[PRICES], new_rows, ids.progress)
 
     bars = (
         feeds.bars(landed(store.spark, landing_dir, PRICE_FEED))

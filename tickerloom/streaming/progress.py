@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tickerloom.functions.numbers import percent
 from tickerloom.functions.sql import literal, named
 from tickerloom.jobs.load import in_runs
+from tickerloom.operators.keyed import id_bits
 from tickerloom.plans.feeds import STATEMENT_DATASET
 from tickerloom.schema import COMPANIES, PRICE_FEED, PRICES, STATEMENT_FEED
 from tickerloom.sources.keyed_table import KeyedTable
@@ -31,10 +32,7 @@ def start_run_progress(
     """
 
     def process(batch: Batch) -> None:
-        words = batch.rows.groupBy(*_RESPONSE, *named(word="shiftright(row_id, 6)")).agg(
-            *named(bits="bit_or(shiftleft(1L, int(row_id & 63)))")
-        )
-        batch.append(store[SEEN_ROW_IDS], words)
+        batch.append(store[SEEN_ROW_IDS], id_bits(batch.rows, _RESPONSE, "row_id"))
         runs = [row.run_date for row in batch.rows.selectExpr("run_date").distinct().collect()]
         seen = store[SEEN_ROW_IDS].read().where(in_runs(runs))
         batch.upsert(_progress(store), _coverage(seen, store[COMPANIES].read()))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,9 +25,11 @@ class Batch:
     number: int
     rows: DataFrame
 
-    def append(self, table: StoredTable, rows: DataFrame) -> None:
+    def append(
+        self, table: StoredTable, rows: DataFrame, progress: Mapping[str, int] | None = None
+    ) -> None:
         if self._is_new_to(table):
-            table.append(rows, {self.stream: self.number})
+            table.append(rows, {**(progress or {}), self.stream: self.number})
 
     def upsert(self, keyed: KeyedTable, rows: DataFrame) -> None:
         if self._is_new_to(keyed.table):

@@ -6,6 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tickerloom.jobs.load import load_runs
 from tickerloom.schema import STAGED_FILES
+from tickerloom.session import spread
 from tickerloom.sources.store import Store
 from tickerloom.streaming.runner import Batch, landed, start
 
@@ -18,7 +19,7 @@ def start_staged_load(store: Store, landing_dir: str, *, every: str | None = Non
     """
 
     def process(batch: Batch) -> None:
-        load_runs(store, batch.rows)
+        load_runs(store, spread(batch.rows))
 
     files = landed(store.spark, landing_dir, STAGED_FILES)
     return start(store, "staged_load", files, process, every)

@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from tickerloom.functions.numbers import as_money
+from tickerloom.functions.numbers import as_money, fits_money
 from tickerloom.functions.sql import named
-from tickerloom.operators.keyed import last_per_key
+from tickerloom.operators.keyed import first_per_key, last_per_key
 from tickerloom.operators.ordered import Blocks, id_block, with_previous
 from tickerloom.plans import feeds
 from tickerloom.plans.feeds import FIGURE_KEY, RESPONSE_ORDER
@@ -23,6 +23,7 @@ ALERTS = "restatement_alerts"
 LAST_SEEN = "last_seen_figures"
 
 _CELL_ORDER = ("line_id", "cell_no")
+_CARD_FIGURE = ("ticker", *RESPONSE_ORDER, "period_date", "measure")
 
 
 def start_latest_kpi(store: Store, landing_dir: str, *, every: str | None = None) -> StreamingQuery:
@@ -33,10 +34,8 @@ def start_latest_kpi(store: Store, landing_dir: str, *, every: str | None = None
     """
 
     def process(batch: Batch) -> None:
-        arrived = feeds.figures(batch.rows).selectExpr(
-            "ticker", *RESPONSE_ORDER, "period_date", "measure", *_CELL_ORDER, "amount"
-        )
-        batch.append(store[CARD_FIGURES], arrived)
+        arrived = feeds.cells(batch.rows).selectExpr(*_CARD_FIGURE, *_CELL_ORDER, "amount")
+        batch.append(store[CARD_FIGURES], first_per_key(arrived, _CARD_FIGURE, _CELL_ORDER))
         touched = batch.rows.selectExpr("ticker").distinct()
         figures = store[CARD_FIGURES].read().join(touched, "ticker", "left_semi")
         batch.upsert(_cards(store), _cards_from(figures))
@@ -111,8 +110,8 @@ def start_restatement_alerts(
 
     cells = (
         feeds.cells(feeds.measure_lines(landed(store.spark, landing_dir, STATEMENT_FEED)))
+        .where(fits_money("amount"))
         .selectExpr(*_CELL_ORDER, *FIGURE_KEY, f"{as_money('amount')} AS amount")
-        .where("amount IS NOT NULL")
     )
     return start(store, ALERTS, cells, process, every)
 
