@@ -6,7 +6,17 @@ from pathlib import Path
 
 import pytest
 
-from tests.builders import NEXT_RUN, RUN, bar, company, frame, line, sorted_values, values
+from tests.builders import (
+    NEXT_RUN,
+    RUN,
+    THIRD_RUN,
+    bar,
+    company,
+    frame,
+    line,
+    sorted_values,
+    values,
+)
 from tickerloom.jobs.collect import StagingArea, collect
 from tickerloom.schema import BALANCE, COMPANIES, PRICE_FEED, PRICES, STATEMENT_FEED
 
@@ -116,6 +126,30 @@ def test_a_long_response_is_written_in_landing_order(staging):
     assert values(staging.price_rows(), "close") == [(float(n),) for n in range(-20, 20)]
 
 
+def test_an_oversized_response_is_staged_in_parts_that_the_next_run_replaces(spark, staging):
+    def staged_closes():
+        files = on_disk(staging)
+        return [float(row.split(",")[5]) for name in sorted(files) for row in files[name][1:]]
+
+    flood = (
+        frame(spark, PRICE_FEED, [bar("AAA", "2025-01-02", 0.0, run_date=NEXT_RUN)])
+        .selectExpr("* EXCEPT (bar_id, close)", "explode(sequence(19999L, -20000L)) AS bar_id")
+        .selectExpr("*", "double(bar_id) AS close")
+    )
+    collect_rows(staging, [bar("AAA", "2025-01-02", 0.5)], folder_per_run=False)
+    tickers = frame(spark, COMPANIES, [company("AAA")])
+    collect(staging, tickers, price_feed=flood, tables=[PRICES], folder_per_run=False)
+
+    assert staged_closes() == list(range(-20000, 20000))
+    assert max(map(len, on_disk(staging).values())) <= 2**14 + 1
+    assert values(staging.listing(), "file_name", "data_rows") == [("AAA_stock_prices.csv", 40000)]
+    assert values(staging.price_rows(), "close") == [(close,) for close in staged_closes()]
+
+    collect_rows(staging, [bar("AAA", "2025-01-02", 7.0, run_date=THIRD_RUN)], folder_per_run=False)
+    assert staged_closes() == [7.0]
+    assert values(staging.listing(), "file_name", "data_rows") == [("AAA_stock_prices.csv", 1)]
+
+
 def test_a_missing_feed_is_refused(spark, staging):
     with pytest.raises(ValueError, match="feed"):
         collect(staging, frame(spark, COMPANIES, []), price_feed=frame(spark, PRICE_FEED, []))

@@ -1,5 +1,7 @@
 """Strict and lenient loads. The broken CSV rows are made up for the tests."""
 
+import itertools
+
 import pytest
 
 from tests.builders import (
@@ -59,6 +61,20 @@ def test_the_first_write_wins_and_null_keys_never_conflict(store):
     assert store[INCOME].read().select("id").distinct().count() == len(revenues)
 
 
+def test_ids_follow_the_order_of_runs_names_and_rows(spark, store):
+    places = itertools.product((RUN, NEXT_RUN), range(100, 140))
+    files = [
+        income_file(
+            *(f",2023-12-31,annual,{2 * number + row}" for row in range(2)),
+            name=f"{name}_income_annual.csv",
+            run_date=run_date,
+        )
+        for number, (run_date, name) in enumerate(places)
+    ]
+    load.load_runs(store, frame(spark, STAGED_FILES, reversed(files)).repartition(5), [INCOME])
+    assert rows_by_id(store, INCOME, "revenue") == [(f"{number}.00",) for number in range(160)]
+
+
 def test_each_file_is_bound_by_its_own_header(store):
     files = [
         staged_file(
@@ -189,15 +205,15 @@ def test_a_quarantined_row_fails_only_itself(spark, store):
 
 def test_a_stopped_lenient_load_quarantines_nothing_twice(spark, store, monkeypatch):
     files = frame(spark, STAGED_FILES, [price_file("AAA,never,,,,1,", ",2024-01-03,,,,5,")])
-    append = StoredTable.append
+    commit = StoredTable.commit
 
-    def fail_on_prices(table, rows, progress=None):
+    def fail_on_prices(table, *arguments):
         if table is store[PRICES]:
             raise InterruptedError
-        append(table, rows, progress)
+        commit(table, *arguments)
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(StoredTable, "append", fail_on_prices)
+        patch.setattr(StoredTable, "commit", fail_on_prices)
         load_with_quarantine(store, files)
     load_with_quarantine(store, files)
 

@@ -9,7 +9,7 @@ import pytest
 
 from tests.builders import sorted_values, values
 from tickerloom.operators.asof import asof_join
-from tickerloom.operators.keyed import first_per_key, last_per_key, unseen_rows
+from tickerloom.operators.keyed import first_by_number, first_per_key, last_per_key, unseen_rows
 from tickerloom.operators.kmeans import with_clusters
 from tickerloom.operators.leading_factor import with_leading_factor
 from tickerloom.operators.ordered import Blocks, value_ranks, with_previous
@@ -28,13 +28,14 @@ def vector_table(spark, matrix):
 def test_the_chosen_row_is_taken_whole(spark):
     rows = table(spark, key=["a", "a", "a"], place=[2, 1, 3], value=[5, None, 7])
     assert values(first_per_key(rows, ["key"], ["place"])) == [("a", 1, None)]
+    assert values(first_by_number(rows, ["key"], "place")) == [("a", 1, None)]
     assert values(last_per_key(rows, ["key"], ["place"])) == [("a", 3, 7)]
 
 
 def test_a_key_with_a_null_never_conflicts(spark):
     offered = table(spark, key=["old", "new", "new", None, None], place=[1, 3, 2, 4, 5])
     stored = table(spark, key=["old", None])
-    new_rows = unseen_rows(offered, stored, ["key"], ["place"])
+    new_rows = unseen_rows(offered, stored, ["key"], "place")
     assert sorted_values(new_rows) == [("new", 2), (None, 4), (None, 5)]
 
 

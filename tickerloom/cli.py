@@ -10,7 +10,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickerloom.jobs import adhoc, load, prepare, publish, quarantine, restate
+from tickerloom.jobs import adhoc, load, load_results, prepare, publish, quarantine, restate
 from tickerloom.jobs.collect import StagingArea, collect
 from tickerloom.jobs.refresh import refresh
 from tickerloom.plans.feeds import HISTORY_START
@@ -107,7 +107,7 @@ def _load(spark: SparkSession, options: argparse.Namespace) -> bool:
         outcomes.groupBy("table_name", "outcome").count().orderBy("table_name", "outcome").show()
         return False
     loads = load.load_runs(store, files)
-    load.outcome_table(spark, loads).show(len(loads))
+    load_results.outcome_table(spark, loads).show(len(loads))
     return any(attempt.status == load.FAILED for attempt in loads)
 
 

@@ -33,8 +33,8 @@ def choose(selector: str, branches: Mapping[str, str]) -> str:
 
 def names_where(conditions: Mapping[str, str]) -> str:
     """An array of the names whose condition is true. A null condition counts as false."""
-    hits = ", ".join(f"IF({test}, {literal(name)}, NULL)" for name, test in conditions.items())
-    return f"array_compact(array({hits}))"
+    hits = ", ".join(f"IF({test}, {literal(name)}, '')" for name, test in conditions.items())
+    return f"array_remove(array({hits}), '')"
 
 
 def none_null(columns: Iterable[str]) -> str:

@@ -2,6 +2,9 @@
 
 A retry or a later run replaces the file of an earlier response. So the job first decides which
 response ends up in each file, and then builds and writes only those, for all runs at once.
+
+A price response that is too long for one task is staged in parts. Each part is a headed file of
+its own, and their names sort in the order in which the bars landed.
 """
 
 from __future__ import annotations
@@ -26,9 +29,9 @@ from tickerloom.sources.store import Store
 log = logging.getLogger(__name__)
 
 _RESPONSE = ("ticker", "dataset", *RESPONSE_ORDER)
-_FILE = ("subfolder", "ticker", "dataset")
-# A price file is built in pieces of at most 2^14 consecutive bar ids.
-_PIECE_NO = "shiftright(bar_id, 14)"
+_DATASET = ("subfolder", "ticker", "dataset")
+# A file holds at most 2^14 bars, which is 65 years of trading days.
+_FILE_ROW_BITS = 14
 
 
 class StagingArea:
@@ -39,15 +42,30 @@ class StagingArea:
         self.path = path.rstrip("/")
         records = Store(spark, f"{self.path}/_log")
         self.response_log = records["responses"]
-        self.file_log = KeyedTable(records["files"], key=_FILE)
+        self.file_log = KeyedTable(records["files"], key=("subfolder", "file_name"))
 
     def files(self, condition: str = "true") -> DataFrame:
-        """The staged files whose listing meets a condition, with their content."""
-        return read_named_files(self.listing().where(condition), self.path)
+        """The staged files that meet a condition, with their content, sorted by run and name."""
+        return read_named_files(self.entries().where(condition), self.path)
+
+    def entries(self) -> DataFrame:
+        """The log's entry for each file, or part of one, that holds rows."""
+        return self.file_log.read().where("size > 0")
 
     def listing(self) -> DataFrame:
         """Per staged file: the response it holds, its number of rows and their range of dates."""
-        return self.file_log.read()
+        whole_files = (*_DATASET, *RESPONSE_ORDER, *named(file_name=_file_name()))
+        return (
+            self.entries()
+            .groupBy(*whole_files)
+            .agg(
+                *named(
+                    data_rows="sum(data_rows)",
+                    first_date="min(first_date)",
+                    last_date="max(last_date)",
+                )
+            )
+        )
 
     def skipped(self) -> DataFrame:
         """What gave no file: each ``empty`` response, and each ticker's ``absent`` datasets."""
@@ -104,7 +122,7 @@ def collect(
     if (PRICES in tables and price_feed is None) or (kinds and statement_feed is None):
         raise ValueError("A feed for the requested tables is missing.")
 
-    responses, pieces = [], []
+    responses, files = [], []
     if PRICES in tables:
         responses.append(feeds.price_responses(price_feed, start))
     if kinds:
@@ -112,31 +130,19 @@ def collect(
         responses.append(feeds.statement_responses(statement_feed))
 
     expected = feeds.expected_datasets(tickers, tables)
-    collection_no = _plan_collection(staging, expected, union_all(responses), folder_per_run)
-    chosen = _responses_to_write(staging, collection_no)
-
+    chosen = _plan_collection(staging, expected, union_all(responses), folder_per_run)
+    if staging.file_log.table.exists:
+        chosen = _unless_outdated(chosen, staging.listing())
+        files.append(_superseded_files(chosen, staging.entries()))
     if PRICES in tables:
-        pieces.append(_price_pieces(price_feed, chosen, start))
+        files.append(_price_files(price_feed, chosen, start))
     if kinds:
-        pieces.append(_statement_pieces(statement_feed, chosen))
-    addressed = union_all(pieces).selectExpr(
-        "*",
-        f"{_subfolder(folder_per_run)} AS subfolder",
-        "concat(ticker, '_', dataset, '.csv') AS file_name",
-        "octet_length(text) AS size",
-    )
-    staging.file_log.upsert(
-        write_named_files(addressed, staging.path)
-        .groupBy(*_FILE, "file_name", *RESPONSE_ORDER)
-        .agg(
-            *named(
-                data_rows="sum(data_rows)",
-                first_date="min(first_date)",
-                last_date="max(last_date)",
-                size="sum(size)",
-            )
-        )
+        files.append(_statement_files(statement_feed, chosen))
+
+    texts = union_all(files).selectExpr(
+        "*", f"{_subfolder(folder_per_run)} AS subfolder", "octet_length(text) AS size"
     )
+    staging.file_log.upsert(write_named_files(texts, staging.path))
     log.info("Staged files in %s; rows saved and feeds skipped are in its _log.", staging.path)
 
 
@@ -144,71 +150,82 @@ def _subfolder(folder_per_run: bool) -> str:
     return "string(run_date)" if folder_per_run else "''"
 
 
+def _file_name(part_tag: str = "NULL") -> str:
+    return f"concat(concat_ws('.', ticker, {part_tag}), '_', dataset, '.csv')"
+
+
 def _plan_collection(
     staging: StagingArea, expected: DataFrame, responses: DataFrame, folder_per_run: bool
-) -> int:
-    """Log the newest usable response of each file, and all that gives none. Returns the entry."""
-    collection_no = staging.response_log.version + 1
+) -> DataFrame:
+    """Return the newest usable response of each file. Log these, and all that gives no file."""
     # Usable responses compete for their file, while every empty one keeps a row of its own.
     contenders = responses.selectExpr(
         "*",
         f"{_subfolder(folder_per_run)} AS subfolder",
         "IF(has_rows, NULL, struct(run_date, fetch_id)) AS empty_response",
     )
-    decided = last_per_key(contenders, (*_FILE, "empty_response"), RESPONSE_ORDER)
-    staging.response_log.append(
+    decided = last_per_key(contenders, (*_DATASET, "empty_response"), RESPONSE_ORDER)
+    logged = staging.response_log.append(
         expected.join(decided, ["ticker", "dataset"], "left").selectExpr(
-            f"{collection_no} AS collection_no",
+            f"{staging.response_log.version + 1} AS collection_no",
             "subfolder",
             *_RESPONSE,
+            f"dataset = {literal(PRICES.kind)} AND row_count > {2**_FILE_ROW_BITS} AS in_parts",
             "CASE has_rows WHEN true THEN 'staged' WHEN false THEN 'empty' ELSE 'absent' END "
             "AS outcome",
         )
     )
-    return collection_no
+    return logged.where("outcome = 'staged'")
 
 
-def _responses_to_write(staging: StagingArea, collection_no: int) -> DataFrame:
-    planned = staging.response_log.read()
-    chosen = planned.where(f"collection_no = {collection_no} AND outcome = 'staged'")
-    if staging.file_log.table.exists:
-        held = staging.listing().selectExpr(*_FILE, "struct(run_date, fetch_id) AS held")
-        chosen = chosen.join(held, list(_FILE), "left").where(
-            "held IS NULL OR struct(run_date, fetch_id) >= held"
-        )
-    return chosen.selectExpr(*_RESPONSE)
+def _unless_outdated(chosen: DataFrame, listing: DataFrame) -> DataFrame:
+    held = listing.selectExpr(*_DATASET, "struct(run_date, fetch_id) AS held")
+    return chosen.join(held, list(_DATASET), "left").where(
+        "held IS NULL OR struct(run_date, fetch_id) >= held"
+    )
 
 
-def _price_pieces(price_feed: DataFrame, chosen: DataFrame, start: date) -> DataFrame:
-    """Per response a header piece, then its bars in landing order, so that the first one loads."""
-    chosen = chosen.where(f"dataset = {literal(PRICES.kind)}")
+def _superseded_files(chosen: DataFrame, entries: DataFrame) -> DataFrame:
+    """Empty text for the files of replaced responses whose successors go by other names."""
+    return (
+        entries.join(chosen.selectExpr(*_DATASET, "in_parts"), list(_DATASET))
+        .where(f"in_parts OR file_name <> {_file_name()}")
+        .selectExpr(*_RESPONSE, "file_name", "'' AS text")
+    )
+
+
+def _price_files(price_feed: DataFrame, chosen: DataFrame, start: date) -> DataFrame:
+    """Per response, or part of one, its bars in landing order, so that the first one loads."""
     cells = ", ".join([to_cell("ticker"), *(f"string({c})" for c in PRICES.required_labels[1:])])
-    bodies = (
+    # Shifted to be positive, so that the hexadecimal digits sort as the ids do.
+    block = f"hex(shiftright(bar_id, {_FILE_ROW_BITS}) + {2 ** (63 - _FILE_ROW_BITS)})"
+    part_tag = f"IF(in_parts, concat_ws('-', 'part', collection_no, lpad({block}, 16, '0')), NULL)"
+    header = to_line(f"array({literals(PRICES.required_labels)})")
+    return (
         feeds.bars(price_feed)
         .where(feeds.in_requested_range(start))
-        .join(chosen, ["ticker", *RESPONSE_ORDER])
-        .selectExpr(*_RESPONSE, "bar_id", "date", f"{to_line(f'array({cells})')} AS line")
-        .groupBy(fresh_key(_RESPONSE, "response"), *named(piece_no=_PIECE_NO))
+        .join(chosen.where(f"dataset = {literal(PRICES.kind)}"), ["ticker", *RESPONSE_ORDER])
+        .groupBy(fresh_key(_RESPONSE, "response"), *named(part_tag=part_tag))
         .agg(
             *named(
-                bars="sort_array(collect_set(struct(bar_id, line)))",
+                bars=f"collect_set(struct(bar_id, {to_line(f'array({cells})')} AS line))",
                 first_date="min(date)",
                 last_date="max(date)",
             )
         )
+        .selectExpr("response.*", "*")
         .selectExpr(
-            "response.*",
-            "* EXCEPT (response, bars)",
-            "array_join(bars.line, '') AS text",
+            *_RESPONSE,
+            f"{_file_name('part_tag')} AS file_name",
+            f"concat({header}, array_join(sort_array(bars).line, '')) AS text",
             "size(bars) AS data_rows",
+            "first_date",
+            "last_date",
         )
     )
-    header = to_line(f"array({literals(PRICES.required_labels)})")
-    # The header has no piece number, and nulls sort first.
-    return union_all([bodies, chosen.selectExpr(*_RESPONSE, f"{header} AS text")])
 
 
-def _statement_pieces(statement_feed: DataFrame, chosen: DataFrame) -> DataFrame:
+def _statement_files(statement_feed: DataFrame, chosen: DataFrame) -> DataFrame:
     """Per response the transposed matrix: a column per line item and a row per period.
 
     Repeats and copies are gone before anything is listed, so a list holds only the distinct
@@ -238,7 +255,7 @@ def _statement_pieces(statement_feed: DataFrame, chosen: DataFrame) -> DataFrame
     rows = f"array_join(transform(reverse(periods), day -> {to_line(row)}), '')"
     return matrices.selectExpr(*matrix, "periods", f"{by_label} AS items").selectExpr(
         *_RESPONSE,
-        "0L AS piece_no",
+        f"{_file_name()} AS file_name",
         f"concat({to_line(header)}, {rows}) AS text",
         "size(periods) AS data_rows",
         "array_min(periods) AS first_date",

@@ -23,12 +23,12 @@ class NewIds:
     def __init__(self, table: StoredTable):
         known = table.progress.get(_HIGHEST_ID, 0)
         newer = table.read().where(f"id > {known}").selectExpr("max(id)").first()[0]
-        self.progress = {_HIGHEST_ID: newer or known}
+        self.first: int = (newer or known) + 1
+        self.progress = {_HIGHEST_ID: self.first - 1}
 
-    @property
-    def expression(self) -> str:
-        """Unused ids that rise in row order, with gaps so that no task waits for another."""
-        return f"{self.progress[_HIGHEST_ID] + 1} + monotonically_increasing_id()"
+    def expression(self, offset: str = "monotonically_increasing_id()") -> str:
+        """Unused ids that rise with a unique offset. Gaps spare tasks from waiting for others."""
+        return f"{self.first}L + {offset}"
 
 
 def rows_dated(

@@ -11,21 +11,19 @@ per run. Only the commits, which move no data, happen one run and table at a tim
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 from datetime import date
 
-import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
-from tickerloom.functions.dates import date_literal
-from tickerloom.functions.numbers import wide
-from tickerloom.functions.sql import literal, named, none_null
+from tickerloom.functions.sql import literal, named
 from tickerloom.jobs.inserts import NewIds, rows_dated
-from tickerloom.operators.keyed import union_all, unseen_rows
+from tickerloom.jobs.runs import committed_runs, in_runs, run_entry
+from tickerloom.operators.keyed import unseen_rows
 from tickerloom.plans import staged
-from tickerloom.schema import COMPANIES, LOADED_TABLES, MONEY, PRICES, LoadedTable
-from tickerloom.session import concurrently
+from tickerloom.schema import COMPANIES, LOADED_TABLES, LoadedTable
+from tickerloom.session import concurrently, materialize
 from tickerloom.sources.staging import read_staged_files
 from tickerloom.sources.store import Store
 
@@ -36,19 +34,6 @@ FILE_REPORT = "load_file_report"
 
 COMMITTED, FAILED, SKIPPED = "committed", "failed", "skipped"
 
-_RUN_PREFIX = "run "
-_OUTCOME_SCHEMA = pa.schema(
-    {
-        "run_date": pa.date32(),
-        "table_name": pa.string(),
-        "status": pa.string(),
-        "file_count": pa.int64(),
-        "offered_rows": pa.int64(),
-        "invalid_rows": pa.int64(),
-        "added_rows": pa.int64(),
-    }
-)
-
 
 @dataclass
 class Load:
@@ -76,13 +61,13 @@ class Load:
 
 
 @dataclass(frozen=True)
-class _NewRows:
+class NewRows:
     """Rows that are written for a table, in a subfolder per run, but not yet committed."""
 
     table: LoadedTable
+    ids: NewIds | None = None
     folder: str = ""
     counts: dict[date, int] = field(default_factory=dict)
-    progress: dict[str, int] = field(default_factory=dict)
 
 
 def load_runs(
@@ -90,207 +75,171 @@ def load_runs(
     files: DataFrame | str,
     tables: Sequence[LoadedTable] = LOADED_TABLES,
     *,
-    takes: Callable[[LoadedTable], str] = staged.matches_pattern,
-    rules: Sequence[str] = tuple(staged.ROW_RULES),
+    collected: bool = False,
     before_each: Callable[[Load], None] | None = None,
 ) -> list[Load]:
     """Load every run in ``files``, a table of staged files or the path of a staging folder.
 
     A load that committed earlier is never applied again and is left out of the result, so a
     stopped job is resumed by calling this once more. ``before_each`` is called just before each
-    load is settled; if it raises, the job stops there. ``takes`` says which file names a table
-    takes, and ``rules`` which of the row rules apply.
+    load is settled; if it raises, the job stops there. For ``collected``, see
+    :func:`pending_offers`.
     """
-    if isinstance(files, str):
-        files = read_staged_files(store.spark, files)
-    done = {table.name: committed_runs(store, table) for table in tables}
-
-    offered = staged.offered_rows(
-        _pending_files(files, tables, takes, done), rules=rules, keep_empty_files=True
-    )
-    offered = offered.drop("line", "amount_texts").persist()
-    try:
-        loads = _judge(_report_files(store, offered), done)
-        written = concurrently(
-            store.spark, lambda table: _write_new_rows(store, table, offered, loads), tables
-        )
-    finally:
-        offered.unpersist()
-
-    new_rows = {rows.table.name: rows for rows in written}
-    for load in loads:
-        if before_each:
-            before_each(load)
-        if load.status == COMMITTED:
-            _commit(store, load, new_rows[load.table_name])
-        else:
-            log.warning("%s, %s: %s, %s.", load.run_date, load.table_name, load.status, load.reason)
+    offered = pending_offers(store, files, tables, collected=collected).drop("line")
+    offered = materialize(offered, "offered-rows", partition_by="table_name")
+    loads = tally_loads(store, offered, tables)
+    _fail_invalid(loads)
+    settle(store, loads, write_new_rows(store, offered, loads, tables), before_each)
     return loads
 
 
-def committed_runs(store: Store, table: LoadedTable) -> set[date]:
-    """The runs whose load of this table has committed."""
-    return {
-        date.fromisoformat(entry.removeprefix(_RUN_PREFIX))
-        for entry in store[table].progress
-        if entry.startswith(_RUN_PREFIX)
-    }
-
-
-def run_progress(run_date: date, added_rows: int) -> dict[str, int]:
-    """The progress entry that marks a run as loaded into a table."""
-    return {f"{_RUN_PREFIX}{run_date}": added_rows}
-
-
-def in_runs(runs: Iterable[date]) -> str:
-    """True for rows whose ``run_date`` is one of these."""
-    days = ", ".join(map(date_literal, sorted(runs)))
-    return f"run_date IN ({days})" if days else "false"
-
-
-def outcome_table(spark: SparkSession, loads: Sequence[Load]) -> DataFrame:
-    """The status and the counts of each load."""
-    return spark.createDataFrame(pa.Table.from_pylist(list(map(vars, loads)), _OUTCOME_SCHEMA))
-
-
-def loaded_rows(store: Store, table: LoadedTable) -> DataFrame:
-    """A table's keys and values with ``loaded_run``, which is null unless a load added the row."""
-    rows = store[table].read(loaded_run="date")
-    return rows.selectExpr(*table.key, *table.value_columns, "loaded_run")
-
+def pending_offers(
+    store: Store,
+    files: DataFrame | str,
+    tables: Sequence[LoadedTable] = LOADED_TABLES,
+    *,
+    collected: bool = False,
+) -> DataFrame:
+    """The rows offered to uncommitted loads, with an ``offer_no`` that rises in their order.
 
-def headline_rows(store: Store) -> DataFrame:
-    """The rows of all loaded tables in one layout, each with its table's headline ``amount``."""
-    return union_all(
-        loaded_rows(store, table).selectExpr(
-            f"{literal(table.name)} AS table_name",
-            "loaded_run",
-            "ticker",
-            f"{table.date_column} AS row_date",
-            "string(NULL) AS period_type" if table is PRICES else "period_type",
-            f"CAST({table.headline} AS {MONEY}) AS amount",
-            f"NOT {none_null(table.key)} AS has_null_key",
-        )
-        for table in LOADED_TABLES
+    Set ``collected`` for files from ``StagingArea.files``. Those come sorted, and are named after
+    tracked tickers. However one is spelled, it must then neither send its file to another table,
+    as "balance" would, nor fail the run for its length.
+    """
+    if isinstance(files, str):
+        files = read_staged_files(store.spark, files)
+    is_pending = " OR ".join(
+        f"(table_name = {literal(table.name)} AND NOT {in_runs(committed_runs(store, table))})"
+        for table in tables
+    )
+    unfinished = files.where(f"NOT {in_runs(committed_runs(store, *tables))}")
+    takes = staged.names_dataset if collected else staged.matches_pattern
+    # Files that no pending load takes stay, emptied, to announce their run.
+    pending = staged.route_files(unfinished, tables, takes=takes, keep_unrouted=True).selectExpr(
+        *staged.FILE_COLUMNS,
+        f"IF({is_pending}, table_name, '{staged.UNROUTED}') AS table_name",
+        f"IF({is_pending}, body, '') AS body",
+    )
+    in_order = pending if collected else pending.orderBy(*staged.FILE_ORDER)
+    return staged.offered_rows(in_order, keep_empty_files=True).selectExpr(
+        f"* EXCEPT (too_long, {', '.join(f'text_{slot}' for slot in staged.SLOTS)})",
+        "false AS too_long" if collected else "too_long",
+        "monotonically_increasing_id() AS offer_no",
     )
 
 
-def holdings(store: Store) -> DataFrame:
-    """Per loaded table and ticker: its rows, those that loads added, and control totals."""
-    return (
-        headline_rows(store)
-        .groupBy("table_name", "ticker")
+def tally_loads(
+    store: Store, offered: DataFrame, tables: Sequence[LoadedTable] = LOADED_TABLES
+) -> list[Load]:
+    """Report on each file, and list the pending loads in the order in which they are settled."""
+    totals = (
+        _report_files(store, offered)
+        .groupBy("run_date", "table_name")
         .agg(
             *named(
-                total_rows="count(*)",
-                added_rows="count(loaded_run)",
-                last_date="max(row_date)",
-                measure_sum=f"sum({wide('amount')})",
+                file_count="count(*)",
+                offered_rows="sum(offered_rows)",
+                invalid_rows="sum(invalid_rows)",
+                first_invalid_file="min(file_name) FILTER (WHERE invalid_rows > 0)",
+                # Five rules make at most 32 different lists.
+                broken_rules="sort_array(array_distinct(flatten(collect_set(broken_rules))))",
+                first_date="min(first_date)",
+                last_date="max(last_date)",
             )
         )
     )
+    found = {(row.run_date, row.table_name): Load(**row.asDict()) for row in totals.collect()}
+    done = {table.name: committed_runs(store, table) for table in tables}
+    return [
+        found.get((run_date, table_name)) or Load(run_date, table_name)
+        for run_date in sorted({run_date for run_date, _ in found})
+        for table_name in done
+        if run_date not in done[table_name]
+    ]
 
 
-def _pending_files(
-    files: DataFrame,
-    tables: Sequence[LoadedTable],
-    takes: Callable[[LoadedTable], str],
-    done: dict[str, set[date]],
-) -> DataFrame:
-    """The routed files of uncommitted loads. Other files stay, emptied, to announce their run."""
-    unfinished = files.where(f"NOT {in_runs(set.intersection(*done.values()))}")
-    is_pending = " OR ".join(
-        f"(table_name = {literal(name)} AND NOT {in_runs(runs)})" for name, runs in done.items()
-    )
-    return staged.route_files(unfinished, tables, takes=takes, keep_unrouted=True).selectExpr(
-        *staged.FILE_COLUMNS,
-        f"IF({is_pending}, table_name, '{staged.UNROUTED}') AS table_name",
-        f"IF({is_pending}, body, '') AS body",
-    )
+def write_new_rows(
+    store: Store,
+    offered: DataFrame,
+    loads: Sequence[Load],
+    tables: Sequence[LoadedTable] = LOADED_TABLES,
+) -> dict[str, NewRows]:
+    """Write what the accepted loads add to each table, where readers don't see it yet."""
+    accepted = [load for load in loads if load.status == COMMITTED and load.first_date]
+
+    def write(table: LoadedTable) -> NewRows:
+        own_loads = [load for load in accepted if load.table_name == table.name]
+        return _write_table(store, table, offered, own_loads) if own_loads else NewRows(table)
+
+    return {rows.table.name: rows for rows in concurrently(store.spark, write, tables)}
+
+
+def settle(
+    store: Store,
+    loads: Sequence[Load],
+    written: dict[str, NewRows],
+    before_each: Callable[[Load], None] | None = None,
+) -> None:
+    """Commit the accepted loads one by one, and log why the others add nothing."""
+    for load in loads:
+        if before_each:
+            before_each(load)
+        subject = f"{load.run_date}, {load.table_name}"
+        if load.status == COMMITTED:
+            _commit(store, load, written[load.table_name])
+            log.info("%s: added %d of %d rows.", subject, load.added_rows, load.offered_rows)
+        else:
+            log.warning("%s: %s, %s.", subject, load.status, load.reason)
 
 
 def _report_files(store: Store, offered: DataFrame) -> DataFrame:
     """Append this attempt's findings per file to the report, and return them as written."""
     file = (*staged.FILE_COLUMNS, "table_name")
     # A file rarely names more than one ticker, so the company table meets one row per file.
-    per_ticker = offered.groupBy(*file, "ticker", "broken_rules").agg(
+    per_ticker = offered.groupBy(*file, "ticker", *staged.ROW_RULES).agg(
         *named(row_count="count(row_no)", first_date="min(row_date)", last_date="max(row_date)")
     )
     report = store[FILE_REPORT]
-    attempt = report.version + 1
-    report.append(
+    return report.append(
         staged.check_tickers(per_ticker, store[COMPANIES].read())
         .groupBy(*file)
         .agg(
             *named(
-                attempt=str(attempt),
+                attempt=str(report.version + 1),
                 offered_rows="sum(row_count)",
-                invalid_rows="sum(IF(size(broken_rules) > 0, row_count, 0))",
-                **_MERGED_FINDINGS,
+                invalid_rows=f"sum(IF({staged.IS_INVALID}, row_count, 0))",
+                broken_rules=staged.broken_rules("bool_or({})"),
+                first_date="min(first_date)",
+                last_date="max(last_date)",
             )
         )
     )
-    return report.read().where(f"attempt = {attempt}")
-
-
-_MERGED_FINDINGS = {
-    # There are five rules, and so at most 32 different lists of them.
-    "broken_rules": "sort_array(array_distinct(flatten(collect_set(broken_rules))))",
-    "first_date": "min(first_date)",
-    "last_date": "max(last_date)",
-}
-
-
-def _judge(file_report: DataFrame, done: dict[str, set[date]]) -> list[Load]:
-    """Decide every pending load, in the order of settlement. One row per load is collected."""
-    totals = file_report.groupBy("run_date", "table_name").agg(
-        *named(
-            file_count="count(*)",
-            offered_rows="sum(offered_rows)",
-            invalid_rows="sum(invalid_rows)",
-            first_invalid_file="min(file_name) FILTER (WHERE invalid_rows > 0)",
-            **_MERGED_FINDINGS,
-        )
-    )
-    found = {(row.run_date, row.table_name): Load(**row.asDict()) for row in totals.collect()}
 
-    loads = []
-    for run_date in sorted({run_date for run_date, _ in found}):
-        run_failed = False
-        for table_name, committed in done.items():
-            if run_date in committed:
-                continue
-            load = found.get((run_date, table_name)) or Load(run_date, table_name)
-            if run_failed:
-                load.status = SKIPPED
-            elif load.invalid_rows:
-                load.status, run_failed = FAILED, True
-            loads.append(load)
-    return loads
+
+def _fail_invalid(loads: Sequence[Load]) -> None:
+    failed_runs = set()
+    for load in loads:
+        if load.run_date in failed_runs:
+            load.status = SKIPPED
+        elif load.invalid_rows:
+            load.status = FAILED
+            failed_runs.add(load.run_date)
 
 
-def _write_new_rows(
+def _write_table(
     store: Store, table: LoadedTable, offered: DataFrame, loads: Sequence[Load]
-) -> _NewRows:
-    """Write what the accepted loads add to one table."""
-    accepted = [
-        load
-        for load in loads
-        if load.table_name == table.name and load.status == COMMITTED and load.offered_rows
-    ]
-    if not accepted:
-        return _NewRows(table)
+) -> NewRows:
     rows = offered.where(
         f"table_name = {literal(table.name)} AND row_no IS NOT NULL "
-        f"AND {in_runs(load.run_date for load in accepted)}"
-    ).selectExpr(*staged.OFFER_ORDER, *staged.table_columns(table))
+        f"AND {in_runs(load.run_date for load in loads)}"
+    ).selectExpr("offer_no", "run_date", *staged.table_columns(table))
 
-    first_date = min(load.first_date for load in accepted)
-    last_date = max(load.last_date for load in accepted)
+    first_date = min(load.first_date for load in loads)
+    last_date = max(load.last_date for load in loads)
     rivals = rows_dated(store[table].read(), table, first_date, last_date)
     ids = NewIds(store[table])
-    numbered = unseen_rows(rows, rivals, table.key, staged.OFFER_ORDER).selectExpr(
-        f"{ids.expression} AS id",
+    numbered = unseen_rows(rows, rivals, table.key, "offer_no").selectExpr(
+        f"{ids.expression('offer_no')} AS id",
         *table.key,
         *table.value_columns,
         "run_date AS loaded_run",
@@ -299,22 +248,14 @@ def _write_new_rows(
     folder = store[table].write(numbered, partition_by=["run_date"])
 
     counts = store.spark.read.schema(numbered.schema).parquet(folder).groupBy("run_date").count()
-    return _NewRows(table, folder, dict(counts.collect()), ids.progress)
+    return NewRows(table, ids, folder, dict(counts.collect()))
 
 
-def _commit(store: Store, load: Load, new_rows: _NewRows) -> None:
-    table = new_rows.table
+def _commit(store: Store, load: Load, new_rows: NewRows) -> None:
     load.added_rows = new_rows.counts.get(load.run_date, 0)
-    store[table].commit(
-        [f"{new_rows.folder}/run_date={load.run_date}"] if load.added_rows else [],
-        {**table.columns, "loaded_run": "date"},
-        run_progress(load.run_date, load.added_rows) | new_rows.progress,
-    )
-    log.info(
-        "%s, %s: added %d of %d rows from %d files.",
-        load.run_date,
-        table.name,
-        load.added_rows,
-        load.offered_rows,
-        load.file_count,
-    )
+    folders, progress = [], run_entry(load.run_date, load.added_rows)
+    if load.added_rows:
+        folders.append(f"{new_rows.folder}/run_date={load.run_date}")
+        progress |= new_rows.ids.progress
+    columns = {**new_rows.table.columns, "loaded_run": "date"}
+    store[new_rows.table].commit(folders, columns, progress)

@@ -2,23 +2,23 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Sequence
+
 from pyspark.sql import DataFrame
 
-from tickerloom.functions.sql import literal, named, none_null
-from tickerloom.jobs.inserts import NewIds, rows_dated
-from tickerloom.jobs.load import committed_runs, in_runs, run_progress
+from tickerloom.functions.sql import literals, none_null
+from tickerloom.jobs.load import Load, NewRows, pending_offers, settle, tally_loads, write_new_rows
 from tickerloom.operators.keyed import union_all
 from tickerloom.plans import staged
-from tickerloom.plans.staged import OFFER_KEY, OFFER_ORDER
-from tickerloom.schema import COMPANIES, LOADED_TABLES, LoadedTable
-from tickerloom.session import concurrently, materialize
-from tickerloom.sources.staging import read_staged_files
+from tickerloom.plans.staged import IS_INVALID, OFFER_KEY
+from tickerloom.schema import COMPANIES
+from tickerloom.session import materialize
 from tickerloom.sources.store import Store
 
 # The invalid rows, with their file, row number, original text and broken rules.
 QUARANTINE = "quarantined_rows"
 
-_IS_VALID = "size(broken_rules) = 0"
+_ROW = ("file_id", "table_name", "row_no")
 
 
 def load_with_quarantine(store: Store, files: DataFrame | str) -> DataFrame:
@@ -27,89 +27,50 @@ def load_with_quarantine(store: Store, files: DataFrame | str) -> DataFrame:
     Returns each offered row's ``outcome``: quarantined, already_stored, duplicate or inserted.
     Runs that a table has committed before, by either kind of load, are not offered to it again.
     """
-    if isinstance(files, str):
-        files = read_staged_files(store.spark, files)
-    is_pending = " OR ".join(
-        f"(table_name = {literal(table.name)} AND NOT {in_runs(committed_runs(store, table))})"
-        for table in LOADED_TABLES
-    )
-    offered = staged.offered_rows(staged.route_files(files).where(is_pending))
-    checked = (
-        staged.check_tickers(offered.drop("amount_texts"), store[COMPANIES].read())
-        .selectExpr("* EXCEPT (line)", f"IF({_IS_VALID}, NULL, line) AS line")
-        .persist()
-    )
-    try:
-        decided = materialize(_with_outcomes(store, checked), "load-outcomes")
-    finally:
-        checked.unpersist()
-
-    # One row per run and table.
-    loads = (
-        decided.groupBy("table_name", "run_date")
-        .agg(*named(added_rows="count_if(outcome = 'inserted')"))
-        .collect()
+    checked = staged.check_tickers(pending_offers(store, files), store[COMPANIES].read())
+    offered = materialize(
+        checked.selectExpr("* EXCEPT (line)", f"IF({IS_INVALID}, line, NULL) AS line"),
+        "offered-rows",
+        partition_by="table_name",
     )
-
-    def insert(table: LoadedTable) -> None:
-        progress = {}
-        for load in loads:
-            if load.table_name == table.name:
-                progress |= run_progress(load.run_date, load.added_rows)
-        if progress:
-            ids = NewIds(store[table])
-            store[table].append(_inserted_rows(table, decided, ids), progress | ids.progress)
-
+    loads = tally_loads(store, offered)
+    written = write_new_rows(store, offered.where(f"NOT {IS_INVALID}"), loads)
     # The quarantine commits first: once a table has, its rows are never looked at again.
-    _quarantine(store, decided, [f"{load.table_name} {load.run_date}" for load in loads])
-    concurrently(store.spark, insert, LOADED_TABLES)
-    return decided.selectExpr("file_id", "table_name", "row_no", "outcome")
-
-
-def _with_outcomes(store: Store, rows: DataFrame) -> DataFrame:
-    place = f"struct({', '.join(OFFER_ORDER)})"
-    competes = f"{_IS_VALID} AND {none_null(OFFER_KEY)}"
-    contenders = rows.where(competes)
+    _quarantine(store, offered, loads)
+    settle(store, loads, written)
+    return _outcomes(store, offered, written.values())
 
-    first_date, last_date = contenders.selectExpr("min(row_date)", "max(row_date)").first()
-    stored_keys = union_all(
-        staged.stored_offer_keys(rows_dated(store[table].read(), table, first_date, last_date), table)
-        for table in LOADED_TABLES
-    )
-    winners = (
-        contenders.groupBy(*OFFER_KEY)
-        .agg(*named(winner=f"min({place})"))
-        .join(stored_keys, list(OFFER_KEY), "left_anti")
-    )
-    contested = contenders.join(winners, list(OFFER_KEY), "left").selectExpr(
-        *rows.columns,
-        f"""CASE WHEN winner IS NULL THEN 'already_stored'
-                 WHEN winner = {place} THEN 'inserted'
-                 ELSE 'duplicate' END AS outcome""",
-    )
-    uncontested = rows.where(f"NOT ({competes})").selectExpr(
-        "*", f"IF({_IS_VALID}, 'inserted', 'quarantined') AS outcome"
-    )
-    return contested.unionByName(uncontested)
 
-
-def _quarantine(store: Store, decided: DataFrame, loads: list[str]) -> None:
+def _quarantine(store: Store, offered: DataFrame, loads: Sequence[Load]) -> None:
     """Append the invalid rows of the loads, except those that a stopped attempt has appended."""
     quarantine = store[QUARANTINE]
-    recorded = quarantine.progress
-    new_loads = [load for load in loads if load not in recorded]
-    is_new = " OR ".join(
-        f"concat(table_name, ' ', string(run_date)) = {literal(load)}" for load in new_loads
-    )
-    rows = decided.where(f"outcome = 'quarantined' AND ({is_new or 'false'})")
-    quarantine.append(
-        rows.selectExpr(*staged.FILE_COLUMNS, "table_name", "row_no", "line", "broken_rules"),
-        dict.fromkeys(new_loads, 1),
+    entries = {f"{load.table_name} {load.run_date}" for load in loads} - quarantine.progress.keys()
+    is_new = f"concat_ws(' ', table_name, run_date) IN ({literals(sorted(entries))})"
+    rows = offered.where(IS_INVALID).where(is_new if entries else "false")
+    findings = ("table_name", "row_no", "line", f"{staged.broken_rules()} AS broken_rules")
+    quarantine.append(rows.selectExpr(*staged.FILE_COLUMNS, *findings), dict.fromkeys(entries, 1))
+
+
+def _outcomes(store: Store, offered: DataFrame, written: Iterable[NewRows]) -> DataFrame:
+    """Trace the inserted rows back to their offers by id. A valid key without one was stored."""
+    competes = f"NOT {IS_INVALID} AND {none_null(OFFER_KEY)}"
+    winners = offered.limit(0).selectExpr(*OFFER_KEY, "offer_no AS winner")
+    for table, ids in ((rows.table, rows.ids) for rows in written if rows.ids):
+        inserted = store[table].read().where(f"id >= {ids.first}")
+        winners = winners.unionByName(
+            inserted.selectExpr(*staged.offer_key_of(table), f"id - {ids.first} AS winner")
+        )
+    contested = (
+        offered.where(competes)
+        .join(winners, list(OFFER_KEY), "left")
+        .selectExpr(
+            *_ROW,
+            """CASE WHEN winner IS NULL THEN 'already_stored'
+                    WHEN winner = offer_no THEN 'inserted'
+                    ELSE 'duplicate' END AS outcome""",
+        )
     )
-
-
-def _inserted_rows(table: LoadedTable, decided: DataFrame, ids: NewIds) -> DataFrame:
-    rows = decided.where(f"table_name = {literal(table.name)} AND outcome = 'inserted'")
-    return rows.orderBy(*OFFER_ORDER).selectExpr(
-        f"{ids.expression} AS id", *staged.table_columns(table), "run_date AS loaded_run"
+    uncontested = offered.where(f"row_no IS NOT NULL AND NOT ({competes})").selectExpr(
+        *_ROW, f"IF({IS_INVALID}, 'quarantined', 'inserted') AS outcome"
     )
+    return union_all([contested, uncontested])

@@ -55,7 +55,7 @@ def upsert_restatements(
     )
     ids = NewIds(target)
     merged = matched.unionByName(unmatched).selectExpr(
-        f"coalesce(id, {ids.expression}) AS id", "* EXCEPT (id)"
+        f"coalesce(id, {ids.expression()}) AS id", "* EXCEPT (id)"
     )
 
     # The outcome is in the files but not among the table's columns.

@@ -142,7 +142,7 @@ def price_responses(price_feed: DataFrame, start: date = HISTORY_START) -> DataF
     return (
         bars(price_feed)
         .groupBy("ticker", *named(dataset=literal(PRICES.kind)), *RESPONSE_ORDER)
-        .agg(*named(has_rows=f"bool_or({in_requested_range(start)})"))
+        .agg(*named(row_count="count(*)", has_rows=f"bool_or({in_requested_range(start)})"))
     )
 
 
@@ -151,7 +151,7 @@ def statement_responses(statement_feed: DataFrame) -> DataFrame:
     return (
         statement_feed.where(f"period_type IN ({literals(PERIOD_TYPES)})")
         .groupBy("ticker", *named(dataset=STATEMENT_DATASET), *RESPONSE_ORDER)
-        .agg(*named(has_rows=f"bool_or({HAS_PERIOD})"))
+        .agg(*named(row_count="count(*)", has_rows=f"bool_or({HAS_PERIOD})"))
     )
 
 

@@ -17,34 +17,46 @@ from tickerloom.functions.sql import choose, literal, literals, names_where
 from tickerloom.schema import LOADED_TABLES, MAX_LENGTH, PRICES, LoadedTable
 
 FILE_COLUMNS = ("file_id", "run_date", "file_name")
-OFFER_ORDER = ("run_date", "file_name", "row_no")
+# Files offer their rows in this order.
+FILE_ORDER = ("run_date", "file_name")
 # An offered row's key in any of the four tables. Prices have an empty period type.
 OFFER_KEY = ("table_name", "ticker", "row_date", "period_type")
 
 IS_CSV = "endswith(file_name, '.csv')"
 UNROUTED = "unrouted"
 
+# An offered row has a numbered slot for each of its table's labels.
+SLOTS = range(max(len(table.labels) for table in LOADED_TABLES))
+
 _IS_PRICES = f"table_name = {literal(PRICES.name)}"
 
 
-def _is_missing(text: str) -> str:
-    return f"({text} IS NULL OR {text} = 'NaN')"
+def _is_lost(text: str, is_usable: str) -> str:
+    return f"({text} <> 'NaN' AND ({is_usable}) IS NOT TRUE)"
+
 
+_LOST_NUMBERS = [
+    *(_is_lost(f"text_{slot}", fits_price(f"amount_{slot}")) for slot in range(len(PRICES.labels))),
+    _is_lost("volume_text", "volume IS NOT NULL"),
+]
 
 # What a row can break by itself. Checking its ticker takes the company table as well.
 ROW_RULES = {
-    "missing_column": "NOT has_required_labels",
     "bad_date": "row_date IS NULL",
+    "bad_number": f"{_IS_PRICES} AND ({' OR '.join(_LOST_NUMBERS)})",
+    "missing_column": "NOT has_required_labels",
     "too_long": (
         f"length(ticker) > {MAX_LENGTH['ticker']} "
         f"OR length(period_type) > {MAX_LENGTH['period_type']}"
     ),
-    "bad_number": f"""{_IS_PRICES} AND (
-        (volume IS NULL AND NOT {_is_missing("volume_text")})
-        OR array_contains(zip_with(amount_texts, amounts, (text, amount) ->
-            {_is_missing("text")} OR ({fits_price("amount")}) IS TRUE), false))""",
 }
-UNKNOWN_TICKER = "unknown_ticker"
+RULES = (*ROW_RULES, "unknown_ticker")
+IS_INVALID = f"({' OR '.join(RULES)})"
+
+
+def broken_rules(flag: str = "{}") -> str:
+    """The names of the rules whose flag is set. ``flag`` may wrap each flag in an aggregate."""
+    return names_where({rule: flag.format(rule) for rule in RULES})
 
 
 def matches_pattern(table: LoadedTable) -> str:
@@ -120,70 +132,59 @@ def ticker_cells(files: DataFrame) -> DataFrame:
     return data_rows(bound).selectExpr("run_date", f"{cell_at('cells', 'ticker_at')} AS ticker")
 
 
-def offered_rows(
-    routed_files: DataFrame,
-    *,
-    rules: Sequence[str] = tuple(ROW_RULES),
-    keep_empty_files: bool = False,
-) -> DataFrame:
+def offered_rows(routed_files: DataFrame, *, keep_empty_files: bool = False) -> DataFrame:
     """The typed rows that routed files offer, in one layout for all tables and so in one pass.
 
-    Beside the file's columns, ``row_no`` and ``line``, a row has its ``OFFER_KEY``, its
-    ``broken_rules``, the ``amounts`` under its table's labels with their ``amount_texts``, and
-    for prices a ``volume``. Unusable text becomes null. See :func:`table_columns`.
+    Beside the file's columns, ``row_no`` and ``line``, a row has its ``OFFER_KEY``, a flag for
+    each of the ``ROW_RULES``, a ``text_N`` and ``amount_N`` for each of the ``SLOTS``, and for
+    prices a ``volume``. Unusable text becomes null. See :func:`table_columns`.
     """
 
     def per_table(expression: Callable[[LoadedTable], str]) -> str:
         return choose("table_name", {table.name: expression(table) for table in LOADED_TABLES})
 
-    date_label = per_table(lambda table: literal(table.date_column))
-    amount_labels = per_table(lambda table: f"array({literals(table.labels.values())})")
+    slot_labels = per_table(lambda table: f"array({literals(table.labels.values())})")
     required_labels = per_table(lambda table: f"array({literals(table.required_labels)})")
+    labels = {
+        "ticker": literal("ticker"),
+        "date_text": per_table(lambda table: literal(table.date_column)),
+        "period_text": literal("period_type"),
+        "volume_text": literal("volume"),
+        **{f"text_{slot}": f"get({slot_labels}, {slot})" for slot in SLOTS},
+    }
     bound = with_header(routed_files).selectExpr(
         *FILE_COLUMNS,
         "table_name",
         "data_lines",
-        f"{position_of('header', literal('ticker'))} AS ticker_at",
-        f"{position_of('header', date_label)} AS date_at",
-        f"{position_of('header', literal('period_type'))} AS period_type_at",
-        f"{position_of('header', literal('volume'))} AS volume_at",
-        f"transform({amount_labels}, label -> {position_of('header', 'label')}) AS amounts_at",
-        f"forall({required_labels}, label -> array_contains(header, label)) AS has_required_labels",
+        *(f"{position_of('header', label)} AS {name}_at" for name, label in labels.items()),
+        f"size(array_except({required_labels}, header)) = 0 AS has_required_labels",
     )
     texts = data_rows(bound, keep_empty_files=keep_empty_files).selectExpr(
-        "*",
-        f"{cell_at('cells', 'ticker_at')} AS ticker",
-        "get(cells, date_at) AS date_text",
-        f"IF({_IS_PRICES}, '', {cell_at('cells', 'period_type_at')}) AS period_type",
-        f"{cell_at('cells', 'volume_at')} AS volume_text",
-        f"transform(amounts_at, at -> {cell_at('cells', 'at')}) AS amount_texts",
+        "*", *(f"{cell_at('cells', f'{name}_at')} AS {name}" for name in labels)
     )
     typed = texts.selectExpr(
         "*",
         f"{parse_date('date_text')} AS row_date",
+        f"IF({_IS_PRICES}, '', period_text) AS period_type",
         f"{parse_bigint('volume_text')} AS volume",
-        f"transform(amount_texts, text -> {parse_decimal('text')}) AS amounts",
+        *(f"{parse_decimal(f'text_{slot}')} AS amount_{slot}" for slot in SLOTS),
     )
-    broken_rules = names_where({rule: ROW_RULES[rule] for rule in rules})
     return typed.selectExpr(
         *FILE_COLUMNS,
         "row_no",
         "line",
         *OFFER_KEY,
-        "amount_texts",
-        "amounts",
+        *(f"{column}_{slot}" for column in ("text", "amount") for slot in SLOTS),
         "volume",
-        f"IF(row_no IS NULL, array(), {broken_rules}) AS broken_rules",
+        *(f"line IS NOT NULL AND ({test}) IS TRUE AS {rule}" for rule, test in ROW_RULES.items()),
     )
 
 
 def check_tickers(rows: DataFrame, companies: DataFrame) -> DataFrame:
-    """Add ``unknown_ticker`` to the ``broken_rules`` of rows that name an untracked ticker."""
+    """Add the flag ``unknown_ticker``, for rows that name an untracked ticker."""
     tracked = companies.selectExpr("ticker", "true AS is_tracked")
     return rows.join(tracked, "ticker", "left").selectExpr(
-        *(name for name in rows.columns if name != "broken_rules"),
-        f"""IF(ticker IS NOT NULL AND is_tracked IS NULL,
-               array_append(broken_rules, '{UNKNOWN_TICKER}'), broken_rules) AS broken_rules""",
+        *rows.columns, "ticker IS NOT NULL AND is_tracked IS NULL AS unknown_ticker"
     )
 
 
@@ -191,20 +192,20 @@ def table_columns(table: LoadedTable) -> list[str]:
     """The expressions that turn an offered row into the key and values of its table."""
     key = [f"row_date AS {name}" if name == table.date_column else name for name in table.key]
     amounts = [
-        f"try_cast(get(amounts, {place}) AS {table.columns[name]}) AS {name}"
-        for place, name in enumerate(table.labels)
+        f"try_cast(amount_{slot} AS {table.columns[name]}) AS {name}"
+        for slot, name in enumerate(table.labels)
     ]
     return [*key, *amounts, *(name for name in table.value_columns if name not in table.labels)]
 
 
-def stored_offer_keys(stored: DataFrame, table: LoadedTable) -> DataFrame:
-    """The keys of a stored table, in the form of ``OFFER_KEY``."""
-    return stored.selectExpr(
+def offer_key_of(table: LoadedTable) -> list[str]:
+    """The expressions that give a stored row's key in the form of ``OFFER_KEY``."""
+    return [
         f"{literal(table.name)} AS table_name",
         "ticker",
         f"{table.date_column} AS row_date",
         "'' AS period_type" if table is PRICES else "period_type",
-    )
+    ]
 
 
 def conform_rows(files: DataFrame, table: LoadedTable) -> DataFrame:

@@ -16,11 +16,11 @@ from tickerloom.schema import STATEMENT_TABLES, LoadedTable
 
 def constraint_violations(files: DataFrame, companies: DataFrame) -> DataFrame:
     """Every staged row that would fail its load, once for each rule it breaks."""
-    where_found = ("file_id", "table_name", "row_no")
     offered = staged.offered_rows(staged.route_files(files))
+    rule = f"explode_outer({staged.broken_rules()}) AS rule"
     return (
-        staged.check_tickers(offered.selectExpr(*where_found, "ticker", "broken_rules"), companies)
-        .selectExpr(*where_found, "explode_outer(broken_rules) AS rule", "ticker")
+        staged.check_tickers(offered, companies)
+        .selectExpr("file_id", "table_name", "row_no", rule, "ticker")
         .where("rule IS NOT NULL")
     )
 
@@ -28,10 +28,13 @@ def constraint_violations(files: DataFrame, companies: DataFrame) -> DataFrame:
 def load_audit(files: DataFrame, stored: Mapping[LoadedTable, DataFrame]) -> DataFrame:
     """Per file and table that takes it: the rows offered, and how many are stored already."""
     routed = staged.route_files(files, list(stored), keep_unrouted=True)
-    stored_keys = union_all(staged.stored_offer_keys(rows, table) for table, rows in stored.items())
+    stored_keys = union_all(
+        rows.selectExpr(*staged.offer_key_of(table), "true AS is_stored")
+        for table, rows in stored.items()
+    )
     return (
         staged.offered_rows(routed, keep_empty_files=True)
-        .join(stored_keys.selectExpr("*", "true AS is_stored"), list(staged.OFFER_KEY), "left")
+        .join(stored_keys, list(staged.OFFER_KEY), "left")
         .groupBy("file_id", "table_name", "run_date", "file_name")
         .agg(*named(rows_offered="count(row_no)", already_stored="count(is_stored)"))
     )
@@ -42,13 +45,12 @@ def unparsed_amounts(files: DataFrame) -> DataFrame:
     measures = choose(
         "table_name", {table.name: f"array({literals(table.labels)})" for table in STATEMENT_TABLES}
     )
+    lost = ", ".join(f"IF(amount_{slot} IS NULL, text_{slot}, NULL)" for slot in staged.SLOTS)
     return (
         staged.offered_rows(staged.route_files(files, STATEMENT_TABLES))
-        .selectExpr(
-            "file_id",
-            f"inline_outer(arrays_zip({measures}, amount_texts, amounts)) AS (measure, cell, amount)",
-        )
-        .where("cell IS NOT NULL AND amount IS NULL")
+        .selectExpr("file_id", "table_name", f"posexplode_outer(array({lost})) AS (slot, cell)")
+        .where("cell IS NOT NULL")
+        .selectExpr("file_id", f"get({measures}, slot) AS measure", "cell")
         .groupBy("measure", "cell")
         .agg(*named(cell_count="count(*)", file_count="count(DISTINCT file_id)"))
         .selectExpr(

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickerloom.jobs import load, prepare, quarantine
+from tickerloom.jobs import load, load_results, prepare, quarantine
 from tickerloom.jobs.collect import StagingArea
 from tickerloom.jobs.refresh import refresh
 from tickerloom.jobs.restart_drill import restart_drill
@@ -41,7 +41,7 @@ def weekly_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
         read_feed(spark, data_dir, STATEMENT_FEED),
         tickers=store[COMPANIES].read(),
     )
-    return load.holdings(store)
+    return load_results.holdings(store)
 
 
 _UNFIT_PRICE = " OR ".join(f"({c} IS NOT NULL AND {duck.price(c)} IS NULL)" for c in PRICE_COLUMNS)
@@ -136,8 +136,8 @@ MIGRATE_MONEY_COLUMNS_SQL = "\nUNION ALL\n".join(
 def load_all(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load every staged run into the four tables, and report what committed, failed or skipped."""
     store = working_store(spark, data_dir, COMPANIES, *LOADED_TABLES)
-    loads = load.load_runs(store, read_files_to_parse(spark, data_dir))
-    return load.outcome_table(spark, loads)
+    loads = load.load_runs(store, read_table(spark, data_dir, STAGED_FILES))
+    return load_results.outcome_table(spark, loads)
 
 
 LOAD_ALL_SQL = f"""
@@ -153,8 +153,8 @@ FROM loads l"""
 
 def _load_table(spark: SparkSession, data_dir: str, table: LoadedTable) -> DataFrame:
     store = working_store(spark, data_dir, COMPANIES, table)
-    load.load_runs(store, read_files_to_parse(spark, data_dir), [table])
-    return load.loaded_rows(store, table)
+    load.load_runs(store, read_table(spark, data_dir, STAGED_FILES), [table])
+    return load_results.loaded_rows(store, table)
 
 
 def _typed_cells_sql(table: LoadedTable) -> str:
@@ -210,7 +210,7 @@ LOAD_CASHFLOW_SQL = _loaded_table_sql(CASH_FLOWS)
 def load_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stop a load between two commits and resume it, counting the rows that readers see."""
     store = working_store(spark, data_dir, COMPANIES, *LOADED_TABLES)
-    return restart_drill(store, read_files_to_parse(spark, data_dir))
+    return restart_drill(store, read_table(spark, data_dir, STAGED_FILES))
 
 
 LOAD_RESTART_SQL = f"""
@@ -231,7 +231,7 @@ FROM steps LEFT JOIN final_rows USING (table_name) GROUP BY ALL"""
 def load_with_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load all valid staged rows, set the others aside, and return each row's outcome."""
     store = working_store(spark, data_dir, COMPANIES, *LOADED_TABLES)
-    return quarantine.load_with_quarantine(store, read_files_to_parse(spark, data_dir))
+    return quarantine.load_with_quarantine(store, read_table(spark, data_dir, STAGED_FILES))
 
 
 LOAD_WITH_QUARANTINE_SQL = f"""

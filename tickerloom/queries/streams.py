@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickerloom.jobs.load import headline_rows
+from tickerloom.jobs.load_results import added_rows
 from tickerloom.queries import duckdb_terms as duck
 from tickerloom.schema import (
     COMPANIES,
@@ -38,10 +38,7 @@ def stream_staged_load(spark: SparkSession, data_dir: str) -> DataFrame:
     store = working_store(spark, data_dir, COMPANIES, *LOADED_TABLES)
     files = _recording(spark, data_dir, STAGED_FILES)
     backfill([files], lambda: staged.start_staged_load(store, files.landing_dir))
-    added = headline_rows(store).where("loaded_run IS NOT NULL")
-    return added.selectExpr(
-        "table_name", "loaded_run AS run_date", "ticker", "row_date", "period_type", "amount"
-    )
+    return added_rows(store)
 
 
 _HEADLINE_CELL = " ".join(

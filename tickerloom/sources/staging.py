@@ -7,7 +7,6 @@ neither name a file nor vary its columns, so tasks write the files through Arrow
 
 from __future__ import annotations
 
-import itertools
 import re
 import uuid
 from collections.abc import Callable, Iterator
@@ -15,6 +14,7 @@ from datetime import date
 from urllib.parse import quote
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow import fs as arrow_fs
 from pyspark.sql import DataFrame, SparkSession
 
@@ -27,9 +27,9 @@ _UNSAFE_IN_NAME = re.compile(r"^[._]|[/\\:%\x00-\x1f]")
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 
 _FILE_ID = "xxhash64(run_date, file_name) AS file_id"
-_BYTES_PER_TASK = 128 * 2**20
-# Opening a file takes about as long as parsing this much of it.
-_OPEN_COST_BYTES = 8 * 2**10
+# Opening a file takes about as long as parsing this much of it. Either is one unit of work.
+_UNIT_BYTES = 8 * 2**10
+_UNITS_PER_TASK = 2**14
 _FILES_PER_BATCH = 256
 
 
@@ -62,12 +62,11 @@ def read_named_files(listing: DataFrame, path: str) -> DataFrame:
     """Read files that :func:`write_named_files` wrote, in the form of :func:`read_staged_files`.
 
     ``listing`` has their ``run_date``, ``subfolder``, ``file_name`` and ``size``. The folder is
-    never listed, so no single machine has to hold the names of all its files.
+    never listed, so no single machine has to hold the names of all its files. They come sorted
+    by run and name, which costs a shuffle of the names only.
     """
     spark = listing.sparkSession
     connect = _file_access(spark, path)
-    work = listing.selectExpr(f"coalesce(sum(size + {_OPEN_COST_BYTES}), 0)").first()[0]
-    tasks = max(spark.sparkContext.defaultParallelism, work // _BYTES_PER_TASK)
 
     def read_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         files, locate = connect()
@@ -77,56 +76,49 @@ def read_named_files(listing: DataFrame, path: str) -> DataFrame:
                 return file.read()
 
         for batch in batches:
-            for offset in range(0, batch.num_rows, _FILES_PER_BATCH):
-                entries = batch.slice(offset, _FILES_PER_BATCH)
+            names = batch.filter(pc.equal(batch["unit"], 0)).drop_columns("unit")
+            for offset in range(0, names.num_rows, _FILES_PER_BATCH):
+                entries = names.slice(offset, _FILES_PER_BATCH)
                 bodies = pa.array(map(content, entries.to_pylist()), pa.string())
                 yield entries.drop_columns("subfolder").append_column("body", bodies)
 
+    # Ranges hold equally many rows, so a file is listed once for each unit of work it causes.
+    units = listing.selectExpr(
+        "run_date", "file_name", "subfolder", f"explode(sequence(0, size div {_UNIT_BYTES})) unit"
+    )
+    tasks = max(spark.sparkContext.defaultParallelism, units.count() // _UNITS_PER_TASK)
     return (
-        listing.selectExpr("run_date", "file_name", "subfolder")
-        .repartition(tasks, "subfolder", "file_name")
+        units.repartitionByRange(tasks, "run_date", "file_name")
+        .sortWithinPartitions("run_date", "file_name")
         .mapInArrow(read_partition, "run_date date, file_name string, body string")
         .selectExpr(_FILE_ID, "*")
     )
 
 
-def write_named_files(pieces: DataFrame, path: str) -> DataFrame:
-    """Write text files under ``path`` and return the pieces, without their text, as receipts.
-
-    A file is the ``text`` of all rows with its ``subfolder`` and ``file_name``, in the order of
-    ``piece_no``. Tasks stream the pieces, so a file of any size needs little memory. A file
-    takes its name only once it is complete, which makes a repeated task harmless.
+def write_named_files(texts: DataFrame, path: str) -> DataFrame:
+    """Write each row's ``text`` to ``path/subfolder/file_name``, and return its other columns.
 
+    A file takes its name only once it is complete, which makes a repeated task harmless.
     Nothing is written until the returned DataFrame is evaluated.
     """
-    connect = _file_access(pieces.sparkSession, path)
+    connect = _file_access(texts.sparkSession, path)
 
     def write_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         files, locate = connect()
-        written, made_folders = [], set()
-
-        def all_pieces() -> Iterator[tuple[str, str, str]]:
-            for batch in batches:
-                written.append(batch.drop_columns("text"))
-                yield from zip(*(batch[c].to_pylist() for c in ("subfolder", "file_name", "text")))
-
-        for target, group in itertools.groupby(all_pieces(), lambda piece: locate(*piece[:2])):
-            folder = target.rpartition("/")[0]
-            if folder not in made_folders:
-                files.create_dir(folder)
-                made_folders.add(folder)
-            draft = f"{folder}/.{uuid.uuid4().hex}.draft"
-            with files.open_output_stream(draft) as stream:
-                for _, _, text in group:
-                    stream.write(text.encode())
-            files.move(draft, target)
-        yield from written
-
-    return (
-        pieces.repartition("subfolder", "file_name")
-        .sortWithinPartitions("subfolder", "file_name", "piece_no")
-        .mapInArrow(write_partition, pieces.drop("text").schema)
-    )
+        draft_name, made_folders = f".{uuid.uuid4().hex}.draft", set()
+        for batch in batches:
+            targets = map(locate, batch["subfolder"].to_pylist(), batch["file_name"].to_pylist())
+            for target, text in zip(targets, batch["text"], strict=True):
+                folder = target.rpartition("/")[0]
+                if folder not in made_folders:
+                    files.create_dir(folder)
+                    made_folders.add(folder)
+                with files.open_output_stream(f"{folder}/{draft_name}", compression=None) as draft:
+                    draft.write(text.as_buffer())
+                files.move(f"{folder}/{draft_name}", target)
+            yield batch.drop_columns("text")
+
+    return texts.mapInArrow(write_partition, texts.drop("text").schema)
 
 
 def _file_access(spark: SparkSession, path: str) -> Callable:

@@ -82,8 +82,11 @@ class StoredTable:
         columns = dict(self._spark.read.parquet(parquet_path).dtypes)
         self.commit([Folder(self._spark, parquet_path).uri], columns)
 
-    def append(self, rows: DataFrame, progress: Mapping[str, int] | None = None) -> None:
-        self.commit([self.write(rows)], dict(rows.dtypes), progress)
+    def append(self, rows: DataFrame, progress: Mapping[str, int] | None = None) -> DataFrame:
+        """Add rows in one commit, and return them as written."""
+        folder = self.write(rows)
+        self.commit([folder], dict(rows.dtypes), progress)
+        return self._spark.read.schema(rows.schema).parquet(folder)
 
     def replace(self, rows: DataFrame, progress: Mapping[str, int] | None = None) -> None:
         """Make these rows the whole table. They may be computed from the table itself."""

@@ -55,7 +55,7 @@ def start_price_ingest(
         rivals = rows_dated(store[PRICES].read(), PRICES, first_day, last_day)
         ids = NewIds(store[PRICES])
         new_rows = tracked(firsts.join(rivals, list(PRICES.key), "left_anti")).selectExpr(
-            f"{ids.expression} AS id",
+            f"{ids.expression()} AS id",
             *PRICES.key,
             *(f"{as_price(name)} AS {name}" for name in PRICE_COLUMNS),
             "volume",

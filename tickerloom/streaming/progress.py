@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tickerloom.functions.numbers import percent
 from tickerloom.functions.sql import literal, named
-from tickerloom.jobs.load import in_runs
+from tickerloom.jobs.runs import in_runs
 from tickerloom.operators.keyed import id_bits
 from tickerloom.plans.feeds import STATEMENT_DATASET
 from tickerloom.schema import COMPANIES, PRICE_FEED, PRICES, STATEMENT_FEED
