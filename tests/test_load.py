@@ -17,7 +17,7 @@ from tests.builders import (
 from tickerloom.jobs import load
 from tickerloom.jobs.quarantine import QUARANTINE, load_with_quarantine
 from tickerloom.schema import BALANCE, COMPANIES, INCOME, LOADED_TABLES, PRICES, STAGED_FILES
-from tickerloom.sources.staging import read_staged_files
+from tickerloom.sources.staging import StagingFolder
 from tickerloom.sources.store import Store, StoredTable
 from tickerloom.sources.tables import read_table, working_store
 
@@ -143,13 +143,22 @@ def test_a_folder_loads_like_the_table_of_its_files(spark, sample_dir, tmp_path)
 def test_files_outside_dated_subfolders_belong_to_the_given_run(spark, tmp_path):
     (tmp_path / "100% sure.csv").write_text("a\n")
     (tmp_path / "empty.csv").touch()
-    files = read_staged_files(spark, str(tmp_path), run_date=RUN)
+    files = StagingFolder(spark, str(tmp_path), run_date=RUN).files()
     assert sorted_values(files, "run_date", "file_name", "body") == [
         (str(RUN), "100% sure.csv", "a\n"),
         (str(RUN), "empty.csv", ""),
     ]
 
 
+def test_only_the_wanted_runs_are_read_and_hidden_names_never(spark, tmp_path):
+    paths = [f"{RUN}/old", f"{NEXT_RUN}/b", f"{NEXT_RUN}/deep/a", f"{NEXT_RUN}/.draft", "_log/entry"]
+    for path in map(tmp_path.joinpath, paths):
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_bytes(b"not UTF-8: \xff")
+    files = StagingFolder(spark, str(tmp_path)).files(f"run_date <> DATE'{RUN}'")
+    assert values(files, "run_date", "file_name") == [(str(NEXT_RUN), "a"), (str(NEXT_RUN), "b")]
+
+
 @pytest.mark.parametrize("settled", [1, 2, 5])
 def test_a_stopped_load_resumes_without_loss_or_repeat(store, settled):
     runs = (RUN, NEXT_RUN, THIRD_RUN)

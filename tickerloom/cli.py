@@ -26,7 +26,7 @@ from tickerloom.schema import (
     WATCHLIST,
 )
 from tickerloom.session import build_session
-from tickerloom.sources.staging import read_staged_files
+from tickerloom.sources.staging import StagingFolder
 from tickerloom.sources.store import Store
 from tickerloom.sources.tables import read_feed, read_tables, take_over
 from tickerloom.streaming import prices, progress, staged, statements
@@ -101,7 +101,7 @@ def _collect(spark: SparkSession, options: argparse.Namespace) -> None:
 def _load(spark: SparkSession, options: argparse.Namespace) -> bool:
     """Load staged CSV files into the store."""
     store = Store(spark, options.store)
-    files = read_staged_files(spark, options.staging, options.run_date)
+    files = StagingFolder(spark, options.staging, options.run_date)
     if options.quarantine:
         outcomes = quarantine.load_with_quarantine(store, files)
         outcomes.groupBy("table_name", "outcome").count().orderBy("table_name", "outcome").show()

@@ -22,8 +22,9 @@ from tickerloom.operators.keyed import fresh_key, last_per_key, union_all
 from tickerloom.plans import feeds, staged
 from tickerloom.plans.feeds import RESPONSE_ORDER
 from tickerloom.schema import LOADED_TABLES, PERIOD_KEY, PRICE_COLUMNS, PRICES, LoadedTable
+from tickerloom.session import spread
 from tickerloom.sources.keyed_table import KeyedTable
-from tickerloom.sources.staging import read_named_files, write_named_files
+from tickerloom.sources.staging import StagingFolder
 from tickerloom.sources.store import Store
 
 log = logging.getLogger(__name__)
@@ -40,13 +41,14 @@ class StagingArea:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
+        self.folder = StagingFolder(spark, self.path)
         records = Store(spark, f"{self.path}/_log")
         self.response_log = records["responses"]
         self.file_log = KeyedTable(records["files"], key=("subfolder", "file_name"))
 
     def files(self, condition: str = "true") -> DataFrame:
         """The staged files that meet a condition, with their content, sorted by run and name."""
-        return read_named_files(self.entries().where(condition), self.path)
+        return self.folder.read(self.entries().where(condition))
 
     def entries(self) -> DataFrame:
         """The log's entry for each file, or part of one, that holds rows."""
@@ -137,12 +139,12 @@ def collect(
     if PRICES in tables:
         files.append(_price_files(price_feed, chosen, start))
     if kinds:
-        files.append(_statement_files(statement_feed, chosen))
+        files.append(_statement_files(spread(statement_feed), chosen))
 
     texts = union_all(files).selectExpr(
         "*", f"{_subfolder(folder_per_run)} AS subfolder", "octet_length(text) AS size"
     )
-    staging.file_log.upsert(write_named_files(texts, staging.path))
+    staging.file_log.upsert(staging.folder.write(texts))
     log.info("Staged files in %s; rows saved and feeds skipped are in its _log.", staging.path)
 
 

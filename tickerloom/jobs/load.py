@@ -24,7 +24,7 @@ from tickerloom.operators.keyed import unseen_rows
 from tickerloom.plans import staged
 from tickerloom.schema import COMPANIES, LOADED_TABLES, LoadedTable
 from tickerloom.session import concurrently, materialize
-from tickerloom.sources.staging import read_staged_files
+from tickerloom.sources.staging import StagingFolder
 from tickerloom.sources.store import Store
 
 log = logging.getLogger(__name__)
@@ -34,6 +34,9 @@ FILE_REPORT = "load_file_report"
 
 COMMITTED, FAILED, SKIPPED = "committed", "failed", "skipped"
 
+# A table with one row per file, or a staging folder, or the path of one.
+StagedFiles = DataFrame | StagingFolder | str
+
 
 @dataclass
 class Load:
@@ -72,13 +75,13 @@ class NewRows:
 
 def load_runs(
     store: Store,
-    files: DataFrame | str,
+    files: StagedFiles,
     tables: Sequence[LoadedTable] = LOADED_TABLES,
     *,
     collected: bool = False,
     before_each: Callable[[Load], None] | None = None,
 ) -> list[Load]:
-    """Load every run in ``files``, a table of staged files or the path of a staging folder.
+    """Load every run in ``files``, and return the loads in the order in which they were settled.
 
     A load that committed earlier is never applied again and is left out of the result, so a
     stopped job is resumed by calling this once more. ``before_each`` is called just before each
@@ -95,7 +98,7 @@ def load_runs(
 
 def pending_offers(
     store: Store,
-    files: DataFrame | str,
+    files: StagedFiles,
     tables: Sequence[LoadedTable] = LOADED_TABLES,
     *,
     collected: bool = False,
@@ -106,13 +109,17 @@ def pending_offers(
     tracked tickers. However one is spelled, it must then neither send its file to another table,
     as "balance" would, nor fail the run for its length.
     """
-    if isinstance(files, str):
-        files = read_staged_files(store.spark, files)
+    is_unfinished = f"NOT {in_runs(committed_runs(store, *tables))}"
+    if isinstance(files, DataFrame):
+        unfinished, is_sorted = files.where(is_unfinished), collected
+    else:
+        folder = StagingFolder(store.spark, files) if isinstance(files, str) else files
+        unfinished, is_sorted = folder.files(is_unfinished), True
+
     is_pending = " OR ".join(
         f"(table_name = {literal(table.name)} AND NOT {in_runs(committed_runs(store, table))})"
         for table in tables
     )
-    unfinished = files.where(f"NOT {in_runs(committed_runs(store, *tables))}")
     takes = staged.names_dataset if collected else staged.matches_pattern
     # Files that no pending load takes stay, emptied, to announce their run.
     pending = staged.route_files(unfinished, tables, takes=takes, keep_unrouted=True).selectExpr(
@@ -120,7 +127,7 @@ def pending_offers(
         f"IF({is_pending}, table_name, '{staged.UNROUTED}') AS table_name",
         f"IF({is_pending}, body, '') AS body",
     )
-    in_order = pending if collected else pending.orderBy(*staged.FILE_ORDER)
+    in_order = pending if is_sorted else pending.orderBy(*staged.FILE_ORDER)
     return staged.offered_rows(in_order, keep_empty_files=True).selectExpr(
         f"* EXCEPT (too_long, {', '.join(f'text_{slot}' for slot in staged.SLOTS)})",
         "false AS too_long" if collected else "too_long",

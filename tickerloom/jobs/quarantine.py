@@ -7,7 +7,15 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import DataFrame
 
 from tickerloom.functions.sql import literals, none_null
-from tickerloom.jobs.load import Load, NewRows, pending_offers, settle, tally_loads, write_new_rows
+from tickerloom.jobs.load import (
+    Load,
+    NewRows,
+    StagedFiles,
+    pending_offers,
+    settle,
+    tally_loads,
+    write_new_rows,
+)
 from tickerloom.operators.keyed import union_all
 from tickerloom.plans import staged
 from tickerloom.plans.staged import IS_INVALID, OFFER_KEY
@@ -21,8 +29,8 @@ QUARANTINE = "quarantined_rows"
 _ROW = ("file_id", "table_name", "row_no")
 
 
-def load_with_quarantine(store: Store, files: DataFrame | str) -> DataFrame:
-    """Load all valid rows of ``files``, a table of staged files or the path of a staging folder.
+def load_with_quarantine(store: Store, files: StagedFiles) -> DataFrame:
+    """Load all valid rows of ``files``, and append the others to ``QUARANTINE``.
 
     Returns each offered row's ``outcome``: quarantined, already_stored, duplicate or inserted.
     Runs that a table has committed before, by either kind of load, are not offered to it again.

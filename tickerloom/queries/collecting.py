@@ -18,7 +18,7 @@ from tickerloom.schema import (
     LoadedTable,
 )
 from tickerloom.session import scratch_folder
-from tickerloom.sources.tables import read_feed, read_table
+from tickerloom.sources.tables import read_feed, read_lines_to_unpack, read_table
 
 
 def collect_all(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -126,7 +126,7 @@ COLLECT_CASHFLOW_SQL = _collected_statements_sql(CASH_FLOWS)
 
 def transpose_statements(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each company's newest statements as one row per period that keeps every line item."""
-    return feeds.transpose_statements(read_table(spark, data_dir, STATEMENT_FEED))
+    return feeds.transpose_statements(read_lines_to_unpack(spark, data_dir))
 
 
 TRANSPOSE_STATEMENTS_SQL = f"""

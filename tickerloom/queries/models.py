@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickerloom.models import anomalies, clusters, comovement, loss, outliers, revenue
 from tickerloom.queries import duckdb_terms as duck
-from tickerloom.schema import BALANCE, COMPANIES, INCOME, PRICES, STATEMENT_FEED, STATEMENT_TABLES
+from tickerloom.schema import BALANCE, COMPANIES, INCOME, PRICES, STATEMENT_TABLES
 from tickerloom.session import materialize, scratch_folder
-from tickerloom.sources.tables import read_by_table, read_table, read_tables
+from tickerloom.sources.tables import read_by_table, read_lines_to_unpack, read_table, read_tables
 
 log = logging.getLogger(__name__)
 
@@ -69,7 +69,7 @@ def next_year_loss_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def statement_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How unusual each newly fetched figure is for its company and for that company's peers."""
     return anomalies.statement_anomaly_scores(
-        read_table(spark, data_dir, STATEMENT_FEED),
+        read_lines_to_unpack(spark, data_dir),
         read_by_table(spark, data_dir, STATEMENT_TABLES),
         read_table(spark, data_dir, COMPANIES),
     )

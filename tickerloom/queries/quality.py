@@ -16,7 +16,13 @@ from tickerloom.schema import (
     STATEMENT_FEED,
     WATCHLIST,
 )
-from tickerloom.sources.tables import read_by_table, read_files_to_parse, read_table, read_tables
+from tickerloom.sources.tables import (
+    read_by_table,
+    read_files_to_parse,
+    read_lines_to_unpack,
+    read_table,
+    read_tables,
+)
 
 
 def missing_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,7 +68,7 @@ FROM mentions m WHERE ticker IS NOT NULL AND NOT {duck.TRACKED} GROUP BY source,
 
 def line_item_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How widely each of the vendor's line items is reported, and whether the load keeps it."""
-    return feed_quality.line_item_coverage(read_table(spark, data_dir, STATEMENT_FEED))
+    return feed_quality.line_item_coverage(read_lines_to_unpack(spark, data_dir))
 
 
 LINE_ITEM_COVERAGE_SQL = f"""

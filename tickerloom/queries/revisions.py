@@ -15,12 +15,18 @@ from tickerloom.schema import (
     STATEMENT_FEED,
     STATEMENT_TABLES,
 )
-from tickerloom.sources.tables import read_by_table, read_table, read_tables, working_store
+from tickerloom.sources.tables import (
+    read_by_table,
+    read_lines_to_unpack,
+    read_table,
+    read_tables,
+    working_store,
+)
 
 
 def ignored_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored amounts that the vendor now reports differently."""
-    feed = read_table(spark, data_dir, STATEMENT_FEED)
+    feed = read_lines_to_unpack(spark, data_dir)
     return revisions.ignored_restatements(feed, read_by_table(spark, data_dir, STATEMENT_TABLES))
 
 
@@ -41,7 +47,7 @@ WHERE stored_amount IS NULL OR stored_amount <> money"""
 def upsert_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the vendor's newest income figures into the table, and return it with the outcomes."""
     store = working_store(spark, data_dir, COMPANIES, INCOME)
-    return restate.upsert_restatements(store, read_table(spark, data_dir, STATEMENT_FEED))
+    return restate.upsert_restatements(store, read_lines_to_unpack(spark, data_dir))
 
 
 _MEASURES = INCOME.money_columns
@@ -65,7 +71,7 @@ FROM income_statements s FULL JOIN vendor v USING (ticker, period_date, period_t
 
 def figure_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every version of each reported figure, with the dates between which it was current."""
-    return revisions.figure_history(read_table(spark, data_dir, STATEMENT_FEED))
+    return revisions.figure_history(read_lines_to_unpack(spark, data_dir))
 
 
 FIGURE_HISTORY_SQL = f"""
@@ -86,7 +92,7 @@ def incremental_growth_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the growth report, merge the feed's new periods into it, and return what changed."""
     store = working_store(spark, data_dir, COMPANIES, INCOME)
     restate.build_growth_report(store)
-    return restate.refresh_growth_report(store, read_table(spark, data_dir, STATEMENT_FEED))
+    return restate.refresh_growth_report(store, read_lines_to_unpack(spark, data_dir))
 
 
 INCREMENTAL_GROWTH_REFRESH_SQL = f"""

@@ -35,13 +35,17 @@ class Folder:
 
     def create_text(self, name: str, text: str) -> None:
         """Create a file that appears whole or not at all. An existing file is an error."""
-        draft = self._child(f"{name}.{uuid.uuid4().hex}.draft")
-        stream = self._files.create(draft, False)
+        draft = f"{name}.{uuid.uuid4().hex}.draft"
+        stream = self._files.create(self._child(draft), False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self.has(name) or not self._files.rename(draft, self._child(name)):
+        self.publish(draft, name)
+
+    def publish(self, draft: str, name: str) -> None:
+        """Give a finished file or subfolder its name, which must be free."""
+        if self.has(name) or not self._files.rename(self._child(draft), self._child(name)):
             raise FileExistsError(f"{self.uri}/{name} was written by someone else.")
 
     def _child(self, name: str):

@@ -1,151 +1,155 @@
 """A staging folder of named CSV files, as a source and as a sink.
 
 Files lie either directly in the folder or in one subfolder per run, named like ``2026-03-01``.
-Loaders route by file name and every statement file has its own header. Spark's writers can
-neither name a file nor vary its columns, so tasks write the files through Arrow's file systems.
+Loaders route by file name, count empty files, and find a different header in every statement
+file. Spark's writers can neither name a file nor vary its columns, and its readers pass over
+empty files and gather all names on one machine. So here the names are a DataFrame that Spark
+filters and partitions, and tasks move the bytes through Arrow's file systems.
 """
 
 from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from datetime import date
 from urllib.parse import quote
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyarrow import fs as arrow_fs
+from pyarrow.fs import FileSelector, FileSystem
 from pyspark.sql import DataFrame, SparkSession
 
 from tickerloom.functions.dates import date_literal, parse_date
+from tickerloom.session import materialize
 from tickerloom.sources.folder import Folder
 
 # File names come from tickers. These characters would leave the folder, confuse Hadoop's paths
-# or hide the file from Spark, so they are percent-encoded on disk.
+# or hide the file, so they are percent-encoded on disk.
 _UNSAFE_IN_NAME = re.compile(r"^[._]|[/\\:%\x00-\x1f]")
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 
-_FILE_ID = "xxhash64(run_date, file_name) AS file_id"
 # Opening a file takes about as long as parsing this much of it. Either is one unit of work.
 _UNIT_BYTES = 8 * 2**10
 _UNITS_PER_TASK = 2**14
 _FILES_PER_BATCH = 256
 
 
-def read_staged_files(spark: SparkSession, path: str, run_date: date | None = None) -> DataFrame:
-    """Read any folder of files as one row per file: ``file_id, run_date, file_name, body``.
-
-    Files outside a dated subfolder belong to the run of ``run_date``, which defaults to today.
-    """
-    uri = Folder(spark, path).uri
-    reader = spark.read.format("binaryFile").option("recursiveFileLookup", "true")
-    # Spark gives each task a few dozen files, largest first, which leaves tasks tiny and uneven.
-    files = reader.load(uri).selectExpr("path", "string(content) AS body").hint("rebalance")
-
-    # Spark's file sources pass over files without content, but load reports count them.
-    empty_paths = _empty_files(uri)
-    if empty_paths:
-        empty_files = pa.table({"path": empty_paths, "body": [""] * len(empty_paths)})
-        files = files.unionByName(spark.createDataFrame(empty_files))
-
-    name = "substring_index(path, '/', -1)"
-    parent = "substring_index(substring_index(path, '/', -2), '/', 1)"
-    return files.selectExpr(
-        f"coalesce({parse_date(parent)}, {date_literal(run_date or date.today())}) AS run_date",
-        f"coalesce(try_url_decode(replace({name}, '+', '%2B')), {name}) AS file_name",
-        "body",
-    ).selectExpr(_FILE_ID, "*")
-
-
-def read_named_files(listing: DataFrame, path: str) -> DataFrame:
-    """Read files that :func:`write_named_files` wrote, in the form of :func:`read_staged_files`.
-
-    ``listing`` has their ``run_date``, ``subfolder``, ``file_name`` and ``size``. The folder is
-    never listed, so no single machine has to hold the names of all its files. They come sorted
-    by run and name, which costs a shuffle of the names only.
-    """
-    spark = listing.sparkSession
-    connect = _file_access(spark, path)
-
-    def read_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        files, locate = connect()
-
-        def content(entry: dict) -> bytes:
-            with files.open_input_file(locate(entry["subfolder"], entry["file_name"])) as file:
-                return file.read()
-
-        for batch in batches:
-            names = batch.filter(pc.equal(batch["unit"], 0)).drop_columns("unit")
-            for offset in range(0, names.num_rows, _FILES_PER_BATCH):
-                entries = names.slice(offset, _FILES_PER_BATCH)
-                bodies = pa.array(map(content, entries.to_pylist()), pa.string())
-                yield entries.drop_columns("subfolder").append_column("body", bodies)
-
-    # Ranges hold equally many rows, so a file is listed once for each unit of work it causes.
-    units = listing.selectExpr(
-        "run_date", "file_name", "subfolder", f"explode(sequence(0, size div {_UNIT_BYTES})) unit"
-    )
-    tasks = max(spark.sparkContext.defaultParallelism, units.count() // _UNITS_PER_TASK)
-    return (
-        units.repartitionByRange(tasks, "run_date", "file_name")
-        .sortWithinPartitions("run_date", "file_name")
-        .mapInArrow(read_partition, "run_date date, file_name string, body string")
-        .selectExpr(_FILE_ID, "*")
-    )
-
-
-def write_named_files(texts: DataFrame, path: str) -> DataFrame:
-    """Write each row's ``text`` to ``path/subfolder/file_name``, and return its other columns.
-
-    A file takes its name only once it is complete, which makes a repeated task harmless.
-    Nothing is written until the returned DataFrame is evaluated.
-    """
-    connect = _file_access(texts.sparkSession, path)
-
-    def write_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        files, locate = connect()
-        draft_name, made_folders = f".{uuid.uuid4().hex}.draft", set()
-        for batch in batches:
-            targets = map(locate, batch["subfolder"].to_pylist(), batch["file_name"].to_pylist())
-            for target, text in zip(targets, batch["text"], strict=True):
-                folder = target.rpartition("/")[0]
-                if folder not in made_folders:
-                    files.create_dir(folder)
-                    made_folders.add(folder)
-                with files.open_output_stream(f"{folder}/{draft_name}", compression=None) as draft:
-                    draft.write(text.as_buffer())
-                files.move(f"{folder}/{draft_name}", target)
-            yield batch.drop_columns("text")
-
-    return texts.mapInArrow(write_partition, texts.drop("text").schema)
-
-
-def _file_access(spark: SparkSession, path: str) -> Callable:
-    """A function for tasks that gives the folder's file system and a way to locate a file in it."""
-    uri = _arrow_uri(Folder(spark, path).uri)
-
-    def connect() -> tuple[arrow_fs.FileSystem, Callable[[str, str], str]]:
-        files, root = arrow_fs.FileSystem.from_uri(uri)
-
-        def locate(subfolder: str, file_name: str) -> str:
-            safe_name = _UNSAFE_IN_NAME.sub(lambda match: f"%{ord(match[0]):02X}", file_name)
-            return "/".join(filter(None, (root, subfolder, safe_name)))
-
-        return files, locate
-
-    return connect
-
-
-def _arrow_uri(hadoop_uri: str) -> str:
-    scheme, rest = hadoop_uri.split(":", 1)
-    return f"{_ARROW_SCHEMES.get(scheme, scheme)}:{quote(rest, safe='/:@')}"
-
-
-def _empty_files(hadoop_uri: str) -> list[str]:
-    files, root = arrow_fs.FileSystem.from_uri(_arrow_uri(hadoop_uri))
-    return [
-        entry.path
-        for entry in files.get_file_info(arrow_fs.FileSelector(root, recursive=True))
-        if entry.is_file and entry.size == 0 and not re.search(r"/[._]", entry.path[len(root) :])
-    ]
+class StagingFolder:
+    """A folder of CSV files. Those outside a dated subfolder belong to ``run_date``, or today."""
+
+    def __init__(self, spark: SparkSession, path: str, run_date: date | None = None):
+        self._spark = spark
+        self._run_date = run_date or date.today()
+        scheme, rest = Folder(spark, path).uri.split(":", 1)
+        self._uri = f"{_ARROW_SCHEMES.get(scheme, scheme)}:{quote(rest, safe='/:@')}"
+
+    def files(self, runs: str = "true") -> DataFrame:
+        """The files whose ``run_date`` meets a condition. Other runs are not even listed."""
+        run_date = f"coalesce({parse_date('path')}, {date_literal(self._run_date)}) AS run_date"
+        root = self._spark.range(1, numPartitions=1).selectExpr("'' AS path", "false AS is_file")
+        top_level = (
+            self._opened(root.selectExpr("*", "0L AS size", run_date), recursive=False)
+            .selectExpr("* EXCEPT (run_date)", run_date)
+            .where(runs)
+            .repartition(self._spark.sparkContext.defaultParallelism)
+        )
+        name = "substring_index(path, '/', -1)"
+        decoded = f"coalesce(try_url_decode(replace({name}, '+', '%2B')), {name}) AS file_name"
+        listing = self._opened(top_level, recursive=True).where("is_file").selectExpr("*", decoded)
+        return self.read(materialize(listing, "staging-listing"))
+
+    def read(self, listing: DataFrame) -> DataFrame:
+        """One row per listed file, with its ``file_id``, ``run_date``, ``file_name`` and ``body``.
+
+        ``listing`` has their ``run_date``, ``file_name``, ``path`` and ``size``. They come sorted
+        by run and name, which costs a shuffle of the names only.
+        """
+        uri = self._uri
+
+        def read_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            files, root = FileSystem.from_uri(uri)
+
+            def content(path: str) -> bytes:
+                with files.open_input_file(f"{root}/{path}") as file:
+                    return file.read()
+
+            for batch in batches:
+                names = batch.filter(pc.equal(batch["unit"], 0))
+                for offset in range(0, names.num_rows, _FILES_PER_BATCH):
+                    entries = names.slice(offset, _FILES_PER_BATCH)
+                    bodies = pa.array(map(content, entries["path"].to_pylist()), pa.binary())
+                    yield entries.select(["run_date", "file_name"]).append_column("body", bodies)
+
+        # Ranges hold equally many rows, so a file is listed once for each unit of work it causes.
+        units = listing.selectExpr(
+            "run_date", "file_name", "path", f"explode(sequence(0, size div {_UNIT_BYTES})) AS unit"
+        )
+        tasks = max(self._spark.sparkContext.defaultParallelism, units.count() // _UNITS_PER_TASK)
+        return (
+            units.repartitionByRange(tasks, "run_date", "file_name")
+            .sortWithinPartitions("run_date", "file_name", "path")
+            .mapInArrow(read_partition, "run_date date, file_name string, body binary")
+            .selectExpr(
+                "xxhash64(run_date, file_name) AS file_id",
+                "run_date",
+                "file_name",
+                "string(body) AS body",
+            )
+        )
+
+    def write(self, texts: DataFrame) -> DataFrame:
+        """Write each row's ``text`` to ``subfolder/file_name``, and replace it with the ``path``.
+
+        A file takes its name only once it is complete, which makes a repeated task harmless.
+        Nothing is written until the returned DataFrame is evaluated.
+        """
+        uri = self._uri
+
+        def write_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            files, root = FileSystem.from_uri(uri)
+            draft_name, made_folders = f".{uuid.uuid4().hex}.draft", set()
+
+            def save(subfolder: str, file_name: str, text: str) -> str:
+                place = f"{subfolder}/" if subfolder else ""
+                path = place + _UNSAFE_IN_NAME.sub(lambda hit: f"%{ord(hit[0]):02X}", file_name)
+                if place not in made_folders:
+                    files.create_dir(f"{root}/{place}")
+                    made_folders.add(place)
+                draft = f"{root}/{place}{draft_name}"
+                with files.open_output_stream(draft, compression=None) as stream:
+                    stream.write(text.encode())
+                files.move(draft, f"{root}/{path}")
+                return path
+
+            for batch in batches:
+                columns = (batch[name].to_pylist() for name in ("subfolder", "file_name", "text"))
+                paths = pa.array(map(save, *columns), pa.string())
+                yield batch.drop_columns("text").append_column("path", paths)
+
+        receipt = texts.drop("text").selectExpr("*", "'' AS path")
+        return texts.mapInArrow(write_partition, receipt.schema)
+
+    def _opened(self, entries: DataFrame, *, recursive: bool) -> DataFrame:
+        """Replace each folder among the entries with what it holds, hidden names left out."""
+        uri = self._uri
+
+        def list_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            files, root = FileSystem.from_uri(uri)
+            for batch in batches:
+                yield batch.filter(batch["is_file"])
+                for folder in batch.filter(pc.invert(batch["is_file"])).to_pylist():
+                    found = FileSelector(f"{root}/{folder['path']}", recursive=recursive)
+                    inside = [
+                        {
+                            "path": entry.path.removeprefix(root).lstrip("/"),
+                            "is_file": entry.is_file,
+                            "size": entry.size or 0,
+                            "run_date": folder["run_date"],
+                        }
+                        for entry in files.get_file_info(found)
+                    ]
+                    yield pa.RecordBatch.from_pylist(inside, batch.schema)
+
+        opened = entries.mapInArrow(list_partition, entries.schema)
+        return opened.where("path NOT RLIKE '(^|/)[._]'")

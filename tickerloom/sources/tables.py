@@ -6,7 +6,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickerloom.schema import OPERATING_METRICS, STAGED_FILES, Table
+from tickerloom.schema import OPERATING_METRICS, STAGED_FILES, STATEMENT_FEED, Table
 from tickerloom.session import concurrently, scratch_folder, spread
 from tickerloom.sources.store import Store
 
@@ -43,6 +43,11 @@ def read_files_to_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(read_table(spark, data_dir, STAGED_FILES))
 
 
+def read_lines_to_unpack(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The statement feed, spread over all cores for jobs that look at every cell."""
+    return spread(read_table(spark, data_dir, STATEMENT_FEED))
+
+
 def read_feed(spark: SparkSession, data_dir: str, feed: Table) -> DataFrame:
     """Read a vendor feed with its declared schema, dropping extra columns.
 

@@ -3,12 +3,16 @@
 from __future__ import annotations
 
 import itertools
+import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from tickerloom.session import concurrently
+from tickerloom.sources.folder import Folder
+
 
 @dataclass(frozen=True)
 class Recording:
@@ -27,10 +31,19 @@ def backfill(
 
     After each delivery the job starts from its saved progress, takes the delivery in and stops.
     """
-    portions = [_portions(recording, deliveries) for recording in recordings]
-    for delivery in zip(*portions):
-        for recording, rows in zip(recordings, delivery):
-            rows.write.mode("append").parquet(recording.landing_dir)
+    spark = recordings[0].rows.sparkSession
+    names = [f"delivery-{number}-{uuid.uuid4().hex}" for number in range(deliveries)]
+
+    def prepare(recording: Recording) -> None:
+        # Streams don't see a subfolder while its name starts with an underscore.
+        hidden = (f"{recording.landing_dir}/_{name}" for name in names)
+        drafts = dict(zip(hidden, _portions(recording, deliveries), strict=True))
+        concurrently(spark, lambda path: drafts[path].write.parquet(path), drafts)
+
+    concurrently(spark, prepare, recordings)
+    for name in names:
+        for recording in recordings:
+            Folder(spark, recording.landing_dir).publish(f"_{name}", name)
         job = start_job()
         try:
             job.awaitTermination()

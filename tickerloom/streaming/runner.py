@@ -40,8 +40,11 @@ class Batch:
 
 
 def landed(spark: SparkSession, landing_dir: str, table: Table) -> DataFrame:
-    """The Parquet files that land in a folder, as a stream with the table's declared schema."""
-    return spark.readStream.schema(table.ddl).parquet(landing_dir)
+    """The Parquet files that land in a folder, as a stream with the table's declared schema.
+
+    Files that belong together can be moved in as one subfolder, and then share a batch.
+    """
+    return spark.readStream.schema(table.ddl).parquet(landing_dir, recursiveFileLookup=True)
 
 
 def start(

@@ -13,6 +13,7 @@ from tickerloom.plans import feeds
 from tickerloom.plans.feeds import FIGURE_KEY, RESPONSE_ORDER
 from tickerloom.plans.reports import NET_MARGIN
 from tickerloom.schema import MONEY, STATEMENT_FEED
+from tickerloom.session import materialize
 from tickerloom.sources.keyed_table import KeyedTable
 from tickerloom.sources.store import Store
 from tickerloom.streaming.runner import Batch, landed, start
@@ -87,10 +88,15 @@ def start_restatement_alerts(
     """
     last_seen = KeyedTable(store[LAST_SEEN], key=FIGURE_KEY)
 
-    def unseen(observations: DataFrame) -> DataFrame:
+    def unseen_cells(lines: DataFrame) -> DataFrame:
+        observations = (
+            feeds.cells(lines.distinct())
+            .where(fits_money("amount"))
+            .selectExpr(*_CELL_ORDER, *FIGURE_KEY, f"{as_money('amount')} AS amount")
+        )
         if not last_seen.table.exists:
             return observations.selectExpr("*", f"CAST(NULL AS {MONEY}) AS seen_amount")
-        known = last_seen.read(matching=observations.selectExpr(*FIGURE_KEY).distinct())
+        known = last_seen.read(matching=lines.selectExpr("ticker").distinct())
         seen = known.selectExpr(*FIGURE_KEY, "line_id AS seen_line", "amount AS seen_amount")
         return (
             observations.join(seen, list(FIGURE_KEY), "left")
@@ -99,21 +105,14 @@ def start_restatement_alerts(
         )
 
     def process(batch: Batch) -> None:
-        observations = unseen(batch.rows.distinct()).persist()
-        try:
-            # Alerts commit first: a replay can only find them again from the old state.
-            batch.append(store[ALERTS], _changes(observations))
-            latest = last_per_key(observations.drop("seen_amount"), FIGURE_KEY, _CELL_ORDER)
-            batch.upsert(last_seen, latest)
-        finally:
-            observations.unpersist()
-
-    cells = (
-        feeds.cells(feeds.measure_lines(landed(store.spark, landing_dir, STATEMENT_FEED)))
-        .where(fits_money("amount"))
-        .selectExpr(*_CELL_ORDER, *FIGURE_KEY, f"{as_money('amount')} AS amount")
-    )
-    return start(store, ALERTS, cells, process, every)
+        observations = materialize(unseen_cells(batch.rows), "observations")
+        # Alerts commit first: a replay can only find them again from the old state.
+        batch.append(store[ALERTS], _changes(observations))
+        latest = last_per_key(observations.drop("seen_amount"), FIGURE_KEY, _CELL_ORDER)
+        batch.upsert(last_seen, latest)
+
+    lines = feeds.measure_lines(landed(store.spark, landing_dir, STATEMENT_FEED))
+    return start(store, ALERTS, lines, process, every)
 
 
 def _changes(observations: DataFrame) -> DataFrame:
