@@ -50,7 +50,9 @@ def price(ticker: str | None, on: str | date, close: object, **others: object) -
     return {"id": next(_ids), "ticker": ticker, "date": day(on), "close": close, **others}
 
 
-def period(ticker: str | None, end: str | date, period_type: str | None = "annual", **values) -> dict:
+def period(
+    ticker: str | None, end: str | date, period_type: str | None = "annual", **values
+) -> dict:
     key = {"ticker": ticker, "period_date": day(end), "period_type": period_type}
     return {"id": next(_ids), **key, **values}
 
@@ -69,7 +71,9 @@ def bar(ticker: str, on: str | date, close: float | None, offset: int = -300, **
     }
 
 
-def line(ticker: str, label: str | None, amounts: Mapping[str | None, float | None], **others) -> dict:
+def line(
+    ticker: str, label: str | None, amounts: Mapping[str | None, float | None], **others
+) -> dict:
     """A line of an annual income statement, with one cell per period end."""
     return {
         "line_id": next(_ids),

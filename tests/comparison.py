@@ -39,9 +39,12 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
         expected = connection.sql(sql)
         types = [_SPARK_TYPE_NAMES.get(str(kind), str(kind).lower()) for kind in expected.types]
         assert result.dtypes == list(zip(expected.columns, types))
-        expected_rows = expected.fetchall()
-    actual_rows = list(zip(*(column.to_pylist() for column in result.toArrow().columns)))
-    assert_same_rows(actual_rows, expected_rows)
+        connection.register("actual", result.toArrow())
+        connection.execute(f"CREATE TEMP TABLE expected AS {sql}")
+        # Rows that are exactly equal cancel out here, which leaves few to compare one by one.
+        surplus = connection.sql("FROM actual EXCEPT ALL FROM expected").fetchall()
+        missing = connection.sql("FROM expected EXCEPT ALL FROM actual").fetchall()
+    assert_same_rows(surplus, missing)
 
 
 def assert_same_rows(actual: list[tuple], expected: list[tuple]) -> None:

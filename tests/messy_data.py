@@ -12,6 +12,7 @@ from datetime import date, timedelta
 from math import inf, nan
 
 from tests import builders
+from tickerloom.plans.revisions import IMPAIRMENT_LABEL
 from tickerloom.schema import (
     COMPANIES,
     LOADED_TABLES,
@@ -154,7 +155,7 @@ def _price_feed(dice: random.Random) -> list[dict]:
 
 
 def _statement_feed(dice: random.Random) -> list[dict]:
-    others = [None, "", " ", "ticker", 'A "B", C', "Two\nLines", "Asset Impairment Charge", "𝒵", "ｚ"]
+    others = [None, "", " ", "ticker", 'A "B", C', "Two\nLines", IMPAIRMENT_LABEL, "𝒵", "ｚ"]
     ends = [None, *PERIOD_ENDS[-5:], date(2026, 1, 31)]
     rows = []
     for _ in range(400):
@@ -174,7 +175,8 @@ def _statement_feed(dice: random.Random) -> list[dict]:
                 for _ in range(dice.choice([0, 1, 4, 6]))
             ]
             label = _rarely(dice, 0.3, others, labels)
-            rows.append(response | {"line_item": label, "cells": _rarely(dice, 0.1, [None], [cells])})
+            cells = _rarely(dice, 0.1, [None], [cells])
+            rows.append(response | {"line_item": label, "cells": cells})
     for row, line_id in zip(rows, dice.sample(range(2**25), len(rows))):
         row["line_id"] = line_id
     return rows
@@ -207,7 +209,8 @@ def _csv_body(dice: random.Random, table: LoadedTable, is_faulty: bool) -> str:
         if label == "ticker":
             return quoted(_rarely(dice, fault, UNTRACKED, [*TRACKED, ""]))
         if label == "period_type":
-            return _rarely(dice, fault, ["half-yearly"], ["annual", "annual", "quarterly", "FY", ""])
+            short_enough = ["annual", "annual", "quarterly", "FY", ""]
+            return _rarely(dice, fault, ["half-yearly"], short_enough)
         if label == table.date_column:
             bad_days = ["", "2025-02-30", "2025-1-1", " 2025-12-31", "2025-12-31T00", "0000-01-01"]
             return quoted(_rarely(dice, fault, bad_days, list(map(str, PERIOD_ENDS[-4:]))))

@@ -17,7 +17,16 @@ from tests.builders import (
     sorted_values,
     values,
 )
-from tickerloom.plans import fundamentals, peers, prices, returns, revisions, store_quality
+from tickerloom.plans import (
+    corporate_actions,
+    fundamentals,
+    near_misses,
+    peers,
+    prices,
+    returns,
+    revisions,
+    store_quality,
+)
 from tickerloom.schema import (
     BALANCE,
     CASH_FLOWS,
@@ -25,10 +34,13 @@ from tickerloom.schema import (
     INCOME,
     PRICE_FEED,
     PRICES,
+    STAGED_FILES,
     STATEMENT_FEED,
 )
 
-QUARTER_ENDS = [f"{year}-{day}" for year in (2023, 2024) for day in ("03-31", "06-30", "09-30", "12-31")]
+QUARTER_ENDS = [
+    f"{year}-{day}" for year in (2023, 2024) for day in ("03-31", "06-30", "09-30", "12-31")
+]
 
 
 def quarters(measure, amounts):
@@ -88,7 +100,8 @@ def test_tied_peers_share_a_rank_and_the_median_is_the_lower_one(spark):
     ]
     income = frame(spark, INCOME, rows)
 
-    ranks = sorted_values(peers.peer_ranking(income, companies), "ticker", "revenue_rank", "margin_rank")
+    ranking = peers.peer_ranking(income, companies)
+    ranks = sorted_values(ranking, "ticker", "revenue_rank", "margin_rank")
     margins = peers.business_model_margins(income, companies)
 
     assert ranks == [("A", 1, 4), ("B", 1, 3), ("C", 3, 2), ("D", 3, 1)]
@@ -127,7 +140,7 @@ def test_a_split_counts_once_and_only_for_earlier_days(spark):
         bar("AAA", "2024-06-03", 1.0, stock_splits=3.0),
     ]
     stored = frame(spark, PRICES, closes("AAA", [60, 30, None]))
-    adjusted = revisions.split_adjusted_prices(stored, frame(spark, PRICE_FEED, bars))
+    adjusted = corporate_actions.split_adjusted_prices(stored, frame(spark, PRICE_FEED, bars))
     assert sorted_values(adjusted, "date", "split_factor", "adjusted_close") == [
         ("2024-01-01", 6.0, 10.0),
         ("2024-01-02", 3.0, 10.0),
@@ -135,6 +148,58 @@ def test_a_split_counts_once_and_only_for_earlier_days(spark):
     ]
 
 
+def test_a_total_return_undoes_splits_and_reinvests_dividends(spark):
+    year_ends = {"2021-12-31": 1, "2023-12-29": 100, "2024-12-30": 55}
+    stored = frame(spark, PRICES, [price("AAA", on, close) for on, close in year_ends.items()])
+    bars = [
+        bar("AAA", "2023-12-29", 50.0, dividends=25.0),
+        bar("AAA", "2024-03-01", 100.0, dividends=10.0),
+        bar("AAA", "2024-03-01", 50.0, dividends=5.0, run_date=NEXT_RUN),
+        bar("AAA", "2024-12-30", 55.0, stock_splits=2.0),
+        bar("AAA", "2024-12-31", 11.0, stock_splits=5.0),
+    ]
+    (year,) = corporate_actions.total_returns(stored, frame(spark, PRICE_FEED, bars)).collect()
+    assert year.calendar_year == 2024
+    assert (year.price_return, year.total_return) == pytest.approx((0.1, 0.21))
+
+
+def test_three_quarters_in_their_own_months_imply_the_other(spark):
+    rows = [
+        period("AAA", "2024-05-31", revenue=100, net_income=10, ebitda=10),
+        period("AAA", "2023-08-31", "quarterly", revenue=10, net_income=1, ebitda=1),
+        period("AAA", "2023-11-28", "quarterly", revenue=20, net_income=1, ebitda=1),
+        period("AAA", "2024-01-31", "quarterly", net_income=1),
+        period("AAA", "2024-05-31", "quarterly", revenue=40),
+    ]
+    income = frame(spark, INCOME, rows)
+    implied = fundamentals.implied_quarters(income, frame(spark, CASH_FLOWS, []))
+    assert values(implied) == [("AAA", "2024-05-31", "revenue", "2024-02-29", "30.00")]
+
+
+def test_a_misspelled_ticker_is_matched_only_if_one_company_fits(spark):
+    bars = [bar(ticker, "2025-01-02", 1.0) for ticker in ("AAA", "aaa ", "bbb", "ZZZ")]
+    found = near_misses.misspelled_tickers(
+        frame(spark, PRICE_FEED, bars),
+        frame(spark, STATEMENT_FEED, []),
+        frame(spark, STAGED_FILES, []),
+        frame(spark, COMPANIES, map(company, ["AAA", "BBB", "Bbb"])),
+    )
+    assert sorted_values(found, "ticker", "meant_ticker", "candidate_count") == [
+        ("aaa ", "AAA", 1),
+        ("bbb", None, 2),
+    ]
+
+
+def test_a_label_variant_counts_only_while_no_exact_figure_is_as_new(spark):
+    lines = [
+        line("AAA", "total revenue\t", {"2023-12-31": 1.0, "2024-12-31": 2.0, "2025-12-31": 3.0}),
+        line("AAA", "Total Revenue", {"2023-12-31": 4.0, "2024-12-31": None}),
+        line("AAA", "Total Revenue", {"2025-12-31": 5.0}, run_date=NEXT_RUN),
+    ]
+    found = near_misses.mislabelled_figures(frame(spark, STATEMENT_FEED, lines))
+    assert values(found, "period_date", "measure", "amount") == [("2024-12-31", "revenue", "2.00")]
+
+
 def test_weekends_neither_open_nor_fill_a_gap(spark):
     stored = [price("AAA", on, None) for on in ("2024-01-04", "2024-01-09", "2024-01-15")]
     offered = {"2024-01-10": 1.0, "2024-01-11": float("nan"), "2024-01-13": 1.0, "2024-01-15": 1.0}

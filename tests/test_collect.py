@@ -92,7 +92,8 @@ def test_a_statement_file_keeps_every_line_item(staging):
 
 
 def test_a_later_run_replaces_only_what_it_fetched(staging):
-    first_run = [bar(ticker, on, 1.0) for ticker in ("AAA", "BBB") for on in ("2025-01-02", "2025-01-03")]
+    days = ("2025-01-02", "2025-01-03")
+    first_run = [bar(ticker, on, 1.0) for ticker in ("AAA", "BBB") for on in days]
     second_run = [
         bar("AAA", "2025-01-06", 2.0, run_date=NEXT_RUN),
         bar("BBB", "2018-01-02", 2.0, run_date=NEXT_RUN),

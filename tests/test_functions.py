@@ -129,7 +129,8 @@ def test_weekdays_between_agrees_with_counting(spark):
 
 
 def test_cells_split_as_the_standard_reader_splits_them(spark):
-    lines = ["a,b", ",,", ' a ,"b,c",', '"","""",x', '"a""b""",5" disk', '"' + "x," * 50_000 + '",y']
+    long_cell = '"' + "x," * 50_000 + '",y'
+    lines = ["a,b", ",,", ' a ,"b,c",', '"","""",x', '"a""b""",5" disk', long_cell]
     cells = evaluate(spark, csv_text.split_cells("x"), "string", lines)
     assert cells == list(csv.reader(lines))
 

@@ -42,7 +42,9 @@ def rows_by_id(store, table, *columns):
 
 
 def test_the_first_write_wins_and_null_keys_never_conflict(store):
-    first = income_file("AAA,2023-12-31,annual,", "AAA,2023-12-31,annual,101", ",2023-12-31,annual,1")
+    first = income_file(
+        "AAA,2023-12-31,annual,", "AAA,2023-12-31,annual,101", ",2023-12-31,annual,1"
+    )
     second = income_file(
         "AAA,2023-12-31,annual,999",
         "AAA,2023-12-31,quarterly,30",
@@ -151,7 +153,7 @@ def test_files_outside_dated_subfolders_belong_to_the_given_run(spark, tmp_path)
 
 
 def test_only_the_wanted_runs_are_read_and_hidden_names_never(spark, tmp_path):
-    paths = [f"{RUN}/old", f"{NEXT_RUN}/b", f"{NEXT_RUN}/deep/a", f"{NEXT_RUN}/.draft", "_log/entry"]
+    paths = [f"{RUN}/old", f"{NEXT_RUN}/b", f"{NEXT_RUN}/deep/a", f"{NEXT_RUN}/.draft", "_log/c"]
     for path in map(tmp_path.joinpath, paths):
         path.parent.mkdir(parents=True, exist_ok=True)
         path.write_bytes(b"not UTF-8: \xff")

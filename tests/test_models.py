@@ -189,7 +189,8 @@ def test_the_loss_model_scores_every_year_however_incomplete(spark, messy_dir):
     sql = f"""
         SELECT ticker, period_date,
             CASE WHEN lead(net_income) OVER years IS NULL THEN 'score'
-                WHEN year(lead(period_date) OVER years) < 2023 THEN 'train' ELSE 'test' END AS split,
+                WHEN year(lead(period_date) OVER years) < 2023 THEN 'train'
+                ELSE 'test' END AS split,
             lead(net_income) OVER years < 0 AS next_loss
         FROM income_statements WHERE {duck.ANNUAL}
         WINDOW years AS (PARTITION BY ticker ORDER BY period_date)
@@ -222,7 +223,8 @@ def test_anomaly_scores_single_out_errors_but_excuse_a_sector_wide_shock(spark):
     ]
     new_revenue |= {"DEBUT": 1100.0, "GIANT": 1e15}
     lines = [
-        line(ticker, "Total Revenue", {"2025-12-31": amount}) for ticker, amount in new_revenue.items()
+        line(ticker, "Total Revenue", {"2025-12-31": amount})
+        for ticker, amount in new_revenue.items()
     ]
     lines += [line("OK0", "Total Revenue", {"2024-12-31": 1.0, "2026-12-31": None}), lines[0]]
     companies = [company(ticker, None if "SHOCK" in ticker else "TPO") for ticker in new_revenue]

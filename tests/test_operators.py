@@ -132,7 +132,8 @@ def test_the_share_of_pairs_that_is_compared_falls_as_vectors_multiply():
 @pytest.mark.parametrize("sign", [1, -1])
 def test_the_leading_factor_is_that_of_a_full_decomposition(spark, sign):
     noise = np.random.default_rng(0)
-    matrix = sign * np.outer(noise.random(200), noise.normal(size=30)) + noise.normal(size=(200, 30))
+    factor = np.outer(noise.random(200), noise.normal(size=30))
+    matrix = sign * factor + noise.normal(size=(200, 30))
     left, strengths, _ = np.linalg.svd(matrix)
     expected = left[:, 0] * np.sign(left[:, 0].sum())
 

@@ -22,6 +22,15 @@ DATA_DRIVEN = [
 ]
 
 
+@pytest.mark.parametrize("rows", ["(1), (NULL)", "(1), (1), (1), (NULL)", "(1), (1), (2)"])
+def test_the_comparison_notices_a_lost_repeated_or_changed_row(spark, empty_dir, rows):
+    sql = "SELECT * FROM (VALUES {}) AS numbers(n)"
+    result = spark.sql(sql.format("(1), (1), (NULL)"))
+    assert_matches_sql(result, sql.format("(NULL), (1), (1)"), empty_dir)
+    with pytest.raises(AssertionError):
+        assert_matches_sql(result, sql.format(rows), empty_dir)
+
+
 @pytest.mark.parametrize("name", WITH_SQL)
 def test_on_sample_data(spark, sample_dir, name):
     assert_matches_sql(QUERIES[name](spark, sample_dir), duckdb_statement(name), sample_dir)

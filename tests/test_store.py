@@ -140,7 +140,8 @@ def test_a_migration_can_be_interrupted_and_repeated(spark, store, monkeypatch):
         prepare.migrate_money_columns(store)
     assert sorted_values(metrics.read(), "recurring_revenue") == [(10**17,), (10**18,)]
 
-    assert prepare.migrate_money_columns(store)[OPERATING_METRICS] == {"recurring_revenue": "bigint"}
+    old_types = prepare.migrate_money_columns(store)
+    assert old_types[OPERATING_METRICS] == {"recurring_revenue": "bigint"}
     version = metrics.version
     assert prepare.migrate_money_columns(store)[OPERATING_METRICS] == {"recurring_revenue": MONEY}
     assert (metrics.version, store[INCOME].version) == (version, 1)

@@ -58,7 +58,11 @@ def crash_after(monkeypatch):
 
 @pytest.mark.parametrize("commits", [1, 2])
 def test_ingest_survives_a_crash_and_a_bad_bar_claims_no_day(store, deliver, crash_after, commits):
-    first = [bar("AAA", "2025-01-02", inf), bar("AAA", "2025-01-03", nan), bar("ZZZ", "2025-01-03", 1.0)]
+    first = [
+        bar("AAA", "2025-01-02", inf),
+        bar("AAA", "2025-01-03", nan),
+        bar("ZZZ", "2025-01-03", 1.0),
+    ]
     second = [bar("AAA", "2025-01-02", 10.005), bar("AAA", "2025-01-03", 5.0)]
 
     with crash_after(commits):
@@ -112,7 +116,8 @@ def test_each_change_raises_one_alert(store, deliver, crash_after, commits):
         deliver(statements.start_restatement_alerts, STATEMENT_FEED, lines[1:3] * 2)
     deliver(statements.start_restatement_alerts, STATEMENT_FEED, lines)
 
-    assert sorted_values(store[statements.ALERTS].read(), "line_id", "old_amount", "new_amount") == [
+    alerts = store[statements.ALERTS].read()
+    assert sorted_values(alerts, "line_id", "old_amount", "new_amount") == [
         (lines[1]["line_id"], "100.00", "120.00"),
         (lines[4]["line_id"], "120.00", "100.00"),
     ]
@@ -140,7 +145,8 @@ def test_a_running_stream_picks_up_new_files(spark, store, tmp_path):
     job = prices.start_yearly_prices(store, str(landing), every="100 milliseconds")
     try:
         for days, on in enumerate(["2025-01-02", "2025-01-03"], start=1):
-            frame(spark, PRICE_FEED, [bar("AAA", on, 1.0)]).write.mode("append").parquet(str(landing))
+            bars = frame(spark, PRICE_FEED, [bar("AAA", on, 1.0)])
+            bars.write.mode("append").parquet(str(landing))
             job.processAllAvailable()
             assert values(prices.yearly_prices(store), "trading_days") == [(days,)]
     finally:

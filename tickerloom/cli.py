@@ -10,8 +10,9 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickerloom.jobs import adhoc, load, load_results, prepare, publish, quarantine, restate
+from tickerloom.jobs import adhoc, compact, load, prepare, publish, quarantine, restate
 from tickerloom.jobs.collect import StagingArea, collect
+from tickerloom.jobs.load_results import outcome_table
 from tickerloom.jobs.refresh import refresh
 from tickerloom.plans.feeds import HISTORY_START
 from tickerloom.queries.catalog import QUERIES
@@ -88,14 +89,16 @@ def _prepare(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _collect(spark: SparkSession, options: argparse.Namespace) -> None:
     """Stage the feeds as CSV files, for the companies in the store."""
+    staging = StagingArea(spark, options.staging)
     collect(
-        StagingArea(spark, options.staging),
+        staging,
         Store(spark, options.store)[COMPANIES].read(),
         price_feed=read_feed(spark, options.feeds, PRICE_FEED),
         statement_feed=read_feed(spark, options.feeds, STATEMENT_FEED),
         start=options.start,
         folder_per_run=not options.one_folder,
     )
+    staging.summary().show()
 
 
 def _load(spark: SparkSession, options: argparse.Namespace) -> bool:
@@ -107,7 +110,7 @@ def _load(spark: SparkSession, options: argparse.Namespace) -> bool:
         outcomes.groupBy("table_name", "outcome").count().orderBy("table_name", "outcome").show()
         return False
     loads = load.load_runs(store, files)
-    load_results.outcome_table(spark, loads).show(len(loads))
+    outcome_table(spark, loads).show(len(loads))
     return any(attempt.status == load.FAILED for attempt in loads)
 
 
@@ -136,6 +139,12 @@ def _restate(spark: SparkSession, options: argparse.Namespace) -> None:
         restate.upsert_restatements(store, feed, table).groupBy("outcome").count().show()
 
 
+def _compact(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Rewrite the tables that many loads or batches have left in small files."""
+    store = Store(spark, options.store)
+    compact.compact(store, compact.fragmented_tables(store, options.max_folders))
+
+
 def _publish(spark: SparkSession, options: argparse.Namespace) -> None:
     """Write the report pack and the dashboard's data."""
     output, tables = Store(spark, options.output), read_tables(spark, options.data, *LOADED_TABLES)
@@ -184,6 +193,7 @@ def _parser() -> argparse.ArgumentParser:
     loading = command(_load, "staging", "store")
     refreshing = command(_refresh, "feeds", "staging", "store")
     command(_restate, "feeds", "store")
+    compacting = command(_compact, "store")
     command(_publish, "data", "output")
     stream = command(_stream, "landing", "store")
 
@@ -206,6 +216,9 @@ def _parser() -> argparse.ArgumentParser:
         "--run-date", type=date.fromisoformat, help="the run of files outside dated subfolders"
     )
     refreshing.add_argument("--retry-delay", type=float, default=300, metavar="SECONDS")
+    compacting.add_argument(
+        "--max-folders", type=int, default=16, help="leave tables with at most this many alone"
+    )
     stream.add_argument("name", choices=_STREAMS)
     stream.add_argument("--every", metavar="INTERVAL", help='keep watching, such as "1 minute"')
     return parser

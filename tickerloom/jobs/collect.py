@@ -74,6 +74,12 @@ class StagingArea:
         responses = self.response_log.read().where("outcome <> 'staged'")
         return responses.selectExpr("collection_no", *_RESPONSE, "outcome")
 
+    def summary(self) -> DataFrame:
+        """Per dataset, how often the latest collection came to each of its three outcomes."""
+        latest = self.response_log.read().where(f"collection_no = {self.response_log.version}")
+        counts = {name: f"count_if(outcome = '{name}')" for name in ("staged", "empty", "absent")}
+        return latest.groupBy("dataset").agg(*named(**counts)).orderBy("dataset")
+
     def price_rows(self) -> DataFrame:
         """The bars that the staged price files hold, unrounded."""
         types = {**PRICES.columns, **dict.fromkeys(PRICE_COLUMNS, "double")}

@@ -71,7 +71,8 @@ def register_companies(store: Store, watchlist: DataFrame, now: datetime | None
         .selectExpr("*", f"{created_at} AS created_at")
         .selectExpr(*COMPANIES.columns)
     )
-    store[COMPANIES].append(new_companies)
+    if not new_companies.isEmpty():
+        store[COMPANIES].append(new_companies)
 
 
 def migrate_money_columns(

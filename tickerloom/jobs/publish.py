@@ -92,8 +92,8 @@ def publish_dashboard(
             base.unpersist()
 
     # The price chart shows the whole history, by far the largest table, so they share its files.
-    history = output["price_history"]
-    output[chart_table("close")].commit(history.folders, history.columns, replace=True)
+    history, chart = output["price_history"], output[chart_table("close")]
+    chart.commit(history.folders, history.columns, replacing=chart.version)
 
 
 def chart_points(output: Store) -> DataFrame:

@@ -37,7 +37,7 @@ def upsert_restatements(
     )
 
     target = store[table]
-    stored, columns = target.read(), target.columns
+    version, stored, columns = target.version, target.read(), target.columns
     changed = " OR ".join(f"coalesce(new_{m}, {m}) IS DISTINCT FROM {m}" for m in measures)
     matched = (
         stored.where(none_null(PERIOD_KEY))
@@ -59,7 +59,7 @@ def upsert_restatements(
     )
 
     # The outcome is in the files but not among the table's columns.
-    target.commit([target.write(merged)], columns, ids.progress, replace=True)
+    target.commit([target.write(merged)], columns, ids.progress, replacing=version)
     return target.read(outcome="string").selectExpr(*PERIOD_KEY, *measures, "outcome")
 
 

@@ -23,9 +23,9 @@ def latest_profiles(income: DataFrame, balance: DataFrame) -> DataFrame:
         "revenue > 0 AND gross_profit IS NOT NULL AND net_income IS NOT NULL"
     )
     positions = company_periods(balance).where("total_assets > 0 AND total_debt IS NOT NULL")
-    years = earnings.join(positions, ["ticker", "period_date"]).selectExpr(
-        "ticker", "period_date", *(f"{clamp(value, 1)} AS {name}" for name, value in FEATURES.items())
-    )
+    year = ["ticker", "period_date"]
+    features = [f"{clamp(value, 1)} AS {name}" for name, value in FEATURES.items()]
+    years = earnings.join(positions, year).selectExpr(*year, *features)
     return last_per_key(years, ["ticker"], ["period_date"])
 
 

@@ -79,9 +79,10 @@ def company_years(
 ) -> DataFrame:
     """Annual rows with their ``inputs``, known at the time, and the next year's outcome."""
     year = ["ticker", "period_date"]
+    positions = company_periods(balance).selectExpr(*year, "total_debt", "total_assets")
     return (
         company_periods(income)
-        .join(company_periods(balance).selectExpr(*year, "total_debt", "total_assets"), year, "left")
+        .join(positions, year, "left")
         .join(company_periods(cash_flows).selectExpr(*year, "free_cash_flow"), year, "left")
         .selectExpr(
             "*",

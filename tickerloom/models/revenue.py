@@ -16,7 +16,7 @@ def revenue_trend_fit(income: DataFrame, min_periods: int = 3) -> DataFrame:
     fits = (
         company_periods(income)
         .where("revenue > 0")
-        .selectExpr("ticker", "period_date", "unix_date(period_date) AS day", "ln(revenue) AS level")
+        .selectExpr("*", "unix_date(period_date) AS day", "ln(revenue) AS level")
         .groupBy("ticker")
         .agg(
             *named(
@@ -31,7 +31,8 @@ def revenue_trend_fit(income: DataFrame, min_periods: int = 3) -> DataFrame:
     )
     last_level = "mean_level + daily_growth * days_past_mean"
     yearly_growth = f"daily_growth * {DAYS_PER_YEAR}D"
-    return fits.where(f"period_count >= {min_periods:d} AND span_days >= {MIN_SPAN_DAYS}").selectExpr(
+    has_history = f"period_count >= {min_periods:d} AND span_days >= {MIN_SPAN_DAYS}"
+    return fits.where(has_history).selectExpr(
         "ticker",
         "period_count",
         "last_date",

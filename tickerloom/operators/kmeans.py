@@ -54,8 +54,9 @@ def with_clusters(
     point = f"array({', '.join(features)})"
     assignment, is_complete = "-1", False
     for _ in range(_MAX_STEPS):
+        nearest = _nearest(features, centres)
         clusters = (
-            points.selectExpr("*", f"{_nearest(features, centres)} AS _new", f"{assignment} AS _old")
+            points.selectExpr("*", f"{nearest} AS _new", f"{assignment} AS _old")
             .groupBy("_new")
             .agg(
                 *named(
@@ -71,7 +72,7 @@ def with_clusters(
         moved, total = sum(c.moved for c in clusters), sum(c.size for c in clusters)
         if is_complete and moved <= tolerance * total:
             break
-        assignment, had_empty = _nearest(features, centres), len(clusters) < len(centres)
+        assignment, had_empty = nearest, len(clusters) < len(centres)
         centres = _next_centres(sorted(clusters), k)
         is_complete = not had_empty and len(centres) == len(clusters)
     return points.selectExpr("*", f"{assignment} AS cluster_id")

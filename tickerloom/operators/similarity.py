@@ -82,7 +82,8 @@ def _signer(dimensions: int, bits: int, bands: int, seed: int) -> Callable:
             matrix = batch["vector"].flatten().to_numpy().reshape(-1, dimensions)
             buckets = np.column_stack([(matrix @ band > 0) @ place_values for band in planes])
             starts = np.arange(0, buckets.size + 1, bands)
-            yield batch.append_column("signature", pa.ListArray.from_arrays(starts, buckets.ravel()))
+            signatures = pa.ListArray.from_arrays(starts, buckets.ravel())
+            yield batch.append_column("signature", signatures)
 
     return sign
 

@@ -36,14 +36,10 @@ def missing_feeds(
     )
 
 
-def orphan_tickers(
-    price_feed: DataFrame,
-    statement_feed: DataFrame,
-    staged_files: DataFrame,
-    companies: DataFrame,
-    watchlist: DataFrame,
+def ticker_mentions(
+    price_feed: DataFrame, statement_feed: DataFrame, staged_files: DataFrame
 ) -> DataFrame:
-    """Tickers in the feeds or staged files that the company table doesn't know."""
+    """Per source and ticker: its distinct rows, and the first and last run that has any."""
 
     def occurrences(rows: DataFrame, source: Table, row_count: str) -> DataFrame:
         return rows.groupBy(*named(source=literal(source.name)), "ticker").agg(
@@ -61,7 +57,19 @@ def orphan_tickers(
             occurrences(staged.ticker_cells(staged_files), STAGED_FILES, "count(ticker)"),
         ]
     )
-    orphans = mentions.where("row_count > 0").join(companies, "ticker", "left_anti")
+    return mentions.where("row_count > 0")
+
+
+def orphan_tickers(
+    price_feed: DataFrame,
+    statement_feed: DataFrame,
+    staged_files: DataFrame,
+    companies: DataFrame,
+    watchlist: DataFrame,
+) -> DataFrame:
+    """Tickers in the feeds or staged files that the company table doesn't know."""
+    mentions = ticker_mentions(price_feed, statement_feed, staged_files)
+    orphans = mentions.join(companies, "ticker", "left_anti")
     requested = watchlist.selectExpr("ticker", "true AS requested").distinct()
     return orphans.join(requested, "ticker", "left").selectExpr(
         "source",

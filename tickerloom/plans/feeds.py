@@ -30,8 +30,6 @@ FIGURE_KEY = ("ticker", "period_type", "period_date", "measure")
 STATEMENT_DATASET = "concat(kind, '_', period_type)"
 HAS_PERIOD = "(exists(cells, cell -> cell.period_end IS NOT NULL) IS TRUE)"
 
-# The vendor's income labels are taken as they come; the other statements' are trimmed.
-_LABEL = r"IF(kind = 'income', line_item, btrim(line_item, ' \t\r\n'))"
 _MEASURES = ", ".join(
     f"{literal(f'{table.kind}|{label}')}, {literal(measure)}"
     for table in STATEMENT_TABLES
@@ -69,9 +67,16 @@ def dedupe_first_wins(price_feed: DataFrame) -> DataFrame:
     )
 
 
+def trimmed(text: str) -> str:
+    """Text without the spaces, tabs and line breaks with which the vendor pads it."""
+    return rf"btrim({text}, ' \t\r\n')"
+
+
 def lines(statement_feed: DataFrame) -> DataFrame:
     """Statement lines with their ``label`` and the stored ``measure`` it maps to, if any."""
-    return statement_feed.selectExpr("*", f"{_LABEL} AS label").selectExpr(
+    # Income labels are taken as they come; the other statements' are trimmed.
+    label = f"IF(kind = 'income', line_item, {trimmed('line_item')})"
+    return statement_feed.selectExpr("*", f"{label} AS label").selectExpr(
         "*", f"try_element_at(map({_MEASURES}), concat(kind, '|', label)) AS measure"
     )
 
@@ -111,7 +116,8 @@ def figures(labelled_lines: DataFrame) -> DataFrame:
 def money_figures(labelled_lines: DataFrame) -> DataFrame:
     """The figures that have a usable amount, as money."""
     usable = figures(labelled_lines).where(fits_money("amount"))
-    return usable.selectExpr(*FIGURE_KEY, "kind", *RESPONSE_ORDER, f"{as_money('amount')} AS amount")
+    amount = f"{as_money('amount')} AS amount"
+    return usable.selectExpr(*FIGURE_KEY, "kind", *RESPONSE_ORDER, amount)
 
 
 def newest_figures(labelled_lines: DataFrame) -> DataFrame:

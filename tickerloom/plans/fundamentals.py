@@ -31,6 +31,7 @@ MIN_SPAN_DAYS = 360
 
 _BY_DATE = "PARTITION BY ticker ORDER BY period_date"
 _BY_MONTH = "PARTITION BY ticker ORDER BY month_no"
+_FISCAL_YEAR = f"{_BY_MONTH} RANGE BETWEEN 11 PRECEDING AND CURRENT ROW"
 _MONTH_NO = f"{month_number('period_date')} AS month_no"
 _REGULAR_PERIOD = f"ticker IS NOT NULL AND period_type IN ({literals(PERIOD_TYPES)})"
 
@@ -97,9 +98,7 @@ def trailing_twelve_months(income: DataFrame, cash_flows: DataFrame) -> DataFram
 
 def quarterly_annual_reconciliation(income: DataFrame, cash_flows: DataFrame) -> DataFrame:
     """Check every annual flow against the quarters of the twelve months that end with it."""
-    compared = union_all(
-        [_years_with_quarters(income, INCOME), _years_with_quarters(cash_flows, CASH_FLOWS)]
-    )
+    compared = _flows_with_quarters(income, cash_flows, with_months=False)
     return compared.selectExpr(
         "*", f"IF(quarter_count = 4, {wide('annual_amount - quarter_sum')}, NULL) AS difference"
     ).selectExpr(
@@ -110,25 +109,57 @@ def quarterly_annual_reconciliation(income: DataFrame, cash_flows: DataFrame) ->
     )
 
 
-def _years_with_quarters(statements: DataFrame, table: LoadedTable) -> DataFrame:
-    fiscal_year = f"{_BY_MONTH} RANGE BETWEEN 11 PRECEDING AND CURRENT ROW"
-
-    def comparison(measure: str) -> str:
-        quarter = f"IF(period_type = 'quarterly', {measure}, NULL)"
-        return f"""struct('{measure}' AS measure, {measure} AS annual_amount,
-            count({quarter}) OVER ({fiscal_year}) AS quarter_count,
-            {wide(f"sum({quarter}) OVER ({fiscal_year})")} AS quarter_sum)"""
+def implied_quarters(income: DataFrame, cash_flows: DataFrame) -> DataFrame:
+    """Work out a missing quarterly flow as the annual figure less the other three quarters.
 
-    comparisons = ", ".join(map(comparison, table.money_columns))
+    Many companies report no separate fourth quarter. The three must fall in the year's own
+    quarter-end months, and the implied one is dated at the end of the month that is left.
+    """
+    gaps = "array_except(sequence(month_no, month_no - 9, -3), quarter_months)"
     return (
-        statements.where(_REGULAR_PERIOD)
+        _flows_with_quarters(income, cash_flows, with_months=True)
+        .where("quarter_count = 3 AND annual_amount IS NOT NULL")
         .selectExpr("*", _MONTH_NO)
-        .selectExpr(*PERIOD_KEY, f"array({comparisons}) AS comparisons")
-        .where("period_type = 'annual'")
-        .selectExpr("ticker", "period_date", "inline_outer(comparisons)")
+        .where(f"size({gaps}) = 1")
+        .selectExpr(
+            "ticker",
+            "period_date AS fiscal_year_end",
+            "measure",
+            f"last_day(add_months(period_date, {gaps}[0] - month_no)) AS quarter_end",
+            f"{wide('annual_amount - quarter_sum')} AS implied_amount",
+        )
     )
 
 
+def _flows_with_quarters(income: DataFrame, cash_flows: DataFrame, with_months: bool) -> DataFrame:
+    """One row per annual row and measure, with the count and sum of the year's quarters."""
+
+    def comparison(measure: str) -> str:
+        quarter = f"IF(period_type = 'quarterly', {measure}, NULL)"
+        fields = [
+            f"'{measure}' AS measure",
+            f"{measure} AS annual_amount",
+            f"count({quarter}) OVER ({_FISCAL_YEAR}) AS quarter_count",
+            f"{wide(f'sum({quarter}) OVER ({_FISCAL_YEAR})')} AS quarter_sum",
+        ]
+        if with_months:
+            month = f"IF({quarter} IS NULL, NULL, month_no)"
+            fields.append(f"collect_list({month}) OVER ({_FISCAL_YEAR}) AS quarter_months")
+        return f"struct({', '.join(fields)})"
+
+    def flows(statements: DataFrame, table: LoadedTable) -> DataFrame:
+        comparisons = ", ".join(map(comparison, table.money_columns))
+        return (
+            statements.where(_REGULAR_PERIOD)
+            .selectExpr("*", _MONTH_NO)
+            .selectExpr(*PERIOD_KEY, f"array({comparisons}) AS comparisons")
+            .where("period_type = 'annual'")
+            .selectExpr("ticker", "period_date", "inline_outer(comparisons)")
+        )
+
+    return flows(income, INCOME).unionByName(flows(cash_flows, CASH_FLOWS))
+
+
 def annual_statements(income: DataFrame, balance: DataFrame, cash_flows: DataFrame) -> DataFrame:
     """All twelve measures per ticker and year end, and how many of the statements exist.
 

@@ -93,7 +93,7 @@ def sector_beta(prices: DataFrame, min_pairs: int = 30) -> DataFrame:
     moments = (
         # One row per calendar day, whatever the number of companies.
         returns.join(F.broadcast(days), "date")
-        .selectExpr("ticker", "daily_return AS own", "(day_total - daily_return) / others AS sector")
+        .selectExpr("ticker", "daily_return AS own", "(day_total - own) / others AS sector")
         .groupBy("ticker")
         .agg(
             *named(

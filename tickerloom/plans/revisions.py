@@ -1,15 +1,14 @@
-"""What a first-write-wins store misses: restated figures, revised closes and share splits."""
+"""What a first-write-wins store misses: restated figures and revised closes."""
 
 from __future__ import annotations
 
 from collections.abc import Mapping
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from tickerloom.functions.dates import date_literal
-from tickerloom.functions.numbers import as_price, fits_price, is_finite, wide
+from tickerloom.functions.numbers import as_price, fits_price, wide
 from tickerloom.functions.sql import literal, named, none_null
 from tickerloom.operators.keyed import last_per_key, union_all
 from tickerloom.plans import feeds
@@ -127,38 +126,3 @@ def price_revisions(price_feed: DataFrame, prices: DataFrame) -> DataFrame:
     )
     stored = prices.selectExpr("ticker", "date", "close AS stored_close")
     return revised_days.join(stored, ["ticker", "date"], "left")
-
-
-def share_splits(price_feed: DataFrame) -> DataFrame:
-    """The days whose newest bar marks a split, with its ratio as ``stock_splits``."""
-    all_bars = feeds.bars(price_feed).selectExpr("ticker", "date", *BAR_ORDER, "stock_splits")
-    return (
-        last_per_key(all_bars, ["ticker", "date"], BAR_ORDER)
-        .where(f"stock_splits > 0 AND {is_finite('stock_splits')}")
-        .selectExpr("ticker", "date", "stock_splits")
-    )
-
-
-def split_adjusted_prices(prices: DataFrame, price_feed: DataFrame) -> DataFrame:
-    """Stored closes divided by the product of all later split ratios."""
-    closes = prices.where("ticker IS NOT NULL").selectExpr("ticker", "date", "close")
-    timeline = union_all([closes, share_splits(price_feed)])
-    # Newest first, and a close before the split of its own day, which it already reflects.
-    later_splits = (
-        Window.partitionBy("ticker")
-        .orderBy(F.desc("date"), F.asc_nulls_first("stock_splits"))
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    return (
-        timeline.withColumn(
-            "split_factor", F.product(F.expr("coalesce(stock_splits, 1D)")).over(later_splits)
-        )
-        .where("stock_splits IS NULL")
-        .selectExpr(
-            "ticker",
-            "date",
-            "close",
-            "split_factor",
-            "try_divide(double(close), split_factor) AS adjusted_close",
-        )
-    )

@@ -105,7 +105,8 @@ def data_rows(headed_files: DataFrame, *, keep_empty_files: bool = False) -> Dat
     rows = headed_files.selectExpr(*others, "posexplode_outer(data_lines) AS (place, line)")
     if not keep_empty_files:
         rows = rows.where("line IS NOT NULL")
-    return rows.selectExpr(*others, "place + 1 AS row_no", "line", f"{split_cells('line')} AS cells")
+    cells = f"{split_cells('line')} AS cells"
+    return rows.selectExpr(*others, "place + 1 AS row_no", "line", cells)
 
 
 def scan_mixed_csv(files: DataFrame) -> DataFrame:

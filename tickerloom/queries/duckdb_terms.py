@@ -10,7 +10,8 @@ from tickerloom.schema import LOADED_TABLES, PRICE_COLUMNS, PRICES, STATEMENT_TA
 def ratio(numerator: str, divisor: str, places: int = 2, factor: int = 1) -> str:
     """A quotient rounded half away from zero in whole numbers, as DuckDB divides in doubles."""
     top, bottom = (f"(({part})::DECIMAL(34,2) * 100)::HUGEINT" for part in (numerator, divisor))
-    units = f"(2 * abs({top}) * {factor * 10**places} + abs({bottom})) // nullif(2 * abs({bottom}), 0)"
+    scale = factor * 10**places
+    units = f"(2 * abs({top}) * {scale} + abs({bottom})) // nullif(2 * abs({bottom}), 0)"
     signed = f"(sign({top}) * sign({bottom}) * ({units}))::DECIMAL(34,0)"
     return f"({signed} * {10**-places:.{places}f})::DECIMAL(38,{places})"
 
@@ -50,6 +51,10 @@ def cell(label: str) -> str:
     return f"nullif(cells[list_position(header, '{label}')], '')"
 
 
+def loosely(text: str) -> str:
+    return rf"lower(trim({text}, E' \t\r\n'))"
+
+
 def for_each(items: Iterable, select: Callable[..., str]) -> str:
     return "\nUNION ALL\n".join(map(select, items))
 
@@ -166,7 +171,8 @@ offers AS (
                 AND s.row_date = k.row_date AND s.period_type = k.period_type) AS is_stored,
         list_filter([
             CASE WHEN NOT list_has_all(header, CASE table_name
-                WHEN 'stock_prices' THEN ['ticker', 'date', 'open', 'high', 'low', 'close', 'volume']
+                WHEN 'stock_prices'
+                THEN ['ticker', 'date', 'open', 'high', 'low', 'close', 'volume']
                 ELSE ['ticker', 'period_date', 'period_type'] END) THEN 'missing_column' END,
             CASE WHEN row_date IS NULL THEN 'bad_date' END,
             CASE WHEN length(ticker) > 10 OR length(period_type) > 10 THEN 'too_long' END,

@@ -63,13 +63,15 @@ def quarterly_annual_reconciliation(spark: SparkSession, data_dir: str) -> DataF
     return fundamentals.quarterly_annual_reconciliation(*tables)
 
 
-QUARTERLY_ANNUAL_RECONCILIATION_SQL = f"""
-WITH flows AS (
+_FLOWS = f"""flows AS (
     FROM income_statements UNPIVOT INCLUDE NULLS (
         amount FOR measure IN ({", ".join(INCOME.money_columns)}))
     UNION ALL
     FROM cash_flows UNPIVOT INCLUDE NULLS (
-        amount FOR measure IN ({", ".join(CASH_FLOWS.money_columns)})))
+        amount FOR measure IN ({", ".join(CASH_FLOWS.money_columns)})))"""
+
+QUARTERLY_ANNUAL_RECONCILIATION_SQL = f"""
+WITH {_FLOWS}
 SELECT y.ticker, y.period_date, y.measure, y.amount AS annual_amount,
     count(q.amount) AS quarter_count, sum(q.amount) AS quarter_sum,
     CASE quarter_count WHEN 4 THEN y.amount - quarter_sum END AS difference,
@@ -82,6 +84,25 @@ WHERE y.period_type = 'annual' AND y.ticker IS NOT NULL
 GROUP BY y.ticker, y.period_date, y.measure, y.amount"""
 
 
+def implied_quarters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Missing quarterly figures that follow from the annual one and the other three quarters."""
+    return fundamentals.implied_quarters(*read_tables(spark, data_dir, INCOME, CASH_FLOWS))
+
+
+IMPLIED_QUARTERS_SQL = f"""
+WITH {_FLOWS},
+pairs AS (
+    SELECT y.*, q.amount AS part, date_diff('month', q.period_date, y.period_date) AS months_back
+    FROM flows y JOIN flows q USING (ticker, measure)
+    WHERE y.period_type = 'annual' AND q.period_type = 'quarterly' AND months_back BETWEEN 0 AND 11
+        AND y.amount IS NOT NULL AND q.amount IS NOT NULL)
+SELECT ticker, period_date AS fiscal_year_end, measure,
+    last_day(period_date - to_months((3 + 6 + 9 - sum(months_back))::INT)) AS quarter_end,
+    amount - sum(part) AS implied_amount
+FROM pairs GROUP BY ticker, period_date, measure, amount
+HAVING count(*) = 3 AND count(DISTINCT months_back) FILTER (WHERE months_back % 3 = 0) = 3"""
+
+
 def company_fundamentals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ratios that span the three statements, per company and year."""
     tables = read_tables(spark, data_dir, *STATEMENT_TABLES, COMPANIES)

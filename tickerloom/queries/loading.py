@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickerloom.jobs import load, load_results, prepare, quarantine
+from tickerloom.jobs import compact, load, load_results, prepare, quarantine
 from tickerloom.jobs.collect import StagingArea
 from tickerloom.jobs.refresh import refresh
 from tickerloom.jobs.restart_drill import restart_drill
@@ -14,6 +14,7 @@ from tickerloom.schema import (
     BALANCE,
     CASH_FLOWS,
     COMPANIES,
+    FACT_TABLES,
     INCOME,
     LOADED_TABLES,
     PERIODIC_TABLES,
@@ -133,6 +134,22 @@ MIGRATE_MONEY_COLUMNS_SQL = "\nUNION ALL\n".join(
 )
 
 
+def compact_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rewrite the fact tables as large files in scan order, and describe them as written."""
+    store = working_store(spark, data_dir, *FACT_TABLES)
+    compact.compact(store, [table.name for table in FACT_TABLES])
+    return compact.describe_facts(store)
+
+
+COMPACT_STORE_SQL = duck.for_each(
+    FACT_TABLES,
+    lambda table: f"""SELECT '{table.name}' AS table_name, count(*) AS row_count,
+        min({table.date_column}) AS first_date, max({table.date_column}) AS last_date,
+        max(id) AS highest_id
+    FROM {table.name}""",
+)
+
+
 def load_all(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load every staged run into the four tables, and report what committed, failed or skipped."""
     store = working_store(spark, data_dir, COMPANIES, *LOADED_TABLES)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickerloom.plans import feed_quality, staged_quality, store_quality
+from tickerloom.plans import feed_quality, near_misses, staged_quality, store_quality
 from tickerloom.queries import duckdb_terms as duck
 from tickerloom.schema import (
     COMPANIES,
@@ -48,8 +48,11 @@ GROUP BY ticker, dataset HAVING bool_or(usable) IS NOT TRUE"""
 
 def orphan_tickers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tickers in the feeds or staged files that the company table doesn't know."""
-    sources = (PRICE_FEED, STATEMENT_FEED, STAGED_FILES)
-    return feed_quality.orphan_tickers(*read_tables(spark, data_dir, *sources, COMPANIES, WATCHLIST))
+    return feed_quality.orphan_tickers(
+        *read_tables(spark, data_dir, PRICE_FEED, STATEMENT_FEED),
+        read_files_to_parse(spark, data_dir),
+        *read_tables(spark, data_dir, COMPANIES, WATCHLIST),
+    )
 
 
 ORPHAN_TICKERS_SQL = f"""
@@ -66,6 +69,38 @@ SELECT source, ticker, count(*) AS row_count, min(run_date) AS first_run, max(ru
 FROM mentions m WHERE ticker IS NOT NULL AND NOT {duck.TRACKED} GROUP BY source, ticker"""
 
 
+def misspelled_tickers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unknown tickers that are tracked ones in another case or with padding."""
+    return near_misses.misspelled_tickers(
+        *read_tables(spark, data_dir, PRICE_FEED, STATEMENT_FEED),
+        read_files_to_parse(spark, data_dir),
+        read_table(spark, data_dir, COMPANIES),
+    )
+
+
+MISSPELLED_TICKERS_SQL = f"""
+SELECT source, o.ticker, row_count, CASE count(*) WHEN 1 THEN min(c.ticker) END AS meant_ticker,
+    count(*) AS candidate_count
+FROM ({ORPHAN_TICKERS_SQL}) o
+JOIN companies c ON {duck.loosely("o.ticker")} = {duck.loosely("c.ticker")}
+GROUP BY ALL"""
+
+
+def mislabelled_figures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Figures that loads miss because their label is in another case or padded."""
+    return near_misses.mislabelled_figures(read_lines_to_unpack(spark, data_dir))
+
+
+MISLABELLED_FIGURES_SQL = f"""
+WITH {duck.FIGURES}
+SELECT ticker, period_type, period_date, m.measure, f.label, money AS amount, run_date, fetch_id
+FROM figures f JOIN measures m ON f.kind = m.kind AND {duck.loosely("f.label")} = lower(m.label)
+WHERE money IS NOT NULL
+QUALIFY f.label <> m.label AND 1 = row_number() OVER (
+    PARTITION BY ticker, period_type, period_date, m.measure
+    ORDER BY run_date DESC, fetch_id DESC, f.label = m.label DESC, f.label DESC)"""
+
+
 def line_item_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How widely each of the vendor's line items is reported, and whether the load keeps it."""
     return feed_quality.line_item_coverage(read_lines_to_unpack(spark, data_dir))

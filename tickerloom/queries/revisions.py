@@ -1,11 +1,11 @@
-"""Restatements, price revisions and splits: finding them, and applying them."""
+"""Restatements, price revisions, splits and dividends: finding them, and applying them."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tickerloom.jobs import restate
-from tickerloom.plans import revisions
+from tickerloom.plans import corporate_actions, revisions
 from tickerloom.queries import duckdb_terms as duck
 from tickerloom.schema import (
     COMPANIES,
@@ -18,7 +18,6 @@ from tickerloom.schema import (
 from tickerloom.sources.tables import (
     read_by_table,
     read_lines_to_unpack,
-    read_table,
     read_tables,
     working_store,
 )
@@ -153,16 +152,43 @@ FROM days LEFT JOIN stock_prices USING (ticker, date) WHERE distinct_closes > 1"
 
 def split_adjusted_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored closes rescaled for the share splits that came after them."""
-    return revisions.split_adjusted_prices(*read_tables(spark, data_dir, PRICES, PRICE_FEED))
+    tables = read_tables(spark, data_dir, PRICES, PRICE_FEED)
+    return corporate_actions.split_adjusted_prices(*tables)
 
 
-SPLIT_ADJUSTED_PRICES_SQL = f"""
-WITH {duck.BARS},
+_LAST_BARS = f"""{duck.BARS},
 last_bars AS (
     FROM bars QUALIFY 1 = row_number() OVER (
-        PARTITION BY ticker, date ORDER BY run_date DESC, fetch_id DESC, bar_id DESC)),
+        PARTITION BY ticker, date ORDER BY run_date DESC, fetch_id DESC, bar_id DESC))"""
+
+SPLIT_ADJUSTED_PRICES_SQL = f"""
+WITH {_LAST_BARS},
 splits AS (FROM last_bars WHERE isfinite(stock_splits) AND stock_splits > 0)
 SELECT p.ticker, p.date, p.close, coalesce(product(stock_splits), 1) AS split_factor,
     p.close::DOUBLE / split_factor AS adjusted_close
 FROM stock_prices p LEFT JOIN splits s ON s.ticker = p.ticker AND s.date > p.date
 WHERE p.ticker IS NOT NULL GROUP BY p.ticker, p.date, p.close"""
+
+
+def total_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each company's yearly return to shareholders, with splits undone and dividends reinvested."""
+    return corporate_actions.total_returns(*read_tables(spark, data_dir, PRICES, PRICE_FEED))
+
+
+TOTAL_RETURNS_SQL = f"""
+WITH {_LAST_BARS},
+ends AS (
+    FROM stock_prices WHERE ticker IS NOT NULL AND close > 0
+    QUALIFY date = max(date) OVER (PARTITION BY ticker, year(date))),
+years AS (
+    SELECT e.ticker, p.date AS prior_date, e.date AS close_date, e.close / p.close AS multiple,
+        product(if(isfinite(stock_splits) AND stock_splits > 0, stock_splits, 1)) AS splits,
+        product(if(isfinite(dividends) AND dividends > 0 AND isfinite(b.close) AND b.close > 0,
+            1 + dividends / b.close, 1)) AS reinvested
+    FROM ends e
+    JOIN ends p ON p.ticker = e.ticker AND year(p.date) = year(e.date) - 1
+    LEFT JOIN last_bars b ON b.ticker = e.ticker AND b.date > p.date AND b.date <= e.date
+    GROUP BY ALL)
+SELECT ticker, year(close_date)::INT AS calendar_year, prior_date, close_date,
+    multiple * splits - 1 AS price_return, multiple * splits * reinvested - 1 AS total_return
+FROM years"""

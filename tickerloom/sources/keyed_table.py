@@ -9,6 +9,9 @@ from pyspark.sql import DataFrame
 from tickerloom.operators.keyed import last_per_key
 from tickerloom.sources.store import StoredTable
 
+# The column in which a keyed table records the commit that wrote each row.
+VERSION = "_version"
+
 
 class KeyedTable:
     """An update appends new versions of rows, and a read keeps the newest version of each key.
@@ -27,11 +30,11 @@ class KeyedTable:
         Columns in ``without`` are dropped before versions are merged, and so are never read.
         """
         versions = self.table.read().drop(*without)
-        columns = [name for name in versions.columns if name != "_version"]
+        columns = [name for name in versions.columns if name != VERSION]
         if matching is not None:
             versions = versions.join(matching, matching.columns, "left_semi")
         if len(self.table.folders) > 1:
-            versions = last_per_key(versions, self._key, ["_version"])
+            versions = last_per_key(versions, self._key, [VERSION])
         return versions.selectExpr(*columns)
 
     def reset(self, rows: DataFrame) -> None:
@@ -58,4 +61,4 @@ class KeyedTable:
         return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
     def _versioned(self, rows: DataFrame) -> DataFrame:
-        return rows.selectExpr("*", f"{self.table.version + 1}L AS _version")
+        return rows.selectExpr("*", f"{self.table.version + 1}L AS {VERSION}")

@@ -90,7 +90,8 @@ class StoredTable:
 
     def replace(self, rows: DataFrame, progress: Mapping[str, int] | None = None) -> None:
         """Make these rows the whole table. They may be computed from the table itself."""
-        self.commit([self.write(rows)], dict(rows.dtypes), progress, replace=True)
+        version = self.version
+        self.commit([self.write(rows)], dict(rows.dtypes), progress, replacing=version)
 
     def write(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> str:
         """Write rows to a new folder, which readers don't see until it is committed."""
@@ -104,11 +105,17 @@ class StoredTable:
         columns: Mapping[str, str],
         progress: Mapping[str, int] | None = None,
         *,
-        replace: bool = False,
+        replacing: int | None = None,
     ) -> None:
-        """Publish written folders and the progress they stand for, in one atomic step."""
+        """Publish written folders and the progress they stand for, in one atomic step.
+
+        The folders are added to the table, or take the place of the version ``replacing``. That
+        fails if another job has committed since, whose rows would be lost.
+        """
         latest = self._latest()
-        kept = _Commit() if replace else latest
+        if replacing not in (None, latest.version):
+            raise FileExistsError(f"{self._folder.uri} has changed since version {replacing}.")
+        kept = latest if replacing is None else _Commit()
         clashes = [name for name, kind in columns.items() if kept.columns.get(name, kind) != kind]
         if clashes:
             raise TypeError(f"{self._folder.uri} stores {clashes} with other types; migrate it.")
@@ -141,3 +148,7 @@ class Store:
         if name not in self._tables:
             self._tables[name] = StoredTable(self.spark, f"{self.root}/{name}")
         return self._tables[name]
+
+    def table_names(self) -> list[str]:
+        """The names of all tables in the store, including those that jobs keep for themselves."""
+        return [name for name in Folder(self.spark, self.root).names() if self[name].exists]

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +11,8 @@ from tickerloom.schema import OPERATING_METRICS, STAGED_FILES, STATEMENT_FEED, T
 from tickerloom.session import concurrently, scratch_folder, spread
 from tickerloom.sources.store import Store
 
+log = logging.getLogger(__name__)
+
 # Columns that a feed may leave out: only the analyses of corporate actions read them.
 _OPTIONAL_FEED_COLUMNS = ("dividends", "stock_splits")
 
@@ -86,4 +89,5 @@ def working_store(spark: SparkSession, data_dir: str, *tables: Table) -> Store:
     """A new store in scratch space that starts out with these tables of a data folder."""
     store = Store(spark, scratch_folder(spark, "store"))
     take_over(store, data_dir, tables)
+    log.info("Tables and reports are written to %s.", store.root)
     return store

@@ -77,7 +77,9 @@ def ingested_bars(store: Store) -> DataFrame:
     return rows.selectExpr(*PRICES.key, "bar_id", *PRICES.value_columns)
 
 
-def start_yearly_prices(store: Store, landing_dir: str, *, every: str | None = None) -> StreamingQuery:
+def start_yearly_prices(
+    store: Store, landing_dir: str, *, every: str | None = None
+) -> StreamingQuery:
     """Keep each ticker's yearly mean, lowest and highest close current, following revisions.
 
     A revision can take back a minimum or maximum, so a year's row also keeps its at most 366

@@ -10,7 +10,9 @@ from tickerloom.sources.store import Store
 from tickerloom.streaming.runner import Batch, landed, start
 
 
-def start_staged_load(store: Store, landing_dir: str, *, every: str | None = None) -> StreamingQuery:
+def start_staged_load(
+    store: Store, landing_dir: str, *, every: str | None = None
+) -> StreamingQuery:
     """Apply the strict batch load to each run that lands. A run's files must land together.
 
     Tables remember the runs they have committed, so a replayed batch adds nothing, not even
