@@ -45,6 +45,26 @@ def test_from_csv_files_to_answers(run, spark, tmp_path, capsys):
     assert values(exported) == [("NA", "2025-01-02", "12.35")]
 
 
+def test_a_wrong_path_is_reported_before_any_work(run, store, caplog):
+    assert run("load --staging @nowhere --store @store") == 2
+    assert "no staging folder" in caplog.text
+    assert run("load --staging @ --store @nowhere") == 2
+    assert "no table" in caplog.text
+
+
+def test_a_backfill_and_a_compaction(run, store, tmp_path):
+    (tmp_path / "feeds").mkdir()
+    bars = [bar("AAA", f"2025-01-0{day}", float(day)) for day in range(1, 7)]
+    write_data_folder(tmp_path / "feeds", {PRICE_FEED: bars})
+
+    run("stream price-ingest --landing @landing --store @store --backfill @feeds")
+    assert len(store[PRICES].folders) == 3
+    run("compact --store @store --min-folders 3")
+
+    assert len(store[PRICES].folders) == 1
+    assert values(store[PRICES].read(), "close") == [(f"{day}.00",) for day in range(1, 7)]
+
+
 def test_from_feeds_to_published_reports(run, spark, store, tmp_path):
     (tmp_path / "feeds").mkdir()
     lines = [

@@ -68,6 +68,7 @@ def test_a_price_file_holds_the_last_retry_within_the_requested_range(staging):
         ("AAA", 3, "empty"),
         ("BBB", None, "absent"),
     ]
+    assert values(staging.summary()) == [("stock_prices", 1, 1, 1)]
 
 
 def test_a_statement_file_keeps_every_line_item(staging):
@@ -112,7 +113,7 @@ def test_a_later_run_replaces_only_what_it_fetched(staging):
 
 
 def test_no_ticker_can_hide_its_file_or_place_it_elsewhere(staging):
-    tickers = ["../UP", "_LOW", ".DOT", "A:B", "50%2F", "C+D E", "[A]*"]
+    tickers = ["../UP", "_LOW", ".DOT", "A:B", "50%2F", "C+D E", "[A]*", "電" * 100]
     collect_rows(staging, [bar(t, "2025-01-02", 1.0) for t in tickers], tickers=tickers)
 
     assert {str(Path(name).parent) for name in on_disk(staging)} == {"2026-03-01"}

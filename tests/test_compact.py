@@ -12,7 +12,7 @@ from tests.builders import (
     staged_file,
     values,
 )
-from tickerloom.jobs.compact import compact, fragmented_tables
+from tickerloom.jobs.compact import compact
 from tickerloom.jobs.load import load_runs
 from tickerloom.schema import PRICES, STAGED_FILES
 from tickerloom.sources.keyed_table import KeyedTable
@@ -32,7 +32,7 @@ def test_rows_ids_and_loaded_runs_survive(spark, store):
     load_runs(store, files, [PRICES])
     before = sorted_values(store[PRICES].read())
 
-    compact(store, fragmented_tables(store, max_folders=2))
+    assert compact(store, min_folders=3) == [PRICES.name]
 
     assert len(store[PRICES].folders) == 1
     assert sorted_values(store[PRICES].read()) == before
@@ -40,34 +40,65 @@ def test_rows_ids_and_loaded_runs_survive(spark, store):
     assert load_runs(store, files, [PRICES]) == []
 
 
-def test_keyed_tables_are_left_to_fold_themselves(spark, store):
-    keyed = KeyedTable(store["latest"], key=["id"])
+@pytest.fixture
+def events(spark, store):
+    """A table of the numbers 0 and 1, each in a folder of its own."""
+    for number in range(2):
+        store["events"].append(spark.range(number, number + 1))
+    return store["events"]
+
+
+@pytest.fixture
+def while_copying(monkeypatch):
+    """Let another job act just before the compaction writes its copy."""
+
+    def arm(other_job):
+        def interrupted_write(table, rows):
+            monkeypatch.undo()
+            other_job()
+            return table.write(rows)
+
+        monkeypatch.setattr(StoredTable, "write", interrupted_write)
+
+    return arm
+
+
+def test_large_folders_and_keyed_tables_are_left_alone(spark, store, events):
+    events.append(spark.range(2, 100_000))
+    large = events.folders[-1]
     for _ in range(2):
-        keyed.upsert(spark.range(1))
-        store["events"].append(spark.range(1))
-    assert fragmented_tables(store, max_folders=1) == ["events"]
-    with pytest.raises(ValueError, match="keyed"):
-        compact(store, ["latest"])
+        KeyedTable(store["latest"], key=["id"]).upsert(spark.range(1))
 
+    assert compact(store, min_folders=2, large_bytes=50_000) == ["events"]
 
-def test_rows_that_arrive_meanwhile_are_not_lost(spark, store, monkeypatch):
-    store["events"].append(spark.range(2))
-    write = StoredTable.write
+    assert events.folders[1:] == [large]
+    assert events.read().count() == 100_000
+
+
+def test_rows_that_arrive_meanwhile_are_kept(spark, store, events, while_copying):
+    while_copying(lambda: events.append(spark.range(2, 3), {"batch": 7}))
+    compact(store, min_folders=2)
+    assert sorted_values(events.read()) == [(0,), (1,), (2,)]
+    assert (len(events.folders), events.progress) == (2, {"batch": 7})
+
+
+def test_rows_that_are_replaced_meanwhile_do_not_return(spark, store, events, while_copying):
+    while_copying(lambda: events.replace(spark.range(2, 3)))
+    with pytest.raises(FileExistsError, match="changed"):
+        compact(store, min_folders=2)
+    assert values(events.read()) == [(2,)]
 
-    def write_while_another_job_commits(table, rows):
-        table.commit([write(table, spark.range(2, 3))], table.columns)
-        return write(table, rows)
 
-    monkeypatch.setattr(StoredTable, "write", write_while_another_job_commits)
+def test_a_rewrite_of_the_whole_table_gives_way_to_newer_rows(spark, events, while_copying):
+    while_copying(lambda: events.append(spark.range(2, 3)))
     with pytest.raises(FileExistsError, match="changed"):
-        compact(store, ["events"])
-    assert sorted_values(store["events"].read()) == [(0,), (1,), (2,)]
+        events.replace(events.read())
+    assert sorted_values(events.read()) == [(0,), (1,), (2,)]
 
 
-def test_a_faulty_copy_is_never_published(spark, store, monkeypatch):
-    store["events"].append(spark.range(2))
+def test_a_faulty_copy_is_never_published(spark, store, events, monkeypatch):
     write = StoredTable.write
     monkeypatch.setattr(StoredTable, "write", lambda table, _: write(table, spark.range(1, 3)))
     with pytest.raises(RuntimeError, match="differs"):
-        compact(store, ["events"])
-    assert sorted_values(store["events"].read()) == [(0,), (1,)]
+        compact(store, min_folders=2)
+    assert sorted_values(events.read()) == [(0,), (1,)]

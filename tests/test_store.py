@@ -116,8 +116,10 @@ def test_registering_keeps_known_companies_and_their_stamps(spark, store):
     ]
     watchlist = frame(spark, WATCHLIST, entries)
     prepare.register_companies(store, watchlist, now=datetime(2026, 3, 1, 8, 30))
+    version = store[COMPANIES].version
     prepare.register_companies(store, watchlist)
 
+    assert store[COMPANIES].version == version
     assert sorted_values(store[COMPANIES].read(), "ticker", "name", "created_at") == [
         ("AAA", "AAA Inc.", None),
         ("BBB", "BBB Inc.", None),

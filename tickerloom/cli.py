@@ -31,6 +31,7 @@ from tickerloom.sources.staging import StagingFolder
 from tickerloom.sources.store import Store
 from tickerloom.sources.tables import read_feed, read_tables, take_over
 from tickerloom.streaming import prices, progress, staged, statements
+from tickerloom.streaming.backfill import backfill, recorded
 
 # Each stream, and the tables whose landing folders it watches.
 _STREAMS = {
@@ -53,13 +54,18 @@ _FOLDERS = {
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
-    """Run one command. The exit status is 1 if a load or a run failed."""
+    """Run one command. The exit status is 1 if a load or a run failed, and 2 for a wrong path."""
     options = _parser().parse_args(arguments)
     if options.run is _list:
         return _list()
     logging.basicConfig(format="%(levelname)s %(message)s")
-    logging.getLogger(__package__).setLevel(logging.INFO)
-    return int(bool(options.run(build_session(), options)))
+    log = logging.getLogger(__package__)
+    log.setLevel(logging.INFO)
+    try:
+        return int(bool(options.run(build_session(), options)))
+    except FileNotFoundError as error:
+        log.error("%s", error)
+        return 2
 
 
 def _list() -> int:
@@ -116,18 +122,21 @@ def _load(spark: SparkSession, options: argparse.Namespace) -> bool:
 
 def _refresh(spark: SparkSession, options: argparse.Namespace) -> bool:
     """Collect, prepare and load every run that is not in the store yet."""
-    store = Store(spark, options.store)
+    store, staging = Store(spark, options.store), StagingArea(spark, options.staging)
     # Companies are registered first, so that this refresh already collects them.
     prepare.prepare_store(store, _watchlist(spark, options))
     report = refresh(
         store,
-        StagingArea(spark, options.staging),
+        staging,
         read_feed(spark, options.feeds, PRICE_FEED),
         read_feed(spark, options.feeds, STATEMENT_FEED),
         tickers=store[COMPANIES].read(),
         start=options.start,
         retry_delay_seconds=options.retry_delay,
     )
+    if report.loads:
+        staging.summary().show()
+        outcome_table(spark, report.loads).show(len(report.loads))
     return bool(report.failed_runs)
 
 
@@ -141,8 +150,7 @@ def _restate(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _compact(spark: SparkSession, options: argparse.Namespace) -> None:
     """Rewrite the tables that many loads or batches have left in small files."""
-    store = Store(spark, options.store)
-    compact.compact(store, compact.fragmented_tables(store, options.max_folders))
+    compact.compact(Store(spark, options.store), options.min_folders)
 
 
 def _publish(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -155,8 +163,13 @@ def _publish(spark: SparkSession, options: argparse.Namespace) -> None:
 def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run a streaming job from its saved progress."""
     start, tables = _STREAMS[options.name]
-    landing_dirs = [f"{options.landing}/{table.name}" for table in tables]
-    start(Store(spark, options.store), *landing_dirs, every=options.every).awaitTermination()
+    store = Store(spark, options.store)
+    landing = {table: f"{options.landing}/{table.name}" for table in tables}
+    if options.backfill:
+        feeds = [recorded(spark, options.backfill, table, path) for table, path in landing.items()]
+        backfill(feeds, lambda: start(store, *landing.values()))
+    else:
+        start(store, *landing.values(), every=options.every).awaitTermination()
 
 
 def _watchlist(spark: SparkSession, options: argparse.Namespace) -> DataFrame | None:
@@ -217,8 +230,10 @@ def _parser() -> argparse.ArgumentParser:
     )
     refreshing.add_argument("--retry-delay", type=float, default=300, metavar="SECONDS")
     compacting.add_argument(
-        "--max-folders", type=int, default=16, help="leave tables with at most this many alone"
+        "--min-folders", type=int, default=16, help="leave tables with fewer small folders alone"
     )
     stream.add_argument("name", choices=_STREAMS)
-    stream.add_argument("--every", metavar="INTERVAL", help='keep watching, such as "1 minute"')
+    mode = stream.add_mutually_exclusive_group()
+    mode.add_argument("--every", metavar="INTERVAL", help='keep watching, such as "1 minute"')
+    mode.add_argument("--backfill", metavar="PATH", help="first land this data folder's feeds")
     return parser

@@ -1,21 +1,22 @@
 """Compact the store, so that years of loads and micro-batches don't slow its readers down.
 
-Every commit adds a folder of small files. Compaction rewrites a table as one folder of
-full-sized ones, checks that it holds the same rows, and only then switches readers over.
+Every commit adds a folder. Compaction copies a table's small folders into one with full-sized
+files, checks that it holds the same rows, and only then switches readers over. Large folders are
+not touched, so the cost follows what was added and not the size of the table.
 """
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from tickerloom.functions.sql import literal
 from tickerloom.operators.keyed import union_all
-from tickerloom.schema import FACT_TABLES, FactTable
+from tickerloom.schema import FACT_TABLES, FactTable, to_ddl
 from tickerloom.session import concurrently
+from tickerloom.sources.folder import Folder
 from tickerloom.sources.keyed_table import VERSION
 from tickerloom.sources.store import Store
 
@@ -24,34 +25,21 @@ log = logging.getLogger(__name__)
 _FACT_TABLES = {table.name: table for table in FACT_TABLES}
 
 
-def fragmented_tables(store: Store, max_folders: int) -> list[str]:
-    """The tables that have more folders than this. Keyed tables fold their own."""
-    return [
-        name
-        for name in store.table_names()
-        if len(store[name].folders) > max_folders and VERSION not in store[name].columns
-    ]
-
+def compact(store: Store, min_folders: int = 16, large_bytes: float = 2**30) -> list[str]:
+    """Compact each table with ``min_folders`` folders under ``large_bytes``, and name those tables.
 
-def compact(store: Store, names: Iterable[str]) -> None:
-    """Rewrite the named tables. Rows, ids and the progress of loads and streams stay as they are.
-
-    A table that another job changes meanwhile is left as that job has it, and an error is raised.
+    Rows, ids and the progress of loads and streams stay as they are, and both may go on adding
+    rows meanwhile. Keyed tables are left out, as they fold their own updates.
     """
-
-    def rewrite(name: str) -> None:
-        table = store[name]
-        if VERSION in table.columns:
-            raise ValueError(f"{name} is a keyed table, which folds its own updates.")
-        version, rows = table.version, table.read()
-        facts = _FACT_TABLES.get(name)
-        folder = table.write(_clustered(rows, facts) if facts else rows.hint("rebalance"))
-        if _fingerprint(store.spark.read.schema(rows.schema).parquet(folder)) != _fingerprint(rows):
-            raise RuntimeError(f"The copy of {name} in {folder} differs from the table.")
-        table.commit([folder], table.columns, replacing=version)
-        log.info("Compacted %s into %s.", name, folder)
-
-    concurrently(store.spark, rewrite, names)
+    spark = store.spark
+    small = {
+        name: [path for path in store[name].folders if Folder(spark, path).size() < large_bytes]
+        for name in store.table_names()
+        if VERSION not in store[name].columns
+    }
+    due = [name for name, folders in small.items() if folders and len(folders) >= min_folders]
+    concurrently(spark, lambda name: _merge_folders(store, name, small[name]), due)
+    return due
 
 
 def describe_facts(store: Store) -> DataFrame:
@@ -70,6 +58,17 @@ def describe_facts(store: Store) -> DataFrame:
     )
 
 
+def _merge_folders(store: Store, name: str, folders: list[str]) -> None:
+    table, facts = store[name], _FACT_TABLES.get(name)
+    reader = store.spark.read.schema(to_ddl(table.columns))
+    rows = reader.parquet(*folders)
+    copy = table.write(_clustered(rows, facts) if facts else rows.hint("rebalance"))
+    if _fingerprint(reader.parquet(copy)) != _fingerprint(rows):
+        raise RuntimeError(f"The copy of {name} in {copy} differs from the original.")
+    table.substitute(folders, copy)
+    log.info("Compacted %d folders of %s.", len(folders), name)
+
+
 def _clustered(rows: DataFrame, table: FactTable) -> DataFrame:
     # Parquet's statistics then let reports skip the other period types and loads the older years.
     # The id lets the sort spread rows whose key holds a null, of which there can be any number.

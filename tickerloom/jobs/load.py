@@ -109,6 +109,8 @@ def pending_offers(
     tracked tickers. However one is spelled, it must then neither send its file to another table,
     as "balance" would, nor fail the run for its length.
     """
+    for table in (COMPANIES, *tables):
+        store[table].require()
     is_unfinished = f"NOT {in_runs(committed_runs(store, *tables))}"
     if isinstance(files, DataFrame):
         unfinished, is_sorted = files.where(is_unfinished), collected

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tickerloom.jobs import compact, load, load_results, prepare, quarantine
@@ -137,7 +139,7 @@ MIGRATE_MONEY_COLUMNS_SQL = "\nUNION ALL\n".join(
 def compact_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rewrite the fact tables as large files in scan order, and describe them as written."""
     store = working_store(spark, data_dir, *FACT_TABLES)
-    compact.compact(store, [table.name for table in FACT_TABLES])
+    compact.compact(store, min_folders=1, large_bytes=math.inf)
     return compact.describe_facts(store)
 
 

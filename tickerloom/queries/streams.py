@@ -21,16 +21,13 @@ from tickerloom.schema import (
     Table,
 )
 from tickerloom.session import scratch_folder
-from tickerloom.sources.tables import read_table, working_store
+from tickerloom.sources.tables import working_store
 from tickerloom.streaming import prices, progress, staged, statements
-from tickerloom.streaming.backfill import Recording, backfill
-
-_ARRIVAL = {PRICE_FEED: "bar_id", STATEMENT_FEED: "line_id", STAGED_FILES: "unix_date(run_date)"}
+from tickerloom.streaming.backfill import Recording, backfill, recorded
 
 
 def _recording(spark: SparkSession, data_dir: str, table: Table) -> Recording:
-    rows = read_table(spark, data_dir, table)
-    return Recording(rows, _ARRIVAL[table], scratch_folder(spark, "landing"))
+    return recorded(spark, data_dir, table, scratch_folder(spark, "landing"))
 
 
 def stream_staged_load(spark: SparkSession, data_dir: str) -> DataFrame:

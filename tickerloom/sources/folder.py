@@ -19,6 +19,10 @@ class Folder:
     def has(self, name: str) -> bool:
         return self._files.exists(self._child(name))
 
+    def size(self) -> int:
+        """The bytes in all of the folder's files."""
+        return self._files.getContentSummary(self._path_class(self.uri)).getLength()
+
     def names(self, subfolder: str = ".") -> list[str]:
         """The names directly inside the folder or one of its subfolders; none if it is absent."""
         if not self.has(subfolder):

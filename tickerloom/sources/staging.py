@@ -9,6 +9,7 @@ filters and partitions, and tasks move the bytes through Arrow's file systems.
 
 from __future__ import annotations
 
+import hashlib
 import re
 import uuid
 from collections.abc import Iterator
@@ -27,6 +28,7 @@ from tickerloom.sources.folder import Folder
 # File names come from tickers. These characters would leave the folder, confuse Hadoop's paths
 # or hide the file, so they are percent-encoded on disk.
 _UNSAFE_IN_NAME = re.compile(r"^[._]|[/\\:%\x00-\x1f]")
+_MAX_NAME_BYTES = 255
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 
 # Opening a file takes about as long as parsing this much of it. Either is one unit of work.
@@ -41,15 +43,18 @@ class StagingFolder:
     def __init__(self, spark: SparkSession, path: str, run_date: date | None = None):
         self._spark = spark
         self._run_date = run_date or date.today()
-        scheme, rest = Folder(spark, path).uri.split(":", 1)
+        self._folder = Folder(spark, path)
+        scheme, rest = self._folder.uri.split(":", 1)
         self._uri = f"{_ARROW_SCHEMES.get(scheme, scheme)}:{quote(rest, safe='/:@')}"
 
     def files(self, runs: str = "true") -> DataFrame:
         """The files whose ``run_date`` meets a condition. Other runs are not even listed."""
+        if not self._folder.has("."):
+            raise FileNotFoundError(f"There is no staging folder at {self._folder.uri}.")
         run_date = f"coalesce({parse_date('path')}, {date_literal(self._run_date)}) AS run_date"
-        root = self._spark.range(1, numPartitions=1).selectExpr("'' AS path", "false AS is_file")
+        root = self._spark.sql(f"SELECT '' AS path, false AS is_file, 0L AS size, {run_date}")
         top_level = (
-            self._opened(root.selectExpr("*", "0L AS size", run_date), recursive=False)
+            self._opened(root, recursive=False)
             .selectExpr("* EXCEPT (run_date)", run_date)
             .where(runs)
             .repartition(self._spark.sparkContext.defaultParallelism)
@@ -111,16 +116,19 @@ class StagingFolder:
             draft_name, made_folders = f".{uuid.uuid4().hex}.draft", set()
 
             def save(subfolder: str, file_name: str, text: str) -> str:
+                name = _UNSAFE_IN_NAME.sub(lambda hit: f"%{ord(hit[0]):02X}", file_name)
+                if len(name.encode()) > _MAX_NAME_BYTES:
+                    # The end of the name is kept, as it routes the file.
+                    name = hashlib.sha256(name.encode()).hexdigest() + name[-40:]
                 place = f"{subfolder}/" if subfolder else ""
-                path = place + _UNSAFE_IN_NAME.sub(lambda hit: f"%{ord(hit[0]):02X}", file_name)
                 if place not in made_folders:
                     files.create_dir(f"{root}/{place}")
                     made_folders.add(place)
                 draft = f"{root}/{place}{draft_name}"
                 with files.open_output_stream(draft, compression=None) as stream:
                     stream.write(text.encode())
-                files.move(draft, f"{root}/{path}")
-                return path
+                files.move(draft, f"{root}/{place}{name}")
+                return place + name
 
             for batch in batches:
                 columns = (batch[name].to_pylist() for name in ("subfolder", "file_name", "text"))

@@ -3,7 +3,7 @@
 Spark writes every change to a new folder. A small numbered JSON file then lists the folders
 that make up the table, together with the progress of the jobs that feed it. Readers follow the
 highest number, so they never see an unfinished write, and nothing is overwritten or deleted.
-Each table expects one writer at a time.
+Each table expects one writer at a time, beside which a compaction may run.
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ from __future__ import annotations
 import json
 import uuid
 from collections.abc import Mapping, Sequence
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -64,11 +64,15 @@ class StoredTable:
         """What the jobs recorded with their commits, such as a stream's last batch."""
         return dict(self._latest().progress)
 
+    def require(self) -> None:
+        """Fail unless the table exists."""
+        if not self.exists:
+            raise FileNotFoundError(f"There is no table at {self._folder.uri}.")
+
     def read(self, **optional_columns: str) -> DataFrame:
         """The committed rows. Optional columns, given with their types, are null where absent."""
+        self.require()
         commit = self._latest()
-        if not commit.version:
-            raise FileNotFoundError(f"There is no table at {self._folder.uri}.")
         schema = to_ddl(commit.columns | optional_columns)
         return self._spark.read.schema(schema).parquet(*commit.folders)
 
@@ -119,12 +123,24 @@ class StoredTable:
         clashes = [name for name, kind in columns.items() if kept.columns.get(name, kind) != kind]
         if clashes:
             raise TypeError(f"{self._folder.uri} stores {clashes} with other types; migrate it.")
-        commit = _Commit(
-            version=latest.version + 1,
-            columns={**kept.columns, **columns},
-            folders=list(dict.fromkeys([*kept.folders, *folders])),
-            progress={**latest.progress, **(progress or {})},
+        self._publish(
+            _Commit(
+                version=latest.version + 1,
+                columns={**kept.columns, **columns},
+                folders=list(dict.fromkeys([*kept.folders, *folders])),
+                progress={**latest.progress, **(progress or {})},
+            )
         )
+
+    def substitute(self, folders: Sequence[str], copy: str) -> None:
+        """Exchange some folders for one that holds the same rows. Later additions stay."""
+        latest, copied = self._latest(), set(folders)
+        if not copied.issubset(latest.folders):
+            raise FileExistsError(f"{self._folder.uri} has changed since it was copied.")
+        others = [folder for folder in latest.folders if folder not in copied]
+        self._publish(replace(latest, version=latest.version + 1, folders=[copy, *others]))
+
+    def _publish(self, commit: _Commit) -> None:
         self._folder.create_text(_commit_file(commit.version), json.dumps(asdict(commit), indent=1))
         self._known = commit
 

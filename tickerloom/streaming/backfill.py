@@ -10,8 +10,12 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from tickerloom.schema import PRICE_FEED, STAGED_FILES, STATEMENT_FEED, Table
 from tickerloom.session import concurrently
 from tickerloom.sources.folder import Folder
+from tickerloom.sources.tables import read_table
+
+_ARRIVAL = {PRICE_FEED: "bar_id", STATEMENT_FEED: "line_id", STAGED_FILES: "unix_date(run_date)"}
 
 
 @dataclass(frozen=True)
@@ -24,6 +28,11 @@ class Recording:
     landing_dir: str
 
 
+def recorded(spark: SparkSession, data_dir: str, table: Table, landing_dir: str) -> Recording:
+    """A data folder's feed in the order in which it landed, or its staged files run by run."""
+    return Recording(read_table(spark, data_dir, table), _ARRIVAL[table], landing_dir)
+
+
 def backfill(
     recordings: Sequence[Recording], start_job: Callable[[], StreamingQuery], deliveries: int = 3
 ) -> None:
