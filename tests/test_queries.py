@@ -1,5 +1,8 @@
 """Every query against its plain SQL statement."""
 
+import re
+from pathlib import Path
+
 import pytest
 
 from tests.comparison import assert_matches_sql
@@ -49,3 +52,8 @@ def test_on_empty_tables(spark, empty_dir, name):
 @pytest.mark.parametrize("name", WITHOUT_SQL)
 def test_models_and_estimates_of_empty_tables_are_empty(spark, empty_dir, name):
     assert QUERIES[name](spark, empty_dir).collect() == []
+
+
+def test_every_query_is_documented():
+    page = (Path(__file__).parent.parent / "docs" / "queries.md").read_text()
+    assert re.findall(r"^\| `(\w+)` \|", page, re.MULTILINE) == list(QUERIES)

@@ -143,7 +143,7 @@ def collect(
         chosen = _unless_outdated(chosen, staging.listing())
         files.append(_superseded_files(chosen, staging.entries()))
     if PRICES in tables:
-        files.append(_price_files(price_feed, chosen, start))
+        files.append(_price_files(spread(price_feed), chosen, start))
     if kinds:
         files.append(_statement_files(spread(statement_feed), chosen))
 
