@@ -45,6 +45,20 @@ def test_from_csv_files_to_answers(run, spark, tmp_path, capsys):
     assert values(exported) == [("NA", "2025-01-02", "12.35")]
 
 
+def test_a_query_can_combine_a_store_with_feeds_and_csv_files(run, store, tmp_path, capsys):
+    for name in ("raw", "feeds"):
+        (tmp_path / name).mkdir()
+    (tmp_path / "raw" / "X_stock_prices.csv").write_text("ticker\nAAA\nINFILE\n")
+    write_data_folder(tmp_path / "feeds", {PRICE_FEED: [bar("INFEED", "2025-01-02", 1.0)]})
+
+    run("query orphan_tickers --data @store @feeds --staging @raw")
+    orphans = capsys.readouterr().out
+    assert "INFILE" in orphans and "INFEED" in orphans and "AAA" not in orphans
+
+    run("query scan_mixed_csv --data @raw")
+    assert "|ticker|INFILE|" in capsys.readouterr().out
+
+
 def test_a_wrong_path_is_reported_before_any_work(run, store, caplog):
     assert run("load --staging @nowhere --store @store") == 2
     assert "no staging folder" in caplog.text

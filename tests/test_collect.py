@@ -139,8 +139,7 @@ def test_an_oversized_response_is_staged_in_parts_that_the_next_run_replaces(spa
         .selectExpr("*", "double(bar_id) AS close")
     )
     collect_rows(staging, [bar("AAA", "2025-01-02", 0.5)], folder_per_run=False)
-    tickers = frame(spark, COMPANIES, [company("AAA")])
-    collect(staging, tickers, price_feed=flood, tables=[PRICES], folder_per_run=False)
+    collect(staging, ["AAA"], price_feed=flood, tables=[PRICES], folder_per_run=False)
 
     assert staged_closes() == list(range(-20000, 20000))
     assert max(map(len, on_disk(staging).values())) <= 2**14 + 1

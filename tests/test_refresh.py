@@ -56,6 +56,19 @@ def test_a_refresh_fills_an_empty_store_and_repeats_nothing(spark, tmp_path):
         assert values(store[INCOME].read(), "revenue") == [("2.00",)]
 
 
+def test_a_response_that_lands_after_its_run_was_refreshed_is_still_loaded(store):
+    bars = [bar("AAA", "2025-01-02", 1.0), bar("AAA", "2025-01-03", 2.0, run_date=NEXT_RUN)]
+    late_lines = [line("AAA", "Total Revenue", {"2025-12-31": 3.0})]
+    run_refresh(store, bars)
+
+    report = run_refresh(store, bars, late_lines)
+
+    assert [(load.run_date, load.added_rows) for load in report.loads] == [
+        (RUN, added_rows) for added_rows in (0, 1, 0, 0)
+    ]
+    assert run_refresh(store, bars, late_lines).loads == []
+
+
 def test_a_step_that_fails_once_is_retried(store, monkeypatch):
     faults = [OSError("The storage went away.")]
 

@@ -76,6 +76,19 @@ def test_ingest_survives_a_crash_and_a_bad_bar_claims_no_day(store, deliver, cra
     assert values(store[prices.QUARANTINED_BARS].read(), "bar_id") == [(first[0]["bar_id"],)]
 
 
+def test_a_stream_that_starts_afresh_does_not_take_its_batches_for_replays(
+    spark, store, deliver, tmp_path
+):
+    deliver(prices.start_price_ingest, PRICE_FEED, [bar("AAA", "2025-01-02", 1.0)])
+    successor = working_store(spark, store.root, COMPANIES, PRICES)
+    landing_dir = str(tmp_path / "new landing")
+    frame(spark, PRICE_FEED, [bar("AAA", "2025-01-03", 2.0)]).write.parquet(landing_dir)
+
+    prices.start_price_ingest(successor, landing_dir).awaitTermination()
+
+    assert sorted_values(successor[PRICES].read(), "close") == [("1.00",), ("2.00",)]
+
+
 def test_a_revision_takes_back_a_maximum_and_a_late_old_bar_does_not(store, deliver):
     def statistics_after(*bars):
         deliver(prices.start_yearly_prices, PRICE_FEED, bars)

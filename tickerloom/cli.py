@@ -29,7 +29,7 @@ from tickerloom.schema import (
 from tickerloom.session import build_session
 from tickerloom.sources.staging import StagingFolder
 from tickerloom.sources.store import Store
-from tickerloom.sources.tables import read_feed, read_tables, take_over
+from tickerloom.sources.tables import combine, read_feed, read_tables, take_over
 from tickerloom.streaming import prices, progress, staged, statements
 from tickerloom.streaming.backfill import backfill, recorded
 
@@ -76,8 +76,9 @@ def _list() -> int:
 
 
 def _query(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Run one query over a data folder, which it leaves unchanged."""
-    _deliver(QUERIES[options.name](spark, options.data), options)
+    """Run one query over one or more data folders, which it leaves unchanged."""
+    data_dir = combine(spark, options.data, options.staging)
+    _deliver(QUERIES[options.name](spark, data_dir), options)
 
 
 def _sql(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -98,7 +99,7 @@ def _collect(spark: SparkSession, options: argparse.Namespace) -> None:
     staging = StagingArea(spark, options.staging)
     collect(
         staging,
-        Store(spark, options.store)[COMPANIES].read(),
+        options.tickers or Store(spark, options.store)[COMPANIES].read(),
         price_feed=read_feed(spark, options.feeds, PRICE_FEED),
         statement_feed=read_feed(spark, options.feeds, STATEMENT_FEED),
         start=options.start,
@@ -200,7 +201,7 @@ def _parser() -> argparse.ArgumentParser:
         return sub
 
     command(_list)
-    query, sql = command(_query, "data"), command(_sql, "data")
+    query, sql = command(_query), command(_sql, "data")
     preparing = command(_prepare, "store")
     collecting = command(_collect, "feeds", "store", "staging")
     loading = command(_load, "staging", "store")
@@ -211,6 +212,8 @@ def _parser() -> argparse.ArgumentParser:
     stream = command(_stream, "landing", "store")
 
     query.add_argument("name", choices=QUERIES, metavar="NAME", help="see the list command")
+    query.add_argument("--data", nargs="+", default=[], metavar="PATH", help=_FOLDERS["data"])
+    query.add_argument("--staging", metavar="PATH", help=_FOLDERS["staging"])
     sql.add_argument("text", help="the SQL query")
     for sub in (query, sql):
         sub.add_argument("--rows", type=int, default=20, help="how many rows to print")
@@ -223,6 +226,7 @@ def _parser() -> argparse.ArgumentParser:
             "--start", type=date.fromisoformat, default=HISTORY_START, help="first day of prices"
         )
     preparing.add_argument("--adopt", metavar="PATH", help="start from this data folder's tables")
+    collecting.add_argument("--tickers", nargs="+", help="these instead of the store's companies")
     collecting.add_argument("--one-folder", action="store_true", help="no subfolder per run")
     loading.add_argument("--quarantine", action="store_true", help="set bad rows aside and go on")
     loading.add_argument(

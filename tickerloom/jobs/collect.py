@@ -112,7 +112,7 @@ class StagingArea:
 
 def collect(
     staging: StagingArea,
-    tickers: DataFrame,
+    tickers: DataFrame | Sequence[str],
     *,
     price_feed: DataFrame | None = None,
     statement_feed: DataFrame | None = None,
@@ -120,7 +120,7 @@ def collect(
     start: date = feeds.HISTORY_START,
     folder_per_run: bool = True,
 ) -> None:
-    """Stage the datasets of ``tables`` for the distinct tickers in the ``ticker`` column.
+    """Stage the datasets of ``tables`` for a list of tickers, or a table with one row for each.
 
     Prices are kept from ``start`` on. With ``folder_per_run`` each run gets a subfolder.
     Otherwise all runs share one folder, where a file holds the newest response that had rows.
@@ -129,6 +129,8 @@ def collect(
     kinds = [table.kind for table in tables if table is not PRICES]
     if (PRICES in tables and price_feed is None) or (kinds and statement_feed is None):
         raise ValueError("A feed for the requested tables is missing.")
+    if not isinstance(tickers, DataFrame):
+        tickers = staging.spark.createDataFrame([(name,) for name in set(tickers)], "ticker string")
 
     responses, files = [], []
     if PRICES in tables:

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 
 from tickerloom.functions.sql import literal, named
 from tickerloom.jobs.inserts import NewIds, rows_dated
-from tickerloom.jobs.runs import committed_runs, in_runs, run_entry
+from tickerloom.jobs.runs import RunsByTable, committed_runs, in_runs, run_entry
 from tickerloom.operators.keyed import unseen_rows
 from tickerloom.plans import staged
 from tickerloom.schema import COMPANIES, LOADED_TABLES, LoadedTable
@@ -85,33 +85,29 @@ def load_runs(
 
     A load that committed earlier is never applied again and is left out of the result, so a
     stopped job is resumed by calling this once more. ``before_each`` is called just before each
-    load is settled; if it raises, the job stops there. For ``collected``, see
-    :func:`pending_offers`.
+    load is settled; if it raises, the job stops there.
+
+    Set ``collected`` for files from ``StagingArea.files``. Their keys hold no null, so a run that
+    has grown is safe to load again. They come sorted, and are named after tracked tickers. However
+    one is spelled, it neither sends its file to another table, as "balance" would, nor is too long.
     """
-    offered = pending_offers(store, files, tables, collected=collected).drop("line")
+    done = {table: set() for table in tables} if collected else committed_runs(store, tables)
+    offered = pending_offers(store, files, done, collected=collected).drop("line")
     offered = materialize(offered, "offered-rows", partition_by="table_name")
-    loads = tally_loads(store, offered, tables)
+    loads = tally_loads(store, offered, done)
     _fail_invalid(loads)
     settle(store, loads, write_new_rows(store, offered, loads, tables), before_each)
     return loads
 
 
 def pending_offers(
-    store: Store,
-    files: StagedFiles,
-    tables: Sequence[LoadedTable] = LOADED_TABLES,
-    *,
-    collected: bool = False,
+    store: Store, files: StagedFiles, done: RunsByTable, *, collected: bool = False
 ) -> DataFrame:
-    """The rows offered to uncommitted loads, with an ``offer_no`` that rises in their order.
-
-    Set ``collected`` for files from ``StagingArea.files``. Those come sorted, and are named after
-    tracked tickers. However one is spelled, it must then neither send its file to another table,
-    as "balance" would, nor fail the run for its length.
-    """
+    """The rows offered to loads that are not ``done``, with an ``offer_no`` that rises in order."""
+    tables = list(done)
     for table in (COMPANIES, *tables):
         store[table].require()
-    is_unfinished = f"NOT {in_runs(committed_runs(store, *tables))}"
+    is_unfinished = f"NOT {in_runs(set.intersection(*done.values()))}"
     if isinstance(files, DataFrame):
         unfinished, is_sorted = files.where(is_unfinished), collected
     else:
@@ -119,8 +115,7 @@ def pending_offers(
         unfinished, is_sorted = folder.files(is_unfinished), True
 
     is_pending = " OR ".join(
-        f"(table_name = {literal(table.name)} AND NOT {in_runs(committed_runs(store, table))})"
-        for table in tables
+        f"(table_name = {literal(table.name)} AND NOT {in_runs(done[table])})" for table in tables
     )
     takes = staged.names_dataset if collected else staged.matches_pattern
     # Files that no pending load takes stay, emptied, to announce their run.
@@ -137,9 +132,7 @@ def pending_offers(
     )
 
 
-def tally_loads(
-    store: Store, offered: DataFrame, tables: Sequence[LoadedTable] = LOADED_TABLES
-) -> list[Load]:
+def tally_loads(store: Store, offered: DataFrame, done: RunsByTable) -> list[Load]:
     """Report on each file, and list the pending loads in the order in which they are settled."""
     totals = (
         _report_files(store, offered)
@@ -158,12 +151,13 @@ def tally_loads(
         )
     )
     found = {(row.run_date, row.table_name): Load(**row.asDict()) for row in totals.collect()}
-    done = {table.name: committed_runs(store, table) for table in tables}
+    if not found:
+        log.warning("There is no new run. Files that join a loaded run need a later run date.")
     return [
-        found.get((run_date, table_name)) or Load(run_date, table_name)
+        found.get((run_date, table.name)) or Load(run_date, table.name)
         for run_date in sorted({run_date for run_date, _ in found})
-        for table_name in done
-        if run_date not in done[table_name]
+        for table in done
+        if run_date not in done[table]
     ]
 
 

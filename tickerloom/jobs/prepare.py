@@ -64,7 +64,9 @@ def register_companies(store: Store, watchlist: DataFrame, now: datetime | None
     entries = watchlist.selectExpr("*", f"{names_where(_ENTRY_RULES)} AS broken_rules")
     store[REJECTED_ENTRIES].replace(entries.where("size(broken_rules) > 0"))
 
-    created_at = f"TIMESTAMP_NTZ'{now.isoformat()}'" if now else "localtimestamp()"
+    stamp = f"TIMESTAMP_NTZ'{now.isoformat()}'" if now else "localtimestamp()"
+    # An adopted table may keep its stamps as instants.
+    created_at = f"CAST({stamp} AS {store[COMPANIES].columns['created_at']})"
     new_companies = (
         first_per_key(entries.where("size(broken_rules) = 0"), ["ticker"], ["entry_id"])
         .join(store[COMPANIES].read(), "ticker", "left_anti")

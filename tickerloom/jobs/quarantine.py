@@ -16,10 +16,11 @@ from tickerloom.jobs.load import (
     tally_loads,
     write_new_rows,
 )
+from tickerloom.jobs.runs import committed_runs
 from tickerloom.operators.keyed import union_all
 from tickerloom.plans import staged
 from tickerloom.plans.staged import IS_INVALID, OFFER_KEY
-from tickerloom.schema import COMPANIES
+from tickerloom.schema import COMPANIES, LOADED_TABLES
 from tickerloom.session import materialize
 from tickerloom.sources.store import Store
 
@@ -35,13 +36,14 @@ def load_with_quarantine(store: Store, files: StagedFiles) -> DataFrame:
     Returns each offered row's ``outcome``: quarantined, already_stored, duplicate or inserted.
     Runs that a table has committed before, by either kind of load, are not offered to it again.
     """
-    checked = staged.check_tickers(pending_offers(store, files), store[COMPANIES].read())
+    done = committed_runs(store, LOADED_TABLES)
+    checked = staged.check_tickers(pending_offers(store, files, done), store[COMPANIES].read())
     offered = materialize(
         checked.selectExpr("* EXCEPT (line)", f"IF({IS_INVALID}, line, NULL) AS line"),
         "offered-rows",
         partition_by="table_name",
     )
-    loads = tally_loads(store, offered)
+    loads = tally_loads(store, offered, done)
     written = write_new_rows(store, offered.where(f"NOT {IS_INVALID}"), loads)
     # The quarantine commits first: once a table has, its rows are never looked at again.
     _quarantine(store, offered, loads)

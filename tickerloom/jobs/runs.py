@@ -9,16 +9,20 @@ from tickerloom.functions.dates import date_literal
 from tickerloom.schema import LoadedTable
 from tickerloom.sources.store import Store
 
+RunsByTable = dict[LoadedTable, set[date]]
+
 _RUN_PREFIX = "run "
 
 
-def committed_runs(store: Store, *tables: LoadedTable) -> set[date]:
-    """The runs whose load has committed in every one of the tables."""
-    entries = set.intersection(*(set(store[table].progress) for table in tables))
+def committed_runs(store: Store, tables: Iterable[LoadedTable]) -> RunsByTable:
+    """For each table, the runs whose load has committed."""
     return {
-        date.fromisoformat(entry.removeprefix(_RUN_PREFIX))
-        for entry in entries
-        if entry.startswith(_RUN_PREFIX)
+        table: {
+            date.fromisoformat(entry.removeprefix(_RUN_PREFIX))
+            for entry in store[table].progress
+            if entry.startswith(_RUN_PREFIX)
+        }
+        for table in tables
     }
 
 

@@ -31,7 +31,14 @@ from tickerloom.schema import (
     Table,
 )
 from tickerloom.session import scratch_folder
-from tickerloom.sources.tables import read_feed, read_files_to_parse, read_table, working_store
+from tickerloom.sources.staging import StagingFolder
+from tickerloom.sources.tables import (
+    has_table,
+    read_feed,
+    read_files_to_parse,
+    read_table,
+    working_store,
+)
 
 
 def weekly_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -278,8 +285,13 @@ FROM staged_files LEFT JOIN routes USING (file_id)"""
 
 
 def scan_mixed_csv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every cell of the staged CSV files, under the label from its own file's header."""
-    return staged.scan_mixed_csv(read_files_to_parse(spark, data_dir))
+    """Every cell of the staged CSV files, under the label from its own file's header.
+
+    ``data_dir`` may also be a plain folder of CSV files.
+    """
+    if has_table(spark, data_dir, STAGED_FILES):
+        return staged.scan_mixed_csv(read_files_to_parse(spark, data_dir))
+    return staged.scan_mixed_csv(StagingFolder(spark, data_dir).files())
 
 
 SCAN_MIXED_CSV_SQL = f"""

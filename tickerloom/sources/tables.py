@@ -3,12 +3,21 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickerloom.schema import OPERATING_METRICS, STAGED_FILES, STATEMENT_FEED, Table
+from tickerloom.schema import (
+    ALL_TABLES,
+    OPERATING_METRICS,
+    STAGED_FILES,
+    STATEMENT_FEED,
+    Table,
+    to_ddl,
+)
 from tickerloom.session import concurrently, scratch_folder, spread
+from tickerloom.sources.folder import Folder
+from tickerloom.sources.staging import StagingFolder
 from tickerloom.sources.store import Store
 
 log = logging.getLogger(__name__)
@@ -21,14 +30,19 @@ def parquet_path(data_dir: str, table: Table) -> str:
     return f"{data_dir.rstrip('/')}/{table.name}.parquet"
 
 
+def has_table(spark: SparkSession, data_dir: str, table: Table) -> bool:
+    is_stored = Store(spark, data_dir)[table].exists
+    return is_stored or Folder(spark, data_dir).has(f"{table.name}.parquet")
+
+
 def read_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
     """Read one table of a data folder with its declared schema."""
     stored = Store(spark, data_dir)[table]
-    if stored.exists:
-        return stored.read()
-    # Recurring revenue is a bigint until it is migrated, so there the files decide the types.
-    reader = spark.read if table is OPERATING_METRICS else spark.read.schema(table.ddl)
-    return reader.parquet(parquet_path(data_dir, table))
+    paths = stored.folders if stored.exists else [parquet_path(data_dir, table)]
+    # Recurring revenue is a bigint until it is migrated, so there the data decides the types.
+    if table is OPERATING_METRICS and not stored.exists:
+        return spark.read.parquet(*paths)
+    return spark.read.schema(to_ddl({**table.columns, **stored.columns})).parquet(*paths)
 
 
 def read_tables(spark: SparkSession, data_dir: str, *tables: Table) -> list[DataFrame]:
@@ -56,16 +70,12 @@ def read_feed(spark: SparkSession, data_dir: str, feed: Table) -> DataFrame:
 
     A missing column is an error. Spark would read it as nulls, which a load makes permanent.
     """
-    path = parquet_path(data_dir, feed)
-    required = [name for name in feed.columns if name not in _OPTIONAL_FEED_COLUMNS]
-    require_columns(spark.read.parquet(path), required, feed.name)
-    return spark.read.schema(feed.ddl).parquet(path)
-
-
-def require_columns(rows: DataFrame, required: Iterable[str], source: str) -> None:
-    missing = [name for name in required if name not in rows.columns]
+    stored = Store(spark, data_dir)[feed]
+    found = (stored if stored.exists else spark.read.parquet(parquet_path(data_dir, feed))).columns
+    missing = [name for name in feed.columns if name not in (*found, *_OPTIONAL_FEED_COLUMNS)]
     if missing:
-        raise ValueError(f"{source} lacks the required columns {', '.join(missing)}.")
+        raise ValueError(f"{feed.name} lacks the required columns {', '.join(missing)}.")
+    return read_table(spark, data_dir, feed)
 
 
 def take_over(store: Store, data_dir: str, tables: Iterable[Table]) -> None:
@@ -91,3 +101,19 @@ def working_store(spark: SparkSession, data_dir: str, *tables: Table) -> Store:
     take_over(store, data_dir, tables)
     log.info("Tables and reports are written to %s.", store.root)
     return store
+
+
+def combine(spark: SparkSession, data_dirs: Sequence[str], staging_dir: str | None = None) -> str:
+    """One data folder with the tables of several, and with a staging folder's files as a table.
+
+    A table that more than one of them has is taken from the first.
+    """
+    if len(data_dirs) == 1 and not staging_dir:
+        return data_dirs[0]
+    store = Store(spark, scratch_folder(spark, "data"))
+    if staging_dir:
+        store[STAGED_FILES].append(StagingFolder(spark, staging_dir).files())
+    for data_dir in data_dirs:
+        missing = [table for table in ALL_TABLES if not store[table].exists]
+        take_over(store, data_dir, [t for t in missing if has_table(spark, data_dir, t)])
+    return store.root

@@ -59,9 +59,15 @@ def start(
     It takes in what has landed and stops, or with ``every`` (such as ``"1 minute"``) keeps
     watching at that interval.
     """
+
+    def process_batch(batch: DataFrame, number: int) -> None:
+        # Batches are numbered per checkpoint, and the query's id lasts exactly as long as that.
+        query_id = store.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+        process(Batch(f"{name} {query_id}", number, batch))
+
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (
-        rows.writeStream.foreachBatch(lambda batch, number: process(Batch(name, number, batch)))
+        rows.writeStream.foreachBatch(process_batch)
         .option("checkpointLocation", f"{store.root}/_streams/{name}")
         .trigger(**trigger)
         .start()
