@@ -79,7 +79,7 @@ def test_a_backfill_and_a_compaction(run, store, tmp_path):
     assert values(store[PRICES].read(), "close") == [(f"{day}.00",) for day in range(1, 7)]
 
 
-def test_from_feeds_to_published_reports(run, spark, store, tmp_path):
+def test_from_feeds_to_published_reports(run, spark, store, tmp_path, capsys):
     (tmp_path / "feeds").mkdir()
     lines = [
         line("AAA", "Total Revenue", {"2025-12-31": 5.0}, fetch_id=1),
@@ -94,6 +94,10 @@ def test_from_feeds_to_published_reports(run, spark, store, tmp_path):
 
     published = Store(spark, str(tmp_path / "output"))["profitability"].read()
     assert values(published) == [("AAA", "2025-12-31", "1.00", "20.00")]
+    run("sql --data @output", "SELECT margin_label FROM cards")
+    run("sql --data @store", "SELECT file_name FROM load_file_report")
+    answers = capsys.readouterr().out
+    assert "20.0% net margin" in answers and "AAA_income_annual.csv" in answers
 
 
 def test_a_stream_adds_to_an_adopted_store(run, spark, messy_dir, tmp_path):

@@ -9,7 +9,13 @@ import pytest
 
 from tests.builders import sorted_values, values
 from tickerloom.operators.asof import asof_join
-from tickerloom.operators.keyed import first_by_number, first_per_key, last_per_key, unseen_rows
+from tickerloom.operators.keyed import (
+    blockwise_join,
+    first_by_number,
+    first_per_key,
+    last_per_key,
+    unseen_rows,
+)
 from tickerloom.operators.kmeans import with_clusters
 from tickerloom.operators.leading_factor import with_leading_factor
 from tickerloom.operators.ordered import Blocks, value_ranks, with_previous
@@ -39,6 +45,14 @@ def test_a_key_with_a_null_never_conflicts(spark):
     assert sorted_values(new_rows) == [("new", 2), (None, 4), (None, 5)]
 
 
+def test_a_blockwise_join_drops_copies_and_nothing_else(spark):
+    rows = table(spark, key=["a", "a", "a", "a", "b", "c"], id=[-1, 1, 1, 2**40, 2, 3])
+    lookup = table(spark, key=["a", "b", "d"], value=[10, None, 30])
+    assert sorted_values(blockwise_join(rows, lookup, ["key"], "id")) == sorted_values(
+        rows.distinct().join(lookup, "key")
+    )
+
+
 @pytest.mark.parametrize("where", ["true", "key IS NULL"])
 def test_the_previous_value_crosses_blocks(spark, where):
     dice = random.Random(0)

@@ -1,8 +1,8 @@
 """No task receives a hot key's rows whole, as Spark's event log shows.
 
-A third of every table belongs to one key: one response of one ticker in the feeds, one ticker in
-the staged files, and the missing ticker in the store. The jobs run in a process of their own,
-where nothing is broadcast and Spark's size limits are scaled down with the data.
+A third of every table belongs to one key: one response in the feeds, its bars all of one day, one
+ticker in the staged files, and the missing ticker in the store. The jobs run in a process of their
+own, where nothing is broadcast and Spark's size limits are scaled down with the data.
 """
 
 from __future__ import annotations
@@ -23,6 +23,7 @@ from tickerloom.sources.tables import read_table
 
 CHECKED = [
     "collect_all",
+    "transpose_statements",
     "constraint_violations",
     "dedupe_first_wins",
     "price_revisions",
@@ -54,13 +55,13 @@ SETTINGS = {
 def write_skewed_copy(data_dir: str, folder: Path) -> None:
     hot_ticker = "(SELECT min(ticker) FROM companies)"
 
-    def one_response(row_id: str) -> str:
-        hot = {"ticker": hot_ticker, "run_date": "DATE '2026-04-01'", "fetch_id": "0"}
+    def one_response(row_id: str, **others: str) -> str:
+        hot = {"ticker": hot_ticker, "run_date": "DATE '2026-04-01'", "fetch_id": "0", **others}
         return ", ".join(f"if({row_id} % 3 = 0, {hot[name]}, {name}) AS {name}" for name in hot)
 
     renamed = f"replace(body, split_part(file_name, '_', 1), {hot_ticker})"
     changes = {
-        PRICE_FEED: one_response("bar_id"),
+        PRICE_FEED: one_response("bar_id", bar_time="TIMESTAMPTZ '2025-06-02 12:00:00+00'"),
         STATEMENT_FEED: one_response("line_id"),
         STAGED_FILES: f"if(file_id % 3 = 0, {renamed}, body) AS body",
         **dict.fromkeys(FACT_TABLES, "if(id % 3 = 0, NULL, ticker) AS ticker"),

@@ -8,7 +8,9 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from tickerloom.schema import STORED_TABLES
-from tickerloom.sources.tables import read_table
+from tickerloom.sources.keyed_table import is_keyed
+from tickerloom.sources.store import Store
+from tickerloom.sources.tables import has_table, read_table
 
 
 def ask(
@@ -16,9 +18,15 @@ def ask(
 ) -> DataFrame:
     """Run Spark SQL in which the six stored tables go by their own names.
 
-    ``parameters`` fill markers such as ``:ticker``. The tables stay registered as temporary
-    views of the session, for follow-up questions.
+    So do the reports and quarantines that jobs have written to a store. ``parameters`` fill
+    markers such as ``:ticker``. The tables stay registered as temporary views of the session, for
+    follow-up questions.
     """
+    store = Store(spark, data_dir)
+    views = {name: store[name].read() for name in store.table_names() if not is_keyed(store[name])}
     for table in STORED_TABLES:
-        read_table(spark, data_dir, table).createOrReplaceTempView(table.name)
+        if table.name not in views and has_table(spark, data_dir, table):
+            views[table.name] = read_table(spark, data_dir, table)
+    for name, rows in views.items():
+        rows.createOrReplaceTempView(name)
     return spark.sql(sql, args=dict(parameters) if parameters else None)

@@ -18,11 +18,11 @@ from pyspark.sql import DataFrame, SparkSession
 from tickerloom.functions.csv_text import cell_at, position_of, to_cell, to_line
 from tickerloom.functions.numbers import shortest_text
 from tickerloom.functions.sql import literal, literals, named
-from tickerloom.operators.keyed import fresh_key, last_per_key, union_all
+from tickerloom.operators.keyed import blockwise_join, last_per_key, union_all
 from tickerloom.plans import feeds, staged
 from tickerloom.plans.feeds import RESPONSE_ORDER
 from tickerloom.schema import LOADED_TABLES, PERIOD_KEY, PRICE_COLUMNS, PRICES, LoadedTable
-from tickerloom.session import spread
+from tickerloom.session import materialize, spread
 from tickerloom.sources.keyed_table import KeyedTable
 from tickerloom.sources.staging import StagingFolder
 from tickerloom.sources.store import Store
@@ -33,6 +33,8 @@ _RESPONSE = ("ticker", "dataset", *RESPONSE_ORDER)
 _DATASET = ("subfolder", "ticker", "dataset")
 # A file holds at most 2^14 bars, which is 65 years of trading days.
 _FILE_ROW_BITS = 14
+_IS_FLOOD = f"row_count > {2**_FILE_ROW_BITS}"
+_PRICE_DATASET = literal(PRICES.kind)
 
 
 class StagingArea:
@@ -140,14 +142,26 @@ def collect(
         responses.append(feeds.statement_responses(statement_feed))
 
     expected = feeds.expected_datasets(tickers, tables)
-    chosen = _plan_collection(staging, expected, union_all(responses), folder_per_run)
+    landed = materialize(union_all(responses), "responses")
+    chosen = _plan_collection(staging, expected, landed, folder_per_run)
     if staging.file_log.table.exists:
         chosen = _unless_outdated(chosen, staging.listing())
         files.append(_superseded_files(chosen, staging.entries()))
+    has_flood = not landed.where(_IS_FLOOD).isEmpty()
+
+    def chosen_rows(rows: DataFrame, dataset: str, row_id: str) -> DataFrame:
+        rows = rows.selectExpr("*", f"{dataset} AS dataset")
+        wanted = chosen.selectExpr(*_RESPONSE, "collection_no", "in_parts")
+        if has_flood:
+            return blockwise_join(rows, wanted, _RESPONSE, row_id)
+        return rows.join(wanted, list(_RESPONSE))
+
     if PRICES in tables:
-        files.append(_price_files(spread(price_feed), chosen, start))
+        bars = feeds.bars(spread(price_feed)).where(feeds.in_requested_range(start))
+        files.append(_price_files(chosen_rows(bars, _PRICE_DATASET, "bar_id")))
     if kinds:
-        files.append(_statement_files(spread(statement_feed), chosen))
+        lines = chosen_rows(spread(statement_feed), feeds.STATEMENT_DATASET, "line_id")
+        files.append(_statement_files(lines))
 
     texts = union_all(files).selectExpr(
         "*", f"{_subfolder(folder_per_run)} AS subfolder", "octet_length(text) AS size"
@@ -180,7 +194,7 @@ def _plan_collection(
             f"{staging.response_log.version + 1} AS collection_no",
             "subfolder",
             *_RESPONSE,
-            f"dataset = {literal(PRICES.kind)} AND row_count > {2**_FILE_ROW_BITS} AS in_parts",
+            f"dataset = {_PRICE_DATASET} AND {_IS_FLOOD} AS in_parts",
             "CASE has_rows WHEN true THEN 'staged' WHEN false THEN 'empty' ELSE 'absent' END "
             "AS outcome",
         )
@@ -204,7 +218,7 @@ def _superseded_files(chosen: DataFrame, entries: DataFrame) -> DataFrame:
     )
 
 
-def _price_files(price_feed: DataFrame, chosen: DataFrame, start: date) -> DataFrame:
+def _price_files(bars: DataFrame) -> DataFrame:
     """Per response, or part of one, its bars in landing order, so that the first one loads."""
     cells = ", ".join([to_cell("ticker"), *(f"string({c})" for c in PRICES.required_labels[1:])])
     # Shifted to be positive, so that the hexadecimal digits sort as the ids do.
@@ -212,10 +226,7 @@ def _price_files(price_feed: DataFrame, chosen: DataFrame, start: date) -> DataF
     part_tag = f"IF(in_parts, concat_ws('-', 'part', collection_no, lpad({block}, 16, '0')), NULL)"
     header = to_line(f"array({literals(PRICES.required_labels)})")
     return (
-        feeds.bars(price_feed)
-        .where(feeds.in_requested_range(start))
-        .join(chosen.where(f"dataset = {literal(PRICES.kind)}"), ["ticker", *RESPONSE_ORDER])
-        .groupBy(fresh_key(_RESPONSE, "response"), *named(part_tag=part_tag))
+        bars.groupBy(*_RESPONSE, *named(part_tag=part_tag))
         .agg(
             *named(
                 bars=f"collect_set(struct(bar_id, {to_line(f'array({cells})')} AS line))",
@@ -223,7 +234,6 @@ def _price_files(price_feed: DataFrame, chosen: DataFrame, start: date) -> DataF
                 last_date="max(date)",
             )
         )
-        .selectExpr("response.*", "*")
         .selectExpr(
             *_RESPONSE,
             f"{_file_name('part_tag')} AS file_name",
@@ -235,19 +245,18 @@ def _price_files(price_feed: DataFrame, chosen: DataFrame, start: date) -> DataF
     )
 
 
-def _statement_files(statement_feed: DataFrame, chosen: DataFrame) -> DataFrame:
+def _statement_files(lines: DataFrame) -> DataFrame:
     """Per response the transposed matrix: a column per line item and a row per period.
 
     Repeats and copies are gone before anything is listed, so a list holds only the distinct
     labels or periods of one matrix. The key columns come first, where no label can shadow them.
     """
-    with_dataset = ("*", f"{feeds.STATEMENT_DATASET} AS dataset")
-    chosen_lines = statement_feed.selectExpr(*with_dataset).join(chosen, list(_RESPONSE), "semi")
     matrix = (*_RESPONSE, "period_type")
+    cell = shortest_text("nanvl(amount, NULL)")
     matrices = (
-        feeds.figures(feeds.lines(chosen_lines))
-        .selectExpr(*with_dataset, f"{shortest_text('nanvl(amount, NULL)')} AS cell")
-        .repartition(*matrix)
+        feeds.figures(feeds.lines(lines))
+        .selectExpr("*", f"{feeds.STATEMENT_DATASET} AS dataset", f"{cell} AS cell")
+        .repartition(*_RESPONSE)
         .groupBy(*matrix, "label")
         .agg(*named(by_period="map_from_entries(collect_list(struct(period_date, cell)))"))
         .groupBy(*matrix)

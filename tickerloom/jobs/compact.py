@@ -17,7 +17,7 @@ from tickerloom.operators.keyed import union_all
 from tickerloom.schema import FACT_TABLES, FactTable, to_ddl
 from tickerloom.session import concurrently
 from tickerloom.sources.folder import Folder
-from tickerloom.sources.keyed_table import VERSION
+from tickerloom.sources.keyed_table import is_keyed
 from tickerloom.sources.store import Store
 
 log = logging.getLogger(__name__)
@@ -35,7 +35,7 @@ def compact(store: Store, min_folders: int = 16, large_bytes: float = 2**30) ->
     small = {
         name: [path for path in store[name].folders if Folder(spark, path).size() < large_bytes]
         for name in store.table_names()
-        if VERSION not in store[name].columns
+        if not is_keyed(store[name])
     }
     due = [name for name, folders in small.items() if folders and len(folders) >= min_folders]
     concurrently(spark, lambda name: _merge_folders(store, name, small[name]), due)

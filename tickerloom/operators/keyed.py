@@ -9,11 +9,13 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from tickerloom.functions.sql import named, none_null
 
+# A salted key has at most 2^14 rows.
+_JOIN_BLOCK_BITS = 14
+
 
 def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
     """For each key, the whole row that comes first by the ``order`` columns."""
@@ -48,13 +50,17 @@ def unseen_rows(
     return new_keys.unionByName(offered.where(f"NOT {keyed}"))
 
 
-def fresh_key(columns: Sequence[str], name: str) -> Column:
-    """Columns packed into one grouping key, for an aggregate that follows a join on them.
+def blockwise_join(
+    rows: DataFrame, lookup: DataFrame, key: Sequence[str], id_column: str
+) -> DataFrame:
+    """Join the distinct ``rows`` with a ``lookup`` that has one row per key, however hot a key is.
 
-    Grouped by the bare columns, it would keep the join's partitions, and Spark would then not
-    split a join partition that a hot key has overfilled.
+    Rows with the same id must be copies. A key is salted with each block of successive ids that
+    it really has, so a lookup row is repeated only as often as its key is large.
     """
-    return F.expr(f"struct({', '.join(columns)}) AS {name}")
+    blocked = rows.selectExpr("*", f"shiftright({id_column}, {_JOIN_BLOCK_BITS}) AS _block")
+    salted_lookup = blocked.selectExpr(*key, "_block").distinct().join(lookup, list(key))
+    return blocked.distinct().join(salted_lookup, [*key, "_block"]).drop("_block")
 
 
 def id_bits(rows: DataFrame, key: Sequence[str], id_column: str) -> DataFrame:

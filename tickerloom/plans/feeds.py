@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from tickerloom.functions.dates import date_literal, local_date
 from tickerloom.functions.numbers import as_money, fits_money
 from tickerloom.functions.sql import literal, literals, named
-from tickerloom.operators.keyed import fresh_key, last_per_key
+from tickerloom.operators.keyed import blockwise_join, last_per_key
 from tickerloom.schema import PERIOD_TYPES, PRICE_COLUMNS, PRICES, STATEMENT_TABLES, LoadedTable
 
 HISTORY_START = date(2019, 1, 1)
@@ -107,9 +107,8 @@ def figures(labelled_lines: DataFrame) -> DataFrame:
     place = f"CAST(line_id AS decimal(19,0)) * {2**31} + cell_no"
     return (
         cells(labelled_lines)
-        .groupBy(fresh_key(STATEMENT_RESPONSE, "response"), "label", "measure", "period_date")
+        .groupBy(*STATEMENT_RESPONSE, "label", "measure", "period_date")
         .agg(*named(amount=f"min_by(amount, {place})"))
-        .selectExpr("response.*", "label", "measure", "period_date", "amount")
     )
 
 
@@ -130,7 +129,7 @@ def transpose_statements(statement_feed: DataFrame) -> DataFrame:
     newest = last_per_key(
         statement_feed.where(HAS_PERIOD).selectExpr(*STATEMENT_RESPONSE), STATEMENT, RESPONSE_ORDER
     )
-    newest_lines = statement_feed.join(newest, list(STATEMENT_RESPONSE), "left_semi")
+    newest_lines = blockwise_join(statement_feed, newest, STATEMENT_RESPONSE, "line_id")
     # One entry per distinct label of one response: the vendor's vocabulary bounds the list.
     items = """sort_array(collect_list(struct(label, amount))
                FILTER (WHERE label IS NOT NULL AND amount IS NOT NULL))"""

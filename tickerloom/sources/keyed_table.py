@@ -10,7 +10,12 @@ from tickerloom.operators.keyed import last_per_key
 from tickerloom.sources.store import StoredTable
 
 # The column in which a keyed table records the commit that wrote each row.
-VERSION = "_version"
+_VERSION = "_version"
+
+
+def is_keyed(table: StoredTable) -> bool:
+    """True for a table that must be read through a :class:`KeyedTable`."""
+    return _VERSION in table.columns
 
 
 class KeyedTable:
@@ -30,11 +35,11 @@ class KeyedTable:
         Columns in ``without`` are dropped before versions are merged, and so are never read.
         """
         versions = self.table.read().drop(*without)
-        columns = [name for name in versions.columns if name != VERSION]
+        columns = [name for name in versions.columns if name != _VERSION]
         if matching is not None:
             versions = versions.join(matching, matching.columns, "left_semi")
         if len(self.table.folders) > 1:
-            versions = last_per_key(versions, self._key, [VERSION])
+            versions = last_per_key(versions, self._key, [_VERSION])
         return versions.selectExpr(*columns)
 
     def reset(self, rows: DataFrame) -> None:
@@ -61,4 +66,4 @@ class KeyedTable:
         return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
     def _versioned(self, rows: DataFrame) -> DataFrame:
-        return rows.selectExpr("*", f"{self.table.version + 1}L AS {VERSION}")
+        return rows.selectExpr("*", f"{self.table.version + 1}L AS {_VERSION}")

@@ -9,6 +9,7 @@ Each table expects one writer at a time, beside which a compaction may run.
 from __future__ import annotations
 
 import json
+import re
 import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
@@ -19,6 +20,7 @@ from tickerloom.schema import Table, to_ddl
 from tickerloom.sources.folder import Folder
 
 _COMMITS = "_commits"
+_TABLE_NAME = re.compile(r"[A-Za-z]\w*")
 
 
 @dataclass(frozen=True)
@@ -166,5 +168,6 @@ class Store:
         return self._tables[name]
 
     def table_names(self) -> list[str]:
-        """The names of all tables in the store, including those that jobs keep for themselves."""
-        return [name for name in Folder(self.spark, self.root).names() if self[name].exists]
+        """The names of the store's tables. Those that start with an underscore are private."""
+        names = Folder(self.spark, self.root).names()
+        return [name for name in names if _TABLE_NAME.fullmatch(name) and self[name].exists]
