@@ -17,7 +17,8 @@ from tests.builders import (
     sorted_values,
     values,
 )
-from tickerloom.jobs.collect import StagingArea, collect
+from tickerloom.jobs.collect import collect
+from tickerloom.jobs.staging_area import StagingArea
 from tickerloom.schema import BALANCE, COMPANIES, PRICE_FEED, PRICES, STATEMENT_FEED
 
 

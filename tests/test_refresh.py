@@ -9,6 +9,7 @@ from tests.builders import (
     RUN,
     THIRD_RUN,
     bar,
+    company,
     frame,
     line,
     period,
@@ -17,15 +18,17 @@ from tests.builders import (
 )
 from tickerloom.jobs import refresh as refresh_job
 from tickerloom.jobs import restate
-from tickerloom.jobs.collect import StagingArea, collect
+from tickerloom.jobs.collect import collect
+from tickerloom.jobs.staging_area import StagingArea
 from tickerloom.plans import reports
 from tickerloom.schema import BALANCE, INCOME, PRICE_FEED, PRICES, STATEMENT_FEED, WATCHLIST
 from tickerloom.sources.store import Store, StoredTable
 
 
-def run_refresh(store, bars, lines=()):
+def run_refresh(store, bars, lines=(), tickers=("AAA",)):
     spark = store.spark
-    watchlist = frame(spark, WATCHLIST, [{"entry_id": 1, "ticker": "AAA", "name": "AAA Inc."}])
+    entries = [{"entry_id": number, **company(ticker)} for number, ticker in enumerate(tickers)]
+    watchlist = frame(spark, WATCHLIST, entries)
     return refresh_job.refresh(
         store,
         StagingArea(spark, f"{store.root}-staging"),
@@ -69,6 +72,16 @@ def test_a_response_that_lands_after_its_run_was_refreshed_is_still_loaded(store
     assert run_refresh(store, bars, late_lines).loads == []
 
 
+def test_tickers_that_no_cell_can_hold_survive_staging(store):
+    tickers = ["", "A\nB", "A\\nB", "x_y_z\r"]
+    report = run_refresh(store, [bar(name, "2025-01-02", 1.0) for name in tickers], tickers=tickers)
+
+    assert report.failed_runs == {}
+    staged_rows = StagingArea(store.spark, f"{store.root}-staging").price_rows()
+    for rows in (staged_rows, store[PRICES].read()):
+        assert sorted_values(rows, "ticker") == [(name,) for name in tickers]
+
+
 def test_a_step_that_fails_once_is_retried(store, monkeypatch):
     faults = [OSError("The storage went away.")]
 

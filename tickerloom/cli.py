@@ -11,9 +11,10 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tickerloom.jobs import adhoc, compact, load, prepare, publish, quarantine, restate
-from tickerloom.jobs.collect import StagingArea, collect
+from tickerloom.jobs.collect import collect
 from tickerloom.jobs.load_results import outcome_table
 from tickerloom.jobs.refresh import refresh
+from tickerloom.jobs.staging_area import StagingArea
 from tickerloom.plans.feeds import HISTORY_START
 from tickerloom.queries.catalog import QUERIES
 from tickerloom.schema import (

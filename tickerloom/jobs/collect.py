@@ -13,105 +13,23 @@ import logging
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
-from tickerloom.functions.csv_text import cell_at, position_of, to_cell, to_line
-from tickerloom.functions.numbers import shortest_text
-from tickerloom.functions.sql import literal, literals, named
+from tickerloom.functions.sql import literal, literals
+from tickerloom.jobs.staging_area import DATASET, StagingArea
 from tickerloom.operators.keyed import blockwise_join, last_per_key, union_all
-from tickerloom.plans import feeds, staged
+from tickerloom.plans import csv_files, feeds
+from tickerloom.plans.csv_files import RESPONSE
 from tickerloom.plans.feeds import RESPONSE_ORDER
-from tickerloom.schema import LOADED_TABLES, PERIOD_KEY, PRICE_COLUMNS, PRICES, LoadedTable
+from tickerloom.schema import LOADED_TABLES, PRICES, LoadedTable
 from tickerloom.session import materialize, spread
-from tickerloom.sources.keyed_table import KeyedTable
-from tickerloom.sources.staging import StagingFolder
-from tickerloom.sources.store import Store
 
 log = logging.getLogger(__name__)
 
-_RESPONSE = ("ticker", "dataset", *RESPONSE_ORDER)
-_DATASET = ("subfolder", "ticker", "dataset")
-# A file holds at most 2^14 bars, which is 65 years of trading days.
-_FILE_ROW_BITS = 14
-_IS_FLOOD = f"row_count > {2**_FILE_ROW_BITS}"
+_IS_FLOOD = f"row_count > {csv_files.MAX_FILE_ROWS}"
 _PRICE_DATASET = literal(PRICES.kind)
 
 
-class StagingArea:
-    """A staging folder, with the record that collections keep in its ``_log`` subfolder."""
-
-    def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
-        self.path = path.rstrip("/")
-        self.folder = StagingFolder(spark, self.path)
-        records = Store(spark, f"{self.path}/_log")
-        self.response_log = records["responses"]
-        self.file_log = KeyedTable(records["files"], key=("subfolder", "file_name"))
-
-    def files(self, condition: str = "true") -> DataFrame:
-        """The staged files that meet a condition, with their content, sorted by run and name."""
-        return self.folder.read(self.entries().where(condition))
-
-    def entries(self) -> DataFrame:
-        """The log's entry for each file, or part of one, that holds rows."""
-        return self.file_log.read().where("size > 0")
-
-    def listing(self) -> DataFrame:
-        """Per staged file: the response it holds, its number of rows and their range of dates."""
-        whole_files = (*_DATASET, *RESPONSE_ORDER, *named(file_name=_file_name()))
-        return (
-            self.entries()
-            .groupBy(*whole_files)
-            .agg(
-                *named(
-                    data_rows="sum(data_rows)",
-                    first_date="min(first_date)",
-                    last_date="max(last_date)",
-                )
-            )
-        )
-
-    def skipped(self) -> DataFrame:
-        """What gave no file: each ``empty`` response, and each ticker's ``absent`` datasets."""
-        responses = self.response_log.read().where("outcome <> 'staged'")
-        return responses.selectExpr("collection_no", *_RESPONSE, "outcome")
-
-    def summary(self) -> DataFrame:
-        """Per dataset, how often the latest collection came to each of its three outcomes."""
-        latest = self.response_log.read().where(f"collection_no = {self.response_log.version}")
-        counts = {name: f"count_if(outcome = '{name}')" for name in ("staged", "empty", "absent")}
-        return latest.groupBy("dataset").agg(*named(**counts)).orderBy("dataset")
-
-    def price_rows(self) -> DataFrame:
-        """The bars that the staged price files hold, unrounded."""
-        types = {**PRICES.columns, **dict.fromkeys(PRICE_COLUMNS, "double")}
-        columns = [
-            f"CAST({cell_at('cells', str(place))} AS {types[name]}) AS {name}"
-            for place, name in enumerate(PRICES.required_labels)
-        ]
-        return self._rows_of(PRICES).selectExpr("run_date", *columns)
-
-    def statement_rows(self, table: LoadedTable) -> DataFrame:
-        """The periods that one kind's staged files hold, with the table's measures unrounded."""
-
-        def cell(label: str) -> str:
-            return cell_at("cells", position_of("header", literal(label)))
-
-        line_items = f"slice(cells, {len(PERIOD_KEY) + 1}, size(cells))"
-        return self._rows_of(table).selectExpr(
-            "run_date",
-            f"{cell('ticker')} AS ticker",
-            f"{cell('period_type')} AS period_type",
-            f"date({cell('period_date')}) AS period_date",
-            f"bigint(size(array_remove({line_items}, ''))) AS filled_items",
-            *(f"double({cell(label)}) AS {measure}" for measure, label in table.labels.items()),
-        )
-
-    def _rows_of(self, table: LoadedTable) -> DataFrame:
-        own_files = self.files(staged.names_dataset(table))
-        return staged.data_rows(staged.with_header(own_files))
-
-
 def collect(
     staging: StagingArea,
     tickers: DataFrame | Sequence[str],
@@ -151,17 +69,18 @@ def collect(
 
     def chosen_rows(rows: DataFrame, dataset: str, row_id: str) -> DataFrame:
         rows = rows.selectExpr("*", f"{dataset} AS dataset")
-        wanted = chosen.selectExpr(*_RESPONSE, "collection_no", "in_parts")
+        wanted = chosen.selectExpr(*RESPONSE, "collection_no", "in_parts")
+        # Salting costs a shuffle, which is spared unless some response needs it.
         if has_flood:
-            return blockwise_join(rows, wanted, _RESPONSE, row_id)
-        return rows.join(wanted, list(_RESPONSE))
+            return blockwise_join(rows, wanted, RESPONSE, row_id)
+        return rows.join(wanted, list(RESPONSE))
 
     if PRICES in tables:
         bars = feeds.bars(spread(price_feed)).where(feeds.in_requested_range(start))
-        files.append(_price_files(chosen_rows(bars, _PRICE_DATASET, "bar_id")))
+        files.append(csv_files.price_files(chosen_rows(bars, _PRICE_DATASET, "bar_id")))
     if kinds:
         lines = chosen_rows(spread(statement_feed), feeds.STATEMENT_DATASET, "line_id")
-        files.append(_statement_files(lines))
+        files.append(csv_files.statement_files(lines))
 
     texts = union_all(files).selectExpr(
         "*", f"{_subfolder(folder_per_run)} AS subfolder", "octet_length(text) AS size"
@@ -174,10 +93,6 @@ def _subfolder(folder_per_run: bool) -> str:
     return "string(run_date)" if folder_per_run else "''"
 
 
-def _file_name(part_tag: str = "NULL") -> str:
-    return f"concat(concat_ws('.', ticker, {part_tag}), '_', dataset, '.csv')"
-
-
 def _plan_collection(
     staging: StagingArea, expected: DataFrame, responses: DataFrame, folder_per_run: bool
 ) -> DataFrame:
@@ -188,12 +103,12 @@ def _plan_collection(
         f"{_subfolder(folder_per_run)} AS subfolder",
         "IF(has_rows, NULL, struct(run_date, fetch_id)) AS empty_response",
     )
-    decided = last_per_key(contenders, (*_DATASET, "empty_response"), RESPONSE_ORDER)
+    decided = last_per_key(contenders, (*DATASET, "empty_response"), RESPONSE_ORDER)
     logged = staging.response_log.append(
         expected.join(decided, ["ticker", "dataset"], "left").selectExpr(
             f"{staging.response_log.version + 1} AS collection_no",
             "subfolder",
-            *_RESPONSE,
+            *RESPONSE,
             f"dataset = {_PRICE_DATASET} AND {_IS_FLOOD} AS in_parts",
             "CASE has_rows WHEN true THEN 'staged' WHEN false THEN 'empty' ELSE 'absent' END "
             "AS outcome",
@@ -203,8 +118,8 @@ def _plan_collection(
 
 
 def _unless_outdated(chosen: DataFrame, listing: DataFrame) -> DataFrame:
-    held = listing.selectExpr(*_DATASET, "struct(run_date, fetch_id) AS held")
-    return chosen.join(held, list(_DATASET), "left").where(
+    held = listing.selectExpr(*DATASET, "struct(run_date, fetch_id) AS held")
+    return chosen.join(held, list(DATASET), "left").where(
         "held IS NULL OR struct(run_date, fetch_id) >= held"
     )
 
@@ -212,71 +127,7 @@ def _unless_outdated(chosen: DataFrame, listing: DataFrame) -> DataFrame:
 def _superseded_files(chosen: DataFrame, entries: DataFrame) -> DataFrame:
     """Empty text for the files of replaced responses whose successors go by other names."""
     return (
-        entries.join(chosen.selectExpr(*_DATASET, "in_parts"), list(_DATASET))
-        .where(f"in_parts OR file_name <> {_file_name()}")
-        .selectExpr(*_RESPONSE, "file_name", "'' AS text")
-    )
-
-
-def _price_files(bars: DataFrame) -> DataFrame:
-    """Per response, or part of one, its bars in landing order, so that the first one loads."""
-    cells = ", ".join([to_cell("ticker"), *(f"string({c})" for c in PRICES.required_labels[1:])])
-    # Shifted to be positive, so that the hexadecimal digits sort as the ids do.
-    block = f"hex(shiftright(bar_id, {_FILE_ROW_BITS}) + {2 ** (63 - _FILE_ROW_BITS)})"
-    part_tag = f"IF(in_parts, concat_ws('-', 'part', collection_no, lpad({block}, 16, '0')), NULL)"
-    header = to_line(f"array({literals(PRICES.required_labels)})")
-    return (
-        bars.groupBy(*_RESPONSE, *named(part_tag=part_tag))
-        .agg(
-            *named(
-                bars=f"collect_set(struct(bar_id, {to_line(f'array({cells})')} AS line))",
-                first_date="min(date)",
-                last_date="max(date)",
-            )
-        )
-        .selectExpr(
-            *_RESPONSE,
-            f"{_file_name('part_tag')} AS file_name",
-            f"concat({header}, array_join(sort_array(bars).line, '')) AS text",
-            "size(bars) AS data_rows",
-            "first_date",
-            "last_date",
-        )
-    )
-
-
-def _statement_files(lines: DataFrame) -> DataFrame:
-    """Per response the transposed matrix: a column per line item and a row per period.
-
-    Repeats and copies are gone before anything is listed, so a list holds only the distinct
-    labels or periods of one matrix. The key columns come first, where no label can shadow them.
-    """
-    matrix = (*_RESPONSE, "period_type")
-    cell = shortest_text("nanvl(amount, NULL)")
-    matrices = (
-        feeds.figures(feeds.lines(lines))
-        .selectExpr("*", f"{feeds.STATEMENT_DATASET} AS dataset", f"{cell} AS cell")
-        .repartition(*_RESPONSE)
-        .groupBy(*matrix, "label")
-        .agg(*named(by_period="map_from_entries(collect_list(struct(period_date, cell)))"))
-        .groupBy(*matrix)
-        .agg(
-            *named(
-                periods="sort_array(array_distinct(flatten(collect_list(map_keys(by_period)))))",
-                items="collect_list(struct(label, by_period)) FILTER (WHERE label IS NOT NULL)",
-            )
-        )
-    )
-    by_label = "array_sort(items, (a, b) -> IF(a.label < b.label, -1, 1))"
-    header = f"concat(array({literals(PERIOD_KEY)}), transform(items, i -> {to_cell('i.label')}))"
-    row = f"""concat(array({to_cell("ticker")}, string(day), period_type),
-                     transform(items, i -> try_element_at(i.by_period, day)))"""
-    rows = f"array_join(transform(reverse(periods), day -> {to_line(row)}), '')"
-    return matrices.selectExpr(*matrix, "periods", f"{by_label} AS items").selectExpr(
-        *_RESPONSE,
-        f"{_file_name()} AS file_name",
-        f"concat({to_line(header)}, {rows}) AS text",
-        "size(periods) AS data_rows",
-        "array_min(periods) AS first_date",
-        "array_max(periods) AS last_date",
+        entries.join(chosen.selectExpr(*DATASET, "in_parts"), list(DATASET))
+        .where(f"in_parts OR file_name <> {csv_files.file_name()}")
+        .selectExpr(*RESPONSE, "file_name", "'' AS text")
     )

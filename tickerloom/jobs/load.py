@@ -22,6 +22,7 @@ from tickerloom.jobs.inserts import NewIds, rows_dated
 from tickerloom.jobs.runs import RunsByTable, committed_runs, in_runs, run_entry
 from tickerloom.operators.keyed import unseen_rows
 from tickerloom.plans import staged
+from tickerloom.plans.csv_files import exact_ticker
 from tickerloom.schema import COMPANIES, LOADED_TABLES, LoadedTable
 from tickerloom.session import concurrently, materialize
 from tickerloom.sources.staging import StagingFolder
@@ -125,11 +126,12 @@ def pending_offers(
         f"IF({is_pending}, body, '') AS body",
     )
     in_order = pending if is_sorted else pending.orderBy(*staged.FILE_ORDER)
-    return staged.offered_rows(in_order, keep_empty_files=True).selectExpr(
-        f"* EXCEPT (too_long, {', '.join(f'text_{slot}' for slot in staged.SLOTS)})",
-        "false AS too_long" if collected else "too_long",
-        "monotonically_increasing_id() AS offer_no",
-    )
+    offered = staged.offered_rows(in_order, keep_empty_files=True)
+    if collected:
+        ticker = f"{exact_ticker('ticker')} AS ticker"
+        offered = offered.selectExpr("* EXCEPT (ticker, too_long)", ticker, "false AS too_long")
+    numbered = offered.selectExpr("*", "monotonically_increasing_id() AS offer_no")
+    return numbered.drop(*(f"text_{slot}" for slot in staged.SLOTS))
 
 
 def tally_loads(store: Store, offered: DataFrame, done: RunsByTable) -> list[Load]:

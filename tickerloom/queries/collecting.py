@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickerloom.jobs.collect import StagingArea, collect
+from tickerloom.jobs.collect import collect
+from tickerloom.jobs.staging_area import StagingArea
 from tickerloom.plans import feeds
 from tickerloom.queries import duckdb_terms as duck
 from tickerloom.schema import (

@@ -7,9 +7,9 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 
 from tickerloom.jobs import compact, load, load_results, prepare, quarantine
-from tickerloom.jobs.collect import StagingArea
 from tickerloom.jobs.refresh import refresh
 from tickerloom.jobs.restart_drill import restart_drill
+from tickerloom.jobs.staging_area import StagingArea
 from tickerloom.plans import staged
 from tickerloom.queries import duckdb_terms as duck
 from tickerloom.schema import (
