@@ -13,6 +13,7 @@ from tickerloom.operators.keyed import (
     blockwise_join,
     first_by_number,
     first_per_key,
+    join_summary,
     last_per_key,
     unseen_rows,
 )
@@ -53,6 +54,36 @@ def test_a_blockwise_join_drops_copies_and_nothing_else(spark):
     )
 
 
+@pytest.fixture
+def scaled_down(spark):
+    """Make Spark treat small tables as it would large ones."""
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20k",
+    }
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    yield
+    for key in settings:
+        spark.conf.unset(key)
+
+
+@pytest.mark.usefixtures("scaled_down")
+def test_a_hot_key_meets_its_summary_in_many_tasks(spark):
+    rows = spark.range(200_000, numPartitions=8).selectExpr("id", "IF(id % 10 = 0, id, -1) AS key")
+    sizes = rows.groupBy("key").count()
+
+    def rows_per_task(joined):
+        tasks = joined.selectExpr("*", "spark_partition_id() AS task").toArrow()["task"]
+        return np.bincount(tasks.to_numpy())
+
+    spread_out = rows_per_task(join_summary(rows, sizes, ["key"]))
+    assert spread_out.sum() == 200_000
+    assert spread_out.max() < 50_000
+    assert rows_per_task(rows.join(sizes, "key")).max() >= 180_000
+
+
 @pytest.mark.parametrize("where", ["true", "key IS NULL"])
 def test_the_previous_value_crosses_blocks(spark, where):
     dice = random.Random(0)

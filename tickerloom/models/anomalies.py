@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 
 from tickerloom.functions.numbers import quantile
 from tickerloom.functions.sql import literals, named
-from tickerloom.operators.keyed import first_per_key
+from tickerloom.operators.keyed import first_per_key, join_summary
 from tickerloom.plans import feeds
 from tickerloom.plans.feeds import FIGURE_KEY, RESPONSE_ORDER
 from tickerloom.plans.revisions import stored_periods
@@ -85,7 +85,7 @@ def statement_anomaly_scores(
     by_departure = _robust_score("departure - departures[1]", "departures[2] - departures[0]")
     by_size = _robust_score("asinh(amount) - sizes[1]", "sizes[2] - sizes[0]")
     return (
-        figures.join(peers, "peers")
+        join_summary(figures, peers, ["peers"])
         .selectExpr(
             *FIGURE_KEY,
             *RESPONSE_ORDER,

@@ -1,7 +1,7 @@
-"""Reduce rows per key: choose one, count distinct ids, or keep those whose key is new.
+"""Reduce and join rows by key, where one key may hold a large share of them.
 
-These are aggregates and not windows: every task reduces its own rows before the shuffle, so a
-key that holds a large share of the input sends on just one row per task.
+The reductions are aggregates and not windows: every task reduces its own rows before the shuffle,
+so a hot key sends on just one row per task.
 """
 
 from __future__ import annotations
@@ -63,6 +63,20 @@ def blockwise_join(
     return blocked.distinct().join(salted_lookup, [*key, "_block"]).drop("_block")
 
 
+def join_summary(
+    rows: DataFrame, summary: DataFrame, key: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join rows, any share of which may have one key, with an aggregate by that key.
+
+    A plain join would reuse the aggregate's partitions. Spark would then neither learn that it is
+    small enough to broadcast nor split a partition that a hot key overfills. Packing the key gives
+    the aggregate a shuffle of its own, which allows both. Nulls in the key equal each other.
+    """
+    packed = f"struct({', '.join(key)}) AS _key"
+    lookup = summary.selectExpr("*", packed).drop(*key)
+    return rows.selectExpr("*", packed).join(lookup, "_key", how).drop("_key")
+
+
 def id_bits(rows: DataFrame, key: Sequence[str], id_column: str) -> DataFrame:
     """Each key's distinct ids as set ``bits``, with one row per ``word`` of 64 successive ids.
 

@@ -46,10 +46,12 @@ def similar_pairs(
         _signer(dimensions, bits, bands, seed),
         "key string, vector array<double>, signature array<bigint>",
     ).selectExpr("*", "posexplode_outer(signature) AS (band, bucket)")
-    crowded = (
+    # Written out, so that Spark knows its size and need not shuffle the vectors to meet it.
+    crowded = materialize(
         members.groupBy("band", "bucket")
         .agg(*named(tiles=f"int(ceil(count(*) / {tile_size}))"))
-        .where("tiles > 2")
+        .where("tiles > 2"),
+        "crowded-buckets",
     )
     return (
         members.join(crowded, ["band", "bucket"], "left")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tickerloom.functions.numbers import is_finite, percent
 from tickerloom.functions.sql import literal, named
-from tickerloom.operators.keyed import id_bits, union_all
+from tickerloom.operators.keyed import id_bits, join_summary, union_all
 from tickerloom.plans import feeds, staged
 from tickerloom.schema import LOADED_TABLES, PRICE_FEED, STAGED_FILES, STATEMENT_FEED, Table
 
@@ -112,7 +112,7 @@ def line_item_coverage(statement_feed: DataFrame) -> DataFrame:
     )
     kinds = labelled.groupBy("kind").agg(*named(kind_tickers="count(DISTINCT ticker)"))
     return (
-        labels.join(kinds, "kind")
+        join_summary(labels, kinds, ["kind"])
         .selectExpr("*", f"{percent('ticker_count', 'kind_tickers')} AS coverage_pct")
         .drop("kind_tickers")
     )

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 
 from tickerloom.functions.numbers import percent, wide
 from tickerloom.functions.sql import named
-from tickerloom.operators.keyed import last_per_key, union_all
+from tickerloom.operators.keyed import join_summary, last_per_key, union_all
 from tickerloom.operators.ordered import value_ranks
 from tickerloom.plans.reports import DEBT_TO_EQUITY, GROSS_MARGIN, NET_MARGIN, company_periods
 from tickerloom.session import materialize
@@ -42,8 +42,7 @@ def business_model_margins(income: DataFrame, companies: DataFrame) -> DataFrame
         )
     )
     return (
-        value_ranks(rows, ["cohort"], "margin")
-        .join(totals, "cohort")
+        join_summary(value_ranks(rows, ["cohort"], "margin"), totals, ["cohort"])
         .where("below < middle AND middle <= below + ties")
         .selectExpr(
             "cohort.*",
@@ -83,20 +82,17 @@ def peer_ranking(income: DataFrame, companies: DataFrame) -> DataFrame:
     totals = members.groupBy("peers").agg(
         *named(peer_count="count(*)", peer_revenue=f"sum({wide('revenue')})")
     )
-    return (
-        members.join(not_above("revenue", "no_more_revenue"), ["peers", "revenue"])
-        .join(not_above("net_margin_pct", "no_more_margin"), ["peers", "net_margin_pct"])
-        .join(totals, "peers")
-        .selectExpr(
-            "ticker",
-            "peers.*",
-            "revenue",
-            "net_margin_pct",
-            f"{percent('revenue', 'peer_revenue')} AS revenue_share_pct",
-            "1 + peer_count - no_more_revenue AS revenue_rank",
-            "1 + peer_count - no_more_margin AS margin_rank",
-            "peer_count",
-        )
+    ranked = members.join(not_above("revenue", "no_more_revenue"), ["peers", "revenue"])
+    ranked = ranked.join(not_above("net_margin_pct", "no_more_margin"), ["peers", "net_margin_pct"])
+    return join_summary(ranked, totals, ["peers"]).selectExpr(
+        "ticker",
+        "peers.*",
+        "revenue",
+        "net_margin_pct",
+        f"{percent('revenue', 'peer_revenue')} AS revenue_share_pct",
+        "1 + peer_count - no_more_revenue AS revenue_rank",
+        "1 + peer_count - no_more_margin AS margin_rank",
+        "peer_count",
     )
 
 

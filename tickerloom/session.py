@@ -21,6 +21,8 @@ _DEFAULT_SETTINGS = {
     # A hot ticker is worth an extra shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    # Streams run the same plans for every batch, and more of them than Spark keeps compiled.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording Python call sites costs several JVM round trips for every column built.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tickerloom.functions.numbers import as_money, fits_money
 from tickerloom.functions.sql import named
-from tickerloom.operators.keyed import first_per_key, last_per_key
+from tickerloom.operators.keyed import first_per_key, join_summary, last_per_key
 from tickerloom.operators.ordered import Blocks, id_block, with_previous
 from tickerloom.plans import feeds
 from tickerloom.plans.feeds import FIGURE_KEY, RESPONSE_ORDER
@@ -38,7 +38,7 @@ def start_latest_kpi(store: Store, landing_dir: str, *, every: str | None = None
         arrived = feeds.cells(batch.rows).selectExpr(*_CARD_FIGURE, *_CELL_ORDER, "amount")
         batch.append(store[CARD_FIGURES], first_per_key(arrived, _CARD_FIGURE, _CELL_ORDER))
         touched = batch.rows.selectExpr("ticker").distinct()
-        figures = store[CARD_FIGURES].read().join(touched, "ticker", "left_semi")
+        figures = join_summary(store[CARD_FIGURES].read(), touched, ["ticker"], "left_semi")
         batch.upsert(_cards(store), _cards_from(figures))
 
     lines = feeds.lines(landed(store.spark, landing_dir, STATEMENT_FEED)).where(
@@ -99,7 +99,7 @@ def start_restatement_alerts(
         known = last_seen.read(matching=lines.selectExpr("ticker").distinct())
         seen = known.selectExpr(*FIGURE_KEY, "line_id AS seen_line", "amount AS seen_amount")
         return (
-            observations.join(seen, list(FIGURE_KEY), "left")
+            join_summary(observations, seen, FIGURE_KEY, "left")
             .where("seen_line IS NULL OR line_id > seen_line")
             .drop("seen_line")
         )
