@@ -13,6 +13,21 @@ def named(**expressions: str) -> list[Column]:
     return [F.expr(f"{expression} AS `{name}`") for name, expression in expressions.items()]
 
 
+def quoted(name: str) -> str:
+    """A reference to the column of exactly this name, whatever characters it holds."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def let(result: str, **values: str) -> str:
+    """``result``, with names for values that are each computed once and may use the earlier ones.
+
+    A plain column that is used inside a lambda may be inlined there and computed per element.
+    """
+    for name, value in reversed(values.items()):
+        result = f"transform(array({value}), {name} -> {result})[0]"
+    return result
+
+
 def literal(text: str) -> str:
     """A string literal that holds exactly this text."""
     # Spark would also replace ${name} with a setting or an environment variable.

@@ -10,11 +10,13 @@ from collections.abc import Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tickerloom.functions.sql import named, none_null
 
 # A salted key has at most 2^14 rows.
 _JOIN_BLOCK_BITS = 14
+_SALTS = 1024
 
 
 def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -63,6 +65,21 @@ def blockwise_join(
     return blocked.distinct().join(salted_lookup, [*key, "_block"]).drop("_block")
 
 
+def salted_join(
+    rows: DataFrame, lookup: DataFrame, key: Sequence[str], spread_by: str, how: str = "inner"
+) -> DataFrame:
+    """Join rows, any share of which may have one key, with a ``lookup`` of few rows per key.
+
+    The expression ``spread_by`` deals each key's rows out to 1,024 salts. A lookup row is repeated
+    only for the salts that its key really has, so rare keys cost no copies. ``how`` is ``inner``,
+    ``left``, ``left_semi`` or ``left_anti``, and a key that holds a null matches nothing.
+    """
+    salted = rows.selectExpr("*", f"int(pmod(xxhash64({spread_by}), {_SALTS})) AS _salt")
+    salts = salted.groupBy(*key).agg(*named(_salt="collect_set(_salt)"))
+    copies = lookup.join(salts, list(key)).withColumn("_salt", F.explode("_salt"))
+    return salted.join(copies, [*key, "_salt"], how).drop("_salt")
+
+
 def join_summary(
     rows: DataFrame, summary: DataFrame, key: Sequence[str], how: str = "inner"
 ) -> DataFrame:

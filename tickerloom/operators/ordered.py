@@ -9,17 +9,21 @@ No task then holds more than one block, or one row per block.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import accumulate
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickerloom.functions.sql import named
+from tickerloom.session import Scratch
 
 # Blocks of about four million ids: a trillion rows still leave a summary that one task handles.
 _ID_BLOCK_BITS = 22
 # Blocks about 0.017% wide, of which all amounts of either sign fill less than a million.
 _BLOCKS_PER_DOUBLING = 4096
+# Spark's increasing ids count a partition's rows in their lower bits.
+_PLACE_BITS = 33
 
 
 class Blocks(NamedTuple):
@@ -57,6 +61,20 @@ def with_previous(
     return _look_back(rows, group, order, blocks, value, name, last_value, previous, sort)
 
 
+def numbered(rows: DataFrame, name: str, scratch: Scratch) -> DataFrame:
+    """Add column ``name``, which counts the rows from 0 in their present order, without gaps.
+
+    The rows are fixed in a scratch table first, so a repeated task gives them the same numbers.
+    """
+    placed = rows.selectExpr("*", "monotonically_increasing_id() AS _place")
+    fixed = scratch.materialize(placed, "numbered")
+    partition = f"int(shiftright(_place, {_PLACE_BITS}))"
+    sizes = dict(fixed.groupBy(*named(partition=partition)).count().collect())
+    starts = accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=0)
+    start = f"array({', '.join(f'{number}L' for number in starts)})[{partition}]"
+    return fixed.selectExpr("* EXCEPT (_place)", f"{start} + _place % {2**_PLACE_BITS} AS {name}")
+
+
 def value_ranks(rows: DataFrame, group: Sequence[str], value: str) -> DataFrame:
     """One row per group and distinct non-null number ``value``.
 

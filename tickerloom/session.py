@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
@@ -11,6 +10,8 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from tickerloom.sources.folder import Folder
+
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
@@ -41,24 +42,49 @@ def build_session(
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """Name a new folder under ``spark.checkpoint.dir``, which every executor can reach.
 
-    Only a single-machine session may leave the setting unset.
+    Where that is unset, the session's warehouse serves, unless it is one machine's of a cluster.
     """
     context = spark.sparkContext
     shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not shared:
-        if not context.master.startswith("local"):
+        shared = Folder(spark, spark.conf.get("spark.sql.warehouse.dir")).uri
+        if shared.startswith("file:") and not context.master.startswith("local"):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="tickerloom-"))
-        shared = context.getCheckpointDir()
-    return f"{shared.rstrip('/')}/tickerloom/{purpose}-{uuid.uuid4().hex}"
+    return f"{shared.rstrip('/')}/tickerloom-scratch/{purpose}-{uuid.uuid4().hex}"
 
 
 def materialize(rows: DataFrame, purpose: str, partition_by: str | None = None) -> DataFrame:
     """Compute rows once into a scratch table, which outlives any executor, and read it back."""
-    spark = rows.sparkSession
-    folder = scratch_folder(spark, purpose)
-    rows.write.parquet(folder, partitionBy=partition_by)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return Scratch(rows.sparkSession).materialize(rows, purpose, partition_by)
+
+
+class Scratch:
+    """The scratch tables of one job. As a context manager, it removes them when the job ends."""
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._made: list[str] = []
+
+    def materialize(
+        self, rows: DataFrame, purpose: str, partition_by: str | None = None
+    ) -> DataFrame:
+        """Compute rows once into a new scratch table, and read it back."""
+        folder = scratch_folder(self._spark, purpose)
+        rows.write.parquet(folder, partitionBy=partition_by)
+        self._made.append(folder)
+        return self._spark.read.schema(rows.schema).parquet(folder)
+
+    def release(self, keep_latest: int = 0) -> None:
+        """Remove the tables made here, oldest first. Nothing may read them afterwards."""
+        while len(self._made) > keep_latest:
+            path = getattr(self._spark._jvm, "org.apache.hadoop.fs.Path")(self._made.pop(0))
+            path.getFileSystem(self._spark._jsc.hadoopConfiguration()).delete(path, True)
+
+    def __enter__(self) -> Scratch:
+        return self
+
+    def __exit__(self, *failure: object) -> None:
+        self.release()
 
 
 def spread(rows: DataFrame) -> DataFrame:
