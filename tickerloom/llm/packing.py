@@ -79,7 +79,7 @@ def pack_pieces(pieces: DataFrame, capacity: int, groups: int = 256) -> DataFram
     """Give every row, which has a ``length``, a ``sequence_id`` and its ``offset`` there.
 
     Sequences are numbered from 0 and filled from offset 0, both without gaps. Rounding within
-    ``groups`` groups costs at most about one sequence in that many. Rows of equal length are placed
+    ``groups`` groups costs at most one sequence per so many pieces. Rows of equal length are placed
     by a hash of their columns, and repeated rows each get a place. Other columns pass through, but
     for those named like the two results. A row whose length is null, below 1 or above the capacity
     fits nowhere and gets nulls.

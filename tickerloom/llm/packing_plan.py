@@ -11,10 +11,10 @@ and not on the number of pieces.
 
 from __future__ import annotations
 
-from bisect import bisect_left, insort
-from collections import Counter, deque
+from bisect import bisect_left, bisect_right, insort
+from collections import Counter
 from collections.abc import Iterator, Mapping
-from operator import attrgetter
+from operator import attrgetter, itemgetter
 from typing import NamedTuple
 
 import numpy as np
@@ -25,8 +25,8 @@ _LARGE_SHARE = 1 / 16
 _OPTIMALITY_GAP = 2e-4
 _NOISE = 1e-9
 
-# Pieces waiting for a place, as (length, number of pieces), longest first.
-_Queue = deque[tuple[int, int]]
+# Pieces waiting for a place, as (length, number of pieces), shortest first.
+_Pool = list[tuple[int, int]]
 
 
 class Run(NamedTuple):
@@ -43,18 +43,14 @@ class Run(NamedTuple):
 
 def plan_sequences(histogram: Mapping[int, int], capacity: int, groups: int) -> list[Run]:
     """Runs that together hold exactly ``histogram[length]`` pieces of each length."""
-    large = sorted(
-        (entry for entry in histogram.items() if _LARGE_SHARE * capacity < entry[0] < capacity),
-        reverse=True,
-    )
+    large = sorted(item for item in histogram.items() if _LARGE_SHARE < item[0] / capacity < 1)
     runs = []
     if large:
-        queues = _equal_groups(deque(large), groups)
-        sizes = np.array(list(queues))
-        demand = np.array([sum(pieces for _, pieces in queue) for queue in queues.values()])
-        for configuration, uses in _optimal_mix(sizes, demand, capacity):
-            slots = [queues[size] for size in np.repeat(sizes, configuration)]
-            runs += _substitute(Run(uses, capacity), slots)
+        sizes, demand = _rounded_up(large, groups)
+        mix = _optimal_mix(sizes, demand, capacity)
+        slotted = ((np.repeat(sizes, held)[::-1].tolist(), uses) for held, uses in mix)
+        for slots, uses in sorted(slotted, reverse=True):
+            runs += _substitute(Run(uses, capacity), slots, large)
     unplaced = Counter(histogram)
     for run in runs:
         for length, repeats in run.contents:
@@ -62,23 +58,13 @@ def plan_sequences(histogram: Mapping[int, int], capacity: int, groups: int) ->
     return _best_fit(runs, +unplaced, capacity)
 
 
-def _take(queue: _Queue, wanted: int) -> Iterator[tuple[int, int]]:
-    """Remove the longest pieces from a queue, as many as are wanted or as it has."""
-    while wanted and queue:
-        length, pieces = queue.popleft()
-        if pieces > wanted:
-            queue.appendleft((length, pieces - wanted))
-        yield length, min(pieces, wanted)
-        wanted -= min(pieces, wanted)
-
-
-def _equal_groups(large: _Queue, groups: int) -> dict[int, _Queue]:
-    """The pieces by the size that they are rounded up to. Groups of the same size merge."""
-    cardinality = -(-sum(pieces for _, pieces in large) // groups)
-    queues: dict[int, _Queue] = {}
-    while large:
-        queues.setdefault(large[0][0], deque()).extend(_take(large, cardinality))
-    return queues
+def _rounded_up(large: _Pool, groups: int) -> tuple[np.ndarray, np.ndarray]:
+    """The largest length of each group, and its number of pieces. Groups of one size merge."""
+    lengths, pieces = np.array(large).T
+    ends = np.unique(-(-pieces.sum() * np.arange(1, groups + 1) // groups))
+    sizes = lengths[np.searchsorted(pieces.cumsum(), ends)]
+    is_last = np.append(np.diff(sizes) > 0, True)
+    return sizes[is_last], np.diff(ends[is_last], prepend=0)
 
 
 def _optimal_mix(
@@ -132,16 +118,21 @@ def _dearest_configurations(sizes: np.ndarray, prices: np.ndarray, capacity: int
     return best_contents[capacity - sizes] + np.eye(len(sizes))
 
 
-def _substitute(empty: Run, slots: list[_Queue]) -> list[Run]:
-    """Fill each slot from its group. A run splits where a group passes to its next length."""
-    runs = [empty]
-    for queue in slots:
-        runs = [
-            run.adding(length, 1, pieces)
-            for run in runs
-            for length, pieces in _take(queue, run.sequences)
-        ]
-    return runs
+def _substitute(run: Run, slots: list[int], pool: _Pool) -> Iterator[Run]:
+    """Give each slot the longest waiting piece that fits it and what earlier slots left unused.
+
+    That places every piece that has a slot of its own. Where the unused room adds up to another
+    piece it is taken too, so the last sequences stay empty. A run splits where a length runs out.
+    """
+    waiting, limit = run.sequences, run.room - sum(slots[1:])
+    while waiting and (place := bisect_right(pool, limit, key=itemgetter(0))):
+        length, pieces = pool.pop(place - 1)
+        if pieces > waiting:
+            pool.insert(place - 1, (length, pieces - waiting))
+        yield from _substitute(run.adding(length, 1, min(pieces, waiting)), slots[1:], pool)
+        waiting -= min(pieces, waiting)
+    if waiting and run.contents:
+        yield run._replace(sequences=waiting)
 
 
 def _best_fit(runs: list[Run], unplaced: Mapping[int, int], capacity: int) -> list[Run]:
