@@ -93,12 +93,12 @@ class PieceCodec:
         self._piece_ids: dict[str, bytes] = {}
         self._byte_ids: dict[int, bytes] = {}
         for number, piece in enumerate(model.pieces):
-            packed, spelling = number.to_bytes(ID_TYPE.itemsize, "little"), self._spelling(piece)
+            packed = number.to_bytes(ID_TYPE.itemsize, "little")
             if piece.type == _Piece.NORMAL:
-                self._scores[spelling.decode()] = piece.score
-                self._piece_ids[spelling.decode()] = packed
+                spaced = piece.piece.replace(SPACE_MARK, " ")
+                self._scores[spaced], self._piece_ids[spaced] = piece.score, packed
             elif piece.type == _Piece.BYTE:
-                self._byte_ids[spelling[0]] = packed
+                self._byte_ids[self._spelling(piece)[0]] = packed
             elif piece.type == _Piece.UNKNOWN:
                 self._unknown_id = packed
         self._unknown_score = min(self._scores.values()) - _UNKNOWN_PENALTY
@@ -133,9 +133,16 @@ class PieceCodec:
         ids = np.where(is_known, ids, int.from_bytes(self._unknown_id, "little"))
         data, offsets = flat_bytes(self._spellings.take(ids))
         bounds = offsets[lists.offsets.to_numpy() - lists.offsets[0].as_py()]
-        texts = (data[start:end].tobytes().decode(errors="replace") for start, end in pairwise(bounds))
-        added_space = " " if self._model.normalizer_spec.add_dummy_prefix else ""
-        return [text.removeprefix(added_space) for text in texts]
+        return [self._unmarked(data[start:end].tobytes()) for start, end in pairwise(bounds)]
+
+    def _unmarked(self, spelled: bytes) -> str:
+        """The text with spaces for its marks, less those that the model put before it."""
+        text, rules = spelled.decode(errors="replace"), self._model.normalizer_spec
+        if rules.remove_extra_whitespaces:
+            text = text.lstrip(SPACE_MARK)
+        elif rules.add_dummy_prefix:
+            text = text.removeprefix(SPACE_MARK)
+        return text.replace(SPACE_MARK, " ")
 
     def _next_step(self, word: str, path: list[_Step]) -> _Step:
         """The best way to spell one character more of the word than the path does."""
@@ -191,4 +198,4 @@ class PieceCodec:
             return bytes([int(piece.piece.strip("<>"), 16)])
         if piece.type == _Piece.UNKNOWN:
             return self._model.trainer_spec.unk_surface.encode()
-        return b"" if piece.type == _Piece.CONTROL else piece.piece.replace(SPACE_MARK, " ").encode()
+        return b"" if piece.type == _Piece.CONTROL else piece.piece.encode()
