@@ -14,14 +14,18 @@ from tickerloom.schema import COMPANIES
 from tickerloom.session import build_session
 from tickerloom.sources.store import Store
 
+# Thousands of tiny jobs end before Java's optimising compiler could pay off.
+_QUICK_COMPILER = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     session = build_session(
-        "local[*]",
+        "local[4]",
         {
             "spark.driver.memory": "4g",
-            "spark.sql.shuffle.partitions": "8",
+            "spark.driver.extraJavaOptions": _QUICK_COMPILER,
+            "spark.sql.shuffle.partitions": "4",
             "spark.ui.showConsoleProgress": "false",
             # Far from UTC, so that any dependence on the session's zone shows.
             "spark.sql.session.timeZone": "Pacific/Auckland",

@@ -16,6 +16,7 @@ from tickerloom.plans.revisions import IMPAIRMENT_LABEL
 from tickerloom.schema import (
     COMPANIES,
     LOADED_TABLES,
+    METRIC_FILES,
     OPERATING_METRICS,
     PRICE_COLUMNS,
     PRICE_FEED,
@@ -64,6 +65,7 @@ def messy_tables(seed: int) -> dict[Table, list[dict]]:
         PRICE_FEED: _with_copies(dice, _price_feed(dice)),
         STATEMENT_FEED: _with_copies(dice, _statement_feed(dice)),
         STAGED_FILES: _staged_files(dice),
+        METRIC_FILES: _metric_files(dice),
     }
 
 
@@ -199,6 +201,14 @@ def _staged_files(dice: random.Random) -> list[dict]:
     ]
 
 
+def _metric_files(dice: random.Random) -> list[dict]:
+    return [
+        builders.staged_file(f"F{number}_metrics_{period_type}.csv", run_date=run_date)
+        | {"body": _csv_body(dice, OPERATING_METRICS, is_faulty=run_date == RUNS[1])}
+        for run_date, number, period_type in itertools.product(RUNS, range(3), ["annual", "ttm"])
+    ]
+
+
 def _csv_body(dice: random.Random, table: LoadedTable, is_faulty: bool) -> str:
     def quoted(text: str) -> str:
         needs_quotes = "," in text or '"' in text or dice.random() < 0.1
@@ -217,9 +227,13 @@ def _csv_body(dice: random.Random, table: LoadedTable, is_faulty: bool) -> str:
         if table is PRICES:
             too_large = ["99999999.995", "9223372036854775807.5"]
             return _rarely(dice, fault, JUNK_CELLS + too_large, NUMBER_CELLS)
+        if label in ("Installed MW", "Customers"):
+            return _rarely(dice, fault, ["1e30", "2147483647.5"], [*NUMBER_CELLS, *JUNK_CELLS[:5]])
         return dice.choice([*NUMBER_CELLS, *JUNK_CELLS, "999999999999999999.995"])
 
     optional = [*table.labels.values(), "", 'A "B", C', f" {table.labels[table.headline]}"]
+    if table is OPERATING_METRICS:
+        optional.append(table.count_label)
     labels = [*table.required_labels, *dice.choices(optional, k=6)]
     dice.shuffle(labels)
     if is_faulty and dice.random() < 0.3:

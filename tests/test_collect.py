@@ -19,7 +19,7 @@ from tests.builders import (
 )
 from tickerloom.jobs.collect import collect
 from tickerloom.jobs.staging_area import StagingArea
-from tickerloom.schema import BALANCE, COMPANIES, PRICE_FEED, PRICES, STATEMENT_FEED
+from tickerloom.schema import BALANCE, COMPANIES, INCOME, PRICE_FEED, PRICES, STATEMENT_FEED
 
 
 @pytest.fixture
@@ -27,6 +27,14 @@ def staging(spark, tmp_path):
     return StagingArea(spark, str(tmp_path / "staged 100%"))
 
 
+@pytest.fixture
+def small_tasks(spark):
+    """Keep Spark from merging partitions, as it would not with large data."""
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    yield
+    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+
+
 def collect_rows(staging, bars=(), lines=(), tickers=("AAA", "BBB"), **options):
     spark = staging.spark
     collect(
@@ -38,10 +46,19 @@ def collect_rows(staging, bars=(), lines=(), tickers=("AAA", "BBB"), **options):
     )
 
 
+def current_paths(staging):
+    entries = staging.folder.collected().orderBy("part").collect()
+    return {entry.path: str(Path(entry.subfolder, entry.file_name)) for entry in entries}
+
+
 def on_disk(staging):
-    root = Path(staging.path)
-    files = (path for path in root.rglob("*") if path.is_file() and "_log" not in path.parts)
-    return {str(path.relative_to(root)): path.read_text().splitlines() for path in files}
+    """The lines of each file that the log lists, with the header of its first part."""
+    files = {}
+    for path, name in current_paths(staging).items():
+        header, *rows = Path(staging.path, path).read_text().splitlines()
+        files.setdefault(name, [header]).extend(rows)
+        assert header == files[name][0]
+    return files
 
 
 def test_a_price_file_holds_the_last_retry_within_the_requested_range(staging):
@@ -84,12 +101,19 @@ def test_a_statement_file_keeps_every_line_item(staging):
 
     assert on_disk(staging) == {
         "2026-03-01/AAA_balance_annual.csv": [
-            'ticker,period_date,period_type,"Plant, ""Net""",Total Debt',
-            "AAA,2023-12-31,annual,7.0,50.0",
-            "AAA,2022-12-31,annual,,",
-            "AAA,2021-12-31,annual,,31.0",
-            "AAA,2020-12-31,annual,,",
-        ]
+            "ticker,period_date,period_type," + ",".join(BALANCE.labels.values()),
+            "AAA,2023-12-31,annual,,50.0,,",
+            "AAA,2022-12-31,annual,,,,",
+            "AAA,2021-12-31,annual,,31.0,,",
+            "AAA,2020-12-31,annual,,,,",
+        ],
+        "2026-03-01/AAA_balance_annual.items.csv": [
+            "ticker,period_date,period_type,line_item,amount",
+            'AAA,2023-12-31,annual,"Plant, ""Net""",7.0',
+            "AAA,2023-12-31,annual,Total Debt,50.0",
+            "AAA,2022-12-31,annual,Total Debt,",
+            "AAA,2021-12-31,annual,Total Debt,31.0",
+        ],
     }
 
 
@@ -117,10 +141,12 @@ def test_no_ticker_can_hide_its_file_or_place_it_elsewhere(staging):
     tickers = ["../UP", "_LOW", ".DOT", "A:B", "50%2F", "C+D E", "[A]*", "電" * 100]
     collect_rows(staging, [bar(t, "2025-01-02", 1.0) for t in tickers], tickers=tickers)
 
-    assert {str(Path(name).parent) for name in on_disk(staging)} == {"2026-03-01"}
-    assert sorted_values(staging.files(), "file_name") == [
-        (f"{ticker}_stock_prices.csv",) for ticker in sorted(tickers)
-    ]
+    run_folder = Path(staging.path, "_collected", str(RUN))
+    assert len(list(run_folder.glob("*/[!._]*.csv"))) == len(tickers)
+    for files in (staging.files(), staging.folder.files()):
+        assert sorted_values(files, "file_name") == [
+            (f"{ticker}_stock_prices.csv",) for ticker in sorted(tickers)
+        ]
 
 
 def test_a_long_response_is_written_in_landing_order(staging):
@@ -129,27 +155,45 @@ def test_a_long_response_is_written_in_landing_order(staging):
     assert values(staging.price_rows(), "close") == [(float(n),) for n in range(-20, 20)]
 
 
-def test_an_oversized_response_is_staged_in_parts_that_the_next_run_replaces(spark, staging):
+def test_redelivery_changes_nothing_that_is_staged(spark, staging):
+    far_apart = [bar("AAA", "2025-01-02", 1.0, bar_id=n << 20) for n in range(9)]
+    bars = frame(spark, PRICE_FEED, far_apart)
+    lines = frame(spark, STATEMENT_FEED, [line("AAA", "EBITDA", {"2025-12-31": 1.0})])
+
+    def staged(deliveries):
+        copies = f"explode(sequence(1, {deliveries})) AS copy"
+        feeds = [feed.selectExpr("*", copies).drop("copy") for feed in (bars, lines)]
+        collect(staging, ["AAA"], price_feed=feeds[0], statement_feed=feeds[1])
+        return on_disk(staging), sorted(Path(path).name for path in current_paths(staging))
+
+    assert staged(1) == staged(20_000)
+
+
+def test_a_huge_response_spans_tasks_and_the_next_run_replaces_it(spark, staging, small_tasks):
     def staged_closes():
-        files = on_disk(staging)
-        return [float(row.split(",")[5]) for name in sorted(files) for row in files[name][1:]]
+        return [float(row.split(",")[5]) for row in on_disk(staging)["AAA_stock_prices.csv"][1:]]
 
     flood = (
         frame(spark, PRICE_FEED, [bar("AAA", "2025-01-02", 0.0, run_date=NEXT_RUN)])
         .selectExpr("* EXCEPT (bar_id, close)", "explode(sequence(19999L, -20000L)) AS bar_id")
         .selectExpr("*", "double(bar_id) AS close")
     )
-    collect_rows(staging, [bar("AAA", "2025-01-02", 0.5)], folder_per_run=False)
-    collect(staging, ["AAA"], price_feed=flood, tables=[PRICES], folder_per_run=False)
+    labels = (
+        frame(spark, STATEMENT_FEED, [line("AAA", None, {"2025-12-31": 1.0})])
+        .selectExpr("* EXCEPT (line_id, line_item)", "explode(sequence(1L, 40000L)) AS line_id")
+        .selectExpr("*", "string(line_id) AS line_item")
+    )
+    collect(staging, ["AAA"], price_feed=flood, statement_feed=labels, folder_per_run=False)
 
     assert staged_closes() == list(range(-20000, 20000))
-    assert max(map(len, on_disk(staging).values())) <= 2**14 + 1
-    assert values(staging.listing(), "file_name", "data_rows") == [("AAA_stock_prices.csv", 40000)]
     assert values(staging.price_rows(), "close") == [(close,) for close in staged_closes()]
+    assert values(staging.statement_rows(INCOME), "filled_items") == [(40000,)]
+    assert sorted_values(staging.listing(), "data_rows") == [(1,), (40000,)]
+    parts = (Path(staging.path, path).read_text() for path in current_paths(staging))
+    assert max(part.count("\n") for part in parts) <= 2**14
 
     collect_rows(staging, [bar("AAA", "2025-01-02", 7.0, run_date=THIRD_RUN)], folder_per_run=False)
     assert staged_closes() == [7.0]
-    assert values(staging.listing(), "file_name", "data_rows") == [("AAA_stock_prices.csv", 1)]
 
 
 def test_a_missing_feed_is_refused(spark, staging):

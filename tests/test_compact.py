@@ -15,7 +15,7 @@ from tests.builders import (
 from tickerloom.jobs.compact import compact
 from tickerloom.jobs.load import load_runs
 from tickerloom.schema import PRICES, STAGED_FILES
-from tickerloom.sources.keyed_table import KeyedTable
+from tickerloom.sources.partitioned import PartitionedTable
 from tickerloom.sources.store import StoredTable
 
 
@@ -63,11 +63,10 @@ def while_copying(monkeypatch):
     return arm
 
 
-def test_large_folders_and_keyed_tables_are_left_alone(spark, store, events):
+def test_large_folders_and_partitioned_tables_are_left_alone(spark, store, events):
     events.append(spark.range(2, 100_000))
     large = events.folders[-1]
-    for _ in range(2):
-        KeyedTable(store["latest"], key=["id"]).upsert(spark.range(1))
+    PartitionedTable(store["latest"], key=["ticker"]).replace(spark.range(20).toDF("ticker"))
 
     assert compact(store, min_folders=2, large_bytes=50_000) == ["events"]
 

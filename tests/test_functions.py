@@ -143,6 +143,14 @@ def test_any_single_line_text_survives_as_a_cell(spark):
     assert evaluate(spark, read_back, "string", texts) == [[text, "end"] for text in texts]
 
 
+def test_line_breaks_and_backslashes_can_be_read_back_from_a_cell(spark):
+    dice = random.Random(0)
+    texts = ["".join(dice.choices('nr\\\\\n\r,', k=dice.randrange(8))) for _ in range(1000)]
+    cells = csv_text.split_cells(csv_text.first_line(f"concat({csv_text.to_cell('x')}, ',end')"))
+    written = evaluate(spark, csv_text.cell_at(cells, "0"), "string", texts)
+    assert evaluate(spark, csv_text.from_cell("x"), "string", written) == texts
+
+
 def test_empty_lines_do_not_count(spark):
     bodies = ["", "\r\n\n", "\n\r\na\r\n\r\nb", "a\rb\n"]
     assert evaluate(spark, csv_text.split_lines("x"), "string", bodies) == [

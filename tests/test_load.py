@@ -16,7 +16,17 @@ from tests.builders import (
 )
 from tickerloom.jobs import load
 from tickerloom.jobs.quarantine import QUARANTINE, load_with_quarantine
-from tickerloom.schema import BALANCE, COMPANIES, INCOME, LOADED_TABLES, PRICES, STAGED_FILES
+from tickerloom.schema import (
+    BALANCE,
+    COMPANIES,
+    FILE_REPORT,
+    INCOME,
+    LOADED_TABLES,
+    OPERATING_METRICS,
+    PRICES,
+    STAGED_FILES,
+)
+from tickerloom.sources import staging
 from tickerloom.sources.staging import StagingFolder
 from tickerloom.sources.store import Store, StoredTable
 from tickerloom.sources.tables import read_table, working_store
@@ -75,6 +85,13 @@ def test_ids_follow_the_order_of_runs_names_and_rows(spark, store):
     ]
     load.load_runs(store, frame(spark, STAGED_FILES, reversed(files)).repartition(5), [INCOME])
     assert rows_by_id(store, INCOME, "revenue") == [(f"{number}.00",) for number in range(160)]
+    assert rows_by_id(store, INCOME, "id") == [(number + 1,) for number in range(160)]
+
+
+def test_new_prices_are_written_by_year(store):
+    days = ["2025-01-02", "2019-01-02", "2025-01-03", "2021-01-04"]
+    load_files(store, [price_file(*(f"AAA,{on},,,,1," for on in days))], PRICES)
+    assert values(store[PRICES].read(), "date") == [(on,) for on in sorted(days)]
 
 
 def test_each_file_is_bound_by_its_own_header(store):
@@ -118,7 +135,7 @@ def test_a_bad_row_fails_its_table_and_skips_the_later_ones_of_that_run(store):
     assert rows_by_id(store, PRICES, "low", "close", "volume") == [(None, "1.01", 1234)]
     assert rows_by_id(store, INCOME, "revenue", "loaded_run") == [("2.00", str(NEXT_RUN))]
     assert store[BALANCE].read().isEmpty()
-    report = store[load.FILE_REPORT].read().where("invalid_rows > 0")
+    report = store[FILE_REPORT].read().where("invalid_rows > 0")
     assert values(report, "file_name", "offered_rows") == [("AAA_income_annual.csv", 2)]
 
 
@@ -152,13 +169,65 @@ def test_files_outside_dated_subfolders_belong_to_the_given_run(spark, tmp_path)
     ]
 
 
-def test_only_the_wanted_runs_are_read_and_hidden_names_never(spark, tmp_path):
-    paths = [f"{RUN}/old", f"{NEXT_RUN}/b", f"{NEXT_RUN}/deep/a", f"{NEXT_RUN}/.draft", "_log/c"]
+def test_only_the_wanted_runs_are_read_and_hadoop_s_own_files_never(spark, tmp_path):
+    names = ["b", "deep/a", "deeper/a", "_SUCCESS", ".b.crc", "_temporary/c", "d._COPYING_"]
+    paths = [f"{RUN}/old", "_log/c", *(f"{NEXT_RUN}/{name}" for name in names)]
     for path in map(tmp_path.joinpath, paths):
         path.parent.mkdir(parents=True, exist_ok=True)
         path.write_bytes(b"not UTF-8: \xff")
     files = StagingFolder(spark, str(tmp_path)).files(f"run_date <> DATE'{RUN}'")
-    assert values(files, "run_date", "file_name") == [(str(NEXT_RUN), "a"), (str(NEXT_RUN), "b")]
+    assert values(files, "run_date", "file_name") == [(str(NEXT_RUN), name) for name in "aab"]
+    assert len(set(values(files, "file_id"))) == 3
+
+
+def test_a_large_folder_is_listed_a_batch_at_a_time(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(staging, "_NAMES_PER_BATCH", 7)
+    for number in range(100):
+        (tmp_path / f"{number}.csv").touch()
+    assert StagingFolder(spark, str(tmp_path)).listing().select("path").distinct().count() == 100
+
+
+def test_a_folder_is_loaded_again_for_whatever_was_added_or_replaced(store, tmp_path):
+    folder = tmp_path / "raw"
+    folder.mkdir()
+
+    def load_after(**closes):
+        for start, close in closes.items():
+            name = f"{start.replace('dot', '.')}_stock_prices.csv"
+            (folder / name).write_text(f"{PRICE_HEADER}\n,2025-01-02,,,,{close},\n")
+        return [(a.file_count, a.added_rows) for a in load.load_runs(store, str(folder), [PRICES])]
+
+    assert load_after(AAA=1, _X=2, dotDJI=3) == [(3, 3)]
+    assert load_after(AAA=4, BBB=5) == [(2, 2)]
+    assert load_after(AAA=1) == []
+    assert sorted_values(store[PRICES].read(), "close") == [(f"{n}.00",) for n in range(1, 6)]
+
+
+def test_a_file_that_joins_a_loaded_run_in_a_table_is_taken_alone(store):
+    files = [income_file(f",2023-12-31,annual,{n}", name=f"{n}_income_annual.csv") for n in (1, 2)]
+    load_files(store, files[:1], INCOME)
+    (second,) = load_files(store, files, INCOME)
+    assert (second.file_count, rows_by_id(store, INCOME, "revenue")) == (1, [("1.00",), ("2.00",)])
+
+
+def test_metrics_round_once_lose_junk_and_fail_on_overflow(spark, store):
+    def metrics(run_date, *cells):
+        header = "period_type,ticker,period_date,Customers,Installed MW,Recurring Revenue"
+        rows = (f"annual,AAA,{row}" for row in cells)
+        return staged_file("AAA_metrics_annual.csv", header, *rows, run_date=run_date)
+
+    files = [
+        metrics(RUN, "2023-12-31,2147483647.5,1,1"),
+        metrics(NEXT_RUN, "2023-12-31,1,1e30,1"),
+        metrics(THIRD_RUN, "2023-12-31,0.495,1.005,7.255", "2024-12-31,many,n/a,1e30"),
+    ]
+    loads = load.load_metrics(store, frame(spark, STAGED_FILES, files))
+
+    assert [attempt.broken_rules for attempt in loads] == [["overflow"], ["overflow"], []]
+    assert rows_by_id(store, OPERATING_METRICS, *OPERATING_METRICS.value_columns) == [
+        ("1.01", 0, "7.26"),
+        (None, None, None),
+    ]
 
 
 @pytest.mark.parametrize("settled", [1, 2, 5])

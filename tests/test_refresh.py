@@ -21,7 +21,15 @@ from tickerloom.jobs import restate
 from tickerloom.jobs.collect import collect
 from tickerloom.jobs.staging_area import StagingArea
 from tickerloom.plans import reports
-from tickerloom.schema import BALANCE, INCOME, PRICE_FEED, PRICES, STATEMENT_FEED, WATCHLIST
+from tickerloom.schema import (
+    BALANCE,
+    FILE_REPORT,
+    INCOME,
+    PRICE_FEED,
+    PRICES,
+    STATEMENT_FEED,
+    WATCHLIST,
+)
 from tickerloom.sources.store import Store, StoredTable
 
 
@@ -95,6 +103,13 @@ def test_a_step_that_fails_once_is_retried(store, monkeypatch):
     assert store[PRICES].read().count() == 1
 
 
+def test_a_load_with_invalid_rows_is_retried_once_and_alone(store):
+    bars = [bar("AAA", "2025-01-02", inf), bar("AAA", "2025-01-02", 2.0, run_date=NEXT_RUN)]
+    assert list(run_refresh(store, bars).failed_runs) == [RUN]
+    attempts = sorted_values(store[FILE_REPORT].read(), "run_date", "attempt")
+    assert attempts == [(str(RUN), 1), (str(RUN), 2), (str(NEXT_RUN), 1)]
+
+
 def test_a_run_that_keeps_failing_does_not_hold_up_the_next(store, monkeypatch):
     def fails_on_first_run(*arguments, price_feed, **options):
         if (str(RUN),) in values(price_feed, "run_date"):
@@ -169,4 +184,4 @@ def test_the_refreshed_growth_report_equals_a_full_recomputation(spark, store):
     assert restate.refresh_growth_report(store, feed).isEmpty()
     added = [period("AAA", "2022-12-31", revenue=200), period("AAA", "2025-12-31")]
     recomputed = reports.revenue_trends(frame(spark, INCOME, stored + added))
-    assert sorted_values(restate.growth_report(store).read()) == values(recomputed)
+    assert sorted_values(store[restate.GROWTH_REPORT].read()) == values(recomputed)

@@ -7,18 +7,16 @@ own, where nothing is broadcast and Spark's size limits are scaled down with the
 
 from __future__ import annotations
 
-import json
-import multiprocessing
-from collections import defaultdict
-from concurrent.futures import ProcessPoolExecutor
+from functools import partial
 from pathlib import Path
 
 import pytest
+from pyspark.sql import SparkSession
 
 from tests.comparison import assert_matches_sql, duckdb_over
+from tests.event_log import task_metrics
 from tickerloom.queries.catalog import QUERIES, duckdb_statement
 from tickerloom.schema import ALL_TABLES, FACT_TABLES, PRICE_FEED, STAGED_FILES, STATEMENT_FEED
-from tickerloom.session import build_session
 from tickerloom.sources.tables import read_table
 
 CHECKED = [
@@ -38,12 +36,7 @@ MAX_SHARE = 0.25
 SMALL_STAGE_ROWS = 10_000
 
 SETTINGS = {
-    "spark.ui.showConsoleProgress": "false",
-    "spark.eventLog.enabled": "true",
-    "spark.eventLog.compress": "false",
-    "spark.eventLog.rolling.enabled": "false",
     "spark.sql.shuffle.partitions": "24",
-    "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.files.maxPartitionBytes": "1m",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "40k",
@@ -75,44 +68,27 @@ def write_skewed_copy(data_dir: str, folder: Path) -> None:
             )
 
 
-def run_queries(folder: Path) -> None:
-    logs = {"spark.eventLog.dir": str(folder / "events"), "spark.checkpoint.dir": str(folder)}
-    spark, data_dir = build_session("local[8]", SETTINGS | logs), str(folder)
-    try:
-        for name in CHECKED:
-            spark.sparkContext.setLocalProperty("query", name)
-            assert_matches_sql(QUERIES[name](spark, data_dir), duckdb_statement(name), data_dir)
-        spark.sparkContext.setLocalProperty("query", WINDOW_BY_TICKER)
+def run_query(name: str, data_dir: str, spark: SparkSession) -> None:
+    if name == WINDOW_BY_TICKER:
         feed = read_table(spark, data_dir, PRICE_FEED)
         feed.selectExpr("max(bar_id) OVER (PARTITION BY ticker)").toArrow()
-    finally:
-        spark.stop()
+    else:
+        assert_matches_sql(QUERIES[name](spark, data_dir), duckdb_statement(name), data_dir)
 
 
 @pytest.fixture(scope="module")
 def busiest_share(large_sample_dir, tmp_path_factory) -> dict[str, float]:
     """Per query, the greatest share of a large stage's shuffled rows that one task received."""
     folder = tmp_path_factory.mktemp("skewed")
-    (folder / "events").mkdir()
     # With few tickers, several ordinary histories that meet in one task would look like a hot key.
     write_skewed_copy(large_sample_dir, folder)
-    with ProcessPoolExecutor(1, multiprocessing.get_context("spawn")) as process:
-        process.submit(run_queries, folder).result()
-
-    query_of, received = {}, defaultdict(list)
-    (event_log,) = (folder / "events").glob("local-*")
-    for event in map(json.loads, event_log.read_text().splitlines()):
-        if event["Event"] == "SparkListenerStageSubmitted":
-            query_of[event["Stage Info"]["Stage ID"]] = event["Properties"]["query"]
-        elif event["Event"] == "SparkListenerTaskEnd" and "Task Metrics" in event:
-            rows = event["Task Metrics"]["Shuffle Read Metrics"]["Total Records Read"]
-            received[event["Stage ID"]].append(rows)
-
-    shares = defaultdict(list)
-    for stage, rows in received.items():
-        if sum(rows) > SMALL_STAGE_ROWS:
-            shares[query_of[stage]].append(max(rows) / sum(rows))
-    return {name: max(found) for name, found in shares.items()}
+    jobs = {name: partial(run_query, name, str(folder)) for name in [*CHECKED, WINDOW_BY_TICKER]}
+
+    def share(stages: list[list[dict]]) -> float:
+        received = ([t["Shuffle Read Metrics"]["Total Records Read"] for t in s] for s in stages)
+        return max(max(rows) / sum(rows) for rows in received if sum(rows) > SMALL_STAGE_ROWS)
+
+    return {name: share(stages) for name, stages in task_metrics(jobs, SETTINGS, folder).items()}
 
 
 @pytest.mark.parametrize("name", CHECKED)

@@ -16,9 +16,9 @@ from tickerloom.schema import (
     STORED_TABLES,
     WATCHLIST,
 )
-from tickerloom.session import scratch_folder
+from tickerloom.session import Scratch, scratch_folder
 from tickerloom.sources.folder import Folder
-from tickerloom.sources.keyed_table import KeyedTable
+from tickerloom.sources.partitioned import PartitionedTable
 from tickerloom.sources.store import Store, StoredTable
 from tickerloom.sources.tables import read_feed, read_table, working_store
 
@@ -65,13 +65,25 @@ def test_a_control_file_is_never_overwritten(spark, tmp_path):
     assert folder.read_text("entry") == "first"
 
 
-def test_a_keyed_table_keeps_the_newest_rows_and_folds_its_updates(spark, store):
-    keyed = KeyedTable(store["latest"], key=["id"], max_updates=3)
-    for update in range(5):
-        keyed.upsert(spark.range(update, update + 2).selectExpr("id", f"{update} AS update"))
-    assert sorted_values(keyed.read()) == [(0, 0), (1, 1), (2, 2), (3, 3), (4, 4), (5, 4)]
-    assert values(keyed.read(matching=spark.range(4, 5))) == [(4, 4)]
-    assert len(keyed.table.folders) <= 3
+def test_a_merge_replaces_rows_by_key_and_only_their_partitions(spark, store):
+    def update(numbers, version):
+        rows = numbers.selectExpr("string(id) AS ticker", f"{version} AS version")
+        latest = PartitionedTable(store["latest"], key=["ticker"], buckets=4 * version)
+        latest.merge(rows, latest.partitions_of(rows))
+        return set(latest.table.folders)
+
+    before, after = update(spark.range(40), 1), update(spark.range(1), 2)
+
+    assert (len(before), len(after), len(before & after)) == (4, 4, 3)
+    assert dict(values(store["latest"].read())) == {str(n): 1 for n in range(40)} | {"0": 2}
+
+
+def test_a_job_releases_its_own_scratch_tables_and_no_others(spark):
+    kept = Scratch(spark).materialize(spark.range(3), "test")
+    with Scratch(spark) as scratch:
+        (file, *_) = scratch.materialize(spark.range(3), "test").inputFiles()
+    assert not Folder(spark, file).has(".")
+    assert kept.count() == 3
 
 
 def test_a_working_store_leaves_its_source_alone(spark, store):

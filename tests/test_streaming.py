@@ -19,6 +19,7 @@ from tests.builders import (
 from tests.comparison import assert_matches_sql
 from tickerloom.queries import streams
 from tickerloom.schema import COMPANIES, PRICE_FEED, PRICES, STAGED_FILES, STATEMENT_FEED
+from tickerloom.sources.partitioned import PartitionedTable
 from tickerloom.sources.store import Store, StoredTable
 from tickerloom.sources.tables import read_table, working_store
 from tickerloom.streaming import prices, progress, staged, statements
@@ -29,10 +30,10 @@ from tickerloom.streaming.backfill import Recording, backfill
 def deliver(spark, store, tmp_path):
     """Land rows, then run a job from what the store has persisted until it has taken them in."""
 
-    def land_and_run(start, table, rows):
+    def land_and_run(start, table, rows, **options):
         landing_dir = str(tmp_path / table.name)
         frame(spark, table, rows).write.mode("append").parquet(landing_dir)
-        start(Store(spark, store.root), landing_dir).awaitTermination()
+        start(Store(spark, store.root), landing_dir, **options).awaitTermination()
 
     return land_and_run
 
@@ -152,6 +153,48 @@ def test_a_replayed_run_adds_no_row_with_a_null_key_twice(store, deliver, crash_
     ]
 
 
+@pytest.mark.parametrize("stream", ["yearly_prices", "latest_kpi", "restatement_alerts"])
+def test_a_small_batch_reads_a_small_part_of_a_large_state(store, deliver, monkeypatch, stream):
+    def bar_of(ticker, year):
+        return bar(ticker, f"{year}-06-02", 1.0)
+
+    def line_of(ticker, year):
+        return line(ticker, "Total Revenue", {f"{year}-12-31": 1.0})
+
+    start, feed, row_of, state = {
+        "yearly_prices": (prices.start_yearly_prices, PRICE_FEED, bar_of, prices.YEARLY_PRICES),
+        "latest_kpi": (statements.start_latest_kpi, STATEMENT_FEED, line_of, statements.CARDS),
+        "restatement_alerts": (
+            statements.start_restatement_alerts,
+            STATEMENT_FEED,
+            line_of,
+            statements.LAST_SEEN,
+        ),
+    }[stream]
+    history = [row_of(f"T{n}", year) for n in range(1000) for year in (2024, 2025)]
+    deliver(start, feed, history, buckets=16)
+    opened = []
+
+    def recording(read):
+        return lambda *arguments: opened.append(read(*arguments)) or opened[-1]
+
+    with monkeypatch.context() as patch:
+        for kind in (StoredTable, PartitionedTable):
+            patch.setattr(kind, "read", recording(kind.read))
+        deliver(start, feed, [row_of("T1", 2025)])
+
+    assert 0 < sum(rows.count() for rows in opened) < store[state].read().count() / 10
+
+
+def test_small_batches_take_in_a_whole_backlog(spark, store, tmp_path):
+    for day in (2, 3, 6):
+        bars = frame(spark, PRICE_FEED, [bar("AAA", f"2025-01-0{day}", 1.0)])
+        bars.coalesce(1).write.mode("append").parquet(str(tmp_path / "landing"))
+    prices.start_yearly_prices(store, str(tmp_path / "landing"), max_files=2).awaitTermination()
+    assert store[prices.YEARLY_PRICES].version == 2
+    assert values(prices.yearly_prices(store), "trading_days") == [(3,)]
+
+
 def test_a_running_stream_picks_up_new_files(spark, store, tmp_path):
     landing = tmp_path / "landing"
     landing.mkdir()

@@ -39,12 +39,26 @@ def cell_at(cells: str, position: str) -> str:
 
 
 def to_cell(text: str) -> str:
-    """Text as one cell. A cell holds no line break, so these are spelled out as escapes."""
-    one_line = rf"replace(replace({text}, '\n', r'\n'), '\r', r'\r')"
+    """Text as one cell. A cell holds no line break, so these are spelled out as escapes.
+
+    Backslashes that could be taken for part of such an escape are doubled.
+    """
+    doubled = rf"regexp_replace({text}, r'\\++(?=[nr\n\r])', '$0$0')"
+    guarded = rf"IF(contains({text}, '\\'), {doubled}, {text})"
+    one_line = rf"replace(replace({guarded}, '\n', r'\n'), '\r', r'\r')"
     quoted = f"""concat('"', replace({one_line}, '"', '""'), '"')"""
     return f"""IF(contains({text}, ',') OR contains({text}, '"'), {quoted}, {one_line})"""
 
 
+def from_cell(cell: str) -> str:
+    """The text that :func:`to_cell` was given, from its unquoted cell, which is null if empty."""
+    text = cell
+    for letter in "nr":
+        text = rf"regexp_replace({text}, r'(?<!\\)((?:\\\\)*+)\\{letter}', '$1\{letter}')"
+    halved = rf"regexp_replace({text}, r'(\\+)\1(?=[nr\n\r])', '$1')"
+    return rf"IF(contains({cell}, '\\'), {halved}, coalesce({cell}, ''))"
+
+
 def to_line(cells: str) -> str:
     """An array of cells as a line with its line end. Null cells are left empty."""
     return rf"concat(array_join({cells}, ',', ''), '\n')"

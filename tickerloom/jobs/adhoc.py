@@ -8,7 +8,6 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from tickerloom.schema import STORED_TABLES
-from tickerloom.sources.keyed_table import is_keyed
 from tickerloom.sources.store import Store
 from tickerloom.sources.tables import has_table, read_table
 
@@ -23,7 +22,7 @@ def ask(
     follow-up questions.
     """
     store = Store(spark, data_dir)
-    views = {name: store[name].read() for name in store.table_names() if not is_keyed(store[name])}
+    views = {name: store[name].read() for name in store.table_names()}
     for table in STORED_TABLES:
         if table.name not in views and has_table(spark, data_dir, table):
             views[table.name] = read_table(spark, data_dir, table)

@@ -1,10 +1,7 @@
-"""Collect: turn vendor responses into staged CSV files, one per ticker and dataset.
+"""Collect: turn vendor responses into staged CSV files, separately for each ticker and dataset.
 
 A retry or a later run replaces the file of an earlier response. So the job first decides which
-response ends up in each file, and then builds and writes only those, for all runs at once.
-
-A price response that is too long for one task is staged in parts. Each part is a headed file of
-its own, and their names sort in the order in which the bars landed.
+response ends up in each file, and then writes only those, for all runs at once.
 """
 
 from __future__ import annotations
@@ -16,19 +13,16 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from tickerloom.functions.sql import literal, literals
-from tickerloom.jobs.staging_area import DATASET, StagingArea
+from tickerloom.jobs.staging_area import StagingArea
 from tickerloom.operators.keyed import blockwise_join, last_per_key, union_all
 from tickerloom.plans import csv_files, feeds
 from tickerloom.plans.csv_files import RESPONSE
 from tickerloom.plans.feeds import RESPONSE_ORDER
 from tickerloom.schema import LOADED_TABLES, PRICES, LoadedTable
-from tickerloom.session import materialize, spread
+from tickerloom.sources.staging import DATASET
 
 log = logging.getLogger(__name__)
 
-_IS_FLOOD = f"row_count > {csv_files.MAX_FILE_ROWS}"
-_PRICE_DATASET = literal(PRICES.kind)
-
 
 def collect(
     staging: StagingArea,
@@ -46,61 +40,47 @@ def collect(
     Otherwise all runs share one folder, where a file holds the newest response that had rows.
     Files that the feeds have nothing as new for are left alone.
     """
-    kinds = [table.kind for table in tables if table is not PRICES]
-    if (PRICES in tables and price_feed is None) or (kinds and statement_feed is None):
+    statements = [table for table in tables if table is not PRICES]
+    if (PRICES in tables and price_feed is None) or (statements and statement_feed is None):
         raise ValueError("A feed for the requested tables is missing.")
     if not isinstance(tickers, DataFrame):
         tickers = staging.spark.createDataFrame([(name,) for name in set(tickers)], "ticker string")
 
-    responses, files = [], []
+    responses, lines = [], []
     if PRICES in tables:
         responses.append(feeds.price_responses(price_feed, start))
-    if kinds:
-        statement_feed = statement_feed.where(f"kind IN ({literals(kinds)})")
+    if statements:
+        statement_feed = statement_feed.where(f"kind IN ({literals(t.kind for t in statements)})")
         responses.append(feeds.statement_responses(statement_feed))
 
+    subfolder = "string(run_date)" if folder_per_run else "''"
     expected = feeds.expected_datasets(tickers, tables)
-    landed = materialize(union_all(responses), "responses")
-    chosen = _plan_collection(staging, expected, landed, folder_per_run)
-    if staging.file_log.table.exists:
-        chosen = _unless_outdated(chosen, staging.listing())
-        files.append(_superseded_files(chosen, staging.entries()))
-    has_flood = not landed.where(_IS_FLOOD).isEmpty()
+    chosen = _plan_collection(staging, expected, union_all(responses), subfolder)
 
     def chosen_rows(rows: DataFrame, dataset: str, row_id: str) -> DataFrame:
-        rows = rows.selectExpr("*", f"{dataset} AS dataset")
-        wanted = chosen.selectExpr(*RESPONSE, "collection_no", "in_parts")
-        # Salting costs a shuffle, which is spared unless some response needs it.
-        if has_flood:
-            return blockwise_join(rows, wanted, RESPONSE, row_id)
-        return rows.join(wanted, list(RESPONSE))
+        labelled = rows.selectExpr("*", f"{dataset} AS dataset")
+        return blockwise_join(labelled, chosen, RESPONSE, row_id)
 
     if PRICES in tables:
-        bars = feeds.bars(spread(price_feed)).where(feeds.in_requested_range(start))
-        files.append(csv_files.price_files(chosen_rows(bars, _PRICE_DATASET, "bar_id")))
-    if kinds:
-        lines = chosen_rows(spread(statement_feed), feeds.STATEMENT_DATASET, "line_id")
-        files.append(csv_files.statement_files(lines))
-
-    texts = union_all(files).selectExpr(
-        "*", f"{_subfolder(folder_per_run)} AS subfolder", "octet_length(text) AS size"
-    )
-    staging.file_log.upsert(staging.folder.write(texts))
+        bars = feeds.bars(price_feed).where(feeds.in_requested_range(start))
+        bars = chosen_rows(bars.drop("dividends", "stock_splits"), literal(PRICES.kind), "bar_id")
+        lines.append(csv_files.price_lines(bars.selectExpr("*", f"{subfolder} AS subfolder")))
+    if statements:
+        matrices = chosen_rows(statement_feed, feeds.STATEMENT_DATASET, "line_id")
+        lines.append(csv_files.statement_lines(matrices, statements, subfolder))
+
+    staging.folder.write(union_all(lines), csv_files.HEADERS)
     log.info("Staged files in %s; rows saved and feeds skipped are in its _log.", staging.path)
 
 
-def _subfolder(folder_per_run: bool) -> str:
-    return "string(run_date)" if folder_per_run else "''"
-
-
 def _plan_collection(
-    staging: StagingArea, expected: DataFrame, responses: DataFrame, folder_per_run: bool
+    staging: StagingArea, expected: DataFrame, responses: DataFrame, subfolder: str
 ) -> DataFrame:
     """Return the newest usable response of each file. Log these, and all that gives no file."""
     # Usable responses compete for their file, while every empty one keeps a row of its own.
     contenders = responses.selectExpr(
         "*",
-        f"{_subfolder(folder_per_run)} AS subfolder",
+        f"{subfolder} AS subfolder",
         "IF(has_rows, NULL, struct(run_date, fetch_id)) AS empty_response",
     )
     decided = last_per_key(contenders, (*DATASET, "empty_response"), RESPONSE_ORDER)
@@ -109,25 +89,8 @@ def _plan_collection(
             f"{staging.response_log.version + 1} AS collection_no",
             "subfolder",
             *RESPONSE,
-            f"dataset = {_PRICE_DATASET} AND {_IS_FLOOD} AS in_parts",
             "CASE has_rows WHEN true THEN 'staged' WHEN false THEN 'empty' ELSE 'absent' END "
             "AS outcome",
         )
     )
-    return logged.where("outcome = 'staged'")
-
-
-def _unless_outdated(chosen: DataFrame, listing: DataFrame) -> DataFrame:
-    held = listing.selectExpr(*DATASET, "struct(run_date, fetch_id) AS held")
-    return chosen.join(held, list(DATASET), "left").where(
-        "held IS NULL OR struct(run_date, fetch_id) >= held"
-    )
-
-
-def _superseded_files(chosen: DataFrame, entries: DataFrame) -> DataFrame:
-    """Empty text for the files of replaced responses whose successors go by other names."""
-    return (
-        entries.join(chosen.selectExpr(*DATASET, "in_parts"), list(DATASET))
-        .where(f"in_parts OR file_name <> {csv_files.file_name()}")
-        .selectExpr(*RESPONSE, "file_name", "'' AS text")
-    )
+    return logged.where("outcome = 'staged'").select(*RESPONSE)

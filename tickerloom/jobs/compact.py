@@ -10,14 +10,14 @@ from __future__ import annotations
 import logging
 
 from pyspark.sql import DataFrame, Row
-from pyspark.sql import functions as F
 
 from tickerloom.functions.sql import literal
+from tickerloom.jobs.inserts import scan_order
 from tickerloom.operators.keyed import union_all
 from tickerloom.schema import FACT_TABLES, FactTable, to_ddl
 from tickerloom.session import concurrently
 from tickerloom.sources.folder import Folder
-from tickerloom.sources.keyed_table import is_keyed
+from tickerloom.sources.partitioned import is_partitioned
 from tickerloom.sources.store import Store
 
 log = logging.getLogger(__name__)
@@ -29,13 +29,13 @@ def compact(store: Store, min_folders: int = 16, large_bytes: float = 2**30) ->
     """Compact each table with ``min_folders`` folders under ``large_bytes``, and name those tables.
 
     Rows, ids and the progress of loads and streams stay as they are, and both may go on adding
-    rows meanwhile. Keyed tables are left out, as they fold their own updates.
+    rows meanwhile. Partitioned tables are left out, as their folders do not pile up.
     """
     spark = store.spark
     small = {
         name: [path for path in store[name].folders if Folder(spark, path).size() < large_bytes]
         for name in store.table_names()
-        if not is_keyed(store[name])
+        if not is_partitioned(store[name])
     }
     due = [name for name, folders in small.items() if folders and len(folders) >= min_folders]
     concurrently(spark, lambda name: _merge_folders(store, name, small[name]), due)
@@ -65,15 +65,13 @@ def _merge_folders(store: Store, name: str, folders: list[str]) -> None:
     copy = table.write(_clustered(rows, facts) if facts else rows.hint("rebalance"))
     if _fingerprint(reader.parquet(copy)) != _fingerprint(rows):
         raise RuntimeError(f"The copy of {name} in {copy} differs from the original.")
-    table.substitute(folders, copy)
+    table.substitute(folders, [copy])
     log.info("Compacted %d folders of %s.", len(folders), name)
 
 
 def _clustered(rows: DataFrame, table: FactTable) -> DataFrame:
-    # Parquet's statistics then let reports skip the other period types and loads the older years.
     # The id lets the sort spread rows whose key holds a null, of which there can be any number.
-    ticker, day, *period_type = table.key
-    return rows.orderBy(*period_type, F.year(day), ticker, day, "id")
+    return rows.orderBy(*scan_order(table), "id")
 
 
 def _fingerprint(rows: DataFrame) -> Row:

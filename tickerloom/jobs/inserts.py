@@ -2,13 +2,19 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from tickerloom.functions.dates import date_literal
-from tickerloom.schema import FactTable
-from tickerloom.sources.store import StoredTable
+from tickerloom.functions.sql import literal, named
+from tickerloom.plans import staged
+from tickerloom.schema import FactTable, LoadedTable
+from tickerloom.session import concurrently
+from tickerloom.sources.store import Store, StoredTable
 
 _HIGHEST_ID = "highest id seen"
 
@@ -26,9 +32,57 @@ class NewIds:
         self.first: int = (newer or known) + 1
         self.progress = {_HIGHEST_ID: self.first - 1}
 
-    def expression(self, offset: str = "monotonically_increasing_id()") -> str:
-        """Unused ids that rise with a unique offset. Gaps spare tasks from waiting for others."""
-        return f"{self.first}L + {offset}"
+    def expression(self, number: str) -> str:
+        """Unused ids for rows that ``number`` counts from 0."""
+        return f"{self.first}L + {number}"
+
+
+@dataclass(frozen=True)
+class NewRows:
+    """Rows that are written for a table, in a subfolder per run, but not yet committed."""
+
+    table: LoadedTable
+    folder: str = ""
+    counts: Mapping[date, int] = field(default_factory=dict)
+    progress: Mapping[str, int] = field(default_factory=dict)
+
+    @property
+    def columns(self) -> dict[str, str]:
+        return {**self.table.columns, "loaded_run": "date"}
+
+    def folder_of(self, run_date: date) -> str:
+        return f"{self.folder}/run_date={run_date}"
+
+
+def write_new_rows(
+    store: Store, offers: DataFrame, tables: Sequence[LoadedTable]
+) -> dict[str, NewRows]:
+    """Write offers, which ``offer_no`` counts table by table, where readers don't see them yet."""
+    sizes = named(added="count(*)", first_no="min(offer_no)")
+    runs = offers.groupBy("table_name", "run_date").agg(*sizes).collect()
+
+    def write(table: LoadedTable) -> NewRows:
+        own = [run for run in runs if run.table_name == table.name]
+        if not own:
+            return NewRows(table)
+        ids = NewIds(store[table])
+        rows = offers.where(f"table_name = {literal(table.name)}").selectExpr(
+            f"{ids.expression(f'offer_no - {min(run.first_no for run in own)}')} AS id",
+            *staged.table_columns(table),
+            "run_date AS loaded_run",
+            "run_date",
+        )
+        clustered = rows.sortWithinPartitions("run_date", *scan_order(table))
+        folder = store[table].write(clustered, partition_by=["run_date"])
+        return NewRows(table, folder, {run.run_date: run.added for run in own}, ids.progress)
+
+    return {rows.table.name: rows for rows in concurrently(store.spark, write, tables)}
+
+
+def scan_order(table: FactTable) -> list[str | Column]:
+    """The order in which Parquet's statistics let reports skip period types, and loads years."""
+    ticker, day, *period_type = table.key
+    return [*period_type, F.year(day), ticker, day]
 
 
 def rows_dated(

@@ -4,47 +4,43 @@ Within a run the tables load in order. One invalid row fails its table and skips
 tables; earlier tables stay committed and later runs go on.
 
 Whether a load is valid does not depend on earlier loads. So any number of runs is parsed and
-judged in one pass, and each table's new rows are found with one shuffle and written in a folder
-per run. Only the commits, which move no data, happen one run and table at a time.
+judged in one pass, and the new rows of all tables are found together and written in a folder per
+table and run. Only the commits, which move no data, happen one run and table at a time.
 """
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import date
 
 from pyspark.sql import DataFrame
 
-from tickerloom.functions.sql import literal, named
-from tickerloom.jobs.inserts import NewIds, rows_dated
-from tickerloom.jobs.runs import RunsByTable, committed_runs, in_runs, run_entry
-from tickerloom.operators.keyed import unseen_rows
+from tickerloom.functions.sql import named
+from tickerloom.jobs.inserts import NewRows, rows_dated, write_new_rows
+from tickerloom.jobs.offers import OFFER_ORDER, StagedFiles, pending_offers
+from tickerloom.jobs.prepare import migrate_money_columns
+from tickerloom.jobs.runs import committed_loads, load_entry, one_of
+from tickerloom.operators.keyed import union_all, unseen_rows
+from tickerloom.operators.ordered import numbered
 from tickerloom.plans import staged
-from tickerloom.plans.csv_files import exact_ticker
-from tickerloom.schema import COMPANIES, LOADED_TABLES, LoadedTable
-from tickerloom.session import concurrently, materialize
-from tickerloom.sources.staging import StagingFolder
+from tickerloom.schema import COMPANIES, FILE_REPORT, LOADED_TABLES, OPERATING_METRICS, LoadedTable
+from tickerloom.session import Scratch
 from tickerloom.sources.store import Store
 
 log = logging.getLogger(__name__)
 
-# One row per load attempt, file and table: the rows offered and the rules they broke.
-FILE_REPORT = "load_file_report"
-
 COMMITTED, FAILED, SKIPPED = "committed", "failed", "skipped"
 
-# A table with one row per file, or a staging folder, or the path of one.
-StagedFiles = DataFrame | StagingFolder | str
-
 
 @dataclass
 class Load:
-    """One run's load of one table."""
+    """One attempt to load a run's pending files into one table."""
 
     run_date: date
     table_name: str
+    attempt: int = 0
     status: str = COMMITTED
     file_count: int = 0
     offered_rows: int = 0
@@ -64,16 +60,6 @@ class Load:
         return "an earlier table of the run failed" if self.status == SKIPPED else None
 
 
-@dataclass(frozen=True)
-class NewRows:
-    """Rows that are written for a table, in a subfolder per run, but not yet committed."""
-
-    table: LoadedTable
-    ids: NewIds | None = None
-    folder: str = ""
-    counts: dict[date, int] = field(default_factory=dict)
-
-
 def load_runs(
     store: Store,
     files: StagedFiles,
@@ -82,62 +68,43 @@ def load_runs(
     collected: bool = False,
     before_each: Callable[[Load], None] | None = None,
 ) -> list[Load]:
-    """Load every run in ``files``, and return the loads in the order in which they were settled.
+    """Load every pending file, and return the loads in the order in which they were settled.
 
-    A load that committed earlier is never applied again and is left out of the result, so a
-    stopped job is resumed by calling this once more. ``before_each`` is called just before each
-    load is settled; if it raises, the job stops there.
+    A table never takes the same file twice, and a load that has nothing left to do is left out of
+    the result. So call this again to resume a stopped job, or after files were added or replaced.
+    ``FILE_REPORT`` tells what each file offered and broke. ``before_each`` is called just before
+    each load is settled; if it raises, the job stops there.
 
-    Set ``collected`` for files from ``StagingArea.files``. Their keys hold no null, so a run that
-    has grown is safe to load again. They come sorted, and are named after tracked tickers. However
-    one is spelled, it neither sends its file to another table, as "balance" would, nor is too long.
+    Set ``collected`` for files from ``StagingArea.files``. Their keys hold no null, so they are
+    safe to load again, and they are named after tracked tickers. However one is spelled, it
+    neither sends its file to another table, as "balance" would, nor is too long.
     """
-    done = {table: set() for table in tables} if collected else committed_runs(store, tables)
-    offered = pending_offers(store, files, done, collected=collected).drop("line")
-    offered = materialize(offered, "offered-rows", partition_by="table_name")
-    loads = tally_loads(store, offered, done)
-    _fail_invalid(loads)
-    settle(store, loads, write_new_rows(store, offered, loads, tables), before_each)
+    for table in (COMPANIES, *tables):
+        store[table].require()
+    with Scratch(store.spark) as scratch:
+        offered = pending_offers(store, files, tables, scratch, collected=collected)
+        offered = scratch.materialize(offered.drop("line"), "offered-rows")
+        loads = tally_loads(store, offered, tables)
+        _fail_invalid(loads)
+        loads = unsettled(store, loads, tables)
+        winners = winning_offers(store, offered, loads, tables, scratch)
+        settle(store, loads, write_new_rows(store, winners, tables), before_each)
     return loads
 
 
-def pending_offers(
-    store: Store, files: StagedFiles, done: RunsByTable, *, collected: bool = False
-) -> DataFrame:
-    """The rows offered to loads that are not ``done``, with an ``offer_no`` that rises in order."""
-    tables = list(done)
-    for table in (COMPANIES, *tables):
-        store[table].require()
-    is_unfinished = f"NOT {in_runs(set.intersection(*done.values()))}"
-    if isinstance(files, DataFrame):
-        unfinished, is_sorted = files.where(is_unfinished), collected
-    else:
-        folder = StagingFolder(store.spark, files) if isinstance(files, str) else files
-        unfinished, is_sorted = folder.files(is_unfinished), True
-
-    is_pending = " OR ".join(
-        f"(table_name = {literal(table.name)} AND NOT {in_runs(done[table])})" for table in tables
-    )
-    takes = staged.names_dataset if collected else staged.matches_pattern
-    # Files that no pending load takes stay, emptied, to announce their run.
-    pending = staged.route_files(unfinished, tables, takes=takes, keep_unrouted=True).selectExpr(
-        *staged.FILE_COLUMNS,
-        f"IF({is_pending}, table_name, '{staged.UNROUTED}') AS table_name",
-        f"IF({is_pending}, body, '') AS body",
-    )
-    in_order = pending if is_sorted else pending.orderBy(*staged.FILE_ORDER)
-    offered = staged.offered_rows(in_order, keep_empty_files=True)
-    if collected:
-        ticker = f"{exact_ticker('ticker')} AS ticker"
-        offered = offered.selectExpr("* EXCEPT (ticker, too_long)", ticker, "false AS too_long")
-    numbered = offered.selectExpr("*", "monotonically_increasing_id() AS offer_no")
-    return numbered.drop(*(f"text_{slot}" for slot in staged.SLOTS))
+def load_metrics(store: Store, files: StagedFiles) -> list[Load]:
+    """Load files of the sector's own metrics, once their stored revenue can hold cents."""
+    store[OPERATING_METRICS].require()
+    migrate_money_columns(store, [OPERATING_METRICS])
+    return load_runs(store, files, [OPERATING_METRICS])
 
 
-def tally_loads(store: Store, offered: DataFrame, done: RunsByTable) -> list[Load]:
-    """Report on each file, and list the pending loads in the order in which they are settled."""
+def tally_loads(store: Store, offered: DataFrame, tables: Sequence[LoadedTable]) -> list[Load]:
+    """Report on each file, and list each run's loads in the order in which they are settled."""
+    attempt = store[FILE_REPORT].progress.get("attempts", 0) + 1
     totals = (
-        _report_files(store, offered)
+        store[FILE_REPORT]
+        .append(_file_findings(store, offered, attempt), {"attempts": attempt})
         .groupBy("run_date", "table_name")
         .agg(
             *named(
@@ -145,44 +112,64 @@ def tally_loads(store: Store, offered: DataFrame, done: RunsByTable) -> list[Loa
                 offered_rows="sum(offered_rows)",
                 invalid_rows="sum(invalid_rows)",
                 first_invalid_file="min(file_name) FILTER (WHERE invalid_rows > 0)",
-                # Five rules make at most 32 different lists.
+                # Six rules make at most 64 different lists.
                 broken_rules="sort_array(array_distinct(flatten(collect_set(broken_rules))))",
                 first_date="min(first_date)",
                 last_date="max(last_date)",
             )
         )
     )
-    found = {(row.run_date, row.table_name): Load(**row.asDict()) for row in totals.collect()}
-    if not found:
-        log.warning("There is no new run. Files that join a loaded run need a later run date.")
+    found = {row[:2]: Load(attempt=attempt, **row.asDict()) for row in totals.collect()}
     return [
-        found.get((run_date, table.name)) or Load(run_date, table.name)
+        found.get((run_date, table.name)) or Load(run_date, table.name, attempt)
         for run_date in sorted({run_date for run_date, _ in found})
-        for table in done
-        if run_date not in done[table]
+        for table in tables
     ]
 
 
-def write_new_rows(
+def unsettled(store: Store, loads: Sequence[Load], tables: Sequence[LoadedTable]) -> list[Load]:
+    """The loads but for those that would only commit their run once more, without any file."""
+    done = {(run_date, table_name) for run_date, table_name, _ in committed_loads(store, tables)}
+    return [
+        load
+        for load in loads
+        if load.file_count
+        or load.status != COMMITTED
+        or (load.run_date, load.table_name) not in done
+    ]
+
+
+def winning_offers(
     store: Store,
     offered: DataFrame,
     loads: Sequence[Load],
-    tables: Sequence[LoadedTable] = LOADED_TABLES,
-) -> dict[str, NewRows]:
-    """Write what the accepted loads add to each table, where readers don't see it yet."""
+    tables: Sequence[LoadedTable],
+    scratch: Scratch,
+) -> DataFrame:
+    """The offers that the accepted loads add, with an ``offer_no`` that counts them by table."""
     accepted = [load for load in loads if load.status == COMMITTED and load.first_date]
+    is_accepted = one_of(["run_date", "table_name"], ((a.run_date, a.table_name) for a in accepted))
+    rows = offered.where(f"row_no IS NOT NULL AND {is_accepted}").select(
+        *OFFER_ORDER, *staged.OFFER_KEY, *staged.OFFER_VALUES
+    )
+    if not accepted:
+        return rows.selectExpr("*", "0L AS offer_no")
 
-    def write(table: LoadedTable) -> NewRows:
-        own_loads = [load for load in accepted if load.table_name == table.name]
-        return _write_table(store, table, offered, own_loads) if own_loads else NewRows(table)
+    def rivals(table: LoadedTable) -> DataFrame:
+        own = [load for load in accepted if load.table_name == table.name]
+        first_date = min((load.first_date for load in own), default=None)
+        last_date = max((load.last_date for load in own), default=None)
+        stored = rows_dated(store[table].read(), table, first_date, last_date)
+        return stored.selectExpr(*staged.offer_key_of(table))
 
-    return {rows.table.name: rows for rows in concurrently(store.spark, write, tables)}
+    new_rows = unseen_rows(rows, union_all(map(rivals, tables)), staged.OFFER_KEY, *OFFER_ORDER)
+    return numbered(new_rows.orderBy("table_name", *OFFER_ORDER), "offer_no", scratch)
 
 
 def settle(
     store: Store,
     loads: Sequence[Load],
-    written: dict[str, NewRows],
+    written: Mapping[str, NewRows],
     before_each: Callable[[Load], None] | None = None,
 ) -> None:
     """Commit the accepted loads one by one, and log why the others add nothing."""
@@ -197,20 +184,18 @@ def settle(
             log.warning("%s: %s, %s.", subject, load.status, load.reason)
 
 
-def _report_files(store: Store, offered: DataFrame) -> DataFrame:
-    """Append this attempt's findings per file to the report, and return them as written."""
-    file = (*staged.FILE_COLUMNS, "table_name")
+def _file_findings(store: Store, offered: DataFrame, attempt: int) -> DataFrame:
+    file = (*staged.FILE_COLUMNS, "table_name", "digest")
     # A file rarely names more than one ticker, so the company table meets one row per file.
     per_ticker = offered.groupBy(*file, "ticker", *staged.ROW_RULES).agg(
         *named(row_count="count(row_no)", first_date="min(row_date)", last_date="max(row_date)")
     )
-    report = store[FILE_REPORT]
-    return report.append(
+    return (
         staged.check_tickers(per_ticker, store[COMPANIES].read())
         .groupBy(*file)
         .agg(
             *named(
-                attempt=str(report.version + 1),
+                attempt=str(attempt),
                 offered_rows="sum(row_count)",
                 invalid_rows=f"sum(IF({staged.IS_INVALID}, row_count, 0))",
                 broken_rules=staged.broken_rules("bool_or({})"),
@@ -231,36 +216,10 @@ def _fail_invalid(loads: Sequence[Load]) -> None:
             failed_runs.add(load.run_date)
 
 
-def _write_table(
-    store: Store, table: LoadedTable, offered: DataFrame, loads: Sequence[Load]
-) -> NewRows:
-    rows = offered.where(
-        f"table_name = {literal(table.name)} AND row_no IS NOT NULL "
-        f"AND {in_runs(load.run_date for load in loads)}"
-    ).selectExpr("offer_no", "run_date", *staged.table_columns(table))
-
-    first_date = min(load.first_date for load in loads)
-    last_date = max(load.last_date for load in loads)
-    rivals = rows_dated(store[table].read(), table, first_date, last_date)
-    ids = NewIds(store[table])
-    numbered = unseen_rows(rows, rivals, table.key, "offer_no").selectExpr(
-        f"{ids.expression('offer_no')} AS id",
-        *table.key,
-        *table.value_columns,
-        "run_date AS loaded_run",
-        "run_date",
-    )
-    folder = store[table].write(numbered, partition_by=["run_date"])
-
-    counts = store.spark.read.schema(numbered.schema).parquet(folder).groupBy("run_date").count()
-    return NewRows(table, ids, folder, dict(counts.collect()))
-
-
 def _commit(store: Store, load: Load, new_rows: NewRows) -> None:
     load.added_rows = new_rows.counts.get(load.run_date, 0)
-    folders, progress = [], run_entry(load.run_date, load.added_rows)
+    folders, progress = [], load_entry(load.run_date, load.attempt, load.added_rows)
     if load.added_rows:
-        folders.append(f"{new_rows.folder}/run_date={load.run_date}")
-        progress |= new_rows.ids.progress
-    columns = {**new_rows.table.columns, "loaded_run": "date"}
-    store[new_rows.table].commit(folders, columns, progress)
+        folders.append(new_rows.folder_of(load.run_date))
+        progress |= new_rows.progress
+    store[new_rows.table].commit(folders, new_rows.columns, progress)

@@ -2,26 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from tickerloom.functions.sql import literals, none_null
-from tickerloom.jobs.load import (
-    Load,
-    NewRows,
-    StagedFiles,
-    pending_offers,
-    settle,
-    tally_loads,
-    write_new_rows,
-)
-from tickerloom.jobs.runs import committed_runs
-from tickerloom.operators.keyed import union_all
+from tickerloom.functions.sql import none_null
+from tickerloom.jobs.inserts import write_new_rows
+from tickerloom.jobs.load import settle, tally_loads, unsettled, winning_offers
+from tickerloom.jobs.offers import StagedFiles, pending_offers
 from tickerloom.plans import staged
 from tickerloom.plans.staged import IS_INVALID, OFFER_KEY
-from tickerloom.schema import COMPANIES, LOADED_TABLES
-from tickerloom.session import materialize
+from tickerloom.schema import COMPANIES, LOADED_TABLES, LoadedTable
+from tickerloom.session import Scratch, materialize
 from tickerloom.sources.store import Store
 
 # The invalid rows, with their file, row number, original text and broken rules.
@@ -30,57 +22,53 @@ QUARANTINE = "quarantined_rows"
 _ROW = ("file_id", "table_name", "row_no")
 
 
-def load_with_quarantine(store: Store, files: StagedFiles) -> DataFrame:
+def load_with_quarantine(
+    store: Store, files: StagedFiles, tables: Sequence[LoadedTable] = LOADED_TABLES
+) -> DataFrame:
     """Load all valid rows of ``files``, and append the others to ``QUARANTINE``.
 
     Returns each offered row's ``outcome``: quarantined, already_stored, duplicate or inserted.
-    Runs that a table has committed before, by either kind of load, are not offered to it again.
+    Files that a table has committed before, by either kind of load, are not offered to it again.
     """
-    done = committed_runs(store, LOADED_TABLES)
-    checked = staged.check_tickers(pending_offers(store, files, done), store[COMPANIES].read())
-    offered = materialize(
-        checked.selectExpr("* EXCEPT (line)", f"IF({IS_INVALID}, line, NULL) AS line"),
-        "offered-rows",
-        partition_by="table_name",
-    )
-    loads = tally_loads(store, offered, done)
-    written = write_new_rows(store, offered.where(f"NOT {IS_INVALID}"), loads)
-    # The quarantine commits first: once a table has, its rows are never looked at again.
-    _quarantine(store, offered, loads)
-    settle(store, loads, written)
-    return _outcomes(store, offered, written.values())
+    for table in (COMPANIES, *tables):
+        store[table].require()
+    with Scratch(store.spark) as scratch:
+        parsed = scratch.materialize(pending_offers(store, files, tables, scratch), "offered-rows")
+        unknown = staged.unknown_tickers(parsed, store[COMPANIES].read())
+        offered = staged.flag_tickers(parsed, scratch.materialize(unknown, "unknown-tickers"))
+        loads = unsettled(store, tally_loads(store, parsed, tables), tables)
+        winners = winning_offers(store, offered.where(f"NOT {IS_INVALID}"), loads, tables, scratch)
+        written = write_new_rows(store, winners, tables)
+        # The quarantine commits first: once a table has, its files are never looked at again.
+        _quarantine(store, offered)
+        settle(store, loads, written)
+        return materialize(_outcomes(offered, winners), "row-outcomes")
 
 
-def _quarantine(store: Store, offered: DataFrame, loads: Sequence[Load]) -> None:
-    """Append the invalid rows of the loads, except those that a stopped attempt has appended."""
-    quarantine = store[QUARANTINE]
-    entries = {f"{load.table_name} {load.run_date}" for load in loads} - quarantine.progress.keys()
-    is_new = f"concat_ws(' ', table_name, run_date) IN ({literals(sorted(entries))})"
-    rows = offered.where(IS_INVALID).where(is_new if entries else "false")
+def _quarantine(store: Store, offered: DataFrame) -> None:
+    """Append the invalid rows, except those that a stopped attempt has appended."""
     findings = ("table_name", "row_no", "line", f"{staged.broken_rules()} AS broken_rules")
-    quarantine.append(rows.selectExpr(*staged.FILE_COLUMNS, *findings), dict.fromkeys(entries, 1))
+    rows = offered.where(IS_INVALID).selectExpr(*staged.FILE_COLUMNS, *findings, "digest")
+    quarantine = store[QUARANTINE]
+    quarantine.create(dict(rows.dtypes))
+    quarantine.append(rows.join(quarantine.read(), ["digest", "table_name", "row_no"], "left_anti"))
 
 
-def _outcomes(store: Store, offered: DataFrame, written: Iterable[NewRows]) -> DataFrame:
-    """Trace the inserted rows back to their offers by id. A valid key without one was stored."""
+def _outcomes(offered: DataFrame, winners: DataFrame) -> DataFrame:
+    """A valid key without a winning offer was stored already."""
     competes = f"NOT {IS_INVALID} AND {none_null(OFFER_KEY)}"
-    winners = offered.limit(0).selectExpr(*OFFER_KEY, "offer_no AS winner")
-    for table, ids in ((rows.table, rows.ids) for rows in written if rows.ids):
-        inserted = store[table].read().where(f"id >= {ids.first}")
-        winners = winners.unionByName(
-            inserted.selectExpr(*staged.offer_key_of(table), f"id - {ids.first} AS winner")
-        )
+    offer = "struct(file_id, row_no)"
     contested = (
         offered.where(competes)
-        .join(winners, list(OFFER_KEY), "left")
+        .join(winners.selectExpr(*OFFER_KEY, f"{offer} AS winner"), list(OFFER_KEY), "left")
         .selectExpr(
             *_ROW,
-            """CASE WHEN winner IS NULL THEN 'already_stored'
-                    WHEN winner = offer_no THEN 'inserted'
-                    ELSE 'duplicate' END AS outcome""",
+            f"""CASE WHEN winner IS NULL THEN 'already_stored'
+                     WHEN winner = {offer} THEN 'inserted'
+                     ELSE 'duplicate' END AS outcome""",
         )
     )
     uncontested = offered.where(f"row_no IS NOT NULL AND NOT ({competes})").selectExpr(
         *_ROW, f"IF({IS_INVALID}, 'quarantined', 'inserted') AS outcome"
     )
-    return union_all([contested, uncontested])
+    return contested.unionByName(uncontested)

@@ -8,9 +8,11 @@ from tickerloom.functions.numbers import as_money, growth_percent
 from tickerloom.functions.sql import literal, literals, named, none_null
 from tickerloom.jobs.inserts import NewIds
 from tickerloom.operators.keyed import first_per_key, union_all
+from tickerloom.operators.ordered import numbered
 from tickerloom.plans import feeds, reports
 from tickerloom.schema import COMPANIES, INCOME, PERIOD_KEY, PERIOD_TYPES, LoadedTable
-from tickerloom.sources.keyed_table import KeyedTable
+from tickerloom.session import Scratch, materialize
+from tickerloom.sources.partitioned import PartitionedTable
 from tickerloom.sources.store import Store
 
 GROWTH_REPORT = "growth_report"
@@ -38,58 +40,51 @@ def upsert_restatements(
 
     target = store[table]
     version, stored, columns = target.version, target.read(), target.columns
+    ids = NewIds(target)
     changed = " OR ".join(f"coalesce(new_{m}, {m}) IS DISTINCT FROM {m}" for m in measures)
-    matched = (
-        stored.where(none_null(PERIOD_KEY))
-        .join(vendor, list(PERIOD_KEY), "full")
-        .selectExpr(
+    # Rows whose key holds a null match nothing, and could crowd one partition of a join.
+    keyed, unkeyed = (stored.where(f"{test} {none_null(PERIOD_KEY)}") for test in ("", "NOT"))
+    with Scratch(store.spark) as scratch:
+        vendor = scratch.materialize(vendor, "newest-figures")
+        matched = keyed.join(vendor, list(PERIOD_KEY), "left").selectExpr(
             *(f"coalesce(new_{c}, {c}) AS {c}" if c in measures else c for c in columns),
-            f"""CASE WHEN id IS NULL THEN 'inserted'
-                     WHEN {changed} THEN 'updated'
-                     ELSE 'unchanged' END AS outcome""",
+            f"IF({changed}, 'updated', 'unchanged') AS outcome",
         )
-    )
-    # Rows whose key holds a null match nothing, and could crowd one partition of the join.
-    unmatched = stored.where(f"NOT {none_null(PERIOD_KEY)}").selectExpr(
-        "*", "'unchanged' AS outcome"
-    )
-    ids = NewIds(target)
-    merged = matched.unionByName(unmatched).selectExpr(
-        f"coalesce(id, {ids.expression()}) AS id", "* EXCEPT (id)"
-    )
-
-    # The outcome is in the files but not among the table's columns.
-    target.commit([target.write(merged)], columns, ids.progress, replacing=version)
+        unseen = numbered(vendor.join(keyed, list(PERIOD_KEY), "left_anti"), "number", scratch)
+        inserted = unseen.selectExpr(
+            f"{ids.expression('number')} AS id",
+            *PERIOD_KEY,
+            *(f"new_{m} AS {m}" for m in measures),
+            "'inserted' AS outcome",
+        )
+        merged = union_all([matched, inserted, unkeyed.selectExpr("*", "'unchanged' AS outcome")])
+        # The outcome is in the files but not among the table's columns.
+        target.commit([target.write(merged)], columns, ids.progress, replacing=version)
     return target.read(outcome="string").selectExpr(*PERIOD_KEY, *measures, "outcome")
 
 
-def growth_report(store: Store) -> KeyedTable:
-    """The persistent report of annual revenue growth, one row per ticker and period."""
-    return KeyedTable(store[GROWTH_REPORT], key=("ticker", "period_date"))
-
-
 def build_growth_report(store: Store) -> None:
-    """Compute the whole report from the stored income statements."""
+    """Compute ``GROWTH_REPORT``, one row per ticker and annual period, from the income table."""
     income = store[INCOME].read().where("ticker IS NOT NULL")
-    growth_report(store).reset(reports.revenue_trends(income))
+    _growth_report(store).replace(reports.revenue_trends(income))
 
 
 def refresh_growth_report(store: Store, statement_feed: DataFrame) -> DataFrame:
     """Add the feed's unseen annual periods to the report, and return the rows that changed.
 
-    A late period also changes the row that follows it. Only the tickers in the feed are read
-    and recomputed, and only the changed rows are written.
+    A late period also changes the row that follows it. Only the tickers in the feed are
+    recomputed, and only the partitions with a changed row are written.
     """
-    report = growth_report(store)
+    report = _growth_report(store)
     offered = _first_annual_revenues(statement_feed).join(
         store[COMPANIES].read(), "ticker", "left_semi"
     )
-    known = report.read(matching=offered.selectExpr("ticker")).selectExpr(
+    known = report.table.read().join(offered, "ticker", "left_semi").selectExpr(
         "ticker", "period_date", "revenue", "prev_revenue AS old_prev_revenue", "false AS is_new"
     )
     # Both sides have one row per ticker and date, so a single shuffle by ticker serves all steps.
     periods = union_all([known, offered.selectExpr("*", "true AS is_new")]).repartition("ticker")
-    changes = (
+    changes = materialize(
         first_per_key(periods, ["ticker", "period_date"], ["is_new"])
         .selectExpr(
             "*", "lag(revenue) OVER (PARTITION BY ticker ORDER BY period_date) AS prev_revenue"
@@ -102,9 +97,15 @@ def refresh_growth_report(store: Store, statement_feed: DataFrame) -> DataFrame:
             "prev_revenue",
             f"{growth_percent('revenue', 'prev_revenue')} AS yoy_growth_pct",
             "IF(is_new, 'inserted', 'updated') AS change_type",
-        )
+        ),
+        "growth-changes",
     )
-    return report.upsert(changes, unlisted=["change_type"])
+    report.merge(changes.drop("change_type"), report.partitions_of(changes))
+    return changes
+
+
+def _growth_report(store: Store) -> PartitionedTable:
+    return PartitionedTable(store[GROWTH_REPORT], key=("ticker", "period_date"))
 
 
 def _first_annual_revenues(statement_feed: DataFrame) -> DataFrame:

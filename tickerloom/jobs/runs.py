@@ -1,37 +1,70 @@
-"""Which runs a table has taken in. It records each run in the same commit as the run's rows."""
+"""Which runs and files a table has taken in.
+
+Every attempt to load lists its files in a report. A table records the attempt in the same commit as
+the run's rows, and only then do the files of that attempt count as loaded.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Iterable
 from datetime import date
 
+from pyspark.sql import DataFrame
+
 from tickerloom.functions.dates import date_literal
-from tickerloom.schema import LoadedTable
+from tickerloom.functions.sql import literals
+from tickerloom.schema import FILE_REPORT, LoadedTable
 from tickerloom.sources.store import Store
 
-RunsByTable = dict[LoadedTable, set[date]]
+_LOADED, _WITHDRAWN = "load", "withdrawal"
+
+
+def load_entry(run_date: date, attempt: int, added_rows: int) -> dict[str, int]:
+    """The progress entry that marks an attempt's files of a run as loaded into a table."""
+    return {f"{_LOADED} {run_date} {attempt}": added_rows}
+
+
+def withdrawal_entry(run_date: date) -> dict[str, int]:
+    """The progress entry that closes a table to a run."""
+    return {f"{_WITHDRAWN} {run_date}": 1}
 
-_RUN_PREFIX = "run "
+
+def committed_loads(store: Store, tables: Iterable[LoadedTable]) -> list[tuple[date, str, int]]:
+    """The run, table name and attempt of every load that has committed."""
+    return [
+        (date.fromisoformat(run_date), table.name, int(attempt))
+        for table in tables
+        for run_date, attempt in _entries(store, table, _LOADED)
+    ]
 
 
-def committed_runs(store: Store, tables: Iterable[LoadedTable]) -> RunsByTable:
-    """For each table, the runs whose load has committed."""
+def withdrawn_runs(store: Store, tables: Iterable[LoadedTable]) -> set[date]:
+    """The runs that were taken back out of any of the tables."""
     return {
-        table: {
-            date.fromisoformat(entry.removeprefix(_RUN_PREFIX))
-            for entry in store[table].progress
-            if entry.startswith(_RUN_PREFIX)
-        }
+        date.fromisoformat(run_date)
         for table in tables
+        for (run_date,) in _entries(store, table, _WITHDRAWN)
     }
 
 
-def run_entry(run_date: date, added_rows: int) -> dict[str, int]:
-    """The progress entry that marks a run as loaded into a table."""
-    return {f"{_RUN_PREFIX}{run_date}": added_rows}
+def loaded_files(store: Store, tables: Iterable[LoadedTable]) -> DataFrame:
+    """The ``digest`` of each file that a table has committed, and the ``loaded_run`` that did."""
+    is_committed = one_of(["run_date", "table_name", "attempt"], committed_loads(store, tables))
+    report = store[FILE_REPORT].read().where(is_committed)
+    return report.selectExpr("table_name", "digest", "run_date AS loaded_run")
 
 
 def in_runs(runs: Iterable[date]) -> str:
     """True for rows whose ``run_date`` is one of these."""
     days = ", ".join(map(date_literal, sorted(runs)))
     return f"run_date IN ({days})" if days else "false"
+
+
+def one_of(columns: Iterable[str], combinations: Iterable[Iterable[object]]) -> str:
+    """True for rows whose dates, table names or numbers in these columns are listed together."""
+    listed = literals(" ".join(map(str, values)) for values in combinations)
+    return f"concat_ws(' ', {', '.join(columns)}) IN ({listed})" if listed else "false"
+
+
+def _entries(store: Store, table: LoadedTable, kind: str) -> list[list[str]]:
+    return [words[1:] for words in map(str.split, store[table].progress) if words[0] == kind]

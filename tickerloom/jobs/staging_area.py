@@ -2,20 +2,20 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
-from tickerloom.functions.csv_text import cell_at, position_of
-from tickerloom.functions.sql import literal, named
+from tickerloom.functions.csv_text import cell_at, from_cell
+from tickerloom.functions.sql import literal, literals, named
 from tickerloom.plans import staged
-from tickerloom.plans.csv_files import RESPONSE, exact_ticker, file_name
+from tickerloom.plans.csv_files import LAYOUTS, RESPONSE
 from tickerloom.plans.feeds import RESPONSE_ORDER
-from tickerloom.schema import PERIOD_KEY, PRICE_COLUMNS, PRICES, LoadedTable
-from tickerloom.sources.keyed_table import KeyedTable
-from tickerloom.sources.staging import StagingFolder
-from tickerloom.sources.store import Store
+from tickerloom.schema import PRICE_COLUMNS, PRICES, LoadedTable
+from tickerloom.sources.staging import DATASET, ITEMS, StagingFolder
 
-# One response is staged for each of these.
-DATASET = ("subfolder", "ticker", "dataset")
+_IS_ITEM = f"layout = {literal(ITEMS)}"
 
 
 class StagingArea:
@@ -25,24 +25,19 @@ class StagingArea:
         self.spark = spark
         self.path = path.rstrip("/")
         self.folder = StagingFolder(spark, self.path)
-        records = Store(spark, f"{self.path}/_log")
-        self.response_log = records["responses"]
-        self.file_log = KeyedTable(records["files"], key=("subfolder", "file_name"))
-
-    def files(self, condition: str = "true") -> DataFrame:
-        """The staged files that meet a condition, with their content, sorted by run and name."""
-        return self.folder.read(self.entries().where(condition))
+        self.response_log = self.folder.log["responses"]
 
-    def entries(self) -> DataFrame:
-        """The log's entry for each file, or part of one, that holds rows."""
-        return self.file_log.read().where("size > 0")
+    def files(self, runs: Iterable[date] | None = None) -> DataFrame:
+        """The files that loads take, with their content: all, or those in some runs' subfolders."""
+        wanted = "true" if runs is None else f"subfolder IN ({literals(map(str, runs))})"
+        return self.folder.read(self.folder.collected().where(f"NOT {_IS_ITEM} AND {wanted}"))
 
     def listing(self) -> DataFrame:
         """Per staged file: the response it holds, its number of rows and their range of dates."""
-        whole_files = (*DATASET, *RESPONSE_ORDER, *named(file_name=file_name()))
         return (
-            self.entries()
-            .groupBy(*whole_files)
+            self.folder.collected()
+            .where(f"NOT {_IS_ITEM}")
+            .groupBy(*DATASET, *RESPONSE_ORDER, "file_name")
             .agg(
                 *named(
                     data_rows="sum(data_rows)",
@@ -65,28 +60,30 @@ class StagingArea:
 
     def price_rows(self) -> DataFrame:
         """The bars that the staged price files hold, unrounded."""
-        types = {**PRICES.columns, **dict.fromkeys(PRICE_COLUMNS, "double")}
-        cells = {name: cell_at("cells", str(at)) for at, name in enumerate(PRICES.required_labels)}
-        cells["ticker"] = exact_ticker(cells["ticker"])
-        columns = [f"CAST({cell} AS {types[name]}) AS {name}" for name, cell in cells.items()]
-        return self._rows_of(PRICES).selectExpr("run_date", *columns)
+        types = {"date": "date", **dict.fromkeys(PRICE_COLUMNS, "double"), "volume": "bigint"}
+        cells = {name: f"{kind}({_cell(PRICES.kind, name)})" for name, kind in types.items()}
+        return self._rows_of(PRICES).select("run_date", "ticker", *named(**cells))
 
     def statement_rows(self, table: LoadedTable) -> DataFrame:
         """The periods that one kind's staged files hold, with the table's measures unrounded."""
-
-        def cell(label: str) -> str:
-            return cell_at("cells", position_of("header", literal(label)))
-
-        line_items = f"slice(cells, {len(PERIOD_KEY) + 1}, size(cells))"
-        return self._rows_of(table).selectExpr(
-            "run_date",
-            f"{exact_ticker(cell('ticker'))} AS ticker",
-            f"{cell('period_type')} AS period_type",
-            f"date({cell('period_date')}) AS period_date",
-            f"bigint(size(array_remove({line_items}, ''))) AS filled_items",
-            *(f"double({cell(label)}) AS {measure}" for measure, label in table.labels.items()),
+        period = named(
+            period_type=_cell(table.kind, "period_type"),
+            period_date=f"date({_cell(table.kind, 'period_date')})",
         )
+        measures = {
+            measure: f"max(double(IF({_IS_ITEM}, NULL, {_cell(table.kind, label)})))"
+            for measure, label in table.labels.items()
+        }
+        filled = f"count_if({_IS_ITEM} AND {_cell(ITEMS, 'amount')} IS NOT NULL)"
+        periods = self._rows_of(table).groupBy("run_date", "ticker", *period)
+        return periods.agg(*named(filled_items=filled, **measures))
 
     def _rows_of(self, table: LoadedTable) -> DataFrame:
-        own_files = self.files(staged.names_dataset(table))
-        return staged.data_rows(staged.with_header(own_files))
+        entries = self.folder.collected().where(f"dataset IN ({literals(table.datasets)})")
+        files = self.folder.read(entries).select("run_date", "layout", "body")
+        ticker = from_cell(_cell(table.kind, "ticker"))
+        return staged.data_rows(staged.with_header(files)).selectExpr("*", f"{ticker} AS ticker")
+
+
+def _cell(layout: str, label: str) -> str:
+    return cell_at("cells", str(LAYOUTS[layout].index(label)))

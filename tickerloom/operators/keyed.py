@@ -29,25 +29,16 @@ def last_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> D
     return _one_per_key(rows, key, order, "max_by")
 
 
-def first_by_number(rows: DataFrame, key: Sequence[str], number: str) -> DataFrame:
-    """Like :func:`first_per_key`, where rows with the same ``number`` are identical.
-
-    Each column can then be chosen by itself. Columns of fixed width need no sort that way.
-    """
-    firsts = {name: f"min_by({name}, {number})" for name in rows.columns if name not in key}
-    return rows.groupBy(*key).agg(*named(**firsts))
-
-
 def unseen_rows(
-    offered: DataFrame, stored: DataFrame, key: Sequence[str], number: str
+    offered: DataFrame, stored: DataFrame, key: Sequence[str], *order: str
 ) -> DataFrame:
     """The offered rows that a unique constraint on ``key`` lets into the stored table.
 
-    Of a new key, the offer with the lowest ``number`` wins. As in SQL, a key that holds a null
+    Of a new key, the first offer by the ``order`` columns wins. As in SQL, a key that holds a null
     equals no other, so all such rows pass, and without being shuffled.
     """
     keyed = none_null(key)
-    winners = first_by_number(offered.where(keyed), key, number)
+    winners = first_per_key(offered.where(keyed), key, order)
     new_keys = winners.join(stored.selectExpr(*key), list(key), "left_anti")
     return new_keys.unionByName(offered.where(f"NOT {keyed}"))
 

@@ -1,102 +1,82 @@
-"""Turn vendor responses into the names and the text of staged CSV files.
+"""Turn vendor responses into the lines of staged CSV files.
 
-Both kinds of file come as one row each: the ``RESPONSE``, ``file_name``, ``text``, the number of
-``data_rows``, and their ``first_date`` and ``last_date``.
+Every kind of file has a fixed header, so each line stands alone. Lines come sorted by file over
+all partitions, and a response of any size simply spans as many tasks as it needs. Beside its text,
+a ``line`` has the ``RESPONSE``, its ``subfolder``, ``file_name``, ``layout`` and ``date``.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tickerloom.functions.csv_text import to_cell, to_line
 from tickerloom.functions.numbers import shortest_text
-from tickerloom.functions.sql import literals, named
+from tickerloom.functions.sql import choose, literal, named
 from tickerloom.plans import feeds
-from tickerloom.schema import PERIOD_KEY, PRICES
+from tickerloom.schema import PERIOD_KEY, PRICES, STATEMENT_TABLES, LoadedTable
+from tickerloom.sources.staging import ITEMS
 
 RESPONSE = ("ticker", "dataset", *feeds.RESPONSE_ORDER)
 
-# A file holds at most 2^14 bars, which is 65 years of trading days.
-_FILE_ROW_BITS = 14
-MAX_FILE_ROWS = 2**_FILE_ROW_BITS
-
-_AFTER_TICKER = r"(\.part-\d+-\p{XDigit}{16})?_[a-z]+_[a-z]+\.csv\z"
-
+LAYOUTS = {
+    PRICES.kind: PRICES.required_labels,
+    **{table.kind: (*PERIOD_KEY, *table.labels.values()) for table in STATEMENT_TABLES},
+    ITEMS: (*PERIOD_KEY, "line_item", "amount"),
+}
+HEADERS = {layout: ",".join(labels) + "\n" for layout, labels in LAYOUTS.items()}
 
-def file_name(part_tag: str = "NULL") -> str:
-    """The name of the file, or of one part, for a row's ``ticker`` and ``dataset``."""
-    return f"concat(concat_ws('.', ticker, {part_tag}), '_', dataset, '.csv')"
+_FILE_NAME = f"concat(ticker, '_', dataset, IF(layout = '{ITEMS}', '.{ITEMS}', ''), '.csv')"
 
 
-def exact_ticker(cell: str) -> str:
-    """A collected row's ticker. If it is empty or spans lines, only ``file_name`` preserves it."""
-    from_name = f"regexp_replace(file_name, r'{_AFTER_TICKER}', '')"
-    return rf"IF(contains({cell}, '\\') IS FALSE, {cell}, {from_name})"
+def price_lines(bars: DataFrame) -> DataFrame:
+    """Each response's distinct bars in landing order, so that the first one of a day loads."""
+    cells = [to_cell("ticker"), *(f"string({name})" for name in PRICES.required_labels[1:])]
+    in_order = bars.orderBy("subfolder", "ticker", "bar_id")
+    return _as_lines(in_order.withColumn("layout", F.lit(PRICES.kind)), _array(cells))
 
 
-def price_files(bars: DataFrame) -> DataFrame:
-    """Per response, or part of one, its bars in landing order, so that the first one loads.
+def statement_lines(lines: DataFrame, tables: Sequence[LoadedTable], subfolder: str) -> DataFrame:
+    """Two files per response, both with the newest period first.
 
-    A response is cut where its bars have ``in_parts`` set. The parts' names hold their
-    ``collection_no``, so that they never collide with earlier ones, and sort in landing order.
+    One is the transposed matrix, with a row per period and a column per measure. The other keeps
+    every line item, with a row per period and label.
     """
-    cells = ", ".join([to_cell("ticker"), *(f"string({c})" for c in PRICES.required_labels[1:])])
-    # Shifted to be positive, so that the hexadecimal digits sort as the ids do.
-    block = f"hex(shiftright(bar_id, {_FILE_ROW_BITS}) + {2 ** (63 - _FILE_ROW_BITS)})"
-    part_tag = f"IF(in_parts, concat_ws('-', 'part', collection_no, lpad({block}, 16, '0')), NULL)"
-    header = to_line(f"array({literals(PRICES.required_labels)})")
-    return (
-        bars.groupBy(*RESPONSE, *named(part_tag=part_tag))
-        .agg(
-            *named(
-                bars=f"collect_set(struct(bar_id, {to_line(f'array({cells})')} AS line))",
-                first_date="min(date)",
-                last_date="max(date)",
-            )
-        )
+    response = (*feeds.STATEMENT_RESPONSE, "period_date")
+    figures = feeds.figures(feeds.lines(lines)).withColumn("amount", F.expr("nanvl(amount, NULL)"))
+    measures = {
+        table.kind: _array([f"max(IF(measure = '{name}', amount, NULL))" for name in table.labels])
+        for table in tables
+    }
+    periods = figures.groupBy(*response).agg(*named(amounts=choose("kind", measures)))
+    items = figures.where("label IS NOT NULL").selectExpr(
+        *response, "array(amount) AS amounts", "label"
+    )
+    in_order = (
+        periods.unionByName(items, allowMissingColumns=True)
+        .selectExpr("*", f"{subfolder} AS subfolder", "label IS NOT NULL AS is_item")
+        .orderBy("subfolder", *feeds.STATEMENT, "is_item", F.desc("period_date"), "label")
         .selectExpr(
-            *RESPONSE,
-            f"{file_name('part_tag')} AS file_name",
-            f"concat({header}, array_join(sort_array(bars).line, '')) AS text",
-            "size(bars) AS data_rows",
-            "first_date",
-            "last_date",
+            "*",
+            f"{feeds.STATEMENT_DATASET} AS dataset",
+            f"IF(is_item, {literal(ITEMS)}, kind) AS layout",
+            "period_date AS date",
         )
     )
+    cells = f"""concat(
+        array({to_cell("ticker")}, string(date), period_type),
+        IF(is_item, array({to_cell("label")}), array()),
+        transform(amounts, amount -> {shortest_text("amount")}))"""
+    return _as_lines(in_order, cells)
 
 
-def statement_files(lines: DataFrame) -> DataFrame:
-    """Per response the transposed matrix: a column per line item and a row per period.
-
-    Repeats and copies are gone before anything is listed, so a list holds only the distinct
-    labels or periods of one matrix. The key columns come first, where no label can shadow them.
-    """
-    matrix = (*RESPONSE, "period_type")
-    cell = shortest_text("nanvl(amount, NULL)")
-    matrices = (
-        feeds.figures(feeds.lines(lines))
-        .selectExpr("*", f"{feeds.STATEMENT_DATASET} AS dataset", f"{cell} AS cell")
-        .repartition(*RESPONSE)
-        .groupBy(*matrix, "label")
-        .agg(*named(by_period="map_from_entries(collect_list(struct(period_date, cell)))"))
-        .groupBy(*matrix)
-        .agg(
-            *named(
-                periods="sort_array(array_distinct(flatten(collect_list(map_keys(by_period)))))",
-                items="collect_list(struct(label, by_period)) FILTER (WHERE label IS NOT NULL)",
-            )
-        )
-    )
-    by_label = "array_sort(items, (a, b) -> IF(a.label < b.label, -1, 1))"
-    header = f"concat(array({literals(PERIOD_KEY)}), transform(items, i -> {to_cell('i.label')}))"
-    row = f"""concat(array({to_cell("ticker")}, string(day), period_type),
-                     transform(items, i -> try_element_at(i.by_period, day)))"""
-    rows = f"array_join(transform(reverse(periods), day -> {to_line(row)}), '')"
-    return matrices.selectExpr(*matrix, "periods", f"{by_label} AS items").selectExpr(
-        *RESPONSE,
-        f"{file_name()} AS file_name",
-        f"concat({to_line(header)}, {rows}) AS text",
-        "size(periods) AS data_rows",
-        "array_min(periods) AS first_date",
-        "array_max(periods) AS last_date",
+def _as_lines(rows: DataFrame, cells: str) -> DataFrame:
+    return rows.select(
+        "subfolder", *RESPONSE, "layout", "date", *named(file_name=_FILE_NAME, line=to_line(cells))
     )
+
+
+def _array(values: Sequence[str]) -> str:
+    return f"array({', '.join(values)})"

@@ -1,7 +1,7 @@
 """Read staged CSV files: route them by name, bind cells by header, type and check the rows.
 
 ``files`` always has one row per file, with ``file_id``, ``run_date``, ``file_name`` and
-``body``. A header is resolved once per file, and nothing here shuffles.
+``body``. A header is resolved once per file, and only the check of tickers shuffles.
 """
 
 from __future__ import annotations
@@ -12,14 +12,13 @@ from pyspark.sql import DataFrame
 
 from tickerloom.functions.csv_text import cell_at, position_of, split_cells, split_lines
 from tickerloom.functions.dates import parse_date
-from tickerloom.functions.numbers import fits_price, parse_bigint, parse_decimal
+from tickerloom.functions.numbers import fits_price, is_number, parse_bigint, parse_decimal
 from tickerloom.functions.sql import choose, literal, literals, names_where
-from tickerloom.schema import LOADED_TABLES, MAX_LENGTH, PRICES, LoadedTable
+from tickerloom.operators.keyed import salted_join
+from tickerloom.schema import LOADED_TABLES, MAX_LENGTH, OPERATING_METRICS, PRICES, LoadedTable
 
 FILE_COLUMNS = ("file_id", "run_date", "file_name")
-# Files offer their rows in this order.
-FILE_ORDER = ("run_date", "file_name")
-# An offered row's key in any of the four tables. Prices have an empty period type.
+# An offered row's key in any table. Prices have an empty period type.
 OFFER_KEY = ("table_name", "ticker", "row_date", "period_type")
 
 IS_CSV = "endswith(file_name, '.csv')"
@@ -27,8 +26,10 @@ UNROUTED = "unrouted"
 
 # An offered row has a numbered slot for each of its table's labels.
 SLOTS = range(max(len(table.labels) for table in LOADED_TABLES))
+OFFER_VALUES = (*(f"amount_{slot}" for slot in SLOTS), "whole_number")
 
 _IS_PRICES = f"table_name = {literal(PRICES.name)}"
+_IS_METRICS = f"table_name = {literal(OPERATING_METRICS.name)}"
 
 
 def _is_lost(text: str, is_usable: str) -> str:
@@ -37,7 +38,11 @@ def _is_lost(text: str, is_usable: str) -> str:
 
 _LOST_NUMBERS = [
     *(_is_lost(f"text_{slot}", fits_price(f"amount_{slot}")) for slot in range(len(PRICES.labels))),
-    _is_lost("volume_text", "volume IS NOT NULL"),
+    _is_lost("count_text", "whole_number IS NOT NULL"),
+]
+_OVERFLOWS = [
+    f"{is_number('text_0')} AND ({fits_price('amount_0')}) IS NOT TRUE",
+    f"{is_number('count_text')} AND try_cast(whole_number AS int) IS NULL",
 ]
 
 # What a row can break by itself. Checking its ticker takes the company table as well.
@@ -45,6 +50,7 @@ ROW_RULES = {
     "bad_date": "row_date IS NULL",
     "bad_number": f"{_IS_PRICES} AND ({' OR '.join(_LOST_NUMBERS)})",
     "missing_column": "NOT has_required_labels",
+    "overflow": f"{_IS_METRICS} AND ({' OR '.join(_OVERFLOWS)})",
     "too_long": (
         f"length(ticker) > {MAX_LENGTH['ticker']} "
         f"OR length(period_type) > {MAX_LENGTH['period_type']}"
@@ -125,24 +131,28 @@ def scan_mixed_csv(files: DataFrame) -> DataFrame:
 
 
 def ticker_cells(files: DataFrame) -> DataFrame:
-    """The ``ticker`` cell and ``run_date`` of every data row in a file that some table takes."""
+    """The ``file_id``, ``run_date`` and ``ticker`` of every row in a file that some table takes."""
     routed = files.where(" OR ".join(map(matches_pattern, LOADED_TABLES)))
-    bound = with_header(routed).selectExpr(
-        "run_date", "data_lines", f"{position_of('header', literal('ticker'))} AS ticker_at"
-    )
-    return data_rows(bound).selectExpr("run_date", f"{cell_at('cells', 'ticker_at')} AS ticker")
+    file, at = ("file_id", "run_date"), position_of("header", literal("ticker"))
+    bound = with_header(routed).selectExpr(*file, "data_lines", f"{at} AS ticker_at")
+    return data_rows(bound).selectExpr(*file, f"{cell_at('cells', 'ticker_at')} AS ticker")
 
 
-def offered_rows(routed_files: DataFrame, *, keep_empty_files: bool = False) -> DataFrame:
+def offered_rows(
+    routed_files: DataFrame,
+    tables: Sequence[LoadedTable] = LOADED_TABLES,
+    *,
+    keep_empty_files: bool = False,
+) -> DataFrame:
     """The typed rows that routed files offer, in one layout for all tables and so in one pass.
 
     Beside the file's columns, ``row_no`` and ``line``, a row has its ``OFFER_KEY``, a flag for
-    each of the ``ROW_RULES``, a ``text_N`` and ``amount_N`` for each of the ``SLOTS``, and for
-    prices a ``volume``. Unusable text becomes null. See :func:`table_columns`.
+    each of the ``ROW_RULES``, a ``text_N`` and ``amount_N`` for each of the ``SLOTS``, and its
+    volume or customers as ``whole_number``. Unusable text becomes null. See :func:`table_columns`.
     """
 
     def per_table(expression: Callable[[LoadedTable], str]) -> str:
-        return choose("table_name", {table.name: expression(table) for table in LOADED_TABLES})
+        return choose("table_name", {table.name: expression(table) for table in tables})
 
     slot_labels = per_table(lambda table: f"array({literals(table.labels.values())})")
     required_labels = per_table(lambda table: f"array({literals(table.required_labels)})")
@@ -150,11 +160,14 @@ def offered_rows(routed_files: DataFrame, *, keep_empty_files: bool = False) ->
         "ticker": literal("ticker"),
         "date_text": per_table(lambda table: literal(table.date_column)),
         "period_text": literal("period_type"),
-        "volume_text": literal("volume"),
+        "count_text": per_table(
+            lambda table: literal(table.count_label) if table.count_label else "string(NULL)"
+        ),
         **{f"text_{slot}": f"get({slot_labels}, {slot})" for slot in SLOTS},
     }
+    file = routed_files.drop("body", "table_name").columns
     bound = with_header(routed_files).selectExpr(
-        *FILE_COLUMNS,
+        *file,
         "table_name",
         "data_lines",
         *(f"{position_of('header', label)} AS {name}_at" for name, label in labels.items()),
@@ -167,36 +180,52 @@ def offered_rows(routed_files: DataFrame, *, keep_empty_files: bool = False) ->
         "*",
         f"{parse_date('date_text')} AS row_date",
         f"IF({_IS_PRICES}, '', period_text) AS period_type",
-        f"{parse_bigint('volume_text')} AS volume",
+        f"{parse_bigint('count_text')} AS whole_number",
         *(f"{parse_decimal(f'text_{slot}')} AS amount_{slot}" for slot in SLOTS),
     )
     return typed.selectExpr(
-        *FILE_COLUMNS,
+        *file,
         "row_no",
         "line",
         *OFFER_KEY,
-        *(f"{column}_{slot}" for column in ("text", "amount") for slot in SLOTS),
-        "volume",
+        *(f"text_{slot}" for slot in SLOTS),
+        *OFFER_VALUES,
         *(f"line IS NOT NULL AND ({test}) IS TRUE AS {rule}" for rule, test in ROW_RULES.items()),
     )
 
 
-def check_tickers(rows: DataFrame, companies: DataFrame) -> DataFrame:
-    """Add the flag ``unknown_ticker``, for rows that name an untracked ticker."""
+def check_tickers(summaries: DataFrame, companies: DataFrame) -> DataFrame:
+    """Add the flag ``unknown_ticker`` to rows of which each file has few per ticker."""
     tracked = companies.selectExpr("ticker", "true AS is_tracked")
-    return rows.join(tracked, "ticker", "left").selectExpr(
-        *rows.columns, "ticker IS NOT NULL AND is_tracked IS NULL AS unknown_ticker"
+    return summaries.join(tracked, "ticker", "left").selectExpr(
+        *summaries.columns, "ticker IS NOT NULL AND is_tracked IS NULL AS unknown_ticker"
     )
 
 
+def unknown_tickers(rows: DataFrame, companies: DataFrame) -> DataFrame:
+    """Each ``file_id`` with the untracked tickers that its rows name."""
+    mentions = rows.where("ticker IS NOT NULL").select("file_id", "ticker").distinct()
+    return salted_join(mentions, companies.select("ticker"), ["ticker"], "file_id", "left_anti")
+
+
+def flag_tickers(rows: DataFrame, unknown: DataFrame) -> DataFrame:
+    """Add the flag ``unknown_ticker`` to single rows, from their :func:`unknown_tickers`.
+
+    Write those out first. They are usually few, and if Spark knows that, no row is shuffled.
+    """
+    flagged = rows.join(unknown.selectExpr("*", "true AS flag"), ["file_id", "ticker"], "left")
+    return flagged.selectExpr(*rows.columns, "flag IS NOT NULL AS unknown_ticker")
+
+
 def table_columns(table: LoadedTable) -> list[str]:
     """The expressions that turn an offered row into the key and values of its table."""
     key = [f"row_date AS {name}" if name == table.date_column else name for name in table.key]
-    amounts = [
-        f"try_cast(amount_{slot} AS {table.columns[name]}) AS {name}"
-        for slot, name in enumerate(table.labels)
-    ]
-    return [*key, *amounts, *(name for name in table.value_columns if name not in table.labels)]
+    slots = {name: f"amount_{slot}" for slot, name in enumerate(table.labels)}
+    values = (
+        f"try_cast({slots.get(name, 'whole_number')} AS {table.columns[name]}) AS {name}"
+        for name in table.value_columns
+    )
+    return [*key, *values]
 
 
 def offer_key_of(table: LoadedTable) -> list[str]:

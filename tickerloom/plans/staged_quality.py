@@ -8,18 +8,20 @@ from pyspark.sql import DataFrame
 
 from tickerloom.functions.csv_text import first_line, split_cells
 from tickerloom.functions.numbers import is_number
-from tickerloom.functions.sql import choose, literals, named
+from tickerloom.functions.sql import choose, literals, named, none_null
 from tickerloom.operators.keyed import union_all
 from tickerloom.plans import staged
 from tickerloom.schema import STATEMENT_TABLES, LoadedTable
+from tickerloom.session import materialize
 
 
 def constraint_violations(files: DataFrame, companies: DataFrame) -> DataFrame:
     """Every staged row that would fail its load, once for each rule it breaks."""
     offered = staged.offered_rows(staged.route_files(files))
+    unknown = staged.unknown_tickers(staged.ticker_cells(files), companies)
     rule = f"explode_outer({staged.broken_rules()}) AS rule"
     return (
-        staged.check_tickers(offered, companies)
+        staged.flag_tickers(offered, materialize(unknown, "unknown-tickers"))
         .selectExpr("file_id", "table_name", "row_no", rule, "ticker")
         .where("rule IS NOT NULL")
     )
@@ -29,12 +31,15 @@ def load_audit(files: DataFrame, stored: Mapping[LoadedTable, DataFrame]) -> Dat
     """Per file and table that takes it: the rows offered, and how many are stored already."""
     routed = staged.route_files(files, list(stored), keep_unrouted=True)
     stored_keys = union_all(
-        rows.selectExpr(*staged.offer_key_of(table), "true AS is_stored")
+        rows.selectExpr(*staged.offer_key_of(table), "0L AS salt", "true AS is_stored")
         for table, rows in stored.items()
     )
+    # Keys that hold a null match nothing, and any number of them could crowd one partition.
+    salt = f"IF({none_null(staged.OFFER_KEY)}, 0, xxhash64(file_id, row_no)) AS salt"
     return (
         staged.offered_rows(routed, keep_empty_files=True)
-        .join(stored_keys, list(staged.OFFER_KEY), "left")
+        .selectExpr("*", salt)
+        .join(stored_keys, [*staged.OFFER_KEY, "salt"], "left")
         .groupBy("file_id", "table_name", "run_date", "file_name")
         .agg(*named(rows_offered="count(row_no)", already_stored="count(is_stored)"))
     )

@@ -46,6 +46,11 @@ def number(text: str, data_type: str = "DECIMAL(20,2)") -> str:
         ELSE TRY_CAST(trim({text}) AS {data_type}) END::{data_type}"""
 
 
+def day(text: str) -> str:
+    return rf"""CASE WHEN regexp_full_match({text}, '\d\d\d\d-\d\d-\d\d') AND {text} >= '0001'
+        THEN TRY_CAST({text} AS DATE) END"""
+
+
 def cell(label: str) -> str:
     """In ``csv_rows`` and the tables built on it, the text under a label."""
     return f"nullif(cells[list_position(header, '{label}')], '')"
@@ -73,6 +78,12 @@ BARS = f"""bars AS (
         {", ".join(f"{not_nan(name)} AS {name}" for name in PRICE_COLUMNS)}
     FROM price_feed)"""
 
+LAST_BARS = f"""{BARS},
+last_bars AS (
+    FROM bars QUALIFY 1 = row_number() OVER (
+        PARTITION BY ticker, date ORDER BY run_date DESC, fetch_id DESC, bar_id DESC)),
+splits AS (FROM last_bars WHERE isfinite(stock_splits) AND stock_splits > 0)"""
+
 RETURNS = """returns AS (
     SELECT ticker, date,
         (close * 100)::DOUBLE / lag((close * 100)::DOUBLE) OVER (PARTITION BY ticker ORDER BY date)
@@ -148,6 +159,9 @@ _STORED_ROWS = for_each(
 )
 STORED = f"stored AS ({_STORED_ROWS})"
 
+_HEADLINES = (f"WHEN '{t.name}' THEN {cell(t.labels[t.headline])}" for t in LOADED_TABLES)
+HEADLINE_CELL = f"CASE table_name {' '.join(_HEADLINES)} END"
+
 VOLUME = f"TRY_CAST({number(cell('volume'), 'DECIMAL(20,0)')} AS BIGINT)"
 _BAD_PRICES = " OR ".join(
     f"({cell(name)} <> 'NaN' AND TRY_CAST({number(cell(name))} AS DECIMAL(10,2)) IS NULL)"
@@ -160,8 +174,7 @@ keyed_rows AS (
         CASE table_name WHEN 'stock_prices' THEN '' ELSE {cell("period_type")} END AS period_type,
         CASE table_name WHEN 'stock_prices' THEN {cell("date")}
             ELSE {cell("period_date")} END AS date_text,
-        CASE WHEN regexp_full_match(date_text, '\d\d\d\d-\d\d-\d\d') AND date_text >= '0001'
-            THEN TRY_CAST(date_text AS DATE) END AS row_date
+        {day("date_text")} AS row_date
     FROM csv_rows JOIN routes USING (file_id)),
 offers AS (
     SELECT *, ticker IS NULL OR period_type IS NULL AS has_null_key,

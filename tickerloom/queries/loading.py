@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import math
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickerloom.jobs import compact, load, load_results, prepare, quarantine
+from tickerloom.jobs import compact, load, load_results, prepare, quarantine, withdraw
 from tickerloom.jobs.refresh import refresh
 from tickerloom.jobs.restart_drill import restart_drill
 from tickerloom.jobs.staging_area import StagingArea
@@ -19,6 +20,8 @@ from tickerloom.schema import (
     FACT_TABLES,
     INCOME,
     LOADED_TABLES,
+    METRIC_FILES,
+    OPERATING_METRICS,
     PERIODIC_TABLES,
     PRICE_COLUMNS,
     PRICE_FEED,
@@ -233,6 +236,66 @@ def load_cashflow(spark: SparkSession, data_dir: str) -> DataFrame:
 LOAD_CASHFLOW_SQL = _loaded_table_sql(CASH_FLOWS)
 
 
+def load_operating_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load staged capacity, customers and recurring revenue, and return the table as it then is."""
+    store = working_store(spark, data_dir, COMPANIES, OPERATING_METRICS)
+    load.load_metrics(store, read_table(spark, data_dir, METRIC_FILES))
+    return load_results.loaded_rows(store, OPERATING_METRICS)
+
+
+_CAPACITY, _CUSTOMERS = duck.cell("Installed MW"), duck.cell("Customers")
+
+LOAD_OPERATING_METRICS_SQL = rf"""
+WITH {duck.CSV_ROWS.replace(STAGED_FILES.name, METRIC_FILES.name)},
+offers AS (
+    SELECT *, {duck.cell("ticker")} AS ticker, {duck.cell("period_type")} AS period_type,
+        {duck.day(duck.cell("period_date"))} AS period_date,
+        TRY_CAST({duck.number(_CAPACITY)} AS DECIMAL(10,2)) AS installed_mw,
+        TRY_CAST({duck.number(_CUSTOMERS, "DECIMAL(20,0)")} AS INT) AS customers,
+        {duck.number(duck.cell("Recurring Revenue"))} AS recurring_revenue
+    FROM csv_rows WHERE regexp_matches(file_name, '_metrics_(annual|quarterly)\.csv$'))
+SELECT ticker, period_date, period_type, installed_mw, customers,
+    TRY_CAST(recurring_revenue AS DECIMAL(20,2)) AS recurring_revenue, NULL::DATE AS loaded_run
+FROM operating_metrics
+UNION ALL
+SELECT ticker, period_date, period_type, installed_mw, customers, recurring_revenue, run_date
+FROM offers ANTI JOIN operating_metrics USING (ticker, period_date, period_type)
+WHERE run_date NOT IN (
+    SELECT run_date FROM offers
+    WHERE NOT list_has_all(header, ['ticker', 'period_date', 'period_type']) OR period_date IS NULL
+        OR length(ticker) > 10 OR length(period_type) > 10
+        OR (ticker IS NOT NULL AND NOT {duck.TRACKED})
+        OR ({duck.is_number(_CAPACITY)} AND installed_mw IS NULL)
+        OR ({duck.is_number(_CUSTOMERS)} AND customers IS NULL))
+QUALIFY ticker IS NULL OR period_type IS NULL OR 1 = row_number() OVER (
+    PARTITION BY ticker, period_date, period_type ORDER BY run_date, file_name, row_no)"""
+
+
+def withdraw_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load all runs, take the earliest back out, and show what took the place of its rows."""
+    store = working_store(spark, data_dir, COMPANIES, *LOADED_TABLES)
+    files = read_table(spark, data_dir, STAGED_FILES)
+    runs = (attempt.run_date for attempt in load.load_runs(store, files))
+    withdraw.withdraw_run(store, min(runs, default=date.max), files)
+    return withdraw.describe_withdrawals(store)
+
+
+WITHDRAW_RUN_SQL = f"""
+WITH {duck.strict_load()},
+heirs AS (
+    SELECT table_name, ticker, row_date, period_type, run_date AS new_run,
+        {duck.number(duck.HEADLINE_CELL)} AS new_amount
+    FROM offers JOIN loads USING (run_date, table_name)
+    WHERE status = 'committed' AND run_date > (SELECT min(run_date) FROM staged_files)
+    QUALIFY 1 = row_number() OVER (
+        PARTITION BY table_name, ticker, row_date, period_type
+        ORDER BY run_date, file_name, row_no))
+SELECT table_name, ticker, row_date, nullif(period_type, '') AS period_type,
+    {duck.number(duck.HEADLINE_CELL)} AS old_amount, new_run, new_amount
+FROM added LEFT JOIN heirs USING (table_name, ticker, row_date, period_type)
+WHERE run_date = (SELECT min(run_date) FROM staged_files)"""
+
+
 def load_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stop a load between two commits and resume it, counting the rows that readers see."""
     store = working_store(spark, data_dir, COMPANIES, *LOADED_TABLES)

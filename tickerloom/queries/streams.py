@@ -38,15 +38,11 @@ def stream_staged_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return added_rows(store)
 
 
-_HEADLINE_CELL = " ".join(
-    f"WHEN '{table.name}' THEN {duck.cell(table.labels[table.headline])}" for table in LOADED_TABLES
-)
-
 STREAM_STAGED_LOAD_SQL = f"""
 WITH {duck.strict_load()}
 SELECT table_name, run_date, ticker, row_date, nullif(period_type, '') AS period_type,
     {duck.number("headline")} AS amount
-FROM (SELECT *, CASE table_name {_HEADLINE_CELL} END AS headline FROM added)"""
+FROM (SELECT *, {duck.HEADLINE_CELL} AS headline FROM added)"""
 
 
 def stream_price_ingest(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -81,6 +81,9 @@ class LoadedTable(FactTable):
     headline: str
     """The column that stands for the table in load summaries."""
 
+    count_label: str | None = None
+    """The label of the table's whole-number column, if it has one."""
+
     @property
     def datasets(self) -> list[str]:
         """What one request asks the vendor for: prices, or one statement at one frequency."""
@@ -154,6 +157,11 @@ STAGED_FILES = Table(
     {"file_id": "bigint", "run_date": "date", "file_name": "string", "body": "string"},
 )
 
+METRIC_FILES = Table("metric_files", STAGED_FILES.columns)
+
+# One row per load attempt, file and table: its digest, the rows offered and the rules they broke.
+FILE_REPORT = "load_file_report"
+
 WATCHLIST = Table("watchlist", {"entry_id": "bigint"} | _COMPANY_COLUMNS)
 
 COMPANIES = Table("companies", _COMPANY_COLUMNS | {"created_at": "timestamp_ntz"})
@@ -173,6 +181,7 @@ PRICES = LoadedTable(
     required_labels=("ticker", "date", *PRICE_COLUMNS, "volume"),
     file_pattern=r"_stock_prices\.csv\z",
     headline="close",
+    count_label="volume",
 )
 
 # The labels of the three statements are the vendor's names for the twelve stored measures.
@@ -215,7 +224,7 @@ CASH_FLOWS = _statement_table(
     },
 )
 
-OPERATING_METRICS = FactTable(
+OPERATING_METRICS = LoadedTable(
     name="operating_metrics",
     columns={
         **_PERIOD_COLUMNS,
@@ -224,12 +233,18 @@ OPERATING_METRICS = FactTable(
         "recurring_revenue": MONEY,
     },
     key=PERIOD_KEY,
+    kind="metrics",
+    labels={"installed_mw": "Installed MW", "recurring_revenue": "Recurring Revenue"},
+    required_labels=PERIOD_KEY,
+    file_pattern=r"_metrics_(annual|quarterly)\.csv\z",
+    headline="recurring_revenue",
+    count_label="Customers",
 )
 
 STATEMENT_TABLES = (INCOME, BALANCE, CASH_FLOWS)
-# In the order in which a run loads them.
+# What the vendor feeds fill, in the order in which a run loads them.
 LOADED_TABLES = (PRICES, *STATEMENT_TABLES)
 PERIODIC_TABLES = (*STATEMENT_TABLES, OPERATING_METRICS)
 FACT_TABLES = (PRICES, *PERIODIC_TABLES)
 STORED_TABLES = (COMPANIES, *FACT_TABLES)
-ALL_TABLES = (PRICE_FEED, STATEMENT_FEED, STAGED_FILES, WATCHLIST, *STORED_TABLES)
+ALL_TABLES = (PRICE_FEED, STATEMENT_FEED, STAGED_FILES, METRIC_FILES, WATCHLIST, *STORED_TABLES)

@@ -24,6 +24,11 @@ _DEFAULT_SETTINGS = {
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # Streams run the same plans for every batch, and more of them than Spark keeps compiled.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # No stream's state expires, so it is kept on disk and only its changes are checkpointed.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Recording Python call sites costs several JVM round trips for every column built.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -1,32 +1,50 @@
 """A staging folder of named CSV files, as a source and as a sink.
 
-Files lie either directly in the folder or in one subfolder per run, named like ``2026-03-01``.
+Delivered files lie directly in the folder or in one subfolder per run, named like ``2026-03-01``.
+Collected files lie in ``_collected``, and count only once the folder's ``_log`` lists them.
+
 Loaders route by file name, count empty files, and find a different header in every statement
-file. Spark's writers can neither name a file nor vary its columns, and its readers pass over
-empty files and gather all names on one machine. So here the names are a DataFrame that Spark
-filters and partitions, and tasks move the bytes through Arrow's file systems.
+file. Spark's writers cannot name a file, and its readers pass over empty and hidden files and
+gather all names on one machine. So here the names are a DataFrame that Spark filters and
+partitions, and tasks stream the bytes through Arrow's file systems.
 """
 
 from __future__ import annotations
 
 import hashlib
+import os
 import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from datetime import date
+from itertools import batched, chain, groupby, pairwise
+from operator import itemgetter
 from urllib.parse import quote
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyarrow.fs import FileSelector, FileSystem
+from pyarrow.fs import FileSelector, FileSystem, LocalFileSystem
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from tickerloom.functions.dates import date_literal, parse_date
 from tickerloom.session import materialize
 from tickerloom.sources.folder import Folder
+from tickerloom.sources.store import Store
+
+# One response is staged for each of these.
+DATASET = ("subfolder", "ticker", "dataset")
+# The layout of collected files that keep all line items for the record, and that no load takes.
+ITEMS = "items"
+
+_LOG, _COLLECTED = "_log", "_collected"
+# What Hadoop leaves beside data: markers, checksums, and copies that are not finished.
+_HADOOP_FILES = r"(^|/)(_SUCCESS\z|_temporary/|\.[^/]*\.crc\z)|\._COPYING_\z"
 
 # File names come from tickers. These characters would leave the folder, confuse Hadoop's paths
-# or hide the file, so they are percent-encoded on disk.
+# or hide the file, so they are percent-encoded on disk. The log keeps the true name.
 _UNSAFE_IN_NAME = re.compile(r"^[._]|[/\\:%\x00-\x1f]")
 _MAX_NAME_BYTES = 255
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
@@ -34,7 +52,12 @@ _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 # Opening a file takes about as long as parsing this much of it. Either is one unit of work.
 _UNIT_BYTES = 8 * 2**10
 _UNITS_PER_TASK = 2**14
-_FILES_PER_BATCH = 256
+_NAMES_PER_BATCH = 4096
+_BYTES_PER_BATCH = 2**23
+
+# Where an entry's content lies: so many bytes from an offset, under the file's header. Without an
+# offset it is the whole file.
+_LOCATION = ("size", "offset", "header_size")
 
 
 class StagingFolder:
@@ -45,119 +68,181 @@ class StagingFolder:
         self._run_date = run_date or date.today()
         self._folder = Folder(spark, path)
         scheme, rest = self._folder.uri.split(":", 1)
-        self._uri = f"{_ARROW_SCHEMES.get(scheme, scheme)}:{quote(rest, safe='/:@')}"
+        self.uri = f"{_ARROW_SCHEMES.get(scheme, scheme)}:{quote(rest, safe='/:@')}"
+        self.log = Store(spark, f"{self._folder.uri}/{_LOG}")
+        self._file_log = self.log["files"]
 
     def files(self, runs: str = "true") -> DataFrame:
-        """The files whose ``run_date`` meets a condition. Other runs are not even listed."""
+        """The files of the :meth:`listing`, with their content."""
+        return self.read(materialize(self.listing(runs), "staging-listing"))
+
+    def listing(self, runs: str = "true") -> DataFrame:
+        """An entry for each file to load. Dated runs that fail the condition are not listed."""
         if not self._folder.has("."):
             raise FileNotFoundError(f"There is no staging folder at {self._folder.uri}.")
-        run_date = f"coalesce({parse_date('path')}, {date_literal(self._run_date)}) AS run_date"
-        root = self._spark.sql(f"SELECT '' AS path, false AS is_file, 0L AS size, {run_date}")
+        root = self._spark.sql(
+            "SELECT '' AS path, false AS is_file, 0L AS size, date(NULL) AS run_date"
+        )
         top_level = (
             self._opened(root, recursive=False)
-            .selectExpr("* EXCEPT (run_date)", run_date)
-            .where(runs)
+            .selectExpr("* EXCEPT (run_date)", f"{parse_date('path')} AS run_date")
+            .where(f"path NOT IN ('{_LOG}', '{_COLLECTED}') AND (run_date IS NULL OR {runs})")
             .repartition(self._spark.sparkContext.defaultParallelism)
         )
-        name = "substring_index(path, '/', -1)"
-        decoded = f"coalesce(try_url_decode(replace({name}, '+', '%2B')), {name}) AS file_name"
-        listing = self._opened(top_level, recursive=True).where("is_file").selectExpr("*", decoded)
-        return self.read(materialize(listing, "staging-listing"))
-
-    def read(self, listing: DataFrame) -> DataFrame:
-        """One row per listed file, with its ``file_id``, ``run_date``, ``file_name`` and ``body``.
-
-        ``listing`` has their ``run_date``, ``file_name``, ``path`` and ``size``. They come sorted
-        by run and name, which costs a shuffle of the names only.
+        delivered = (
+            self._opened(top_level, recursive=True)
+            .where(f"path NOT RLIKE r'{_HADOOP_FILES}'")
+            .selectExpr(
+                f"coalesce(run_date, {date_literal(self._run_date)}) AS run_date",
+                "substring_index(path, '/', -1) AS file_name",
+                "0L AS part",
+                "path",
+                "size",
+                "bigint(NULL) AS offset",
+                "0L AS header_size",
+            )
+        )
+        if not self._file_log.exists:
+            return delivered
+        loadable = self.collected().where(f"layout <> '{ITEMS}' AND {runs}")
+        return delivered.unionByName(loadable.select(delivered.columns))
+
+    def collected(self) -> DataFrame:
+        """The log's entries for the newest response of each dataset, as last collected."""
+        entries = self._file_log.read()
+        if self._file_log.version == 1:
+            return entries
+        newest_first = "ORDER BY run_date DESC, fetch_id DESC, collection_no DESC"
+        age = f"rank() OVER (PARTITION BY {', '.join(DATASET)} {newest_first}) AS age"
+        return entries.selectExpr("*", age).where("age = 1").drop("age")
+
+    def read(self, entries: DataFrame) -> DataFrame:
+        """Add ``file_id`` and ``body`` to entries of a listing or of the log.
+
+        They come sorted by run, name and part, which costs a shuffle of the names only.
         """
-        uri = self._uri
+        uri = self.uri
 
         def read_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             files, root = FileSystem.from_uri(uri)
 
-            def content(path: str) -> bytes:
+            def content(path: str, size: int, offset: int | None, header_size: int) -> bytes:
                 with files.open_input_file(f"{root}/{path}") as file:
-                    return file.read()
+                    if offset is None:
+                        return file.read()
+                    return file.read(header_size) + file.read_at(size, offset)
 
             for batch in batches:
                 names = batch.filter(pc.equal(batch["unit"], 0))
-                for offset in range(0, names.num_rows, _FILES_PER_BATCH):
-                    entries = names.slice(offset, _FILES_PER_BATCH)
-                    bodies = pa.array(map(content, entries["path"].to_pylist()), pa.binary())
-                    yield entries.select(["run_date", "file_name"]).append_column("body", bodies)
+                fillings = np.cumsum(names["size"].to_numpy()) // _BYTES_PER_BATCH
+                starts = np.flatnonzero(np.diff(fillings, prepend=-1))
+                for start, end in pairwise([*starts, len(names)]):
+                    places = (names[start:end][name].to_pylist() for name in ("path", *_LOCATION))
+                    bodies = pa.array(map(content, *places), pa.binary())
+                    yield names[start:end].append_column("body", bodies)
 
         # Ranges hold equally many rows, so a file is listed once for each unit of work it causes.
-        units = listing.selectExpr(
-            "run_date", "file_name", "path", f"explode(sequence(0, size div {_UNIT_BYTES})) AS unit"
-        )
+        units = entries.selectExpr("*", f"explode(sequence(0, size div {_UNIT_BYTES})) AS unit")
         tasks = max(self._spark.sparkContext.defaultParallelism, units.count() // _UNITS_PER_TASK)
+        order = ("run_date", "file_name", "part", "path")
         return (
-            units.repartitionByRange(tasks, "run_date", "file_name")
-            .sortWithinPartitions("run_date", "file_name", "path")
-            .mapInArrow(read_partition, "run_date date, file_name string, body binary")
+            units.repartitionByRange(tasks, *order)
+            .sortWithinPartitions(*order)
+            .mapInArrow(read_partition, units.selectExpr("*", "X'' AS body").schema)
             .selectExpr(
-                "xxhash64(run_date, file_name) AS file_id",
-                "run_date",
-                "file_name",
-                "string(body) AS body",
+                "xxhash64(path, part) AS file_id", "* EXCEPT (unit, body)", "string(body) AS body"
             )
         )
 
-    def write(self, texts: DataFrame) -> DataFrame:
-        """Write each row's ``text`` to ``subfolder/file_name``, and replace it with the ``path``.
+    def write(self, lines: DataFrame, headers: Mapping[str, str]) -> None:
+        """Stream sorted lines into headed files, and list them in the log in one commit.
 
-        A file takes its name only once it is complete, which makes a repeated task harmless.
-        Nothing is written until the returned DataFrame is evaluated.
-        """
-        uri = self._uri
+        Each row has its text ``line`` and its ``date``. Its other columns tell its file and go into
+        the log. Among them are ``subfolder``, ``file_name`` and ``layout``, a key of ``headers``.
 
-        def write_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        Every task attempt has a new folder, so nothing is overwritten or renamed. A file whose
+        lines lie in several tasks has a headed part in each one's folder. The log has an entry
+        for every few megabytes of a part, and so no reader needs to hold more.
+        """
+        uri, collection_no = self.uri, self._file_log.version + 1
+        key = lines.drop("line", "date").columns
+        schema = lines.selectExpr(
+            *key,
+            "'' AS path",
+            *(f"0L AS {name}" for name in ("part", *_LOCATION, "data_rows")),
+            "date AS first_date",
+            "date AS last_date",
+        ).schema
+        arrow_schema = to_arrow_schema(schema)
+
+        def stretches(batch: pa.RecordBatch) -> Iterator[tuple[dict, bytes, np.ndarray]]:
+            """For each run of one file's lines: the file, their text and their days."""
+            changes = [pc.not_equal(batch[name][1:], batch[name][:-1]) for name in key]
+            bounds = np.flatnonzero(np.concatenate([[1], np.any(changes, axis=0), [1]]))
+            texts = pc.binary_join(pa.ListArray.from_arrays(bounds, batch["line"]), "")
+            days = np.split(batch["date"].cast(pa.int32()).to_numpy(), bounds[1:-1])
+            owners = batch.select(key).take(bounds[:-1]).to_pylist()
+            return zip(owners, texts.cast(pa.binary()).to_pylist(), days)
+
+        def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
             files, root = FileSystem.from_uri(uri)
-            draft_name, made_folders = f".{uuid.uuid4().hex}.draft", set()
-
-            def save(subfolder: str, file_name: str, text: str) -> str:
-                name = _UNSAFE_IN_NAME.sub(lambda hit: f"%{ord(hit[0]):02X}", file_name)
+            task = TaskContext.get().partitionId()
+            attempt, made = f"{collection_no:05d}-{task:05d}-{uuid.uuid4().hex[:12]}", set()
+            for file, texts in groupby(chain.from_iterable(map(stretches, batches)), itemgetter(0)):
+                folder = "/".join(filter(None, [_COLLECTED, file["subfolder"], attempt]))
+                if folder not in made:
+                    files.create_dir(f"{root}/{folder}")
+                    made.add(folder)
+                name = _UNSAFE_IN_NAME.sub(lambda hit: f"%{ord(hit[0]):02X}", file["file_name"])
                 if len(name.encode()) > _MAX_NAME_BYTES:
-                    # The end of the name is kept, as it routes the file.
-                    name = hashlib.sha256(name.encode()).hexdigest() + name[-40:]
-                place = f"{subfolder}/" if subfolder else ""
-                if place not in made_folders:
-                    files.create_dir(f"{root}/{place}")
-                    made_folders.add(place)
-                draft = f"{root}/{place}{draft_name}"
-                with files.open_output_stream(draft, compression=None) as stream:
-                    stream.write(text.encode())
-                files.move(draft, f"{root}/{place}{name}")
-                return place + name
+                    name = f"{hashlib.sha256(name.encode()).hexdigest()}.csv"
+                header = headers[file["layout"]].encode()
+                with files.open_output_stream(f"{root}/{folder}/{name}", compression=None) as out:
+                    offset = out.write(header)
+                    for number, (_, text, days) in enumerate(texts):
+                        yield file | {
+                            "path": f"{folder}/{name}",
+                            "part": task * 2**32 + number,
+                            "size": len(text),
+                            "offset": offset,
+                            "header_size": len(header),
+                            "data_rows": len(days),
+                            "first_date": int(days.min()),
+                            "last_date": int(days.max()),
+                        }
+                        offset += out.write(text)
 
-            for batch in batches:
-                columns = (batch[name].to_pylist() for name in ("subfolder", "file_name", "text"))
-                paths = pa.array(map(save, *columns), pa.string())
-                yield batch.drop_columns("text").append_column("path", paths)
+        def write_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for entries in batched(write_files(filter(len, batches)), _NAMES_PER_BATCH):
+                yield pa.RecordBatch.from_pylist(entries, arrow_schema)
 
-        receipt = texts.drop("text").selectExpr("*", "'' AS path")
-        return texts.mapInArrow(write_partition, receipt.schema)
+        written = lines.mapInArrow(write_partition, schema)
+        self._file_log.append(written.selectExpr("*", f"{collection_no} AS collection_no"))
 
     def _opened(self, entries: DataFrame, *, recursive: bool) -> DataFrame:
-        """Replace each folder among the entries with what it holds, hidden names left out."""
-        uri = self._uri
+        """Replace each folder among the entries with what it holds, a batch of names at a time."""
+        uri = self.uri
+
+        def inside(files: FileSystem, folder: str) -> Iterator[tuple[str, bool, int]]:
+            # Arrow lists a folder only all at once, so where it can, the system itself is asked.
+            if isinstance(files, LocalFileSystem):
+                return ((e.name, not e.is_dir(), e.stat().st_size) for e in os.scandir(folder))
+            found = files.get_file_info(FileSelector(folder))
+            return ((e.base_name, e.is_file, e.size or 0) for e in found)
 
         def list_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             files, root = FileSystem.from_uri(uri)
+
+            def walk(folder: dict) -> Iterator[dict]:
+                for name, is_file, size in inside(files, f"{root}/{folder['path']}"):
+                    path = f"{folder['path']}/{name}".lstrip("/")
+                    entry = folder | {"path": path, "is_file": is_file, "size": size}
+                    yield from walk(entry) if recursive and not is_file else [entry]
+
             for batch in batches:
                 yield batch.filter(batch["is_file"])
-                for folder in batch.filter(pc.invert(batch["is_file"])).to_pylist():
-                    found = FileSelector(f"{root}/{folder['path']}", recursive=recursive)
-                    inside = [
-                        {
-                            "path": entry.path.removeprefix(root).lstrip("/"),
-                            "is_file": entry.is_file,
-                            "size": entry.size or 0,
-                            "run_date": folder["run_date"],
-                        }
-                        for entry in files.get_file_info(found)
-                    ]
-                    yield pa.RecordBatch.from_pylist(inside, batch.schema)
+                folders = batch.filter(pc.invert(batch["is_file"])).to_pylist()
+                for found in batched(chain.from_iterable(map(walk, folders)), _NAMES_PER_BATCH):
+                    yield pa.RecordBatch.from_pylist(found, batch.schema)
 
-        opened = entries.mapInArrow(list_partition, entries.schema)
-        return opened.where("path NOT RLIKE '(^|/)[._]'")
+        return entries.mapInArrow(list_partition, entries.schema)

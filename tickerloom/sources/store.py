@@ -39,7 +39,7 @@ class StoredTable:
     """One table of a :class:`Store`."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._spark = spark
+        self.spark = spark
         self._folder = Folder(spark, path)
         self._known = _Commit()
 
@@ -76,7 +76,7 @@ class StoredTable:
         self.require()
         commit = self._latest()
         schema = to_ddl(commit.columns | optional_columns)
-        return self._spark.read.schema(schema).parquet(*commit.folders)
+        return self.spark.read.schema(schema).parquet(*commit.folders)
 
     def create(self, columns: Mapping[str, str]) -> None:
         """Start an empty table, unless there is one already."""
@@ -85,14 +85,14 @@ class StoredTable:
 
     def adopt(self, parquet_path: str) -> None:
         """Add existing Parquet data where it lies. It is neither copied nor ever changed."""
-        columns = dict(self._spark.read.parquet(parquet_path).dtypes)
-        self.commit([Folder(self._spark, parquet_path).uri], columns)
+        columns = dict(self.spark.read.parquet(parquet_path).dtypes)
+        self.commit([Folder(self.spark, parquet_path).uri], columns)
 
     def append(self, rows: DataFrame, progress: Mapping[str, int] | None = None) -> DataFrame:
         """Add rows in one commit, and return them as written."""
         folder = self.write(rows)
         self.commit([folder], dict(rows.dtypes), progress)
-        return self._spark.read.schema(rows.schema).parquet(folder)
+        return self.spark.read.schema(rows.schema).parquet(folder)
 
     def replace(self, rows: DataFrame, progress: Mapping[str, int] | None = None) -> None:
         """Make these rows the whole table. They may be computed from the table itself."""
@@ -134,13 +134,24 @@ class StoredTable:
             )
         )
 
-    def substitute(self, folders: Sequence[str], copy: str) -> None:
-        """Exchange some folders for one that holds the same rows. Later additions stay."""
-        latest, copied = self._latest(), set(folders)
-        if not copied.issubset(latest.folders):
-            raise FileExistsError(f"{self._folder.uri} has changed since it was copied.")
-        others = [folder for folder in latest.folders if folder not in copied]
-        self._publish(replace(latest, version=latest.version + 1, folders=[copy, *others]))
+    def substitute(
+        self,
+        folders: Sequence[str],
+        successors: Sequence[str],
+        progress: Mapping[str, int] | None = None,
+    ) -> None:
+        """Exchange some folders for others in one commit. Folders that were added since stay."""
+        latest, outdated = self._latest(), set(folders)
+        if not outdated.issubset(latest.folders):
+            raise FileExistsError(f"{self._folder.uri} has changed since it was read.")
+        self._publish(
+            replace(
+                latest,
+                version=latest.version + 1,
+                folders=[*successors, *(path for path in latest.folders if path not in outdated)],
+                progress={**latest.progress, **(progress or {})},
+            )
+        )
 
     def _publish(self, commit: _Commit) -> None:
         self._folder.create_text(_commit_file(commit.version), json.dumps(asdict(commit), indent=1))

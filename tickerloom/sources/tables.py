@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickerloom.schema import (
     ALL_TABLES,
+    FILE_REPORT,
     OPERATING_METRICS,
     STAGED_FILES,
     STATEMENT_FEED,
@@ -85,7 +86,7 @@ def take_over(store: Store, data_dir: str, tables: Iterable[Table]) -> None:
     """
     source = Store(store.spark, data_dir)
 
-    def start(table: Table) -> None:
+    def start(table: Table | str) -> None:
         original = source[table]
         if original.exists:
             store[table].commit(original.folders, original.columns, original.progress)
@@ -93,6 +94,9 @@ def take_over(store: Store, data_dir: str, tables: Iterable[Table]) -> None:
             store[table].adopt(parquet_path(data_dir, table))
 
     concurrently(store.spark, start, tables)
+    # The tables' progress refers to it for the files that they have loaded.
+    if source[FILE_REPORT].exists and not store[FILE_REPORT].exists:
+        start(FILE_REPORT)
 
 
 def working_store(spark: SparkSession, data_dir: str, *tables: Table) -> Store:

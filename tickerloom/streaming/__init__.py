@@ -1,6 +1,9 @@
 """Structured Streaming jobs that keep store tables current as feed files land.
 
-Late rows count however late they are, so there is no watermark and no state expires. The state
-therefore lives in store tables: each batch is reduced before it is shuffled, which a hot ticker
-needs, reads only the state it touches, and writes only what changed.
+Late rows count however late they are, so there is no watermark and no state expires. What can be
+kept as an aggregate per key lives in Spark's own state store. The rest lives in partitioned tables,
+of which a batch reads and rewrites only the partitions that it touches. Either way rows are reduced
+before they are shuffled, which a hot ticker needs.
+
+Every job takes ``every`` and ``max_files``, which ``runner.start`` and ``runner.landed`` explain.
 """

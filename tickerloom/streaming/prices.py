@@ -9,12 +9,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tickerloom.functions.numbers import as_price, fits_price, mean_price
 from tickerloom.functions.sql import named
-from tickerloom.jobs.inserts import NewIds, rows_dated
+from tickerloom.jobs.inserts import NewIds, rows_dated, scan_order
 from tickerloom.operators.keyed import first_per_key, last_per_key
+from tickerloom.operators.ordered import numbered
 from tickerloom.plans import feeds
 from tickerloom.plans.feeds import BAR_ORDER
 from tickerloom.schema import COMPANIES, PRICE_COLUMNS, PRICE_FEED, PRICES
-from tickerloom.sources.keyed_table import KeyedTable
+from tickerloom.sources.partitioned import DEFAULT_BUCKETS, PartitionedTable
 from tickerloom.sources.store import Store
 from tickerloom.streaming.runner import Batch, landed, start
 
@@ -30,6 +31,7 @@ def start_price_ingest(
     *,
     history_start: date = feeds.HISTORY_START,
     every: str | None = None,
+    max_files: int | None = None,
 ) -> StreamingQuery:
     """Append the first bar of each tracked ticker's unstored days to the price table.
 
@@ -54,17 +56,18 @@ def start_price_ingest(
         firsts = first_per_key(batch.rows.where(f"NOT ({_HAS_BAD_PRICE})"), PRICES.key, ["bar_id"])
         rivals = rows_dated(store[PRICES].read(), PRICES, first_day, last_day)
         ids = NewIds(store[PRICES])
-        new_rows = tracked(firsts.join(rivals, list(PRICES.key), "left_anti")).selectExpr(
-            f"{ids.expression()} AS id",
+        unseen = tracked(firsts.join(rivals, list(PRICES.key), "left_anti"))
+        new_rows = numbered(unseen, "number", batch.scratch).selectExpr(
+            f"{ids.expression('number')} AS id",
             *PRICES.key,
             *(f"{as_price(name)} AS {name}" for name in PRICE_COLUMNS),
             "volume",
             "bar_id",
         )
-        batch.append(store[PRICES], new_rows, ids.progress)
+        batch.append(store[PRICES], new_rows.sortWithinPartitions(scan_order(PRICES)), ids.progress)
 
     bars = (
-        feeds.bars(landed(store.spark, landing_dir, PRICE_FEED))
+        feeds.bars(landed(store.spark, landing_dir, PRICE_FEED, max_files))
         .where(feeds.in_requested_range(history_start))
         .selectExpr(*PRICES.key, *PRICES.value_columns, "bar_id")
     )
@@ -78,20 +81,26 @@ def ingested_bars(store: Store) -> DataFrame:
 
 
 def start_yearly_prices(
-    store: Store, landing_dir: str, *, every: str | None = None
+    store: Store,
+    landing_dir: str,
+    *,
+    every: str | None = None,
+    max_files: int | None = None,
+    buckets: int = DEFAULT_BUCKETS,
 ) -> StreamingQuery:
     """Keep each ticker's yearly mean, lowest and highest close current, following revisions.
 
     A revision can take back a minimum or maximum, so a year's row also keeps its at most 366
-    daily closes. A batch rewrites only the years it has bars for.
+    daily closes. The table is partitioned by year and ticker, and a batch reads only its own.
     """
-    years = _years(store)
     day = ("ticker", "year", "date")
+    years = PartitionedTable(store[YEARLY_PRICES], day[:2], "year", buckets)
 
     def process(batch: Batch) -> None:
-        closes = batch.rows
+        closes = batch.hold(last_per_key(batch.rows, day, BAR_ORDER))
+        partitions = years.partitions_of(closes)
         if years.table.exists:
-            touched = years.read(matching=closes.selectExpr("ticker", "year").distinct())
+            touched = years.read(partitions).join(closes, ["ticker", "year"], "left_semi")
             closes = closes.unionByName(touched.selectExpr("ticker", "year", "inline(days)"))
         updated = (
             last_per_key(closes, day, BAR_ORDER)
@@ -107,10 +116,10 @@ def start_yearly_prices(
                 )
             )
         )
-        batch.upsert(years, updated)
+        batch.merge(years, updated, partitions)
 
     bars = (
-        feeds.bars(landed(store.spark, landing_dir, PRICE_FEED))
+        feeds.bars(landed(store.spark, landing_dir, PRICE_FEED, max_files))
         .where(fits_price("close"))
         .selectExpr("ticker", "trunc(date, 'year') AS year", "date", *BAR_ORDER, "close")
     )
@@ -119,8 +128,4 @@ def start_yearly_prices(
 
 def yearly_prices(store: Store) -> DataFrame:
     """The statistics that the stream has reached, one row per ticker and year."""
-    return _years(store).read(without=["days"])
-
-
-def _years(store: Store) -> KeyedTable:
-    return KeyedTable(store[YEARLY_PRICES], key=("ticker", "year"))
+    return store[YEARLY_PRICES].read().drop("days")

@@ -7,75 +7,86 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tickerloom.functions.numbers import percent
 from tickerloom.functions.sql import literal, named
-from tickerloom.jobs.runs import in_runs
-from tickerloom.operators.keyed import id_bits
+from tickerloom.operators.keyed import union_all
 from tickerloom.plans.feeds import STATEMENT_DATASET
 from tickerloom.schema import COMPANIES, PRICE_FEED, PRICES, STATEMENT_FEED
-from tickerloom.sources.keyed_table import KeyedTable
 from tickerloom.sources.store import Store
 from tickerloom.streaming.runner import Batch, landed, start
 
 RUN_PROGRESS = "run_progress"
-SEEN_ROW_IDS = "seen_row_ids"
 
 _RUN = ("run_date", "dataset")
-_RESPONSE = (*_RUN, "ticker", "fetch_id")
+_SIGHTING = ("row_id", "fetch_id", "ticker")
+_COUNTS = ("row_count", "response_count", "tracked_tickers", "other_tickers")
 
 
 def start_run_progress(
-    store: Store, price_landing_dir: str, statement_landing_dir: str, *, every: str | None = None
+    store: Store,
+    price_landing_dir: str,
+    statement_landing_dir: str,
+    *,
+    every: str | None = None,
+    max_files: int | None = None,
 ) -> StreamingQuery:
     """Keep exact counts of distinct rows, responses and tickers per run and dataset.
 
-    The ids seen so far are kept as bits, 64 to a word. That is small, and setting a bit twice
-    changes nothing, so redelivered rows need no lookup. A batch recounts only its own runs.
+    Spark's state remembers what each run has seen. A batch adds what is new to the counts, and
+    reads nothing else. A ticker counts as tracked if it is when its run first sees it.
     """
 
     def process(batch: Batch) -> None:
-        batch.append(store[SEEN_ROW_IDS], id_bits(batch.rows, _RESPONSE, "row_id"))
-        runs = [row.run_date for row in batch.rows.selectExpr("run_date").distinct().collect()]
-        seen = store[SEEN_ROW_IDS].read().where(in_runs(runs))
-        batch.upsert(_progress(store), _coverage(seen, store[COMPANIES].read()))
+        table, companies = store[RUN_PROGRESS], store[COMPANIES].read()
+        earlier = [table.read().drop("coverage_pct")] if table.exists else []
+        totals = (
+            union_all([*earlier, _increments(batch.hold(batch.rows), companies)])
+            .groupBy(*_RUN)
+            .agg(*named(**{name: f"coalesce(sum({name}), 0)" for name in _COUNTS}))
+            .withColumn("company_count", companies.selectExpr("count(*)").scalar())
+        )
+        coverage = f"{percent('tracked_tickers', 'company_count')} AS coverage_pct"
+        batch.replace(table, totals.selectExpr(*_RUN, *_COUNTS, coverage))
 
-    bars = landed(store.spark, price_landing_dir, PRICE_FEED).selectExpr(
+    bars = landed(store.spark, price_landing_dir, PRICE_FEED, max_files).selectExpr(
         "run_date", f"{literal(PRICES.kind)} AS dataset", "ticker", "fetch_id", "bar_id AS row_id"
     )
-    lines = landed(store.spark, statement_landing_dir, STATEMENT_FEED).selectExpr(
+    lines = landed(store.spark, statement_landing_dir, STATEMENT_FEED, max_files).selectExpr(
         "run_date", f"{STATEMENT_DATASET} AS dataset", "ticker", "fetch_id", "line_id AS row_id"
     )
-    return start(store, RUN_PROGRESS, bars.unionByName(lines), process, every)
+    return start(store, RUN_PROGRESS, _first_sightings(bars.unionByName(lines)), process, every)
 
 
 def run_progress(store: Store) -> DataFrame:
     """The counts that the stream has reached, one row per run and dataset."""
-    return _progress(store).read()
+    return store[RUN_PROGRESS].read()
 
 
-def _progress(store: Store) -> KeyedTable:
-    return KeyedTable(store[RUN_PROGRESS], key=_RUN)
+def _first_sightings(rows: DataFrame) -> DataFrame:
+    """Each row id, fetch id and ticker, by itself, in the batch in which a run first sees it.
 
+    An aggregate finds them and not ``dropDuplicates``, which would send all of a hot ticker's rows
+    to one task. A batch has a single timestamp, which is the same when it is replayed.
+    """
 
-def _coverage(words: DataFrame, companies: DataFrame) -> DataFrame:
-    responses = (
-        words.groupBy(*_RESPONSE, "word")
-        .agg(*named(bits="bit_or(bits)"))
-        .groupBy(*_RESPONSE)
-        .agg(*named(row_count="sum(bit_count(bits))"))
-    )
+    def alone(name: str) -> str:
+        fields = (f"IF({other == name}, {other}, NULL) AS {other}" for other in _SIGHTING)
+        return f"struct({', '.join(fields)})"
+
+    sightings = f"inline(array({', '.join(map(alone, _SIGHTING))}))"
     return (
-        responses.join(companies.selectExpr("ticker", "true AS is_tracked"), "ticker", "left")
-        .groupBy(*_RUN)
-        .agg(
-            *named(
-                row_count="sum(row_count)",
-                response_count="count(DISTINCT fetch_id)",
-                tracked_tickers="count(DISTINCT IF(is_tracked, ticker, NULL))",
-                other_tickers="count(DISTINCT IF(is_tracked, NULL, ticker))",
-            )
-        )
-        .withColumn("company_count", companies.selectExpr("count(*)").scalar())
-        .selectExpr(
-            "* EXCEPT (company_count)",
-            f"{percent('tracked_tickers', 'company_count')} AS coverage_pct",
-        )
+        rows.selectExpr(*_RUN, sightings, "current_timestamp() AS batch_time")
+        .groupBy(*_RUN, *_SIGHTING)
+        .agg(*named(is_new="min(batch_time) = max(batch_time)"))
+        .where("is_new")
+    )
+
+
+def _increments(sightings: DataFrame, companies: DataFrame) -> DataFrame:
+    ids = sightings.selectExpr(
+        *_RUN, "int(row_id IS NOT NULL) AS row_count", "int(fetch_id IS NOT NULL) AS response_count"
+    )
+    tickers = (
+        sightings.where("ticker IS NOT NULL")
+        .join(companies.selectExpr("ticker", "1 AS tracked_tickers"), "ticker", "left")
+        .selectExpr(*_RUN, "tracked_tickers", "int(tracked_tickers IS NULL) AS other_tickers")
     )
+    return union_all([ids, tickers])

@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tickerloom.schema import Table
-from tickerloom.sources.keyed_table import KeyedTable
+from tickerloom.session import Scratch
+from tickerloom.sources.partitioned import PartitionedTable
 from tickerloom.sources.store import Store, StoredTable
 
 
@@ -24,6 +25,11 @@ class Batch:
     stream: str
     number: int
     rows: DataFrame
+    scratch: Scratch
+
+    def hold(self, rows: DataFrame) -> DataFrame:
+        """Compute rows once for the rest of the batch, as a streaming aggregate's must be."""
+        return self.scratch.materialize(rows, "batch")
 
     def append(
         self, table: StoredTable, rows: DataFrame, progress: Mapping[str, int] | None = None
@@ -31,20 +37,29 @@ class Batch:
         if self._is_new_to(table):
             table.append(rows, {**(progress or {}), self.stream: self.number})
 
-    def upsert(self, keyed: KeyedTable, rows: DataFrame) -> None:
-        if self._is_new_to(keyed.table):
-            keyed.upsert(rows, {self.stream: self.number})
+    def replace(self, table: StoredTable, rows: DataFrame) -> None:
+        if self._is_new_to(table):
+            table.replace(rows, {self.stream: self.number})
+
+    def merge(self, target: PartitionedTable, rows: DataFrame, partitions: Collection[int]) -> None:
+        if self._is_new_to(target.table):
+            target.merge(self.hold(rows), partitions, {self.stream: self.number})
 
     def _is_new_to(self, table: StoredTable) -> bool:
         return table.progress.get(self.stream, -1) < self.number
 
 
-def landed(spark: SparkSession, landing_dir: str, table: Table) -> DataFrame:
+def landed(
+    spark: SparkSession, landing_dir: str, table: Table, max_files: int | None = None
+) -> DataFrame:
     """The Parquet files that land in a folder, as a stream with the table's declared schema.
 
-    Files that belong together can be moved in as one subfolder, and then share a batch.
+    A batch takes all that has landed, so files that are moved in as one subfolder share it. With
+    ``max_files`` it takes at most so many, the oldest first, and later batches take the rest.
     """
-    return spark.readStream.schema(table.ddl).parquet(landing_dir, recursiveFileLookup=True)
+    limit = {"maxFilesPerTrigger": max_files} if max_files else {}
+    reader = spark.readStream.schema(table.ddl).options(**limit)
+    return reader.parquet(landing_dir, recursiveFileLookup=True)
 
 
 def start(
@@ -63,11 +78,13 @@ def start(
     def process_batch(batch: DataFrame, number: int) -> None:
         # Batches are numbered per checkpoint, and the query's id lasts exactly as long as that.
         query_id = store.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
-        process(Batch(f"{name} {query_id}", number, batch))
+        with Scratch(store.spark) as scratch:
+            process(Batch(f"{name} {query_id}", number, batch, scratch))
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (
         rows.writeStream.foreachBatch(process_batch)
+        .outputMode("update")
         .option("checkpointLocation", f"{store.root}/_streams/{name}")
         .trigger(**trigger)
         .start()

@@ -11,16 +11,16 @@ from tickerloom.streaming.runner import Batch, landed, start
 
 
 def start_staged_load(
-    store: Store, landing_dir: str, *, every: str | None = None
+    store: Store, landing_dir: str, *, every: str | None = None, max_files: int | None = None
 ) -> StreamingQuery:
-    """Apply the strict batch load to each run that lands. A run's files must land together.
+    """Apply the strict batch load to each run that lands. It is all or nothing per batch.
 
-    Tables remember the runs they have committed, so a replayed batch adds nothing, not even
+    Tables remember the files they have committed, so a replayed batch adds nothing, not even
     rows with null keys. Failed loads are logged, and their files are in the load's file report.
     """
 
     def process(batch: Batch) -> None:
         load_runs(store, batch.rows)
 
-    files = landed(store.spark, landing_dir, STAGED_FILES)
+    files = landed(store.spark, landing_dir, STAGED_FILES, max_files)
     return start(store, "staged_load", files, process, every)

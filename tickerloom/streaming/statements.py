@@ -6,112 +6,122 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tickerloom.functions.numbers import as_money, fits_money
-from tickerloom.functions.sql import named
-from tickerloom.operators.keyed import first_per_key, join_summary, last_per_key
+from tickerloom.functions.sql import literals, named
+from tickerloom.operators.keyed import last_per_key, salted_join
 from tickerloom.operators.ordered import Blocks, id_block, with_previous
 from tickerloom.plans import feeds
 from tickerloom.plans.feeds import FIGURE_KEY, RESPONSE_ORDER
 from tickerloom.plans.reports import NET_MARGIN
 from tickerloom.schema import MONEY, STATEMENT_FEED
-from tickerloom.session import materialize
-from tickerloom.sources.keyed_table import KeyedTable
+from tickerloom.sources.partitioned import DEFAULT_BUCKETS, PartitionedTable
 from tickerloom.sources.store import Store
 from tickerloom.streaming.runner import Batch, landed, start
 
 CARDS = "kpi_cards"
-CARD_FIGURES = "kpi_card_figures"
+CARD_CANDIDATES = "kpi_card_candidates"
 ALERTS = "restatement_alerts"
 LAST_SEEN = "last_seen_figures"
 
 _CELL_ORDER = ("line_id", "cell_no")
-_CARD_FIGURE = ("ticker", *RESPONSE_ORDER, "period_date", "measure")
-
-
-def start_latest_kpi(store: Store, landing_dir: str, *, every: str | None = None) -> StreamingQuery:
+# What one response says about one period. A ticker's card shows the last that has a revenue.
+_CANDIDATE = ["ticker", "period_date", *RESPONSE_ORDER]
+_CARD_FIGURES = ("revenue", "net_income")
+
+
+def start_latest_kpi(
+    store: Store,
+    landing_dir: str,
+    *,
+    every: str | None = None,
+    max_files: int | None = None,
+    buckets: int = DEFAULT_BUCKETS,
+) -> StreamingQuery:
     """Keep a card per ticker with its latest annual revenue and that response's net margin.
 
-    A response's lines may land apart, and a late line can void the figure on a card. So all
-    revenue and net income figures are kept, and a batch rebuilds the cards of its own tickers.
+    A response's lines may land apart, so Spark's state puts its figures together. A batch compares
+    the candidates that it changed with their tickers' cards. Only if a late line voids the very
+    figure on a card is the runner-up looked up in the log of candidates.
     """
+    cards, log = PartitionedTable(store[CARDS], ["ticker"], buckets=buckets), store[CARD_CANDIDATES]
 
     def process(batch: Batch) -> None:
-        arrived = feeds.cells(batch.rows).selectExpr(*_CARD_FIGURE, *_CELL_ORDER, "amount")
-        batch.append(store[CARD_FIGURES], first_per_key(arrived, _CARD_FIGURE, _CELL_ORDER))
-        touched = batch.rows.selectExpr("ticker").distinct()
-        figures = join_summary(store[CARD_FIGURES].read(), touched, ["ticker"], "left_semi")
-        batch.upsert(_cards(store), _cards_from(figures))
-
-    lines = feeds.lines(landed(store.spark, landing_dir, STATEMENT_FEED)).where(
-        "period_type = 'annual' AND measure IN ('revenue', 'net_income')"
-    )
-    return start(store, CARDS, lines, process, every)
+        contenders = changed = batch.hold(batch.rows)
+        batch.append(log, changed.selectExpr("*", f"{log.version} AS entry_no"))
+        partitions = cards.partitions_of(changed)
+        if cards.table.exists:
+            shown = cards.read(partitions).select(changed.columns)
+            contenders = shown.join(changed, _CANDIDATE, "left_anti").unionByName(changed)
+            voided = shown.join(changed.where("revenue IS NULL"), _CANDIDATE, "left_semi")
+            voided = voided.where("revenue IS NOT NULL").select("ticker")
+            if not voided.isEmpty():
+                history = salted_join(log.read(), voided, ["ticker"], "fetch_id", "left_semi")
+                current = last_per_key(history, _CANDIDATE, ["entry_no"]).drop("entry_no")
+                contenders = contenders.unionByName(current)
+        batch.merge(cards, _best_cards(contenders), partitions)
+
+    lines = feeds.lines(landed(store.spark, landing_dir, STATEMENT_FEED, max_files))
+    return start(store, CARDS, _candidates(lines), process, every)
 
 
 def kpi_cards(store: Store) -> DataFrame:
     """The cards that the stream has reached."""
-    return _cards(store).read().where("revenue IS NOT NULL")
+    return store[CARDS].read().where("revenue IS NOT NULL").drop("run_date")
 
 
-def _cards(store: Store) -> KeyedTable:
-    return KeyedTable(store[CARDS], key=("ticker",))
+def _candidates(lines: DataFrame) -> DataFrame:
+    relevant = lines.where(f"period_type = 'annual' AND measure IN ({literals(_CARD_FIGURES)})")
+    first_cells = {
+        name: f"min(IF(measure = '{name}', struct(line_id, cell_no, amount), NULL)).amount"
+        for name in _CARD_FIGURES
+    }
+    figures = feeds.cells(relevant).groupBy(*_CANDIDATE).agg(*named(**first_cells))
+    return figures.select(*_CANDIDATE, *named(**{name: as_money(name) for name in _CARD_FIGURES}))
 
 
-def _cards_from(figures: DataFrame) -> DataFrame:
+def _best_cards(candidates: DataFrame) -> DataFrame:
     """One row per ticker. It has no revenue if there is no card, which withdraws an earlier one."""
-
-    def first_figure(measure: str) -> str:
-        return f"min_by(amount, struct(line_id, cell_no)) FILTER (WHERE measure = '{measure}')"
-
-    candidates = (
-        figures.groupBy("ticker", "period_date", *RESPONSE_ORDER)
-        .agg(*named(sales=first_figure("revenue"), profit=first_figure("net_income")))
-        .selectExpr("*", f"{as_money('sales')} AS revenue", f"{as_money('profit')} AS net_income")
-        .selectExpr("* EXCEPT (sales, profit)", "revenue IS NOT NULL AS is_usable")
-    )
-    best = last_per_key(candidates, ["ticker"], ["is_usable", "period_date", *RESPONSE_ORDER])
-    return best.selectExpr(
-        "ticker",
-        "period_date",
-        "fetch_id",
-        "revenue",
-        "net_income",
-        f"{NET_MARGIN} AS net_margin_pct",
-    )
+    marked = candidates.selectExpr("*", "revenue IS NOT NULL AS is_usable")
+    best = last_per_key(marked, ["ticker"], ["is_usable", *_CANDIDATE[1:]])
+    return best.selectExpr(*_CANDIDATE, *_CARD_FIGURES, f"{NET_MARGIN} AS net_margin_pct")
 
 
 def start_restatement_alerts(
-    store: Store, landing_dir: str, *, every: str | None = None
+    store: Store,
+    landing_dir: str,
+    *,
+    every: str | None = None,
+    max_files: int | None = None,
+    buckets: int = DEFAULT_BUCKETS,
 ) -> StreamingQuery:
     """Append an alert to ``ALERTS`` whenever an amount differs from the one last seen for it.
 
-    Lines must land in the order of their ids; one that lands again is recognised by its id.
+    Lines must land in the order of their ids; one that lands again is recognised by its id. The
+    amounts last seen are partitioned by year and ticker, and a batch reads only its own.
     """
-    last_seen = KeyedTable(store[LAST_SEEN], key=FIGURE_KEY)
+    last_seen = PartitionedTable(store[LAST_SEEN], FIGURE_KEY, "period_date", buckets)
 
-    def unseen_cells(lines: DataFrame) -> DataFrame:
-        observations = (
-            feeds.cells(lines.distinct())
+    def process(batch: Batch) -> None:
+        observations = batch.hold(
+            feeds.cells(batch.rows.distinct())
             .where(fits_money("amount"))
             .selectExpr(*_CELL_ORDER, *FIGURE_KEY, f"{as_money('amount')} AS amount")
         )
-        if not last_seen.table.exists:
-            return observations.selectExpr("*", f"CAST(NULL AS {MONEY}) AS seen_amount")
-        known = last_seen.read(matching=lines.selectExpr("ticker").distinct())
-        seen = known.selectExpr(*FIGURE_KEY, "line_id AS seen_line", "amount AS seen_amount")
-        return (
-            join_summary(observations, seen, FIGURE_KEY, "left")
-            .where("seen_line IS NULL OR line_id > seen_line")
-            .drop("seen_line")
-        )
-
-    def process(batch: Batch) -> None:
-        observations = materialize(unseen_cells(batch.rows), "observations")
+        partitions = last_seen.partitions_of(observations)
+        if last_seen.table.exists:
+            seen = last_seen.read(partitions).selectExpr(
+                *FIGURE_KEY, "line_id AS seen_line", "amount AS seen_amount"
+            )
+            compared = salted_join(observations, seen, FIGURE_KEY, "line_id", "left")
+            unseen = compared.where("seen_line IS NULL OR line_id > seen_line").drop("seen_line")
+            observations = batch.hold(unseen)
+        else:
+            observations = observations.selectExpr("*", f"CAST(NULL AS {MONEY}) AS seen_amount")
         # Alerts commit first: a replay can only find them again from the old state.
         batch.append(store[ALERTS], _changes(observations))
         latest = last_per_key(observations.drop("seen_amount"), FIGURE_KEY, _CELL_ORDER)
-        batch.upsert(last_seen, latest)
+        batch.merge(last_seen, latest, partitions)
 
-    lines = feeds.measure_lines(landed(store.spark, landing_dir, STATEMENT_FEED))
+    lines = feeds.measure_lines(landed(store.spark, landing_dir, STATEMENT_FEED, max_files))
     return start(store, ALERTS, lines, process, every)
 
 
