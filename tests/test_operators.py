@@ -8,20 +8,22 @@ import pyarrow as pa
 import pytest
 
 from tests.builders import sorted_values, values
+from tickerloom.operators import kmeans
 from tickerloom.operators.asof import asof_join
 from tickerloom.operators.keyed import (
     blockwise_join,
-    first_by_number,
     first_per_key,
     join_summary,
     last_per_key,
+    salted_join,
     unseen_rows,
 )
 from tickerloom.operators.kmeans import with_clusters
 from tickerloom.operators.leading_factor import with_leading_factor
-from tickerloom.operators.ordered import Blocks, value_ranks, with_previous
+from tickerloom.operators.ordered import Blocks, numbered, value_ranks, with_previous
 from tickerloom.operators.similarity import hash_shape, similar_pairs
 from tickerloom.operators.smoothing import with_exponential_mean
+from tickerloom.session import Scratch
 
 
 def table(spark, **columns):
@@ -35,7 +37,6 @@ def vector_table(spark, matrix):
 def test_the_chosen_row_is_taken_whole(spark):
     rows = table(spark, key=["a", "a", "a"], place=[2, 1, 3], value=[5, None, 7])
     assert values(first_per_key(rows, ["key"], ["place"])) == [("a", 1, None)]
-    assert values(first_by_number(rows, ["key"], "place")) == [("a", 1, None)]
     assert values(last_per_key(rows, ["key"], ["place"])) == [("a", 3, 7)]
 
 
@@ -84,6 +85,21 @@ def test_a_hot_key_meets_its_summary_in_many_tasks(spark):
     assert rows_per_task(rows.join(sizes, "key")).max() >= 180_000
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_salted_join_gives_the_rows_of_a_plain_one(spark, how):
+    rows = table(spark, key=["hot"] * 3000 + ["cold", "absent", None], id=range(3003))
+    lookup = table(spark, key=["hot", "hot", "cold", "unused", None], value=range(5))
+    salted = salted_join(rows, lookup, ["key"], "id", how)
+    assert sorted_values(salted) == sorted_values(rows.join(lookup, "key", how))
+
+
+def test_rows_are_numbered_in_order_without_gaps(spark):
+    rows = spark.range(100, numPartitions=10).where("id % 3 = 0 AND id NOT BETWEEN 0 AND 29")
+    with Scratch(spark) as scratch:
+        found = sorted_values(numbered(rows, "number", scratch), "number", "id")
+    assert found == list(enumerate(range(30, 100, 3)))
+
+
 @pytest.mark.parametrize("where", ["true", "key IS NULL"])
 def test_the_previous_value_crosses_blocks(spark, where):
     dice = random.Random(0)
@@ -203,3 +219,9 @@ def test_clusters_are_never_empty(spark, xs, cluster_count):
     clustered = values(with_clusters(table(spark, x=xs), ["x"], k=4))
     assert {cluster for _, cluster in clustered} == set(range(cluster_count))
     assert len(set(clustered)) == len(set(xs))
+
+
+def test_clusters_that_do_not_settle_are_an_error(spark, monkeypatch):
+    monkeypatch.setattr(kmeans, "_MAX_STEPS", 1)
+    with pytest.raises(RuntimeError, match="not stable"):
+        with_clusters(table(spark, x=[-0.5, 0.5]), ["x"], k=2)

@@ -57,7 +57,7 @@ def return_vectors(
 def comoving_pairs(prices: DataFrame, year: int, threshold: float = 0.6) -> DataFrame:
     """Pairs of tickers whose return vectors have a cosine of at least ``threshold``.
 
-    Every pair that is returned qualifies. About one in a hundred of the weakest is missed.
+    Every pair that is returned qualifies. About three in a hundred of the weakest are missed.
     """
     vectors = return_vectors(prices, year).selectExpr("ticker AS key", "vector")
     return similar_pairs(vectors, DAYS, threshold).toDF("ticker_a", "ticker_b", "similarity")

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Row
 from tickerloom.functions.sql import named
 
 _MAX_GRID_CELLS = 500_000
-_MAX_STEPS = 100
+_MAX_STEPS = 1000
 
 
 def with_clusters(
@@ -71,11 +71,11 @@ def with_clusters(
         )
         moved, total = sum(c.moved for c in clusters), sum(c.size for c in clusters)
         if is_complete and moved <= tolerance * total:
-            break
+            return points.selectExpr("*", f"{assignment} AS cluster_id")
         assignment, had_empty = nearest, len(clusters) < len(centres)
         centres = _next_centres(sorted(clusters), k)
         is_complete = not had_empty and len(centres) == len(clusters)
-    return points.selectExpr("*", f"{assignment} AS cluster_id")
+    raise RuntimeError(f"The clusters are not stable after {_MAX_STEPS} steps.")
 
 
 def _nearest(features: Sequence[str], centres: Sequence[Sequence[float]]) -> str:
@@ -117,8 +117,8 @@ def _best_start(
             totals = shares.sum(axis=0)[:, None]
             moved = np.where(totals > 0, shares.T @ cells / np.maximum(totals, 1), centres)
             if np.allclose(moved, centres):
-                break
+                return centres
             centres = moved
-        return centres
+        raise RuntimeError(f"The clusters of the grid are not stable after {_MAX_STEPS} steps.")
 
     return min((run() for _ in range(restarts)), key=lambda c: sizes @ distances(c).min(axis=1))

@@ -1,8 +1,10 @@
 """Find pairs of vectors with a high cosine without comparing every pair.
 
-Random hyperplanes hash the vectors so that similar ones tend to share a bucket (Charikar,
-"Similarity estimation techniques from rounding algorithms", 2002). Only vectors in one bucket
-are compared, as a matrix product, and only the pairs that qualify ever become rows.
+The sides of random hyperplanes on which a vector lies give it bits, and two vectors disagree in a
+bit with a chance that grows with their angle (Charikar, "Similarity estimation techniques from
+rounding algorithms", 2002). Each band of a few bits sorts the vectors into buckets. Only a key and
+a sketch of 512 further bits travel there, and pairs whose sketches differ too much are dropped. The
+vectors themselves are fetched for the few distinct pairs that remain.
 """
 
 from __future__ import annotations
@@ -15,9 +17,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tickerloom.functions.sql import named
-from tickerloom.session import materialize
+from tickerloom.session import Scratch, materialize
 
 _MIN_BITS = 3
+# About here, comparing a sketch with the rest of its bucket costs as much as shuffling it.
+_BUCKET_SIZE = 128
+_SKETCH_BITS = 512
+# The sketches of a pair at the threshold pass unless they are so many standard deviations off.
+_SKETCH_SLACK = 2.8
+_SIGNED_AT_ONCE = 512
 
 
 def similar_pairs(
@@ -25,93 +33,116 @@ def similar_pairs(
     dimensions: int,
     threshold: float,
     *,
-    miss_rate: float = 0.01,
+    miss_rate: float = 0.03,
     tile_size: int = 2048,
     seed: int = 0,
 ) -> DataFrame:
     """Pairs ``key_a < key_b`` with their exact ``similarity``, which is at least ``threshold``.
 
     ``vectors`` has a unique string ``key`` and a non-zero ``vector``. A pair right at the
-    threshold is missed with probability ``miss_rate``, and more similar pairs less often.
-
-    Buckets are sized to hold about ``tile_size`` vectors. One that turns out larger is cut into
-    tiles that are compared two at a time, so a crowded bucket costs more tasks and loses nothing.
+    threshold is missed with a chance of about ``miss_rate``, and more similar pairs less often.
     """
     if not 0 < threshold < 1:
         raise ValueError("The threshold must lie strictly between 0 and 1.")
     vectors = materialize(vectors.selectExpr("key", "vector"), "vectors")
-    bits, bands = hash_shape(vectors.count(), threshold, miss_rate, tile_size)
-
-    members = vectors.mapInArrow(
-        _signer(dimensions, bits, bands, seed),
-        "key string, vector array<double>, signature array<bigint>",
-    ).selectExpr("*", "posexplode_outer(signature) AS (band, bucket)")
-    # Written out, so that Spark knows its size and need not shuffle the vectors to meet it.
-    crowded = materialize(
-        members.groupBy("band", "bucket")
-        .agg(*named(tiles=f"int(ceil(count(*) / {tile_size}))"))
-        .where("tiles > 2"),
-        "crowded-buckets",
+    pairs = candidate_pairs(vectors, dimensions, threshold, miss_rate, tile_size, seed)
+    for side in "ab":
+        pairs = pairs.join(vectors.toDF(f"key_{side}", side), f"key_{side}")
+
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            a, b = (batch[side].flatten().to_numpy().reshape(-1, dimensions) for side in "ab")
+            cosines = np.vecdot(a, b) / np.sqrt(np.vecdot(a, a) * np.vecdot(b, b))
+            keys = batch.select(["key_a", "key_b"])
+            yield keys.append_column("similarity", pa.array(cosines.clip(max=1)))
+
+    measured = pairs.mapInArrow(measure, "key_a string, key_b string, similarity double")
+    return measured.where(f"similarity >= {threshold!r}D")
+
+
+def candidate_pairs(
+    vectors: DataFrame,
+    dimensions: int,
+    threshold: float,
+    miss_rate: float,
+    tile_size: int,
+    seed: int,
+) -> DataFrame:
+    """The distinct pairs that share a bucket and whose sketches could be those of a match.
+
+    A bucket of far more than ``tile_size`` vectors is cut into tiles that are compared two at a
+    time, so a crowded bucket costs more tasks and loses nothing.
+    """
+    bits, bands = hash_shape(vectors.count(), threshold, miss_rate, _BUCKET_SIZE)
+    signed = vectors.mapInArrow(
+        _signer(dimensions, bits, bands, seed), "key string, sketch binary, buckets array<bigint>"
     )
-    return (
-        members.join(crowded, ["band", "bucket"], "left")
-        .selectExpr(
-            "*",
-            "int(pmod(xxhash64(key), coalesce(tiles, 1))) AS tile",
-            "explode(sequence(0, coalesce(tiles, 1) - 1)) AS partner",
+    with Scratch(vectors.sparkSession) as scratch:
+        members = scratch.materialize(signed, "sketches").selectExpr(
+            "key", "sketch", "posexplode_outer(buckets) AS (band, bucket)"
         )
-        .selectExpr("*", "least(tile, partner) AS low", "greatest(tile, partner) AS high")
-        .groupBy("band", "bucket", "low", "high")
-        .applyInArrow(
-            _comparer(dimensions, threshold), "one string, other string, similarity double"
+        # Written out, so that Spark knows its size and need not shuffle the members to meet it.
+        crowded = scratch.materialize(
+            members.groupBy("band", "bucket")
+            .agg(*named(tiles=f"int(ceil(count(*) / {tile_size}))"))
+            .where("tiles > 2"),
+            "crowded-buckets",
         )
-        .selectExpr("least(one, other) AS key_a", "greatest(one, other) AS key_b", "similarity")
-    )
+        pairs = (
+            members.join(crowded, ["band", "bucket"], "left")
+            .selectExpr(
+                "* EXCEPT (tiles)",
+                "int(pmod(xxhash64(key), coalesce(tiles, 1))) AS tile",
+                "explode(sequence(0, coalesce(tiles, 1) - 1)) AS partner",
+            )
+            .selectExpr("*", "least(tile, partner) AS low", "greatest(tile, partner) AS high")
+            .drop("partner")
+            .groupBy("band", "bucket", "low", "high")
+            .applyInArrow(_sieve(threshold), "one string, other string")
+            .selectExpr("least(one, other) AS key_a", "greatest(one, other) AS key_b")
+        )
+        return materialize(pairs.distinct(), "candidate-pairs")
 
 
-def hash_shape(count: int, threshold: float, miss_rate: float, tile_size: int) -> tuple[int, int]:
+def hash_shape(count: int, threshold: float, miss_rate: float, bucket_size: int) -> tuple[int, int]:
     """Bits per band, so that buckets stay small, and bands, so that few pairs are missed."""
-    bits = max(_MIN_BITS, math.ceil(math.log2(max(count, 1) / tile_size)))
+    bits = max(_MIN_BITS, math.ceil(math.log2(max(count, 1) / bucket_size)))
     same_bucket = (1 - math.acos(threshold) / math.pi) ** bits
     return bits, math.ceil(math.log(miss_rate) / math.log1p(-same_bucket))
 
 
 def _signer(dimensions: int, bits: int, bands: int, seed: int) -> Callable:
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        planes = np.random.default_rng(seed).standard_normal((bands, dimensions, bits))
-        place_values = 1 << np.arange(bits)
+        shape = (dimensions, _SKETCH_BITS + bands * bits)
+        planes = np.random.default_rng(seed).standard_normal(shape)
         for batch in batches:
-            matrix = batch["vector"].flatten().to_numpy().reshape(-1, dimensions)
-            buckets = np.column_stack([(matrix @ band > 0) @ place_values for band in planes])
-            starts = np.arange(0, buckets.size + 1, bands)
-            signatures = pa.ListArray.from_arrays(starts, buckets.ravel())
-            yield batch.append_column("signature", signatures)
+            for offset in range(0, batch.num_rows, _SIGNED_AT_ONCE):
+                rows = batch.slice(offset, _SIGNED_AT_ONCE)
+                sides = rows["vector"].flatten().to_numpy().reshape(-1, dimensions) @ planes > 0
+                sketches = list(map(bytes, np.packbits(sides[:, :_SKETCH_BITS], axis=1)))
+                numbers = sides[:, _SKETCH_BITS:].reshape(-1, bits) @ (1 << np.arange(bits))
+                buckets = pa.ListArray.from_arrays(np.arange(0, len(numbers) + 1, bands), numbers)
+                yield pa.record_batch({"key": rows["key"], "sketch": sketches, "buckets": buckets})
 
     return sign
 
 
-def _comparer(dimensions: int, threshold: float) -> Callable:
-    def compare(group: tuple[pa.Scalar, ...], members: pa.Table) -> pa.Table:
-        band, _, low, high = (part.as_py() for part in group)
-        matrix = members["vector"].combine_chunks().flatten().to_numpy().reshape(-1, dimensions)
-        matrix = matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
+def _sieve(threshold: float) -> Callable:
+    chance = math.acos(threshold) / math.pi
+    limit = _SKETCH_BITS * chance + _SKETCH_SLACK * math.sqrt(_SKETCH_BITS * chance * (1 - chance))
+
+    def sieve(group: tuple[pa.Scalar, ...], members: pa.Table) -> pa.Table:
+        low, high = (part.as_py() for part in group[2:])
         tile = members["tile"].to_numpy()
         rows, columns = np.flatnonzero(tile == low), np.flatnonzero(tile == high)
+        words = np.frombuffer(b"".join(members["sketch"].to_pylist()), np.uint64)
 
-        cosines = matrix[rows] @ matrix[columns].T
-        hits = cosines >= threshold
+        distances = np.zeros((len(rows), len(columns)), np.uint16)
+        for word in words.reshape(len(tile), -1).T:
+            distances += np.bitwise_count(word[rows, None] ^ word[columns])
+        hits = distances <= limit
         row, column = np.nonzero(np.triu(hits, 1) if low == high else hits)
-        one, other, similarity = rows[row], columns[column], cosines[row, column]
-
-        # A pair is reported by the first band that holds it, which spares a shuffle to dedupe.
-        signatures = members["signature"].combine_chunks().flatten().to_numpy()
-        for buckets in signatures.reshape(len(tile), -1).T[:band]:
-            unseen = buckets[one] != buckets[other]
-            one, other, similarity = one[unseen], other[unseen], similarity[unseen]
-
         keys = members["key"]
-        return pa.table(
-            {"one": keys.take(one), "other": keys.take(other), "similarity": similarity.clip(max=1)}
-        )
+        return pa.table({"one": keys.take(rows[row]), "other": keys.take(columns[column])})
 
-    return compare
+    return sieve
