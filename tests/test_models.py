@@ -180,10 +180,25 @@ def test_the_loss_model_beats_its_baselines_and_can_be_reloaded(spark, realistic
     assert quality.area_under_roc == pytest.approx(area_under_roc(chances, outcomes), abs=0.002)
     assert quality.area_under_roc >= area_under_roc(margin_ranks, outcomes) - 0.02
 
+    saved = spark.read.parquet(str(tmp_path / "model" / loss.QUALITY)).first()
+    assert loss.Quality(*saved) == quality
     rescored = loss.score(loss.load(str(tmp_path / "model")), loss.company_years(*statements))
     assert_same_rows(values(rescored), values(scored))
 
 
+def test_models_are_saved_with_their_quality_where_the_caller_says(spark, sample_dir, tmp_path):
+    for query in (models.quarterly_revenue_forecast, models.next_year_loss_model):
+        query(spark, sample_dir, model_path=str(tmp_path / query.__name__))
+        (quality,) = spark.read.parquet(str(tmp_path / query.__name__ / "quality")).collect()
+        assert None not in quality
+
+
+def test_a_fit_that_does_not_converge_is_an_error(spark, sample_dir, monkeypatch):
+    monkeypatch.setattr(loss, "_MAX_ITERATIONS", 1)
+    with pytest.raises(RuntimeError, match="converged"):
+        models.next_year_loss_model(spark, sample_dir)
+
+
 def test_the_loss_model_scores_every_year_however_incomplete(spark, messy_dir):
     scored = models.next_year_loss_model(spark, messy_dir)
     sql = f"""
@@ -240,6 +255,29 @@ def test_anomaly_scores_single_out_errors_but_excuse_a_sector_wide_shock(spark):
     ]
 
 
+@pytest.mark.parametrize("bystanders", [0, 20])
+def test_no_small_group_excuses_its_own_unit_error(spark, bystanders):
+    groups = {"ALONE": "Solo"} | ({"ONE": "Pair", "TWO": "Pair"} if bystanders else {})
+    groups |= {f"SHOCK{n}": "Large" for n in range(bystanders)}
+    history = [
+        period(ticker, f"{2005 + n}-12-31", revenue=round(1000 * 1.2 ** (n - 19)))
+        for ticker in groups
+        for n in range(20)
+    ]
+    lines = [
+        line(ticker, "Total Revenue", {"2025-12-31": 10.0 if "SHOCK" in ticker else 1e6})
+        for ticker in groups
+    ]
+    scores = anomalies.statement_anomaly_scores(
+        frame(spark, STATEMENT_FEED, lines),
+        {INCOME: frame(spark, INCOME, history)},
+        frame(spark, COMPANIES, itertools.starmap(company, groups.items())),
+    )
+    assert sorted_values(scores, "ticker", "history_count", "typical_amount", "is_suspect") == [
+        (ticker, 20, pytest.approx(1000), "SHOCK" not in ticker) for ticker in sorted(groups)
+    ]
+
+
 def test_every_new_figure_gets_a_finite_score(spark, messy_dir):
     scores = models.statement_anomaly_scores(spark, messy_dir)
     sql = f"""

@@ -1,27 +1,29 @@
 """Score fetched figures before a first-write-wins load makes a vendor's mistake permanent.
 
-A figure is compared with the company's latest stored figures of the same measure, on a scale
-that is logarithmic for large amounts but also takes zero and negative ones. Its departure from
-them is then judged twice, in robust standard deviations:
-
-* ``company_score``: against how much the company's own figures usually vary;
-* ``peer_score``: against the departures of all new figures of that measure, period type and
-  business model.
-
-``anomaly_score`` is the lower of the two, so neither an erratic company nor a shock to the whole
-sector raises an alarm. For a company without history, the amount itself is compared with the
-peers' amounts.
+A figure is compared with the level that the company's whole stored series of that measure has
+reached, on a scale that is logarithmic for large amounts but also takes zero and negative ones. Its
+departure from that level is then judged twice, in robust standard deviations:
+
+* ``company_score``: against how much the company's figures change from period to period;
+* ``peer_score``: against the departures of the companies with the same business model, in the same
+  measure and period type.
+
+``anomaly_score`` is the lower of the two, so neither an erratic company nor a shock to all its
+peers raises an alarm. No company can excuse itself: each has one vote, a group's statistics are
+shrunk towards the whole sector's, and those of one or two companies count for nothing. For a
+company without history, the amount itself is compared with the peers' amounts.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tickerloom.functions.numbers import quantile
 from tickerloom.functions.sql import literals, named
-from tickerloom.operators.keyed import first_per_key, join_summary
+from tickerloom.operators.keyed import first_per_key, salted_join
 from tickerloom.plans import feeds
 from tickerloom.plans.feeds import FIGURE_KEY, RESPONSE_ORDER
 from tickerloom.plans.revisions import stored_periods
@@ -29,15 +31,20 @@ from tickerloom.schema import PERIOD_KEY, PERIOD_TYPES, LoadedTable
 from tickerloom.session import materialize
 
 _SERIES = ("ticker", "period_type", "measure")
+_SECTOR = ("period_type", "measure", "by_size")
+_GROUP = (*_SECTOR, "model")
 _REGULAR = f"period_type IN ({literals(PERIOD_TYPES)})"
-_QUARTILES = "array(0.25, 0.5, 0.75)"
 
-# The distance between the quartiles of a normal distribution, in standard deviations.
-_QUARTILE_RANGE = 1.349
+# The distance from the median of a normal distribution to a quartile, in standard deviations.
+_QUARTILE = 0.6745
 # Changes of about a tenth are ordinary, however steady a series has been.
 _MIN_SPREAD = 0.1
+# Peers of nearly three times each other's size are ordinary too.
+_MIN_SIZE_SPREAD = 1.0
 # The scale turns from logarithmic to linear below this share of the series' usual size.
 _LINEAR_BELOW = 0.1
+# A stored figure moves the level by at most so many spreads, so that a wrong one cannot drag it.
+_MAX_STEP = 3
 
 
 def statement_anomaly_scores(
@@ -45,7 +52,6 @@ def statement_anomaly_scores(
     stored: Mapping[LoadedTable, DataFrame],
     companies: DataFrame,
     *,
-    recent_periods: int = 8,
     alert_score: float = 6.0,
 ) -> DataFrame:
     """One row per distinct amount that the feed offers for a tracked company's unstored period.
@@ -54,73 +60,106 @@ def statement_anomaly_scores(
     """
     history = stored_periods(stored).where(_REGULAR)
     offered = feeds.money_figures(feeds.measure_lines(statement_feed).where(_REGULAR))
-    peer_groups = companies.selectExpr("ticker", "business_model")
-
-    def scaled(amount: str) -> str:
-        return f"asinh({amount} / greatest(usual_size * {_LINEAR_BELOW}D, 1D))"
-
     figures = materialize(
         first_per_key(offered, (*FIGURE_KEY, "amount"), RESPONSE_ORDER)
         .join(history, ["kind", *PERIOD_KEY], "left_anti")
-        .join(peer_groups, "ticker")
-        .join(_baselines(history, recent_periods), list(_SERIES), "left")
+        .join(companies.selectExpr("ticker", "struct(business_model) AS model"), "ticker")
+        .join(_baselines(history), list(_SERIES), "left")
         .selectExpr(
             *FIGURE_KEY,
             *RESPONSE_ORDER,
             "amount",
-            "quartiles[1] AS typical_amount",
+            "unit * sinh(level) AS typical_amount",
             "coalesce(history_count, 0) AS history_count",
-            f"{scaled('amount')} - {scaled('quartiles[1]')} AS departure",
-            f"{scaled('quartiles[2]')} - {scaled('quartiles[0]')} AS own_range",
-            "struct(business_model, period_type, measure) AS peers",
+            f"{_signed_log('amount / unit')} - level AS departure",
+            "abs(departure) / own_spread AS company_score",
+            "departure IS NULL AS by_size",
+            f"{_signed_log('amount')} AS size",
+            "model",
         ),
         "new-figures",
     )
-    peers = figures.groupBy("peers").agg(
-        *named(
-            departures=f"percentile_approx(departure, {_QUARTILES})",
-            sizes=f"percentile_approx(asinh(amount), {_QUARTILES})",
-        )
-    )
-    by_departure = _robust_score("departure - departures[1]", "departures[2] - departures[0]")
-    by_size = _robust_score("asinh(amount) - sizes[1]", "sizes[2] - sizes[0]")
+    peer_score = "coalesce(abs(IF(by_size, size, departure) - centre) / spread, 0D)"
     return (
-        join_summary(figures, peers, ["peers"])
+        salted_join(figures, _peer_statistics(figures), _GROUP, "ticker, period_date, amount")
         .selectExpr(
             *FIGURE_KEY,
             *RESPONSE_ORDER,
             "amount",
             "typical_amount",
             "history_count",
-            f"{_robust_score('departure', 'own_range')} AS company_score",
-            f"coalesce({by_departure}, {by_size}) AS peer_score",
+            "company_score",
+            f"{peer_score} AS peer_score",
         )
         .selectExpr("*", "least(company_score, peer_score) AS anomaly_score")
         .selectExpr("*", f"anomaly_score >= {alert_score} AS is_suspect")
     )
 
 
-def _baselines(history: DataFrame, recent_periods: int) -> DataFrame:
-    """The quartiles and usual magnitude of each series over its latest stored periods."""
-    newest_first = "PARTITION BY ticker, kind, period_type ORDER BY period_date DESC"
-    quartiles = ", ".join(quantile("amounts", share) for share in (0.25, 0.5, 0.75))
+def _baselines(history: DataFrame) -> DataFrame:
+    """Each series' ``unit`` of scale, the spread of its changes, and the ``level`` it has reached.
+
+    A series has one figure per period, so the calendar bounds its length.
+    """
+    changes = "zip_with(scaled, slice(scaled, 2, size(scaled)), (a, b) -> abs(b - a))"
+    reach = f"{_MAX_STEP} * own_spread"
+    follow = f"(level, figure) -> level + greatest(-{reach}, least(figure - level, {reach}))"
     return (
-        history.selectExpr("*", f"row_number() OVER ({newest_first}) AS age")
-        .where(f"age <= {recent_periods:d}")
-        .selectExpr("ticker", "kind", "period_type", "explode(amounts) AS (measure, past)")
+        history.selectExpr("kind", *PERIOD_KEY, "explode(amounts) AS (measure, past)")
         .where("past IS NOT NULL")
-        .groupBy("kind", *_SERIES)
-        .agg(*named(amounts="sort_array(collect_list(double(past)))"))
-        .selectExpr("*", "sort_array(transform(amounts, amount -> abs(amount))) AS sizes")
+        .groupBy(*_SERIES)
+        .agg(*named(past="sort_array(collect_list(struct(period_date, double(past) AS x))).x"))
+        .selectExpr("*", "sort_array(transform(past, amount -> abs(amount))) AS sizes")
+        .selectExpr("*", f"greatest({quantile('sizes', 0.5)} * {_LINEAR_BELOW}D, 1D) AS unit")
+        .selectExpr("*", f"transform(past, x -> {_signed_log('x / unit')}) AS scaled")
+        .selectExpr("*", f"sort_array(array_compact({changes})) AS changes")
+        .selectExpr("*", "sort_array(scaled) AS ascending")
         .selectExpr(
             *_SERIES,
-            "size(amounts) AS history_count",
-            f"array({quartiles}) AS quartiles",
-            f"{quantile('sizes', 0.5)} AS usual_size",
+            "size(past) AS history_count",
+            "unit",
+            f"greatest({quantile('changes', 0.5)} / {_QUARTILE}D, {_MIN_SPREAD}D) AS own_spread",
+            "scaled",
+            f"{quantile('ascending', 0.5)} AS middle",
         )
+        .selectExpr("* EXCEPT (scaled, middle)", f"aggregate(scaled, middle, {follow}) AS level")
+    )
+
+
+def _peer_statistics(figures: DataFrame) -> DataFrame:
+    """Each group's ``centre`` and ``spread``, once of its departures and once ``by_size``."""
+    kinds = "stack(2, false, departure, true, size) AS (by_size, value)"
+    votes = (
+        figures.selectExpr(*_SERIES, "model", kinds)
+        .groupBy("ticker", *_GROUP)
+        .agg(*named(vote="percentile_approx(value, 0.5)"))
+    )
+    least_spread = f"IF(by_size, {_MIN_SIZE_SPREAD}D, {_MIN_SPREAD}D)"
+    # A sector that is too small expects no departure, and has no idea of a usual size.
+    sector = _summary(votes, _SECTOR).selectExpr(
+        *_SECTOR,
+        "IF(weight > 0, centre, IF(by_size, NULL, 0D)) AS sector_centre",
+        "IF(weight > 0, spread, 0D) AS sector_spread",
+    )
+    # The sector has a row for each measure, period type and kind of comparison.
+    return _summary(votes, _GROUP).join(F.broadcast(sector), list(_SECTOR)).selectExpr(
+        *_GROUP,
+        "weight * centre + (1 - weight) * sector_centre AS centre",
+        f"greatest(weight * spread + (1 - weight) * sector_spread, {least_spread}) AS spread",
+    )
+
+
+def _summary(votes: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The spread goes by the nearer quartile, which one wild vote of three or more cannot move."""
+    quartiles = "percentile_approx(vote, array(0.25, 0.5, 0.75))"
+    return votes.groupBy(*key).agg(*named(voters="count(vote)", q=quartiles)).selectExpr(
+        *key,
+        "IF(voters > 2, (voters - 2) / (voters - 1), 0D) AS weight",
+        "q[1] AS centre",
+        f"least(q[1] - q[0], q[2] - q[1]) / {_QUARTILE}D AS spread",
     )
 
 
-def _robust_score(deviation: str, quartile_range: str) -> str:
-    spread = f"greatest(({quartile_range}) / {_QUARTILE_RANGE}D, {_MIN_SPREAD}D)"
-    return f"abs({deviation}) / {spread}"
+def _signed_log(value: str) -> str:
+    # Spark's asinh loses all its digits on large negative numbers.
+    return f"sign({value}) * asinh(abs({value}))"

@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import logging
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from datetime import date
 
+import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -20,10 +21,14 @@ from tickerloom.session import materialize
 log = logging.getLogger(__name__)
 
 TEST_FROM = date(2023, 1, 1)
+QUALITY = "quality"
 
+_QUALITY_SCHEMA = (
+    "test_rows bigint, squared_error double, base_rate_squared_error double, area_under_roc double"
+)
 _BY_DATE = "PARTITION BY ticker ORDER BY period_date"
 _PENALTY = 0.02
-_MAX_ITERATIONS = 30
+_MAX_ITERATIONS = 500
 _TOLERANCE = 1e-4
 
 
@@ -64,12 +69,19 @@ def next_year_loss_model(
     model_path: str,
     test_from: date = TEST_FROM,
 ) -> tuple[DataFrame, Quality]:
-    """Fit on outcomes dated before ``test_from``, save the model, and score every company year."""
+    """Fit on outcomes dated before ``test_from``, save the model, and score every company year.
+
+    The model's quality is saved with it, as the one-row table ``QUALITY`` in its folder.
+    """
     years = materialize(company_years(income, balance, cash_flows, test_from), "company-years")
     model = fit(years.where("split = 'train'"))
     model.save(model_path)
     scored = score(model, years)
     quality = evaluate(scored)
+    figures = pa.Table.from_pylist([asdict(quality)])
+    scored.sparkSession.createDataFrame(figures, _QUALITY_SCHEMA).write.parquet(
+        f"{model_path}/{QUALITY}"
+    )
     log.info("Saved the loss model to %s. %s", model_path, quality)
     return scored, quality
 
@@ -110,7 +122,10 @@ def fit(training_years: DataFrame) -> LogisticRegressionModel:
     learner = LogisticRegression(
         weightCol="weight", regParam=_PENALTY, maxIter=_MAX_ITERATIONS, tol=_TOLERANCE
     )
-    return learner.fit(_with_features(observed.unionByName(prior)))
+    model = learner.fit(_with_features(observed.unionByName(prior)))
+    if model.summary.totalIterations >= _MAX_ITERATIONS:
+        raise RuntimeError(f"The loss model has not converged after {_MAX_ITERATIONS} steps.")
+    return model
 
 
 def load(model_path: str) -> LogisticRegressionModel:

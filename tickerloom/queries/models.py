@@ -51,18 +51,31 @@ FROM (
 GROUP BY ticker HAVING period_count >= 3 AND last_date - min(period_date) >= 360"""
 
 
-def quarterly_revenue_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A seasonal revenue forecast, back-tested on each company's latest quarter."""
+def quarterly_revenue_forecast(
+    spark: SparkSession, data_dir: str, model_path: str | None = None
+) -> DataFrame:
+    """A seasonal revenue forecast, back-tested on each company's latest quarter.
+
+    Its median errors are saved as the table ``quality`` in the new folder ``model_path``.
+    """
     income = read_table(spark, data_dir, INCOME)
     backtest = materialize(revenue.quarterly_revenue_backtest(income), "revenue-backtest")
-    log.info("Median absolute log errors: %s", revenue.backtest_errors(backtest).first().asDict())
+    errors = f"{model_path or scratch_folder(spark, 'revenue-forecast')}/{loss.QUALITY}"
+    revenue.backtest_errors(backtest).write.parquet(errors)
+    log.info("Saved the median errors to %s: %s", errors, spark.read.parquet(errors).first())
     return backtest
 
 
-def next_year_loss_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each company's chance of a loss next year, from a model that is fitted, saved and tested."""
+def next_year_loss_model(
+    spark: SparkSession, data_dir: str, model_path: str | None = None
+) -> DataFrame:
+    """Each company's chance of a loss next year, from a model that is fitted, saved and tested.
+
+    The model and the table ``quality`` are saved in the new folder ``model_path``.
+    """
     statements = read_tables(spark, data_dir, *STATEMENT_TABLES)
-    scored, _ = loss.next_year_loss_model(*statements, scratch_folder(spark, "loss-model"))
+    path = model_path or scratch_folder(spark, "loss-model")
+    scored, _ = loss.next_year_loss_model(*statements, path)
     return scored
 
 
