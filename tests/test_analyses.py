@@ -18,6 +18,7 @@ from tests.builders import (
     values,
 )
 from tickerloom.plans import (
+    backtest,
     corporate_actions,
     fundamentals,
     near_misses,
@@ -163,6 +164,45 @@ def test_a_total_return_undoes_splits_and_reinvests_dividends(spark):
     assert (year.price_return, year.total_return) == pytest.approx((0.1, 0.21))
 
 
+def test_a_dividend_without_a_close_counts_and_an_uncovered_year_has_no_return(spark):
+    closes = {"2022-12-30": 100, "2023-12-29": 100, "2024-03-01": 100}
+    stored = [price(ticker, on, close) for ticker in ("AAA", "BBB") for on, close in closes.items()]
+    stored += [price("AAA", "2024-12-30", 100), price("BBB", "2024-12-30", 50)]
+    bars = [
+        bar("AAA", "2024-03-01", float("nan"), dividends=10.0),
+        bar("BBB", "2024-03-04", None, dividends=5.0),
+        bar("BBB", "2024-06-03", 50.0, stock_splits=2.0),
+    ]
+    feed = frame(spark, PRICE_FEED, bars)
+    years = corporate_actions.total_returns(frame(spark, PRICES, stored), feed)
+    assert sorted_values(years, "ticker", "calendar_year", "total_return", "feed_coverage") == [
+        ("AAA", 2023, None, 0),
+        ("AAA", 2024, pytest.approx(0.1), 0.5),
+        ("BBB", 2023, None, 0),
+        ("BBB", 2024, pytest.approx(0.1), 0),
+    ]
+
+
+def test_a_backtest_waits_for_publication_and_sees_through_splits(spark):
+    income = [
+        period("LOW", "2023-12-31", revenue=100, gross_profit=10),
+        period("LOW", "2024-12-31", revenue=100, gross_profit=90),
+        period("HIGH", "2023-12-31", revenue=100, gross_profit=50),
+    ]
+    stored = [price("LOW", on, close) for on, close in (("2025-02-28", 10), ("2025-03-31", 11))]
+    stored += [price("HIGH", f"2025-0{n}-15", close) for n, close in ((2, 8), (3, 6), (4, 3))]
+    splits = [bar("HIGH", on, 1.0, stock_splits=2.0) for on in ("2025-02-15", "2025-03-15")]
+    portfolios = backtest.margin_backtest(
+        frame(spark, PRICES, stored), frame(spark, INCOME, income), frame(spark, PRICE_FEED, splits)
+    )
+    assert sorted_values(portfolios, "month_start", "quintile", "index_level") == [
+        ("2025-03-01", 1, pytest.approx(110)),
+        ("2025-03-01", 3, pytest.approx(150)),
+        ("2025-04-01", 1, pytest.approx(55)),
+        ("2025-04-01", 3, pytest.approx(150)),
+    ]
+
+
 def test_three_quarters_in_their_own_months_imply_the_other(spark):
     rows = [
         period("AAA", "2024-05-31", revenue=100, net_income=10, ebitda=10),

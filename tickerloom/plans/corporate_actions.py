@@ -16,31 +16,19 @@ from tickerloom.plans import feeds
 from tickerloom.plans.feeds import BAR_ORDER
 from tickerloom.plans.prices import positive_closes
 
-
-def _if_positive(double: str) -> str:
-    return f"IF({double} > 0 AND {is_finite(double)}, {double}, NULL)"
+_DAY_VALUES = ("close", "run_date", "split_ratio", "dividend", "feed_close")
 
 
-_ACTIONS = {
-    "split_ratio": _if_positive("stock_splits"),
-    # The vendor rescales old bars after a split, which leaves this ratio as it is.
-    "dividend_yield": f"{_if_positive('dividends')} / {_if_positive('close')}",
-}
-
-
-def action_days(price_feed: DataFrame, *actions: str) -> DataFrame:
-    """The days whose newest bar has one of the actions ``split_ratio`` and ``dividend_yield``."""
-    all_bars = feeds.bars(price_feed).selectExpr(
-        "ticker", "date", *BAR_ORDER, *(f"{_ACTIONS[name]} AS {name}" for name in actions)
-    )
-    newest = last_per_key(all_bars, ["ticker", "date"], BAR_ORDER)
-    return newest.dropna(how="all", subset=actions).selectExpr("ticker", "date", *actions)
+def split_days(price_feed: DataFrame) -> DataFrame:
+    """The days whose newest bar has a ``split_ratio``."""
+    splits = _newest_bars(price_feed).where("split_ratio IS NOT NULL")
+    return splits.selectExpr("ticker", "date", "split_ratio")
 
 
 def split_adjusted_prices(prices: DataFrame, price_feed: DataFrame) -> DataFrame:
     """Stored closes divided by the product of all later split ratios."""
     closes = prices.where("ticker IS NOT NULL").selectExpr("ticker", "date", "close")
-    timeline = union_all([closes, action_days(price_feed, "split_ratio")])
+    timeline = union_all([closes, split_days(price_feed)])
     # Newest first, and a close before the split of its own day, which it already reflects.
     later_splits = (
         Window.partitionBy("ticker")
@@ -66,33 +54,76 @@ def total_returns(prices: DataFrame, price_feed: DataFrame) -> DataFrame:
 
     ``price_return`` undoes splits, and ``total_return`` also reinvests each dividend at the close
     of its day. A year needs a positive close of its own and one in the year just before.
+
+    Only the feed knows of actions. ``feed_coverage`` is the share of the year's stored closes for
+    whose day it has a bar, and where it has no bar in the year at all, both returns are null.
     """
-    actions = action_days(price_feed, "split_ratio", "dividend_yield")
-    so_far = Window.partitionBy("ticker").orderBy("date")
-    shares = {
-        "split_shares": F.product(F.expr("coalesce(split_ratio, 1D)")).over(so_far),
-        "reinvested": F.product(F.expr("coalesce(1 + dividend_yield, 1D)")).over(so_far),
-    }
-    by_year = "PARTITION BY ticker ORDER BY calendar_year"
+    bars = _newest_bars(price_feed, dividend="dividends", feed_close="close")
+    days = (
+        union_all([positive_closes(prices), bars.drop("fetch_id", "bar_id")])
+        .repartition("ticker")
+        .groupBy("ticker", "date")
+        .agg(*named(**{name: f"max({name})" for name in _DAY_VALUES}))
+    )
+    whole = Window.partitionBy("ticker")
+    so_far = whole.orderBy("date")
+    splits = "collect_list(IF(split_ratio IS NULL, NULL, struct(date, split_ratio)))"
+    # The vendor rescales a bar's dividend and close alike, for all splits up to its run. Where the
+    # bar has no close, the latest stored one is brought to that scale.
+    shares_at_run = """aggregate(
+        filter(splits, split -> split.date <= greatest(date, run_date)).split_ratio,
+        1D, (so_far, ratio) -> so_far * ratio)"""
+    reinvested_at = f"coalesce(feed_close, try_divide(last_held, {shares_at_run}))"
+    growth = f"IF(dividend IS NULL, 1D, 1 + coalesce(try_divide(dividend, {reinvested_at}), 0D))"
+
+    def since_last_year(value: str) -> str:
+        return f"lag({value}) OVER (PARTITION BY ticker ORDER BY calendar_year)"
+
+    def return_on(value: str) -> str:
+        gain = f"try_divide({value}, {since_last_year(value)}) - 1"
+        return f"IF(bars_seen > {since_last_year('bars_seen')}, {gain}, NULL)"
+
     return (
-        union_all([positive_closes(prices), actions])
-        .withColumns(shares)
+        days.withColumns(
+            {
+                "shares": F.product(F.expr("coalesce(split_ratio, 1D)")).over(so_far),
+                "bars_seen": F.count("run_date").over(so_far),
+                "splits": F.expr(splits).over(whole),
+            }
+        )
+        .withColumn("last_held", F.expr("last(close * shares, true)").over(so_far))
+        .withColumn("reinvested", F.product(F.expr(growth)).over(so_far))
         .where("close IS NOT NULL")
         .groupBy("ticker", *named(calendar_year="year(date)"))
         .agg(
             *named(
                 close_date="max(date)",
-                held="max_by(close * split_shares, date)",
-                wealth="max_by(close * split_shares * reinvested, date)",
+                held="max_by(close * shares, date)",
+                wealth="max_by(close * shares * reinvested, date)",
+                bars_seen="max(bars_seen)",
+                feed_coverage="count(run_date) / count(*)",
             )
         )
         .selectExpr(
             "ticker",
             "calendar_year",
-            f"lag(close_date) OVER ({by_year}) AS prior_date",
+            f"{since_last_year('close_date')} AS prior_date",
             "close_date",
-            f"try_divide(held, lag(held) OVER ({by_year})) - 1 AS price_return",
-            f"try_divide(wealth, lag(wealth) OVER ({by_year})) - 1 AS total_return",
+            f"{return_on('held')} AS price_return",
+            f"{return_on('wealth')} AS total_return",
+            "feed_coverage",
         )
         .where("year(prior_date) = calendar_year - 1")
     )
+
+
+def _newest_bars(price_feed: DataFrame, **others: str) -> DataFrame:
+    """Each day's newest bar, with its ``split_ratio`` and other numbers where they are positive."""
+    numbers = {"split_ratio": "stock_splits", **others}
+    usable = named(**{name: _if_positive(column) for name, column in numbers.items()})
+    all_bars = feeds.bars(price_feed).select("ticker", "date", *BAR_ORDER, *usable)
+    return last_per_key(all_bars, ["ticker", "date"], BAR_ORDER)
+
+
+def _if_positive(double: str) -> str:
+    return f"IF({double} > 0 AND {is_finite(double)}, {double}, NULL)"

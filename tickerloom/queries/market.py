@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickerloom.plans import prices, returns
+from tickerloom.plans import backtest, prices, returns
 from tickerloom.queries import duckdb_terms as duck
-from tickerloom.schema import BALANCE, COMPANIES, INCOME, PRICES
+from tickerloom.schema import BALANCE, COMPANIES, INCOME, PRICE_FEED, PRICES
 from tickerloom.sources.tables import read_table, read_tables
 
 _CLOSES = "closes AS (FROM stock_prices WHERE ticker IS NOT NULL AND close > 0)"
@@ -179,3 +179,34 @@ FROM pairs WHERE sector IS NOT NULL GROUP BY ticker HAVING pair_count >= 30"""
 def approx_return_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The estimated spread and tails of daily returns across all companies, per year."""
     return returns.approx_return_quantiles(read_table(spark, data_dir, PRICES))
+
+
+def margin_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five portfolios by gross margin, formed anew each month from what was known by then."""
+    return backtest.margin_backtest(*read_tables(spark, data_dir, PRICES, INCOME, PRICE_FEED))
+
+
+MARGIN_BACKTEST_SQL = f"""
+WITH {duck.LAST_BARS}, {_CLOSES},
+monthly AS (
+    SELECT ticker, date_trunc('month', date)::DATE AS month_start, max(date) AS date,
+        arg_max(close, date)::DOUBLE AS close
+    FROM closes GROUP BY ticker, month_start),
+members AS (
+    SELECT m.ticker, (m.month_start + INTERVAL 1 MONTH)::DATE AS held_in, m.date, m.close,
+        {duck.GROSS_MARGIN} AS margin
+    FROM monthly m JOIN income_statements USING (ticker)
+    WHERE period_type = 'annual' AND revenue > 0 AND gross_profit IS NOT NULL
+        AND period_date + 90 <= held_in AND held_in IN (SELECT month_start FROM monthly)
+    QUALIFY period_date = max(period_date) OVER (PARTITION BY ticker, m.month_start)),
+ranked AS (
+    SELECT held_in AS month_start,
+        (1 + 5 * (rank() OVER (PARTITION BY held_in ORDER BY margin) - 1)
+            // count(*) OVER (PARTITION BY held_in))::INT AS quintile,
+        coalesce(n.close / m.close * (
+            SELECT coalesce(product(stock_splits), 1) FROM splits s
+            WHERE s.ticker = m.ticker AND s.date > m.date AND s.date <= n.date), 1) AS factor
+    FROM members m LEFT JOIN monthly n ON n.ticker = m.ticker AND n.month_start = held_in)
+SELECT month_start, quintile, count(*) AS member_count, avg(factor) AS mean_factor,
+    100 * product(avg(factor)) OVER (PARTITION BY quintile ORDER BY month_start) AS index_level
+FROM ranked GROUP BY month_start, quintile"""

@@ -156,14 +156,8 @@ def split_adjusted_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     return corporate_actions.split_adjusted_prices(*tables)
 
 
-_LAST_BARS = f"""{duck.BARS},
-last_bars AS (
-    FROM bars QUALIFY 1 = row_number() OVER (
-        PARTITION BY ticker, date ORDER BY run_date DESC, fetch_id DESC, bar_id DESC))"""
-
 SPLIT_ADJUSTED_PRICES_SQL = f"""
-WITH {_LAST_BARS},
-splits AS (FROM last_bars WHERE isfinite(stock_splits) AND stock_splits > 0)
+WITH {duck.LAST_BARS}
 SELECT p.ticker, p.date, p.close, coalesce(product(stock_splits), 1) AS split_factor,
     p.close::DOUBLE / split_factor AS adjusted_close
 FROM stock_prices p LEFT JOIN splits s ON s.ticker = p.ticker AND s.date > p.date
@@ -176,19 +170,29 @@ def total_returns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 TOTAL_RETURNS_SQL = f"""
-WITH {_LAST_BARS},
+WITH {duck.LAST_BARS},
+closes AS (FROM stock_prices WHERE ticker IS NOT NULL AND close > 0),
 ends AS (
-    FROM stock_prices WHERE ticker IS NOT NULL AND close > 0
-    QUALIFY date = max(date) OVER (PARTITION BY ticker, year(date))),
+    SELECT c.ticker, max(c.date) AS date, arg_max(c.close, c.date) AS close,
+        count(b.date) / count(*) AS feed_coverage
+    FROM closes c LEFT JOIN last_bars b ON b.ticker = c.ticker AND b.date = c.date
+    GROUP BY c.ticker, year(c.date)),
+priced_bars AS (
+    SELECT b.*, if(isfinite(b.close) AND b.close > 0, b.close, c.close / (
+        SELECT coalesce(product(s.stock_splits), 1) FROM splits s
+        WHERE s.ticker = b.ticker AND s.date > c.date AND s.date <= greatest(b.date, b.run_date)
+    )) AS price
+    FROM last_bars b ASOF LEFT JOIN closes c ON c.ticker = b.ticker AND c.date <= b.date),
 years AS (
-    SELECT e.ticker, p.date AS prior_date, e.date AS close_date, e.close / p.close AS multiple,
+    SELECT e.ticker, p.date AS prior_date, e.date AS close_date, e.feed_coverage,
+        if(count(b.date) > 0, max(e.close / p.close), NULL) AS multiple,
         product(if(isfinite(stock_splits) AND stock_splits > 0, stock_splits, 1)) AS splits,
-        product(if(isfinite(dividends) AND dividends > 0 AND isfinite(b.close) AND b.close > 0,
-            1 + dividends / b.close, 1)) AS reinvested
+        product(if(isfinite(dividends) AND dividends > 0, 1 + dividends / price, 1)) AS reinvested
     FROM ends e
     JOIN ends p ON p.ticker = e.ticker AND year(p.date) = year(e.date) - 1
-    LEFT JOIN last_bars b ON b.ticker = e.ticker AND b.date > p.date AND b.date <= e.date
+    LEFT JOIN priced_bars b ON b.ticker = e.ticker AND b.date > p.date AND b.date <= e.date
     GROUP BY ALL)
 SELECT ticker, year(close_date)::INT AS calendar_year, prior_date, close_date,
-    multiple * splits - 1 AS price_return, multiple * splits * reinvested - 1 AS total_return
+    multiple * splits - 1 AS price_return, multiple * splits * reinvested - 1 AS total_return,
+    feed_coverage
 FROM years"""
