@@ -26,12 +26,13 @@ def business_model_margins(income: DataFrame, companies: DataFrame) -> DataFrame
         struct('model_year' AS grain, business_model, year(period_date) AS fiscal_year),
         struct('model' AS grain, business_model, int(NULL) AS fiscal_year),
         struct('total' AS grain, string(NULL) AS business_model, int(NULL) AS fiscal_year))"""
-    rows = (
+    rows = materialize(
         company_periods(income)
         .where("revenue > 0 AND gross_profit IS NOT NULL")
         .join(companies, "ticker")
         .selectExpr("*", f"{GROSS_MARGIN} AS margin")
-        .selectExpr("ticker", "revenue", "gross_profit", "margin", f"explode({grains}) AS cohort")
+        .selectExpr("ticker", "revenue", "gross_profit", "margin", f"explode({grains}) AS cohort"),
+        "cohort-margins",
     )
     totals = rows.groupBy("cohort").agg(
         *named(
@@ -75,16 +76,17 @@ def peer_ranking(income: DataFrame, companies: DataFrame) -> DataFrame:
         "peer-members",
     )
 
-    def not_above(value: str, name: str) -> DataFrame:
+    def with_not_above(rows: DataFrame, value: str, name: str) -> DataFrame:
         ranks = value_ranks(members, ["peers"], value)
-        return ranks.selectExpr("peers", value, f"below + ties AS {name}")
+        counts = ranks.selectExpr("peers", value, f"below + ties AS {name}")
+        return salted_join(rows, counts, ["peers", value], "ticker")
 
     totals = members.groupBy("peers").agg(
         *named(peer_count="count(*)", peer_revenue=f"sum({wide('revenue')})")
     )
-    ranked = members.join(not_above("revenue", "no_more_revenue"), ["peers", "revenue"])
-    ranked = ranked.join(not_above("net_margin_pct", "no_more_margin"), ["peers", "net_margin_pct"])
-    return join_summary(ranked, totals, ["peers"]).selectExpr(
+    ranked = with_not_above(members, "revenue", "no_more_revenue")
+    ranked = materialize(with_not_above(ranked, "net_margin_pct", "no_more_margin"), "peer-ranks")
+    return salted_join(ranked, totals, ["peers"], "ticker").selectExpr(
         "ticker",
         "peers.*",
         "revenue",

@@ -14,6 +14,7 @@ from tickerloom.operators.keyed import union_all
 from tickerloom.plans import feeds
 from tickerloom.plans.prices import BY_DAY, UP_TO_DAY
 from tickerloom.schema import BALANCE, CASH_FLOWS, INCOME, PRICES, FactTable
+from tickerloom.session import materialize
 
 PLAUSIBILITY_RULES = {
     PRICES: {
@@ -71,7 +72,8 @@ def store_freshness(companies: DataFrame, stored: Mapping[FactTable, DataFrame])
             last_date="max(row_date)",
         )
     )
-    newest = dated_rows.groupBy("table_name").agg(*named(newest_date="max(row_date)"))
+    holdings = materialize(holdings, "holdings")
+    newest = holdings.groupBy("table_name").agg(*named(newest_date="max(last_date)"))
     table_names = f"array({literals(table.name for table in stored)})"
     return (
         companies.selectExpr("ticker", f"explode({table_names}) AS table_name")
