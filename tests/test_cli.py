@@ -44,6 +44,32 @@ def test_from_csv_files_to_answers(run, spark, tmp_path, capsys):
     exported = spark.read.csv(str(tmp_path / "export"), header=True)
     assert values(exported) == [("NA", "2025-01-02", "12.35")]
 
+    run("query price_history --data @store --tickers na")
+    assert "12.35" not in capsys.readouterr().out
+    with pytest.raises(SystemExit, match="does not take --tickers"):
+        run("query load_all --data @store --tickers NA")
+    run("publish --data @store --output @output --tickers ZZ NA ZZ")
+    output = Store(spark, str(tmp_path / "output"))
+    cards = output["company_cards"].read()
+    assert values(cards, "ticker", "close") == [("ZZ", None), ("NA", "12.35")]
+    assert values(output["stock_performance"].read(), "ticker") == [("NA",)]
+    assert sorted_values(output["unreported_tickers"].read()) == [
+        ("NA", "no_annual_revenue"),
+        ("ZZ", "unknown"),
+    ]
+
+
+def test_a_folder_of_metrics_is_loaded_and_withdrawn(run, store, tmp_path):
+    for run_date, customers in (("2026-03-01", 1), ("2026-03-08", 2)):
+        (tmp_path / "raw" / run_date).mkdir(parents=True)
+        (tmp_path / "raw" / run_date / "AAA_metrics_annual.csv").write_text(
+            f"ticker,period_date,period_type,Customers\nAAA,2025-12-31,annual,{customers}\n"
+        )
+    assert run("load --staging @raw --store @store --metrics") == 0
+    assert values(store["operating_metrics"].read(), "customers") == [(1,)]
+    run("withdraw 2026-03-01 --staging @raw --store @store")
+    assert values(store["operating_metrics"].read(), "customers") == [(2,)]
+
 
 def test_a_query_can_combine_a_store_with_feeds_and_csv_files(run, store, tmp_path, capsys):
     for name in ("raw", "feeds"):

@@ -4,7 +4,11 @@ import re
 
 import pytest
 
+from tickerloom.jobs.offers import pending_offers
 from tickerloom.queries.catalog import QUERIES
+from tickerloom.schema import LOADED_TABLES, STAGED_FILES
+from tickerloom.session import Scratch
+from tickerloom.sources.tables import read_table
 
 # The most shuffles that each query may use when no table is small enough to broadcast.
 SHUFFLES = {
@@ -36,8 +40,8 @@ SHUFFLES = {
 
 @pytest.fixture
 def plan_of(spark, sample_dir, capsys):
-    def explain(name):
-        QUERIES[name](spark, sample_dir).explain()
+    def explain(name, **options):
+        QUERIES[name](spark, sample_dir, **options).explain()
         return capsys.readouterr().out
 
     settings = {
@@ -83,3 +87,18 @@ def test_filters_and_column_choices_reach_the_scan(plan_of):
     assert "EqualTo(period_type,annual)" in plan_of("revenue_trends")
     assert "ebitda" not in plan_of("income_overview")
     assert "body" not in plan_of("route_files")
+
+
+@pytest.mark.parametrize("name", ["latest_kpi", "price_history", "series_growth"])
+def test_chosen_tickers_reach_the_scan(plan_of, name):
+    assert "In(ticker, [AAA,BBB])" in plan_of(name, tickers=["AAA", "BBB"])
+
+
+def test_staged_files_are_parsed_where_they_lie(spark, sample_dir, store, capsys):
+    files = read_table(spark, sample_dir, STAGED_FILES)
+    pending_offers(store, files, LOADED_TABLES, Scratch(spark)).explain()
+    assert "Exchange" not in capsys.readouterr().out
+
+
+def test_staged_rows_are_never_shuffled_by_ticker_alone(plan_of):
+    assert not re.search(r"hashpartitioning\(ticker#\d+, \d+\)", plan_of("constraint_violations"))

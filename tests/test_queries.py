@@ -17,6 +17,8 @@ DATA_DRIVEN = [
     "weekly_refresh",
     "init_store",
     "load_restart",
+    "withdraw_run",
+    "chosen_companies_report",
     "load_with_quarantine",
     "business_model_margins",
     "frequent_feed_tickers",

@@ -10,7 +10,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickerloom.jobs import adhoc, compact, load, prepare, publish, quarantine, restate
+from tickerloom.jobs import adhoc, compact, load, prepare, publish, quarantine, restate, withdraw
 from tickerloom.jobs.collect import collect
 from tickerloom.jobs.load_results import outcome_table
 from tickerloom.jobs.refresh import refresh
@@ -19,6 +19,7 @@ from tickerloom.plans.feeds import HISTORY_START
 from tickerloom.queries.catalog import QUERIES
 from tickerloom.schema import (
     COMPANIES,
+    FACT_TABLES,
     LOADED_TABLES,
     PRICE_FEED,
     STAGED_FILES,
@@ -30,7 +31,7 @@ from tickerloom.schema import (
 from tickerloom.session import build_session
 from tickerloom.sources.staging import StagingFolder
 from tickerloom.sources.store import Store
-from tickerloom.sources.tables import combine, read_feed, read_tables, take_over
+from tickerloom.sources.tables import combine, read_feed, read_table, read_tables, take_over
 from tickerloom.streaming import prices, progress, staged, statements
 from tickerloom.streaming.backfill import backfill, recorded
 
@@ -44,6 +45,8 @@ _STREAMS = {
     "run-progress": (progress.start_run_progress, [PRICE_FEED, STATEMENT_FEED]),
 }
 
+_QUERY_OPTIONS = ("tickers", "model_path")
+
 _FOLDERS = {
     "store": "the store's folder",
     "data": "a store, or a folder with a NAME.parquet for each table",
@@ -78,8 +81,11 @@ def _list() -> int:
 
 def _query(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run one query over one or more data folders, which it leaves unchanged."""
-    data_dir = combine(spark, options.data, options.staging)
-    _deliver(QUERIES[options.name](spark, data_dir), options)
+    query = QUERIES[options.name]
+    settings = {name: vars(options)[name] for name in _QUERY_OPTIONS if vars(options)[name]}
+    for name in settings.keys() - inspect.signature(query).parameters.keys():
+        raise SystemExit(f"{options.name} does not take --{name.replace('_', '-')}.")
+    _deliver(query(spark, combine(spark, options.data, options.staging), **settings), options)
 
 
 def _sql(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -110,18 +116,26 @@ def _collect(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _load(spark: SparkSession, options: argparse.Namespace) -> bool:
-    """Load staged CSV files into the store."""
+    """Load the staged CSV files that are new or have changed into the store."""
     store = Store(spark, options.store)
     files = StagingFolder(spark, options.staging, options.run_date)
     if options.quarantine:
         outcomes = quarantine.load_with_quarantine(store, files)
         outcomes.groupBy("table_name", "outcome").count().orderBy("table_name", "outcome").show()
         return False
-    loads = load.load_runs(store, files)
+    loads = (load.load_metrics if options.metrics else load.load_runs)(store, files)
     outcome_table(spark, loads).show(len(loads))
     return any(attempt.status == load.FAILED for attempt in loads)
 
 
+def _withdraw(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Take a wrongly loaded run back out, and let the other staged runs supply its keys."""
+    store = Store(spark, options.store)
+    withdraw.withdraw_run(store, options.run_date, options.staging, FACT_TABLES)
+    changes = withdraw.describe_withdrawals(store, FACT_TABLES)
+    changes.groupBy("table_name", "new_run").count().orderBy("table_name", "new_run").show()
+
+
 def _refresh(spark: SparkSession, options: argparse.Namespace) -> bool:
     """Collect, prepare and load every run that is not in the store yet."""
     store, staging = Store(spark, options.store), StagingArea(spark, options.staging)
@@ -156,10 +170,15 @@ def _compact(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _publish(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Write the report pack and the dashboard's data."""
+    """Write the report pack and the dashboard's data, or the reports of chosen companies."""
     output, tables = Store(spark, options.output), read_tables(spark, options.data, *LOADED_TABLES)
-    publish.publish_reports(output, *tables)
-    publish.publish_dashboard(output, *tables)
+    if options.tickers:
+        companies = read_table(spark, options.data, COMPANIES)
+        publish.publish_chosen(output, options.tickers, companies, *tables)
+        output[publish.UNREPORTED].read().show(len(options.tickers))
+    else:
+        publish.publish_reports(output, *tables)
+        publish.publish_dashboard(output, *tables)
 
 
 def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -171,7 +190,8 @@ def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
         feeds = [recorded(spark, options.backfill, table, path) for table, path in landing.items()]
         backfill(feeds, lambda: start(store, *landing.values()))
     else:
-        start(store, *landing.values(), every=options.every).awaitTermination()
+        job = start(store, *landing.values(), every=options.every, max_files=options.max_files)
+        job.awaitTermination()
 
 
 def _watchlist(spark: SparkSession, options: argparse.Namespace) -> DataFrame | None:
@@ -206,15 +226,19 @@ def _parser() -> argparse.ArgumentParser:
     preparing = command(_prepare, "store")
     collecting = command(_collect, "feeds", "store", "staging")
     loading = command(_load, "staging", "store")
+    withdrawing = command(_withdraw, "staging", "store")
     refreshing = command(_refresh, "feeds", "staging", "store")
     command(_restate, "feeds", "store")
     compacting = command(_compact, "store")
-    command(_publish, "data", "output")
+    publishing = command(_publish, "data", "output")
     stream = command(_stream, "landing", "store")
 
     query.add_argument("name", choices=QUERIES, metavar="NAME", help="see the list command")
     query.add_argument("--data", nargs="+", default=[], metavar="PATH", help=_FOLDERS["data"])
     query.add_argument("--staging", metavar="PATH", help=_FOLDERS["staging"])
+    query.add_argument("--model-path", metavar="PATH", help="where a model and its quality go")
+    for sub in (query, publishing):
+        sub.add_argument("--tickers", nargs="+", help="report on just these companies")
     sql.add_argument("text", help="the SQL query")
     for sub in (query, sql):
         sub.add_argument("--rows", type=int, default=20, help="how many rows to print")
@@ -229,15 +253,19 @@ def _parser() -> argparse.ArgumentParser:
     preparing.add_argument("--adopt", metavar="PATH", help="start from this data folder's tables")
     collecting.add_argument("--tickers", nargs="+", help="these instead of the store's companies")
     collecting.add_argument("--one-folder", action="store_true", help="no subfolder per run")
-    loading.add_argument("--quarantine", action="store_true", help="set bad rows aside and go on")
+    kind = loading.add_mutually_exclusive_group()
+    kind.add_argument("--quarantine", action="store_true", help="set bad rows aside and go on")
+    kind.add_argument("--metrics", action="store_true", help="load the operating metrics instead")
     loading.add_argument(
         "--run-date", type=date.fromisoformat, help="the run of files outside dated subfolders"
     )
+    withdrawing.add_argument("run_date", type=date.fromisoformat, help="the run to take out")
     refreshing.add_argument("--retry-delay", type=float, default=300, metavar="SECONDS")
     compacting.add_argument(
         "--min-folders", type=int, default=16, help="leave tables with fewer small folders alone"
     )
     stream.add_argument("name", choices=_STREAMS)
+    stream.add_argument("--max-files", type=int, metavar="N", help="the most files in one batch")
     mode = stream.add_mutually_exclusive_group()
     mode.add_argument("--every", metavar="INTERVAL", help='keep watching, such as "1 minute"')
     mode.add_argument("--backfill", metavar="PATH", help="first land this data folder's feeds")

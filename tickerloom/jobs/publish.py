@@ -5,15 +5,16 @@ Each table is swapped in whole, so a reader sees either its previous or its new
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tickerloom.functions.numbers import wide
-from tickerloom.functions.sql import literal
+from tickerloom.functions.sql import literal, named
 from tickerloom.operators.keyed import union_all
 from tickerloom.plans import reports
-from tickerloom.session import concurrently
+from tickerloom.session import Scratch, concurrently
 from tickerloom.sources.store import Store
 
 REPORTS = ("revenue_trends", "profitability", "stock_performance", "debt_levels", "free_cash_flow")
@@ -30,6 +31,8 @@ STATEMENT_CHARTS = {
 }
 CHARTS = (*STATEMENT_CHARTS, "close")
 CARDS = "cards"
+COMPANY_CARDS = "company_cards"
+UNREPORTED = "unreported_tickers"
 
 
 def publish_reports(
@@ -48,6 +51,40 @@ def publish_reports(
     )
 
 
+def publish_chosen(
+    output: Store,
+    tickers: DataFrame | Sequence[str],
+    companies: DataFrame,
+    prices: DataFrame,
+    income: DataFrame,
+    balance: DataFrame,
+    cash_flows: DataFrame,
+) -> None:
+    """Write the five standard reports and ``COMPANY_CARDS`` for just some companies.
+
+    ``tickers`` is a list, or a table of ``ticker`` and ``entry_id``. Cards are in the order in
+    which tickers are first named. ``UNREPORTED`` lists those that are unknown or have no annual
+    revenue.
+    """
+    entries = tickers
+    if not isinstance(tickers, DataFrame):
+        listed = pa.table({"ticker": list(tickers), "entry_id": range(1, len(tickers) + 1)})
+        entries = output.spark.createDataFrame(listed, "ticker string, entry_id bigint")
+    firsts = entries.where("ticker IS NOT NULL").groupBy("ticker")
+    with Scratch(output.spark) as scratch:
+        chosen = scratch.materialize(firsts.agg(*named(entry_id="min(entry_id)")), "chosen-tickers")
+        wanted = chosen if isinstance(tickers, DataFrame) else [t for t in tickers if t is not None]
+        named_companies, *facts = (
+            reports.for_companies(rows, wanted)
+            for rows in (companies, prices, income, balance, cash_flows)
+        )
+        publish_reports(output, *facts)
+        cards = scratch.materialize(reports.company_cards(chosen, named_companies, *facts), "cards")
+        problem = "IF(name IS NULL, 'unknown', 'no_annual_revenue') AS problem"
+        unreported = cards.where("name IS NULL OR revenue IS NULL").selectExpr("ticker", problem)
+        _publish(output, {COMPANY_CARDS: cards.orderBy("entry_id"), UNREPORTED: unreported})
+
+
 def report_figures(output: Store) -> DataFrame:
     """The published reports in long form: one row per report row and metric."""
 

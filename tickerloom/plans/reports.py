@@ -6,11 +6,13 @@ reported as one group. The statement reports default to annual rows.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickerloom.functions.numbers import growth_percent, mean_price, percent, ratio
-from tickerloom.functions.sql import literal, named
+from tickerloom.functions.sql import literal, literals, named
 from tickerloom.operators.keyed import last_per_key
 from tickerloom.operators.ordered import Blocks, id_block, with_previous
 
@@ -19,6 +21,15 @@ NET_MARGIN = percent("net_income", "revenue")
 DEBT_TO_EQUITY = ratio("total_debt", "total_equity")
 
 
+def for_companies(rows: DataFrame, tickers: DataFrame | Sequence[str] | None) -> DataFrame:
+    """The rows of some tickers, or all for None. A list reaches the scan as a filter."""
+    if tickers is None:
+        return rows
+    if isinstance(tickers, DataFrame):
+        return rows.join(tickers, "ticker", "left_semi")
+    return rows.where(f"ticker IN ({literals(tickers)})" if tickers else "false")
+
+
 def periods(statements: DataFrame, period_type: str = "annual") -> DataFrame:
     """The rows of exactly one period type."""
     return statements.where(f"period_type = {literal(period_type)}")
@@ -123,6 +134,46 @@ def latest_kpi(income: DataFrame) -> DataFrame:
     )
 
 
+def company_cards(
+    chosen: DataFrame,
+    companies: DataFrame,
+    prices: DataFrame,
+    income: DataFrame,
+    balance: DataFrame,
+    cash_flows: DataFrame,
+) -> DataFrame:
+    """Add to each chosen ticker its name, its latest year with a revenue, and its latest close.
+
+    Whatever a ticker lacks is null.
+    """
+    year = ["ticker", "period_date"]
+    earnings = company_periods(income).selectExpr(
+        *year,
+        "revenue",
+        f"{GROSS_MARGIN} AS gross_margin_pct",
+        f"{NET_MARGIN} AS net_margin_pct",
+        "lag(revenue) OVER (PARTITION BY ticker ORDER BY period_date) AS previous",
+    )
+    growth = f"{growth_percent('revenue', 'previous', places=1)} AS yoy_growth_pct"
+    leverage = company_periods(balance).selectExpr(*year, f"{DEBT_TO_EQUITY} AS debt_to_equity")
+    latest_year = (
+        last_per_key(earnings.where("revenue IS NOT NULL"), ["ticker"], ["period_date"])
+        .selectExpr("* EXCEPT (previous)", growth)
+        .join(leverage, year, "left")
+        .join(company_periods(cash_flows).select(*year, "free_cash_flow"), year, "left")
+    )
+    latest_close = (
+        prices.where("close IS NOT NULL")
+        .groupBy("ticker")
+        .agg(*named(close_date="max(date)", close="max_by(close, date)"))
+    )
+    return (
+        chosen.join(companies.select("ticker", "name"), "ticker", "left")
+        .join(latest_year, "ticker", "left")
+        .join(latest_close, "ticker", "left")
+    )
+
+
 def chart_series(report: DataFrame, metric: str) -> DataFrame:
     """The points of one metric. Gaps are dropped only now, so that growth still sees them."""
     return report.where(f"{metric} IS NOT NULL").selectExpr("ticker", "period_date", metric)

@@ -2,22 +2,40 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tickerloom.jobs import adhoc, publish
 from tickerloom.plans import reports
 from tickerloom.queries import duckdb_terms as duck
-from tickerloom.schema import BALANCE, CASH_FLOWS, INCOME, LOADED_TABLES, PRICES
+from tickerloom.schema import (
+    BALANCE,
+    CASH_FLOWS,
+    COMPANIES,
+    INCOME,
+    LOADED_TABLES,
+    PRICES,
+    WATCHLIST,
+    Table,
+)
 from tickerloom.sources.tables import read_table, read_tables, working_store
 
+# The companies that a report is about, or None for all rows.
+Tickers = Sequence[str] | None
+
 _WITH_PREVIOUS = """(
     SELECT *, lag(revenue) OVER (PARTITION BY ticker ORDER BY period_date, id) AS prev_revenue
     FROM income_statements WHERE period_type = 'annual')"""
 
 
-def revenue_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+def _facts(spark: SparkSession, data_dir: str, table: Table, tickers: Tickers) -> DataFrame:
+    return reports.for_companies(read_table(spark, data_dir, table), tickers)
+
+
+def revenue_trends(spark: SparkSession, data_dir: str, tickers: Tickers = None) -> DataFrame:
     """Annual revenue with the previous figure and year-over-year growth."""
-    return reports.revenue_trends(read_table(spark, data_dir, INCOME))
+    return reports.revenue_trends(_facts(spark, data_dir, INCOME, tickers))
 
 
 REVENUE_TRENDS_SQL = f"""
@@ -26,17 +44,17 @@ SELECT ticker, period_date, revenue, prev_revenue,
 FROM {_WITH_PREVIOUS}"""
 
 
-def revenue_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+def revenue_growth(spark: SparkSession, data_dir: str, tickers: Tickers = None) -> DataFrame:
     """Annual revenue and its growth, without the previous figure."""
-    return reports.revenue_growth(read_table(spark, data_dir, INCOME))
+    return reports.revenue_growth(_facts(spark, data_dir, INCOME, tickers))
 
 
 REVENUE_GROWTH_SQL = f"SELECT * EXCLUDE (prev_revenue) FROM ({REVENUE_TRENDS_SQL})"
 
 
-def profitability(spark: SparkSession, data_dir: str) -> DataFrame:
+def profitability(spark: SparkSession, data_dir: str, tickers: Tickers = None) -> DataFrame:
     """Annual net income and net margin."""
-    return reports.profitability(read_table(spark, data_dir, INCOME))
+    return reports.profitability(_facts(spark, data_dir, INCOME, tickers))
 
 
 PROFITABILITY_SQL = f"""
@@ -44,9 +62,9 @@ SELECT ticker, period_date, net_income, {duck.NET_MARGIN} AS net_margin_pct
 FROM income_statements WHERE period_type = 'annual'"""
 
 
-def stock_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+def stock_performance(spark: SparkSession, data_dir: str, tickers: Tickers = None) -> DataFrame:
     """The mean, lowest and highest close per company and calendar year."""
-    return reports.stock_performance(read_table(spark, data_dir, PRICES))
+    return reports.stock_performance(_facts(spark, data_dir, PRICES, tickers))
 
 
 STOCK_PERFORMANCE_SQL = f"""
@@ -56,9 +74,9 @@ SELECT ticker, date_trunc('year', date)::DATE AS year,
 FROM stock_prices GROUP BY ALL"""
 
 
-def debt_levels(spark: SparkSession, data_dir: str) -> DataFrame:
+def debt_levels(spark: SparkSession, data_dir: str, tickers: Tickers = None) -> DataFrame:
     """Annual debt, equity and their ratio."""
-    return reports.debt_levels(read_table(spark, data_dir, BALANCE))
+    return reports.debt_levels(_facts(spark, data_dir, BALANCE, tickers))
 
 
 DEBT_LEVELS_SQL = f"""
@@ -66,9 +84,9 @@ SELECT ticker, period_date, total_debt, total_equity, {duck.DEBT_TO_EQUITY} AS d
 FROM balance_sheets WHERE period_type = 'annual'"""
 
 
-def free_cash_flow(spark: SparkSession, data_dir: str) -> DataFrame:
+def free_cash_flow(spark: SparkSession, data_dir: str, tickers: Tickers = None) -> DataFrame:
     """Annual operating cash flow, capital expenditure and reported free cash flow."""
-    return reports.free_cash_flow(read_table(spark, data_dir, CASH_FLOWS))
+    return reports.free_cash_flow(_facts(spark, data_dir, CASH_FLOWS, tickers))
 
 
 FREE_CASH_FLOW_SQL = """
@@ -76,17 +94,17 @@ SELECT ticker, period_date, operating_cash_flow, capital_expenditure, free_cash_
 FROM cash_flows WHERE period_type = 'annual'"""
 
 
-def cash_overview(spark: SparkSession, data_dir: str) -> DataFrame:
+def cash_overview(spark: SparkSession, data_dir: str, tickers: Tickers = None) -> DataFrame:
     """Annual operating and free cash flow."""
-    return reports.cash_overview(read_table(spark, data_dir, CASH_FLOWS))
+    return reports.cash_overview(_facts(spark, data_dir, CASH_FLOWS, tickers))
 
 
 CASH_OVERVIEW_SQL = f"SELECT * EXCLUDE (capital_expenditure) FROM ({FREE_CASH_FLOW_SQL})"
 
 
-def income_overview(spark: SparkSession, data_dir: str) -> DataFrame:
+def income_overview(spark: SparkSession, data_dir: str, tickers: Tickers = None) -> DataFrame:
     """Annual revenue, profits, both margins and growth in one table."""
-    return reports.income_overview(read_table(spark, data_dir, INCOME))
+    return reports.income_overview(_facts(spark, data_dir, INCOME, tickers))
 
 
 INCOME_OVERVIEW_SQL = f"""
@@ -96,17 +114,17 @@ SELECT ticker, period_date, revenue, gross_profit, net_income,
 FROM {_WITH_PREVIOUS}"""
 
 
-def price_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def price_history(spark: SparkSession, data_dir: str, tickers: Tickers = None) -> DataFrame:
     """All daily closes, sorted for charting or export."""
-    return reports.price_history(read_table(spark, data_dir, PRICES))
+    return reports.price_history(_facts(spark, data_dir, PRICES, tickers))
 
 
 PRICE_HISTORY_SQL = "SELECT ticker, date, close FROM stock_prices"
 
 
-def latest_kpi(spark: SparkSession, data_dir: str) -> DataFrame:
+def latest_kpi(spark: SparkSession, data_dir: str, tickers: Tickers = None) -> DataFrame:
     """Each company's latest annual revenue and that year's net margin, with display labels."""
-    return reports.latest_kpi(read_table(spark, data_dir, INCOME))
+    return reports.latest_kpi(_facts(spark, data_dir, INCOME, tickers))
 
 
 LATEST_KPI_SQL = f"""
@@ -121,57 +139,57 @@ def _series_sql(report: str, metric: str) -> str:
     return f"SELECT ticker, period_date, {metric} FROM ({report}) WHERE {metric} IS NOT NULL"
 
 
-def series_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+def series_revenue(spark: SparkSession, data_dir: str, tickers: Tickers = None) -> DataFrame:
     """The points of the revenue chart."""
-    return reports.chart_series(income_overview(spark, data_dir), "revenue")
+    return reports.chart_series(income_overview(spark, data_dir, tickers), "revenue")
 
 
 SERIES_REVENUE_SQL = _series_sql(INCOME_OVERVIEW_SQL, "revenue")
 
 
-def series_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+def series_growth(spark: SparkSession, data_dir: str, tickers: Tickers = None) -> DataFrame:
     """The points of the revenue growth chart."""
-    return reports.chart_series(income_overview(spark, data_dir), "yoy_growth_pct")
+    return reports.chart_series(income_overview(spark, data_dir, tickers), "yoy_growth_pct")
 
 
 SERIES_GROWTH_SQL = _series_sql(INCOME_OVERVIEW_SQL, "yoy_growth_pct")
 
 
-def series_net_income(spark: SparkSession, data_dir: str) -> DataFrame:
+def series_net_income(spark: SparkSession, data_dir: str, tickers: Tickers = None) -> DataFrame:
     """The points of the net income chart."""
-    return reports.chart_series(profitability(spark, data_dir), "net_income")
+    return reports.chart_series(profitability(spark, data_dir, tickers), "net_income")
 
 
 SERIES_NET_INCOME_SQL = _series_sql(INCOME_OVERVIEW_SQL, "net_income")
 
 
-def series_net_margin(spark: SparkSession, data_dir: str) -> DataFrame:
+def series_net_margin(spark: SparkSession, data_dir: str, tickers: Tickers = None) -> DataFrame:
     """The points of the net margin chart."""
-    return reports.chart_series(profitability(spark, data_dir), "net_margin_pct")
+    return reports.chart_series(profitability(spark, data_dir, tickers), "net_margin_pct")
 
 
 SERIES_NET_MARGIN_SQL = _series_sql(INCOME_OVERVIEW_SQL, "net_margin_pct")
 
 
-def series_gross_margin(spark: SparkSession, data_dir: str) -> DataFrame:
+def series_gross_margin(spark: SparkSession, data_dir: str, tickers: Tickers = None) -> DataFrame:
     """The points of the gross margin chart."""
-    return reports.chart_series(income_overview(spark, data_dir), "gross_margin_pct")
+    return reports.chart_series(income_overview(spark, data_dir, tickers), "gross_margin_pct")
 
 
 SERIES_GROSS_MARGIN_SQL = _series_sql(INCOME_OVERVIEW_SQL, "gross_margin_pct")
 
 
-def series_debt_to_equity(spark: SparkSession, data_dir: str) -> DataFrame:
+def series_debt_to_equity(spark: SparkSession, data_dir: str, tickers: Tickers = None) -> DataFrame:
     """The points of the leverage chart."""
-    return reports.chart_series(debt_levels(spark, data_dir), "debt_to_equity")
+    return reports.chart_series(debt_levels(spark, data_dir, tickers), "debt_to_equity")
 
 
 SERIES_DEBT_TO_EQUITY_SQL = _series_sql(DEBT_LEVELS_SQL, "debt_to_equity")
 
 
-def series_free_cash_flow(spark: SparkSession, data_dir: str) -> DataFrame:
+def series_free_cash_flow(spark: SparkSession, data_dir: str, tickers: Tickers = None) -> DataFrame:
     """The points of the free cash flow chart."""
-    return reports.chart_series(cash_overview(spark, data_dir), "free_cash_flow")
+    return reports.chart_series(cash_overview(spark, data_dir, tickers), "free_cash_flow")
 
 
 SERIES_FREE_CASH_FLOW_SQL = _series_sql(FREE_CASH_FLOW_SQL, "free_cash_flow")
@@ -256,3 +274,28 @@ def adhoc_sql(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 ADHOC_SQL_SQL = _REVENUE_AND_DEBT_BY_HEADQUARTERS
+
+
+def chosen_companies_report(
+    spark: SparkSession, data_dir: str, tickers: Tickers = None
+) -> DataFrame:
+    """Publish the reports of some companies, by default the watchlist's, and return their cards."""
+    output = working_store(spark, data_dir)
+    chosen = read_table(spark, data_dir, WATCHLIST) if tickers is None else tickers
+    publish.publish_chosen(output, chosen, *read_tables(spark, data_dir, COMPANIES, *LOADED_TABLES))
+    return output[publish.COMPANY_CARDS].read()
+
+
+CHOSEN_COMPANIES_REPORT_SQL = f"""
+SELECT ticker, entry_id, name, period_date, revenue, gross_margin_pct, net_margin_pct,
+    yoy_growth_pct, debt_to_equity, free_cash_flow, close_date, close
+FROM (SELECT ticker, min(entry_id) AS entry_id FROM watchlist WHERE ticker IS NOT NULL GROUP BY ALL)
+LEFT JOIN companies USING (ticker)
+LEFT JOIN (
+    FROM ({INCOME_OVERVIEW_SQL}) WHERE revenue IS NOT NULL
+    QUALIFY period_date = max(period_date) OVER (PARTITION BY ticker)) USING (ticker)
+LEFT JOIN ({DEBT_LEVELS_SQL}) USING (ticker, period_date)
+LEFT JOIN ({FREE_CASH_FLOW_SQL}) USING (ticker, period_date)
+LEFT JOIN (
+    SELECT ticker, max(date) AS close_date, arg_max(close, date) AS close
+    FROM stock_prices WHERE close IS NOT NULL GROUP BY ticker) USING (ticker)"""
