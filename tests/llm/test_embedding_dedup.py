@@ -54,7 +54,7 @@ def test_odd_vectors_and_ids(spark):
 
 def test_only_neighbouring_blocks_of_a_line_are_paired(spark):
     line = spark.range(600).selectExpr("id div 2 AS block", "array(4D, id * 0.6D) AS point")
-    expected = [(block, other) for block in range(300) for other in (block, block + 1) if other < 300]
+    expected = [(block, block + step) for step in (0, 1) for block in range(300 - step)]
     assert bag(close_blocks(line, 300)) == bag(expected)
 
 

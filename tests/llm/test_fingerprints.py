@@ -24,7 +24,8 @@ def plain_winnowing(text, scheme):
         return [items[at : at + width] for at in range(max(len(items) - width + 1, 1)) if items]
 
     tokens = regex.findall(scheme.token, (text or "").lower())
-    hashes = [(reduce(extend, gram, 0) + 2**63) % 2**64 - 2**63 for gram in runs(tokens, scheme.gram)]
+    unsigned = (reduce(extend, gram, 0) for gram in runs(tokens, scheme.gram))
+    hashes = [(value + 2**63) % 2**64 - 2**63 for value in unsigned]
     windows = runs(range(len(hashes)), scheme.window)
     chosen = {min(reversed(window), key=hashes.__getitem__) for window in windows}
     return [(hashes[place], place) for place in sorted(chosen)]
@@ -59,7 +60,8 @@ def test_every_shared_passage_of_the_guaranteed_length_is_located(spark):
 def test_resemblance_is_the_share_of_common_hashes(spark):
     base = prose(300, seed=1)
     texts = [base, base[:900] + prose(150, seed=2), prose(300, seed=3), None]
-    rows = documents(spark, enumerate(texts)).selectExpr("*", f"IF(doc_id < 3, '{base}', '') AS base")
+    rows = documents(spark, enumerate(texts))
+    rows = rows.selectExpr("*", f"IF(doc_id < 3, '{base}', '') AS base")
     rows = fingerprint_documents(rows, keep=rows.columns, into="own")
     rows = fingerprint_documents(rows, keep=rows.columns, text="base", into="other")
 

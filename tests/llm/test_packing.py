@@ -78,7 +78,8 @@ def test_equal_rows_each_get_a_place_and_unfit_ones_none(spark):
     packed = pack_pieces(table(spark, zip(lengths), length=pa.int32()), 10).collect()
     placed = [row for row in packed if row.sequence_id is not None]
     assert_gapless(placed, 10)
-    assert (len(packed), len(placed), len({row.sequence_id for row in placed})) == (6004, 6000, 3000)
+    assert (len(packed), len(placed)) == (6004, 6000)
+    assert len({row.sequence_id for row in placed}) == 3000
 
 
 def test_the_sample_corpus_fills_its_sequences(spark, sample_dir):

@@ -43,7 +43,7 @@ def test_each_stage_takes_odd_rows_and_keeps_its_columns(spark, tmp_path):
     *filtered, packed = (stage(spark, given, data_dir) for _, stage in corpus_pipeline.STAGES)
 
     assert all(result.dtypes == given.dtypes for result in filtered)
-    good, distinct, masked = (bag(result.select("doc_id", "text", "n_chars")) for result in filtered)
+    good, distinct, masked = (bag(rows.select("doc_id", "text", "n_chars")) for rows in filtered)
     assert good == bag(given.select("doc_id", "text", "n_chars"))
     assert bag(row[:1] for row in (good - distinct).elements()) == bag(zip([1, 2, 3, 101, None]))
     assert (masked - good, masked.total()) == (bag([(200, "é token=<SECRET>", 16)]), good.total())

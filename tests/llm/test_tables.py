@@ -17,9 +17,10 @@ from tickerloom.llm.token_counts import count_tokens
 from tickerloom.llm.url_filter import judge_pages, rule_table
 from tickerloom.llm.vocabulary import tokenizer_path
 
-CLASHING = """Fingerprint tokens hashes id node root host path rule verdict digest licenses matches ids
+CLASHING = """
+    Fingerprint tokens hashes id node root host path rule verdict digest licenses matches ids
     n_tokens n_links component_id kept vector piece start length offset sequence_id score blob spans
-    value kept_0 row place key document _salt""".split()
+    value kept_0 row task place key document _salt""".split()
 BYSTANDER = "odd `name`.with dots"
 
 

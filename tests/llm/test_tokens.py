@@ -17,8 +17,9 @@ from tickerloom.llm.sentence_pieces import PieceCodec, decode_documents, encode_
 from tickerloom.llm.token_counts import LengthTable, count_tokens, frequent_lengths
 from tickerloom.llm.vocabulary import load_vocabulary, tokenizer_path
 
-FRAGMENTS = [*"abet .'\n\r\t1é▁電🙂\x00\x1c\u00a0\u2003\u3000", "  ", "'s", "the", "ing", "<|endoftext|>"]
-TEXTS = st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=40).map("".join) | st.text(), min_size=1)
+SIGNS = "abet .'\n\r\t1é▁電🙂\x00\x1c\u00a0\u2003\u3000"
+FRAGMENTS = st.sampled_from([*SIGNS, "  ", "'s", "the", "ing", "<|endoftext|>"])
+TEXTS = st.lists(st.lists(FRAGMENTS, max_size=40).map("".join) | st.text(), min_size=1)
 MANY_EXAMPLES = settings(max_examples=200, deadline=None, derandomize=True, database=None)
 
 
@@ -48,7 +49,8 @@ def library_encoder(path):
 
 @pytest.mark.parametrize("name", [queries.PIECE_MODEL, "byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_cutting_a_text_into_pre_tokens_changes_no_id(name):
-    vocabulary, encode = load_vocabulary(tokenizer_path(name)), library_encoder(tokenizer_path(name))
+    path = tokenizer_path(name)
+    vocabulary, encode = load_vocabulary(path), library_encoder(path)
 
     @MANY_EXAMPLES
     @given(TEXTS)
@@ -132,7 +134,8 @@ def test_a_word_cache_computes_each_word_once_until_it_is_full(monkeypatch):
 
 
 @pytest.mark.parametrize(
-    ("name", "size"), [(queries.PIECE_MODEL, 0), (queries.PIECE_MODEL, 50), ("byte_bpe_50k.json", 50)]
+    ("name", "size"),
+    [(queries.PIECE_MODEL, 0), (queries.PIECE_MODEL, 50), ("byte_bpe_50k.json", 50)],
 )
 def test_counts_are_exact_whatever_the_table_holds(spark, name, size):
     path, rows = tokenizer_path(name), documents(spark, ODD_DOCUMENTS)

@@ -23,12 +23,12 @@ def rules(spark):
 
 def test_the_longest_rule_that_fits_decides(spark, rules):
     expected = {
-        "https://A.Example.NET/en/1?x=/de/#y": ("a.example.net", "/en/1", "example.net/en/", "allow"),
+        "s://A.Example.NET/en/1?x=/de/#y": ("a.example.net", "/en/1", "example.net/en/", "allow"),
         "http://example.net/EN/1": ("example.net", "/EN/1", "net/", "block"),
         "http://badexample.net/en/": ("badexample.net", "/en/", "net/", "block"),
         "http://net/": ("net", "/", "net/", "block"),
         "http://planet/": ("planet", "/", None, "allow"),
-        "x://example.com/de/a://b.org/": ("example.com", "/de/a://b.org/", "example.com/de/", "block"),
+        "x://example.com/de/://org/": ("example.com", "/de/://org/", "example.com/de/", "block"),
         "http://É.org/fr/\nx": ("É.org", "/fr/\nx", "org/fr/", "allow"),
         "http://example.com?/de/": ("example.com", "", None, "allow"),
         "file:///de/": ("", "/de/", None, "allow"),
@@ -57,17 +57,19 @@ def test_a_block_reaches_every_alias_but_an_allowed_one(spark, rules):
         (10, None, canonical("https://unseen.net/c")),
     ]
     hops = [("http://short.example/x", "http://hop.example/"), (None, "http://example.net/")]
-    hops += [("http://hop.example/index.html", "http://one.example/a"), ("http://fine.example/", None)]
+    hops += [("http://hop.example/index.html", "http://one.example/a")]
+    hops += [("http://fine.example/", None)]
     redirects = table(spark, hops, source_url=pa.string(), target_url=pa.string())
 
-    judged = {row.page_id: row for row in judge_pages(pages(spark, rows), rules, redirects).collect()}
+    found = judge_pages(pages(spark, rows), rules, redirects).collect()
 
+    judged = {row.page_id: row for row in found}
     assert {id: row.blocked_alias for id, row in judged.items() if row.verdict == "block"} == {
         **dict.fromkeys([1, 2, 3, 5], "unseen.net/c"),
         6: None,
         7: "example.com/de/x",
     }
-    assert len(judged) == len(rows)
+    assert len(found) == len(rows)
     assert judged[4].alias_class == judged[1].alias_class
 
 
@@ -82,7 +84,7 @@ def test_an_allow_beats_an_equal_block_and_broken_rules_are_ignored(spark):
 
 def test_links_are_resolved_as_a_browser_would(spark):
     expected = {
-        canonical("HTTP://Other.Example/p?a=1&amp;utm_medium=m&amp;b=2"): ["other.example/p?a=1&b=2"],
+        canonical("HTTP://Other.Example/p?a=1&amp;utm_id=m&amp;b=2"): ["other.example/p?a=1&b=2"],
         canonical("/root"): ["site.example/root"],
         canonical("beside"): ["site.example/a/b/beside"],
         canonical("./../up"): ["site.example/a/up"],

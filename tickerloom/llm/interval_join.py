@@ -28,8 +28,8 @@ class Interval:
 
     @cached_property
     def halves(self) -> list[Interval]:
-        parts = (slice(len(self) // 2), slice(len(self) // 2, None))
-        return [Interval(self.vectors[part], self.points[part], self.places[part]) for part in parts]
+        columns = (self.vectors, self.points, self.places)
+        return list(map(Interval, *(np.array_split(column, 2) for column in columns)))
 
 
 class LinkTally:

@@ -100,6 +100,7 @@ def _names() -> Iterator[tuple[str, tuple[str, ...]]]:
             yield f"{family}-{version}", names
             for reach in ("only", "or-later"):
                 yield f"{family}-{version}-{reach}", (f"{names[0]} {reach}",)
-    for (code, terms), (version, area) in product(_COMMONS_TERMS.items(), _COMMONS_VERSIONS.items()):
-        title = f"Creative Commons {terms} {version}"
-        yield f"CC-{code}-{version}", (f"{title} License", f"{title} {area} License")
+    for code, terms in _COMMONS_TERMS.items():
+        for version, area in _COMMONS_VERSIONS.items():
+            title = f"Creative Commons {terms} {version}"
+            yield f"CC-{code}-{version}", (f"{title} License", f"{title} {area} License")

@@ -93,10 +93,10 @@ def pack_pieces(pieces: DataFrame, capacity: int, groups: int = 256) -> DataFram
     histogram = dict(rows.where("length > 0").groupBy("length").count().collect())
     slots = rows.sparkSession.createDataFrame(_slots(plan_sequences(histogram, capacity, groups)))
 
-    ranked = _ranked(rows, max(histogram.values(), default=0))
+    ranked = _ranked(rows, max(histogram.values(), default=0)).alias("ranked")
     is_its_slot = "ranked.length = slots.length AND rank >= first_rank AND rank < end_rank"
     # The plan grows with the capacity and not with the corpus.
-    placed = ranked.alias("ranked").join(F.broadcast(slots.alias("slots")), F.expr(is_its_slot), "left")
+    placed = ranked.join(F.broadcast(slots.alias("slots")), F.expr(is_its_slot), "left")
     return placed.selectExpr(
         "piece.*",
         "first_sequence + (rank - first_rank) div repeats AS sequence_id",

@@ -75,7 +75,7 @@ def fit_quality_model(
     id_column: str = "doc_id",
     label: str = "quality",
 ) -> QualityModel:
-    """Learn ``label``, from 0 to 1, from up to ``max_examples`` documents drawn by a hash of the id.
+    """Learn ``label``, 0 to 1, from up to ``max_examples`` documents drawn by a hash of the id.
 
     ``metadata`` lists SQL expressions whose values are further, categorical features. Labels that
     are null, out of range or without a document are ignored. An id is one example: its labels are
@@ -114,8 +114,9 @@ def predict(parameters: np.ndarray, features: Features) -> np.ndarray:
 
 
 def _inputs(text: str, metadata: Sequence[str]) -> str:
-    hashes = ", ".join(f"xxhash64({place}, string({value}))" for place, value in enumerate(metadata))
-    return f"struct({text_or_empty(text)} AS text, CAST(array({hashes}) AS array<long>) AS metadata)"
+    hashes = (f"xxhash64({place}, string({value}))" for place, value in enumerate(metadata))
+    listed = f"CAST(array({', '.join(hashes)}) AS array<bigint>)"
+    return f"struct({text_or_empty(text)} AS text, {listed} AS metadata)"
 
 
 def _examples(inputs: DataFrame, drawn: DataFrame, dimensions: int) -> DataFrame:

@@ -105,7 +105,10 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's chance of being good text, and whether that is enough to keep it."""
     scores = quality_model(spark, data_dir).score(read_corpus(spark, data_dir))
     return scores.selectExpr(
-        "doc_id", f"{_IS_HELD_OUT} AS held_out", "score", f"int(score >= {MIN_QUALITY}D) AS predicted"
+        "doc_id",
+        f"{_IS_HELD_OUT} AS held_out",
+        "score",
+        f"int(score >= {MIN_QUALITY}D) AS predicted",
     )
 
 

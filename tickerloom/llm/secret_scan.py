@@ -1,9 +1,9 @@
 """Find secrets in every version of every file, in DataFrame operations alone.
 
 Most versions repeat a text that was scanned before. Each text is therefore addressed by its
-SHA-256, its *blob*, and each rule by a hash of its definition, its *version*. A ledger records which
-pairs of the two have been scanned and with what result. A scan searches only the other pairs, and
-then hands the ledger's findings to every row that holds the blob. The ledger stores positions,
+SHA-256, its *blob*, and each rule by a hash of its definition, its *version*. A ledger records
+which pairs of the two have been scanned and with what result. A scan searches only the other pairs,
+and then hands the ledger's findings to every row that holds the blob. The ledger stores positions,
 never the secrets.
 """
 
@@ -91,7 +91,7 @@ class SecretLedger:
         text: str = "text",
         keep: Sequence[str] = ("doc_id",),
     ) -> DataFrame:
-        """For each row, the ``keep`` columns, such as a path and a revision, ``blob`` and ``spans``.
+        """For each row, the ``keep`` columns, such as path and revision, ``blob`` and ``spans``.
 
         ``spans`` lists ``(kind, start, end)`` in code points, end exclusive, by start and then in
         the order of the rules. Spans of different rules may overlap. A null or empty text has
@@ -203,7 +203,7 @@ def _search(unseen: DataFrame, rules: Sequence[Rule]) -> DataFrame:
 
 
 def _steps(rule: Rule) -> str:
-    """For each match, how far it ends after the one before, and the size of a secret that counts."""
+    """For each match, how far it ends after the one before, and its secret's size if it counts."""
     pattern, version = literal(rule.pattern), literal(rule.version)
     advances = f"""zip_with(
         split(text, {pattern}), regexp_extract_all(text, {pattern}, 0),

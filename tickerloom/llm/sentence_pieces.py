@@ -165,7 +165,7 @@ class PieceCodec:
         return best_score, best_piece
 
     def _merges_leave(self, left: str, right: str) -> bool:
-        """Whether BPE turns the characters of both pieces into just these. The left may be empty."""
+        """Whether BPE merges both pieces' characters into just these. The left may be empty."""
         symbols = list(left + right)
         while len(symbols) > 1:
             merges = [self._scores.get(one + other, -inf) for one, other in pairwise(symbols)]

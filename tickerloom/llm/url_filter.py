@@ -106,4 +106,5 @@ def _deciding_rules(nodes: DataFrame, rules: DataFrame) -> DataFrame:
         .selectExpr("node", "concat(domain, prefix) AS rule", "verdict")
     )
     best = "max(struct(length(rule), verdict = 'allow', rule, verdict))"
-    return fitting.groupBy("node").agg(*named(best=best)).select("node", "best.rule", "best.verdict")
+    decided = fitting.groupBy("node").agg(*named(best=best))
+    return decided.select("node", "best.rule", "best.verdict")
