@@ -2,7 +2,7 @@
 
 import pytest
 
-from tests.builders import PRICE_HEADER, bar, frame, line, values, write_data_folder
+from tests.builders import PRICE_HEADER, bar, frame, line, sorted_values, values, write_data_folder
 from tickerloom.cli import main
 from tickerloom.queries.catalog import QUERIES
 from tickerloom.schema import INCOME, PRICE_FEED, PRICES, STATEMENT_FEED

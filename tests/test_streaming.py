@@ -43,7 +43,7 @@ def crash_after(monkeypatch):
     """Make the job die once, right after its next so many commits."""
 
     def arm(commits):
-        commit, left = StoredTable.commit, [commits]
+        commit, left = StoredTable._publish, [commits]
 
         def commit_then_die(*arguments, **options):
             commit(*arguments, **options)
@@ -51,7 +51,7 @@ def crash_after(monkeypatch):
             if left[0] == 0:
                 raise InterruptedError("The job died.")
 
-        monkeypatch.setattr(StoredTable, "commit", commit_then_die)
+        monkeypatch.setattr(StoredTable, "_publish", commit_then_die)
         return pytest.raises(StreamingQueryException, match="The job died")
 
     return arm
@@ -172,7 +172,7 @@ def test_a_small_batch_reads_a_small_part_of_a_large_state(store, deliver, monke
         ),
     }[stream]
     history = [row_of(f"T{n}", year) for n in range(1000) for year in (2024, 2025)]
-    deliver(start, feed, history, buckets=16)
+    deliver(start, feed, history, buckets=32)
     opened = []
 
     def recording(read):

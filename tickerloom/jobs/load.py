@@ -86,7 +86,8 @@ def load_runs(
         offered = scratch.materialize(offered.drop("line"), "offered-rows")
         loads = tally_loads(store, offered, tables)
         _fail_invalid(loads)
-        loads = unsettled(store, loads, tables)
+        if not collected:
+            loads = unsettled(store, loads, tables)
         winners = winning_offers(store, offered, loads, tables, scratch)
         settle(store, loads, write_new_rows(store, winners, tables), before_each)
     return loads
