@@ -8,7 +8,7 @@ import pytest
 
 from tests.llm.corpus import ODD_DOCUMENTS, bag, documents, plan_nodes, prose, table
 from tickerloom.llm import quality, queries
-from tickerloom.llm.quality import fit_quality_model, predict
+from tickerloom.llm.quality import QualityModel, fit_quality_model, predict
 from tickerloom.llm.quality_features import Features
 
 
@@ -69,6 +69,13 @@ def test_odd_documents_get_a_score_that_depends_on_their_text_alone(spark, model
     assert plan_nodes(scored, "Exchange") == []
 
 
+def test_a_saved_model_scores_like_the_original(spark, model, tmp_path):
+    model.save(spark, str(tmp_path / "model"))
+    loaded = QualityModel.load(spark, str(tmp_path / "model"))
+    rows = documents(spark, [(1, prose(30, seed=1))])
+    assert loaded.score(rows).collect() == model.score(rows).collect()
+
+
 def test_the_end_of_a_long_text_counts(spark, model):
     clean = prose(3000, seed=1)
     # The shouted ending is made up for the test.

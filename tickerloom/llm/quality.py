@@ -16,7 +16,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerloom.functions.sql import named, quoted
@@ -25,9 +25,9 @@ from tickerloom.llm.quality_features import DENSE_FEATURES, Features, extract_fe
 from tickerloom.llm.tasks import map_column
 from tickerloom.session import Scratch
 
-# The model and the ids of the examples are broadcast, so both have an upper limit.
-_MAX_PARAMETERS = 2**24
+# The ids of the examples are broadcast, and every shard's copy of the model is collected.
 _MAX_EXAMPLES = 2**20
+_MAX_PARAMETERS_IN_ALL_COPIES = 2**26
 
 _EXAMPLES_PER_SHARD = 2048
 _SPELLS = 3
@@ -45,6 +45,19 @@ class QualityModel:
     parameters: np.ndarray
     metadata: tuple[str, ...] = ()
 
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> QualityModel:
+        """A model that :meth:`save` wrote."""
+        saved = spark.read.parquet(path).first()
+        parameters = np.frombuffer(saved.parameters, "<f4").reshape(saved.dimensions, -1)
+        return cls(parameters, tuple(saved.metadata))
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the model to a new folder, as a Parquet table of one row."""
+        row = (self.parameters.astype("<f4").tobytes(), len(self.parameters), list(self.metadata))
+        schema = "parameters binary, dimensions int, metadata array<string>"
+        spark.createDataFrame([row], schema).coalesce(1).write.parquet(path)
+
     def score(
         self, documents: DataFrame, *, text: str = "text", keep: Sequence[str] = ("doc_id",)
     ) -> DataFrame:
@@ -82,10 +95,11 @@ def fit_quality_model(
     averaged, and of different texts the first in sort order counts. Without any example, every
     score is 0.5.
     """
-    if not DENSE_FEATURES < dimensions <= _MAX_PARAMETERS // (1 + rank):
-        raise ValueError(f"A model has {DENSE_FEATURES} features to {_MAX_PARAMETERS} parameters.")
-    if max_examples > _MAX_EXAMPLES:
-        raise ValueError(f"A model learns from at most {_MAX_EXAMPLES} examples.")
+    if dimensions <= DENSE_FEATURES:
+        raise ValueError(f"A model needs more than {DENSE_FEATURES} dimensions.")
+    copied = -(-max_examples // _EXAMPLES_PER_SHARD) * dimensions * (1 + rank)
+    if max_examples > _MAX_EXAMPLES or copied > _MAX_PARAMETERS_IN_ALL_COPIES:
+        raise ValueError("Choose fewer examples, fewer dimensions or a lower rank.")
     inputs = documents.select(*named(id=quoted(id_column), inputs=_inputs(text, metadata)))
     drawn = (
         labels.select(*named(id=quoted(id_column), target=f"double({quoted(label)})"))
