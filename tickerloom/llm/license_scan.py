@@ -60,6 +60,7 @@ _LIST_NUMBER = re.compile(r"\W*+(?:\d{1,2}|[a-z]|[ivx]{1,4})[.)]\s")
 _OTHER_SIGNS = re.compile(r"\W+")
 _ASCII_SIGNS = bytes(byte for byte in range(128) if not chr(byte).isalnum())
 
+_ROW = ("kept", "row", "task")
 _UNITS = {"units": "array<struct<scope:string,start:bigint,end:bigint,digest:binary>>"}
 _MAX_BROADCAST_DIGESTS = 2**18
 
@@ -85,19 +86,21 @@ def scan_licenses(
     kept = unclaimed(keep, ["digest", "licenses", "matches"])
     texts = documents.select(
         *named(kept=as_struct(kept), row=row_hash(documents, [*kept, text])),
-        *named(text=text_or_empty(text)),
+        # Repeated rows meet only within a task, so no number of them makes one large group.
+        *named(task="spark_partition_id()", text=text_or_empty(text)),
     )
-    units = _digest_units(texts, ["kept", "row"])
+    units = _digest_units(texts, _ROW)
     digests = _known_digests(standard_licenses(documents.sparkSession) if known is None else known)
     if digests.count() <= _MAX_BROADCAST_DIGESTS:
         matched = units.join(F.broadcast(digests), "digest", "left")
     else:
+        units = materialize(units, "license-units")
         matched = salted_join(units, digests, ["digest"], "row, start", "left")
 
     match = "IF(license_id IS NULL, NULL, struct(start, end, scope, license_id))"
     per_row = (
         matched.where("scope = 'text' OR license_id IS NOT NULL")
-        .groupBy("kept", "row")
+        .groupBy(*_ROW)
         .agg(
             *named(
                 digest="max(IF(scope = 'text', digest, NULL))",

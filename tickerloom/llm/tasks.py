@@ -6,6 +6,7 @@ import io
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from pathlib import Path
+from threading import Lock
 from weakref import WeakSet
 
 import pyarrow as pa
@@ -25,23 +26,20 @@ Batches = Iterator[pa.RecordBatch]
 
 # Working on a slice takes up to about thirty times its size in memory.
 _SLICE_BYTES = 2**21
+_ARCHIVE = "tickerloom-tasks.zip"
 
 _supplied: WeakSet[SparkContext] = WeakSet()
+_supplying = Lock()
 
 
 def ship_package(spark: SparkSession) -> None:
     """Let the session's tasks import this package, even where it is not installed."""
-    if spark.sparkContext in _supplied:
-        return
-    root, archive = Path(tickerloom.__file__).parent, io.BytesIO()
-    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as modules:
-        for module in root.rglob("*.py"):
-            name = module.relative_to(root.parent).as_posix()
-            modules.writestr(name, module.read_bytes())
-    folder = Folder(spark, scratch_folder(spark, "code"))
-    folder.create("tickerloom-tasks.zip", archive.getvalue())
-    spark.sparkContext.addPyFile(f"{folder.uri}/tickerloom-tasks.zip")
-    _supplied.add(spark.sparkContext)
+    with _supplying:
+        if spark.sparkContext not in _supplied:
+            folder = Folder(spark, scratch_folder(spark, "code"))
+            folder.create(_ARCHIVE, _zipped_package())
+            spark.sparkContext.addPyFile(f"{folder.uri}/{_ARCHIVE}")
+            _supplied.add(spark.sparkContext)
 
 
 def slices(batches: Iterable[pa.RecordBatch]) -> Batches:
@@ -87,3 +85,11 @@ def map_column(
             yield pa.record_batch([*batch.columns[:-1], *arrays], names=schema.names)
 
     return map_slices(inputs, extend, schema).toDF(*kept, *results)
+
+
+def _zipped_package() -> bytes:
+    root, archive = Path(tickerloom.__file__).parent, io.BytesIO()
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as modules:
+        for module in root.rglob("*.py"):
+            modules.writestr(module.relative_to(root.parent).as_posix(), module.read_bytes())
+    return archive.getvalue()
