@@ -14,7 +14,7 @@ from tickerloom.llm.license_scan import scan_licenses
 from tickerloom.llm.packing import cut_pieces, pack_pieces
 from tickerloom.llm.quality import QualityModel, fit_quality_model
 from tickerloom.llm.secret_scan import BASE_RULES, SecretLedger
-from tickerloom.llm.sentence_pieces import decode_documents, encode_documents
+from tickerloom.llm.sentence_pieces import encode_documents
 from tickerloom.llm.simhash import SimHash, near_duplicate_groups
 from tickerloom.llm.token_counts import count_tokens
 from tickerloom.llm.url_filter import judge_pages, rule_table
@@ -60,15 +60,15 @@ def sentence_piece_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's token ids, and whether they decode to exactly its text."""
     model = tokenizer_path(PIECE_MODEL)
     documents = read_corpus(spark, data_dir).selectExpr(
-        "doc_id", "text", f"sha2({text_or_empty('text')}, 256) AS text_sha256"
+        "doc_id", "text", f"sha2({text_or_empty('text')}, 256) AS original"
     )
-    encoded = encode_documents(documents, model, keep=["doc_id", "text_sha256"])
-    return decode_documents(encoded, model, keep=encoded.columns).selectExpr(
+    encoded = encode_documents(documents, model, keep=["doc_id", "original"], decode_again=True)
+    return encoded.selectExpr(
         "doc_id",
         "bigint(size(ids)) AS n_tokens",
         "ids",
-        "sha2(text, 256) AS decoded_sha256",
-        "decoded_sha256 = text_sha256 AS round_trip",
+        "sha2(decoded, 256) AS decoded_sha256",
+        "decoded_sha256 = original AS round_trip",
     )
 
 

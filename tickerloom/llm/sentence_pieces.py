@@ -39,20 +39,28 @@ _Step = tuple[float, str]
 
 
 def encode_documents(
-    documents: DataFrame, model: str, *, text: str = "text", keep: Sequence[str] = ("doc_id",)
+    documents: DataFrame,
+    model: str,
+    *,
+    text: str = "text",
+    keep: Sequence[str] = ("doc_id",),
+    decode_again: bool = False,
 ) -> DataFrame:
     """For each row, the ``keep`` columns and the ``ids`` of its whole text, without a shuffle.
 
     ``model`` is the path of a unigram or BPE model. No begin or end token is added, so null and
     empty texts give no ids. Time is linear in the length of a text, even of one without spaces.
-    Repeated rows and null ids stay, and a kept column named ``ids`` is replaced.
+    ``decode_again`` adds ``decoded``, what :func:`decode_documents` makes of the ids, in the same
+    pass. Repeated rows and null ids stay, and kept columns named like the results are replaced.
     """
     codec = _broadcast_codec(documents, model)
 
     def compute(texts: pa.Array) -> list:
-        return [codec.value.encode(texts)]
+        ids = codec.value.encode(texts)
+        return [ids, codec.value.decode(ids)] if decode_again else [ids]
 
-    return map_column(documents, text_or_empty(text), compute, {"ids": "array<int>"}, keep)
+    results = {"ids": "array<int>"} | ({"decoded": "string"} if decode_again else {})
+    return map_column(documents, text_or_empty(text), compute, results, keep)
 
 
 def decode_documents(
