@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tickerloom.llm import stages
+from tickerloom.llm.packing import assemble_sequences
 from tickerloom.llm.queries import read_corpus
-from tickerloom.session import Scratch
+from tickerloom.session import Scratch, build_session
 
 STAGES = [
     ("quality_classifier", stages.keep_good_quality),
@@ -23,3 +26,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         rows = scratch.materialize(stage(spark, rows, sf_dir), name)
         scratch.release(keep_latest=1)
     return rows
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("data", help="a folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="a new folder for the sequences")
+    options = parser.parse_args()
+    assemble_sequences(run(build_session(), options.data)).write.parquet(options.output)
