@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 
 from tickerloom.functions.numbers import percent, wide
 from tickerloom.functions.sql import named
-from tickerloom.operators.keyed import join_summary, last_per_key, union_all
+from tickerloom.operators.keyed import join_summary, last_per_key, salted_join, union_all
 from tickerloom.operators.ordered import value_ranks
 from tickerloom.plans.reports import DEBT_TO_EQUITY, GROSS_MARGIN, NET_MARGIN, company_periods
 from tickerloom.session import materialize
