@@ -56,7 +56,7 @@ def test_cutting_a_text_into_pre_tokens_changes_no_id(name):
     @given(TEXTS)
     def check(texts):
         cut = vocabulary.pre_tokens(pa.array(texts))
-        packed = [np.array(ids, words.ID_TYPE).tobytes() for ids in vocabulary.encode(cut.distinct)]
+        packed = words.packed_ids(vocabulary.encode(cut.distinct))
         assert cut.join_ids(packed).to_pylist() == list(map(encode, texts))
 
     check()

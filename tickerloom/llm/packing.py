@@ -11,7 +11,6 @@ from collections import Counter
 from collections.abc import Iterator, Sequence
 from functools import cached_property
 from itertools import pairwise
-from struct import pack
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -22,7 +21,7 @@ from tickerloom.llm.columns import as_struct, row_hash, text_or_empty, unclaimed
 from tickerloom.llm.packing_plan import Run, plan_sequences
 from tickerloom.llm.tasks import map_column
 from tickerloom.llm.vocabulary import Vocabulary, load_vocabulary
-from tickerloom.llm.words import ID_TYPE, WordCache
+from tickerloom.llm.words import ID_TYPE, WordCache, packed_ids
 from tickerloom.session import materialize
 
 _PIECE_COLUMNS = ("piece", "start", "length", "ids")
@@ -57,8 +56,8 @@ def cut_pieces(
         return (ids[start:end] for start, end in pairwise([0, *ends]))
 
     def compute(texts: pa.Array) -> list:
-        encoded = (ids.values.to_numpy().tobytes() for ids in shared.value.encode(texts))
-        return [[list(pieces(ids + _packed([end_id]))) for ids in encoded]]
+        end = end_id.to_bytes(width, "little")
+        return [[list(pieces(ids + end)) for ids in packed_ids(shared.value.encode(texts))]]
 
     kept = as_struct(unclaimed(keep, _PIECE_COLUMNS))
     texts = documents.select(*named(kept=kept, text=text_or_empty(text)))
@@ -143,10 +142,6 @@ def _slots(runs: list[Run]) -> pa.Table:
     return pa.Table.from_pylist(slots, pa.schema(dict.fromkeys(_SLOT_COLUMNS, pa.int64())))
 
 
-def _packed(ids: list[int]) -> bytes:
-    return pack(f"<{len(ids)}I", *ids)
-
-
 class _Encoder:
     """A worker keeps a broadcast value from task to task, and with it the words it has encoded."""
 
@@ -155,7 +150,7 @@ class _Encoder:
 
     @cached_property
     def _known_words(self) -> WordCache[bytes]:
-        return WordCache(lambda words: map(_packed, self._vocabulary.encode(words)))
+        return WordCache(lambda words: packed_ids(self._vocabulary.encode(words)))
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         words = self._vocabulary.pre_tokens(texts)

@@ -73,7 +73,7 @@ def frequent_lengths(
                 tally = Counter(dict(tally.most_common(2 * size)))
         frequent = [word for word, _ in tally.most_common(size)]
         if frequent:
-            lengths = list(map(len, shared.value.encode(frequent)))
+            lengths = _lengths(shared.value, frequent)
             uses = [tally[word] for word in frequent]
             yield pa.record_batch({"key": _hashes(frequent), "length": lengths, "uses": uses})
 
@@ -124,7 +124,7 @@ class _TokenCounter:
 
     @cached_property
     def _misses(self) -> WordCache[int]:
-        return WordCache(lambda words: map(len, self._vocabulary.encode(words)))
+        return WordCache(lambda words: _lengths(self._vocabulary, words))
 
     def count(self, texts: pa.Array) -> np.ndarray:
         words = self._vocabulary.pre_tokens(texts)
@@ -134,6 +134,10 @@ class _TokenCounter:
         return words.totals(lengths)
 
 
+def _lengths(vocabulary: Vocabulary, words: list[str]) -> list[int]:
+    return vocabulary.encode(words).value_lengths().to_numpy().tolist()
+
+
 def _hashes(words: Sequence[str]) -> np.ndarray:
     hashes = map(xxh3_64_intdigest, map(str.encode, words))
     return np.fromiter(hashes, np.uint64, len(words)).view(np.int64)

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import os
 from abc import ABC, abstractmethod
-from functools import cached_property
+from collections.abc import Iterable
+from functools import cached_property, partial
 from itertools import pairwise
 from pathlib import Path
 
@@ -12,15 +13,17 @@ import numpy as np
 import pyarrow as pa
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
-from tickerloom.llm.words import Words, cut_words, run_starts
+from tickerloom.llm.words import Words, cut_words, flat_bytes, run_starts
 
 # SentencePiece writes a space as this mark.
 SPACE_MARK = "▁"
 
 # A tokenizer file is broadcast, and the largest public ones have a few tens of megabytes.
 _MAX_FILE_BYTES = 2**27
-_WORDS_PER_CALL = 256
+_WORDS_PER_TEXT = 256
+_ID_LISTS = pa.list_(pa.int32())
 _PROBE = "It's  one\tprobe, \n\n of 12 café   words. "
 
 
@@ -47,7 +50,7 @@ class Vocabulary(ABC):
         """The pre-tokens of texts that are not null."""
 
     @abstractmethod
-    def encode(self, pre_tokens: list[str]) -> list[list[int]]:
+    def encode(self, pre_tokens: list[str]) -> pa.ListArray:
         """The ids of each pre-token."""
 
     @abstractmethod
@@ -62,17 +65,20 @@ class PieceVocabulary(Vocabulary):
     def _processor(self) -> SentencePieceProcessor:
         return SentencePieceProcessor(model_proto=self.content)
 
+    def normalise(self, texts: pa.Array) -> pa.Array:
+        marked = map(self._processor.normalize, texts.to_pylist())
+        return pa.array([text.replace(SPACE_MARK, " ") for text in marked], pa.large_string())
+
     def pre_tokens(self, texts: pa.Array) -> Words:
-        normalised = map(self._processor.normalize, texts.to_pylist())
-        spaced = pa.array([text.replace(SPACE_MARK, " ") for text in normalised], pa.large_string())
-        return cut_words(spaced, lambda data: run_starts(data == ord(" ")))
+        return cut_words(self.normalise(texts), lambda data: run_starts(data == ord(" ")))
 
-    def encode(self, pre_tokens: list[str]) -> list[list[int]]:
+    def encode(self, pre_tokens: list[str]) -> pa.ListArray:
         # Behind a lead word, the library neither adds a space to a pre-token nor strips its own.
         lead, skipped = "a", len(self._processor.encode("a"))
         led = [lead + word if word[0] == " " else word for word in pre_tokens]
         encoded = self._processor.encode(led, num_threads=1)
-        return [ids[skipped:] if word[0] == " " else ids for word, ids in zip(pre_tokens, encoded)]
+        own = [ids[skipped:] if word[0] == " " else ids for word, ids in zip(pre_tokens, encoded)]
+        return pa.array(own, _ID_LISTS)
 
     def keeps_words_apart(self) -> bool:
         pieces = map(self._processor.id_to_piece, range(self._processor.vocab_size()))
@@ -84,6 +90,8 @@ class JsonVocabulary(Vocabulary):
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
+        # Spark already runs a task on every core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         tokenizer = Tokenizer.from_buffer(self.content)
         tokenizer.no_truncation()
         tokenizer.no_padding()
@@ -92,22 +100,42 @@ class JsonVocabulary(Vocabulary):
     def pre_tokens(self, texts: pa.Array) -> Words:
         return cut_words(texts, _starts_white_space)
 
-    def encode(self, pre_tokens: list[str]) -> list[list[int]]:
-        encoded = []
-        for start in range(0, len(pre_tokens), _WORDS_PER_CALL):
-            words = pre_tokens[start : start + _WORDS_PER_CALL]
-            together = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
-            ids, bounds = together.ids, np.searchsorted(together.word_ids, range(len(words) + 1))
-            encoded += (ids[first:end] for first, end in pairwise(bounds.tolist()))
-        return encoded
+    def encode(self, pre_tokens: list[str]) -> pa.ListArray:
+        if self._token_sizes is None:
+            return self._encode_texts(pre_tokens)
+        # The library's cost is mostly per text. So pre-tokens are joined wherever a text could be
+        # cut again, and their ids are then told apart by the bytes that each stands for.
+        data, offsets = flat_bytes(pa.array(pre_tokens, pa.large_string()))
+        is_joined = np.append(_starts_white_space(data), False)[offsets]
+        is_joined[::_WORDS_PER_TEXT] = False
+        cuts = np.flatnonzero(~is_joined).tolist()
+        ids = self._encode_texts("".join(pre_tokens[a:b]) for a, b in pairwise(cuts)).flatten()
+        ends = np.cumsum(self._token_sizes[ids.to_numpy()])
+        return pa.ListArray.from_arrays(np.searchsorted(ends, offsets, side="right"), ids)
 
     def keeps_words_apart(self) -> bool:
         added = self._tokenizer.get_added_tokens_decoder().values()
         probe = _PROBE.join(["", *(f"{token.content} " for token in added), ""])
         words = self.pre_tokens(pa.array([probe]))
-        per_word = self.encode(words.distinct)
-        whole = self._tokenizer.encode(probe, add_special_tokens=False).ids
-        return [token for code in words.codes for token in per_word[code]] == whole
+        apart = self._encode_texts(words.distinct).take(words.codes)
+        return apart.flatten() == self._encode_texts([probe]).flatten()
+
+    def _encode_texts(self, texts: Iterable[str]) -> pa.ListArray:
+        encode = partial(self._tokenizer.encode_batch_fast, add_special_tokens=False)
+        return pa.array([encode([text])[0].ids for text in texts], _ID_LISTS)
+
+    @cached_property
+    def _token_sizes(self) -> np.ndarray | None:
+        """The bytes of text that each id stands for, if tokens are just stretches of its bytes."""
+        tokenizer = self._tokenizer
+        if tokenizer.normalizer is not None or not isinstance(tokenizer.pre_tokenizer, ByteLevel):
+            return None
+        sizes = [len(tokenizer.id_to_token(number)) for number in range(tokenizer.get_vocab_size())]
+        for number, token in tokenizer.get_added_tokens_decoder().items():
+            if token.lstrip:
+                return None
+            sizes[number] = len(token.content.encode())
+        return np.array(sizes)
 
 
 def load_vocabulary(path: str) -> Vocabulary:

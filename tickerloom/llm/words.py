@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -35,6 +36,13 @@ class Words:
         return pa.ListArray.from_arrays(bounds, data.view(ID_TYPE))
 
 
+def packed_ids(lists: pa.ListArray) -> list[bytes]:
+    """Each list of token ids as bytes."""
+    data = lists.values.to_numpy().tobytes()
+    bounds = lists.offsets.to_numpy().astype(np.int64) * ID_TYPE.itemsize
+    return [data[start:end] for start, end in pairwise(bounds.tolist())]
+
+
 def flat_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all texts in a row, and the offsets of each text's start and of the end."""
     wide = texts.cast(pa.large_binary())
