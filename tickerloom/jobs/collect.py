@@ -19,6 +19,7 @@ from tickerloom.plans import csv_files, feeds
 from tickerloom.plans.csv_files import RESPONSE
 from tickerloom.plans.feeds import RESPONSE_ORDER
 from tickerloom.schema import LOADED_TABLES, PRICES, LoadedTable
+from tickerloom.session import spread
 from tickerloom.sources.staging import DATASET
 
 log = logging.getLogger(__name__)
@@ -58,7 +59,7 @@ def collect(
     chosen = _plan_collection(staging, expected, union_all(responses), subfolder)
 
     def chosen_rows(rows: DataFrame, dataset: str, row_id: str) -> DataFrame:
-        labelled = rows.selectExpr("*", f"{dataset} AS dataset")
+        labelled = spread(rows).selectExpr("*", f"{dataset} AS dataset")
         return blockwise_join(labelled, chosen, RESPONSE, row_id)
 
     if PRICES in tables:

@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from tickerloom.functions.csv_text import from_cell
-from tickerloom.functions.sql import named
+from tickerloom.functions.sql import let, named
 from tickerloom.jobs.runs import committed_loads, in_runs, loaded_files, one_of, withdrawn_runs
 from tickerloom.plans import staged
 from tickerloom.schema import LoadedTable
@@ -99,7 +99,9 @@ def _routed(
 
 
 def _with_digest(files: DataFrame) -> DataFrame:
-    return files.selectExpr("*", r"unhex(sha2(concat(path, '\u0000', body), 256)) AS digest")
+    # Generated code would put a plain expression off, and hash the file again for each of its rows.
+    digest = let("unhex(hashed)", hashed=r"sha2(concat(path, '\u0000', body), 256)")
+    return files.selectExpr("*", f"{digest} AS digest")
 
 
 def _parsed(routed: DataFrame, tables: Sequence[LoadedTable]) -> DataFrame:

@@ -44,19 +44,19 @@ def statement_lines(lines: DataFrame, tables: Sequence[LoadedTable], subfolder:
     One is the transposed matrix, with a row per period and a column per measure. The other keeps
     every line item, with a row per period and label.
     """
-    response = (*feeds.STATEMENT_RESPONSE, "period_date")
-    figures = feeds.figures(feeds.lines(lines)).withColumn("amount", F.expr("nanvl(amount, NULL)"))
-    measures = {
-        table.kind: _array([f"max(IF(measure = '{name}', amount, NULL))" for name in table.labels])
-        for table in tables
-    }
-    periods = figures.groupBy(*response).agg(*named(amounts=choose("kind", measures)))
-    items = figures.where("label IS NOT NULL").selectExpr(
-        *response, "array(amount) AS amounts", "label"
-    )
+    columns = {name: str(place) for table in tables for place, name in enumerate(table.labels)}
+    # A figure fills the one column of its own row, and its measure's column in its period's row.
+    uses = f"stack(2, true, 0, false, {choose('measure', columns)}) AS (is_item, column)"
+    amounts = [f"max(IF(column = {place}, amount, NULL))" for place in sorted({*columns.values()})]
+    widths = choose("kind", {table.kind: str(len(table.labels)) for table in tables})
     in_order = (
-        periods.unionByName(items, allowMissingColumns=True)
-        .selectExpr("*", f"{subfolder} AS subfolder", "label IS NOT NULL AS is_item")
+        feeds.figures(feeds.lines(lines))
+        .selectExpr("*", uses)
+        .where("NOT is_item OR label IS NOT NULL")
+        .withColumn("label", F.expr("IF(is_item, label, NULL)"))
+        .groupBy(*feeds.STATEMENT_RESPONSE, "period_date", "is_item", "label")
+        .agg(*named(amounts=f"slice({_array(amounts)}, 1, IF(is_item, 1, {widths}))"))
+        .selectExpr("*", f"{subfolder} AS subfolder")
         .orderBy("subfolder", *feeds.STATEMENT, "is_item", F.desc("period_date"), "label")
         .selectExpr(
             "*",
@@ -68,7 +68,7 @@ def statement_lines(lines: DataFrame, tables: Sequence[LoadedTable], subfolder:
     cells = f"""concat(
         array({to_cell("ticker")}, string(date), period_type),
         IF(is_item, array({to_cell("label")}), array()),
-        transform(amounts, amount -> {shortest_text("amount")}))"""
+        transform(amounts, amount -> {shortest_text("nanvl(amount, NULL)")}))"""
     return _as_lines(in_order, cells)
 
 
