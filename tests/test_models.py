@@ -236,7 +236,7 @@ def test_anomaly_scores_single_out_errors_but_excuse_a_sector_wide_shock(spark):
         for ticker in new_revenue
         for year, steady, erratic in ((2022, 980, 100), (2023, 1000, 8000), (2024, 1020, 900))
     ]
-    new_revenue |= {"DEBUT": 1100.0, "GIANT": 1e15}
+    new_revenue |= {"DEBUT": 1100.0, "DEBIT": -900.0, "GIANT": 1e15}
     lines = [
         line(ticker, "Total Revenue", {"2025-12-31": amount})
         for ticker, amount in new_revenue.items()

@@ -11,7 +11,7 @@ departure from that level is then judged twice, in robust standard deviations:
 ``anomaly_score`` is the lower of the two, so neither an erratic company nor a shock to all its
 peers raises an alarm. No company can excuse itself: each has one vote, a group's statistics are
 shrunk towards the whole sector's, and those of one or two companies count for nothing. For a
-company without history, the amount itself is compared with the peers' amounts.
+company without history, the size of an amount other than zero is compared with the peers'.
 """
 
 from __future__ import annotations
@@ -74,7 +74,7 @@ def statement_anomaly_scores(
             f"{_signed_log('amount / unit')} - level AS departure",
             "abs(departure) / own_spread AS company_score",
             "departure IS NULL AS by_size",
-            f"{_signed_log('amount')} AS size",
+            "ln(abs(amount)) AS size",
             "model",
         ),
         "new-figures",
