@@ -1,8 +1,9 @@
 """Encode texts as SentencePiece ids by a Viterbi search that words share, and decode them again.
 
-A task sorts the distinct words that it has not met yet. Sorted order visits their trie depth
-first, so the forward scores of the prefix that a word shares with the one before are still on the
-stack, and only its remaining characters are scored.
+A word ends at a space mark, and wherever else no piece can reach across, as before a comma. A task
+sorts the distinct words that it has not met yet. Sorted order visits their trie depth first, so the
+forward scores of the prefix that a word shares with the one before are still on the stack, and only
+its remaining characters are scored.
 
 For a unigram model any piece may follow any other. For a BPE model a piece may follow only one
 that the merge rules would leave beside it. Exactly one path has that property throughout, the
@@ -12,10 +13,13 @@ the ids are those of the SentencePiece library.
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Sequence
 from functools import cached_property, lru_cache
 from itertools import pairwise
 from math import inf
+from sys import intern
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -27,15 +31,27 @@ from tickerloom.functions.sql import quoted
 from tickerloom.llm.columns import text_or_empty
 from tickerloom.llm.tasks import map_column
 from tickerloom.llm.vocabulary import SPACE_MARK, Vocabulary, load_vocabulary
-from tickerloom.llm.words import ID_TYPE, WordCache, flat_bytes
+from tickerloom.llm.words import ID_TYPE, WordCache, cut_words, flat_bytes
 
 _Piece = ModelProto.SentencePiece
 # A character without a piece scores this much below the rarest piece.
 _UNKNOWN_PENALTY = 10.0
-_CACHED_PAIRS = 2**18
+_CONTINUATION_BYTES = slice(0x80, 0xC0)
+_CACHED_PAIRS = 2**21
+_CACHED_TAILS = 2**17
 
-# The best score of a prefix, and the last piece on the way to it.
-_Step = tuple[float, str]
+# A prefix's best score, the last piece on the way to it, and its longest tail that begins a piece.
+_Step = tuple[float, str, str]
+# A piece, its length and score, and for the pieces tried so far whether it may follow them.
+_Candidate = tuple[str, int, float, dict[str, bool]]
+
+
+class _Merge(NamedTuple):
+    """The score of a merge, and a piece's outermost symbols until it happens."""
+
+    score: float
+    first: str
+    last: str
 
 
 def encode_documents(
@@ -110,27 +126,32 @@ class PieceCodec:
             elif piece.type == _Piece.UNKNOWN:
                 self._unknown_id = packed
         self._unknown_score = min(self._scores.values()) - _UNKNOWN_PENALTY
-        self._endings = {piece[cut:] for piece in self._scores for cut in range(len(piece))}
-        self._stay_apart = lru_cache(_CACHED_PAIRS)(self._merges_leave)
+        self._beginnings = {piece[:end] for piece in self._scores for end in range(len(piece) + 1)}
+        self._ending_pieces = lru_cache(_CACHED_TAILS)(self._find_ending_pieces)
+        self._may_follow: defaultdict[str, dict[str, bool]] = defaultdict(dict)
+        self._pairs_tried = 0
+        self._merges = lru_cache(_CACHED_TAILS)(self._find_merges)
         self._known_words = WordCache(self.encode_words)
 
     def __reduce__(self) -> tuple:
         return type(self), (self._vocabulary,)
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
-        words = self._vocabulary.pre_tokens(texts)
+        words = cut_words(self._vocabulary.normalise(texts), self._starts_word)
         return words.join_ids(self._known_words.lookup(words.distinct))
 
     def encode_words(self, words: list[str]) -> list[bytes]:
         """The packed ids of each word. Every node of the words' trie is scored once."""
-        path: list[_Step] = [(0.0, "")]
+        path: list[_Step] = [(0.0, "", "")]
         encoded, previous = {}, ""
         for word in sorted(words):
-            shared = min(len(previous), len(word))
-            if not word.startswith(previous):
-                shared = next(depth for depth in range(shared) if word[depth] != previous[depth])
+            shared = 0
+            for own, other in zip(word, previous):
+                if own != other:
+                    break
+                shared += 1
             del path[shared + 1 :]
-            while len(path) <= len(word):
+            for _ in range(shared, len(word)):
                 path.append(self._next_step(word, path))
             encoded[word], previous = self._trace_back(path), word
         return [encoded[word] for word in words]
@@ -152,36 +173,87 @@ class PieceCodec:
             text = text.removeprefix(SPACE_MARK)
         return text.replace(SPACE_MARK, " ")
 
+    def _starts_word(self, data: np.ndarray) -> np.ndarray:
+        return self._is_border[np.roll(data, 1), data]
+
+    @cached_property
+    def _is_border(self) -> np.ndarray:
+        """For any two bytes in a row, whether a character starts there that no piece can join."""
+        is_border = np.ones((256, 256), bool)
+        is_border[:, _CONTINUATION_BYTES] = False
+        for piece in self._scores:
+            for pair in pairwise(piece.encode()):
+                is_border[pair] = False
+        if not self._byte_ids:
+            # A run of characters without a piece shares one unknown id.
+            unsure = [byte for byte in range(256) if byte > 127 or chr(byte) not in self._scores]
+            is_border[np.ix_(unsure, unsure)] = False
+        return is_border
+
     def _next_step(self, word: str, path: list[_Step]) -> _Step:
         """The best way to spell one character more of the word than the path does."""
-        end = len(path)
-        best_score, best_piece = -inf, ""
-        for start in range(end - 1, -1, -1):
-            piece = word[start:end]
-            score = self._scores.get(piece)
-            if score is None:
-                if len(piece) == 1:
-                    score = self._unknown_score
-                elif piece in self._endings:
-                    continue
-                else:
-                    break
-            so_far, last_piece = path[start]
-            score += so_far
-            if score >= best_score and (self._is_unigram or self._stay_apart(last_piece, piece)):
-                best_score, best_piece = score, piece
-        return best_score, best_piece
+        tail, candidates = self._ending_pieces(path[-1][2] + word[len(path) - 1])
+        best = (-inf, "", tail)
+        for piece, length, score, may_follow in candidates:
+            so_far, last_piece, _ = path[-length]
+            if self._is_unigram:
+                if so_far + score > best[0]:
+                    best = (so_far + score, piece, tail)
+                continue
+            if last_piece not in may_follow:
+                self._try_pair(last_piece, piece)
+            if may_follow[last_piece]:
+                return so_far + score, piece, tail
+        return best
+
+    def _find_ending_pieces(self, text: str) -> tuple[str, list[_Candidate]]:
+        """A text's longest tail that begins a piece, and the pieces that end it, longest first."""
+        tails = [intern(text[start:]) for start in range(len(text) + 1)]
+        candidates = [
+            (tail, len(tail), self._scores.get(tail, self._unknown_score), self._may_follow[tail])
+            for tail in tails
+            if tail in self._scores or len(tail) == 1
+        ]
+        return next(tail for tail in tails if tail in self._beginnings), candidates
+
+    def _try_pair(self, left: str, right: str) -> None:
+        self._pairs_tried += 1
+        if self._pairs_tried % _CACHED_PAIRS == 0:
+            for known in self._may_follow.values():
+                known.clear()
+        self._may_follow[right][left] = self._merges_leave(left, right)
 
     def _merges_leave(self, left: str, right: str) -> bool:
-        """Whether BPE merges both pieces' characters into just these. The left may be empty."""
-        symbols = list(left + right)
-        while len(symbols) > 1:
-            merges = [self._scores.get(one + other, -inf) for one, other in pairwise(symbols)]
-            place = merges.index(max(merges))
-            if merges[place] == -inf:
-                break
-            symbols[place] += symbols.pop(place + 1)
-        return symbols == ([left, right] if left else [right])
+        """Whether BPE merges both pieces' characters into just these. The left may be empty.
+
+        Each piece's own merges are replayed by score. None across their border may come first.
+        """
+        ours, theirs = self._merges(left), self._merges(right)
+        if not left or theirs[-1].first != right:
+            return theirs[-1].first == right
+        ours, theirs = iter(ours), iter(theirs)
+        one, other = next(ours), next(theirs)
+        while True:
+            across = self._scores.get(one.last + other.first, -inf)
+            if across > one.score and across >= other.score:
+                return False
+            if one.score < other.score:
+                other = next(theirs)
+            elif one.score > -inf:
+                one = next(ours)
+            else:
+                return True
+
+    def _find_merges(self, piece: str) -> list[_Merge]:
+        """The steps by which BPE merges a piece's characters, and then one that scores -inf."""
+        symbols, merges = list(piece) or [""], []
+        while not merges or merges[-1].score > -inf:
+            scores = [self._scores.get(one + other, -inf) for one, other in pairwise(symbols)]
+            merges.append(_Merge(max(scores, default=-inf), symbols[0], symbols[-1]))
+            if merges[-1].score > -inf:
+                place = scores.index(merges[-1].score)
+                symbols[place] += symbols.pop(place + 1)
+        return merges
 
     def _trace_back(self, path: list[_Step]) -> bytes:
         """A character without a piece becomes its bytes, or a run of them one unknown id."""
