@@ -24,6 +24,8 @@ _DEFAULT_SETTINGS = {
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # Feed rows compress so well that a megabyte of them is seconds of work.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    # Java never compiles a larger method, and typing a staged row can take one.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Streams run the same plans for every batch, and more of them than Spark keeps compiled.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # No stream's state expires, so it is kept on disk and only its changes are checkpointed.
