@@ -20,6 +20,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from tickerloom.functions.sql import named, quoted
@@ -142,7 +143,7 @@ def drop_near_duplicates(
     )
     # Spark applies this limit in every task before the shuffle, so repeated rows make no hot key.
     ranked = keyed.selectExpr("*", "row_number() OVER (PARTITION BY key ORDER BY draw) AS copy")
-    return ranked.where("copy = 1").join(winners, "key", "left_semi").select("document.*")
+    return ranked.where("copy = 1").join(winners, "key").select("document.*")
 
 
 def _fingerprinted(documents: DataFrame, scheme: SimHash, text: str, id_column: str) -> DataFrame:
@@ -155,9 +156,12 @@ def _fingerprinted(documents: DataFrame, scheme: SimHash, text: str, id_column:
 def _links(rows: DataFrame, scheme: SimHash) -> DataFrame:
     """Links that connect the same fingerprints as all pairs within the radius would."""
     masks = ", ".join(f"{mask}L" for mask in scheme.masks())
+    # Spark would size these tasks by the fingerprints, before each is repeated for every table.
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     buckets = (
         rows.select("node")
         .distinct()
+        .repartition(tasks, F.xxhash64("node"))
         .selectExpr("node", f"explode(array({masks})) AS mask")
         .groupBy("mask", *named(compared="node & mask"))
         .agg(*named(members="collect_list(node)"))
