@@ -27,9 +27,8 @@ from tickerloom.session import materialize
 _PIECE_COLUMNS = ("piece", "start", "length", "ids")
 _SLOT_COLUMNS = ("length", "first_rank", "end_rank", "repeats", "first_sequence", "first_offset")
 
-# The pieces of one length are ranked in at least so many shares of at most about this size.
-_MIN_SHARES = 32
-_PIECES_PER_SHARE = 2**16
+# The pieces of one length are ranked in shares of about this size.
+_PIECES_PER_SHARE = 2**10
 
 
 def cut_pieces(
@@ -89,10 +88,11 @@ def pack_pieces(pieces: DataFrame, capacity: int, groups: int = 256) -> DataFram
         *named(piece=as_struct(carried), length=fitting, draw=row_hash(pieces, carried))
     )
     rows = materialize(rows, "pieces")
-    histogram = dict(rows.where("length > 0").groupBy("length").count().collect())
+    histogram = Counter(dict(rows.groupBy("length").count().collect()))
+    ranked = _ranked(rows, histogram).alias("ranked")
+    del histogram[0]
     slots = rows.sparkSession.createDataFrame(_slots(plan_sequences(histogram, capacity, groups)))
 
-    ranked = _ranked(rows, max(histogram.values(), default=0)).alias("ranked")
     is_its_slot = "ranked.length = slots.length AND rank >= first_rank AND rank < end_rank"
     # The plan grows with the capacity and not with the corpus.
     placed = ranked.join(F.broadcast(slots.alias("slots")), F.expr(is_its_slot), "left")
@@ -113,10 +113,11 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
     )
 
 
-def _ranked(rows: DataFrame, most_of_one_length: int) -> DataFrame:
+def _ranked(rows: DataFrame, histogram: Counter[int]) -> DataFrame:
     """Add ``rank``, which counts each length's rows from 0. No task ranks all of one length."""
-    shares = max(_MIN_SHARES, most_of_one_length // _PIECES_PER_SHARE)
-    dealt = rows.selectExpr("*", f"pmod(draw, {shares}) AS share")
+    lengths = range(max(histogram, default=0) + 1)
+    shares = ", ".join(str(1 + histogram[length] // _PIECES_PER_SHARE) for length in lengths)
+    dealt = rows.selectExpr("*", f"pmod(draw, array({shares})[int(length)]) AS share")
     earlier = "sum(count) OVER (PARTITION BY length ORDER BY share) - count AS earlier"
     starts = dealt.groupBy("length", "share").count().selectExpr("length", "share", earlier)
     within = "row_number() OVER (PARTITION BY length, share ORDER BY draw)"
