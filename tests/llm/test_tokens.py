@@ -17,7 +17,7 @@ from tickerloom.llm.sentence_pieces import PieceCodec, decode_documents, encode_
 from tickerloom.llm.token_counts import LengthTable, count_tokens, frequent_lengths
 from tickerloom.llm.vocabulary import load_vocabulary, tokenizer_path
 
-SIGNS = "abet .'\n\r\t1é▁電🙂\x00\x1c\u00a0\u2003\u3000"
+SIGNS = "abet ,!.'\n\r\t1é▁電🙂\x00\x1c\u00a0\u2003\u3000"
 FRAGMENTS = st.sampled_from([*SIGNS, "  ", "'s", "the", "ing", "<|endoftext|>"])
 TEXTS = st.lists(st.lists(FRAGMENTS, max_size=40).map("".join) | st.text(), min_size=1)
 MANY_EXAMPLES = settings(max_examples=200, deadline=None, derandomize=True, database=None)

@@ -8,6 +8,7 @@ from collections.abc import Iterable
 from functools import cached_property, partial
 from itertools import pairwise
 from pathlib import Path
+from string import ascii_letters
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +24,8 @@ SPACE_MARK = "▁"
 # A tokenizer file is broadcast, and the largest public ones have a few tens of megabytes.
 _MAX_FILE_BYTES = 2**27
 _WORDS_PER_TEXT = 256
+_IS_LETTER = np.isin(np.arange(256), list(ascii_letters.encode()))
+_IS_STOP = np.isin(np.arange(256), list(b".,;:!?"))
 _ID_LISTS = pa.list_(pa.int32())
 _PROBE = "It's  one\tprobe, \n\n of 12 café   words. "
 
@@ -98,7 +101,7 @@ class JsonVocabulary(Vocabulary):
         return tokenizer
 
     def pre_tokens(self, texts: pa.Array) -> Words:
-        return cut_words(texts, _starts_white_space)
+        return cut_words(texts, self._starts_pre_token)
 
     def encode(self, pre_tokens: list[str]) -> pa.ListArray:
         if self._token_sizes is None:
@@ -106,7 +109,7 @@ class JsonVocabulary(Vocabulary):
         # The library's cost is mostly per text. So pre-tokens are joined wherever a text could be
         # cut again, and their ids are then told apart by the bytes that each stands for.
         data, offsets = flat_bytes(pa.array(pre_tokens, pa.large_string()))
-        is_joined = np.append(_starts_white_space(data), False)[offsets]
+        is_joined = np.append(self._starts_pre_token(data), False)[offsets]
         is_joined[::_WORDS_PER_TEXT] = False
         cuts = np.flatnonzero(~is_joined).tolist()
         ids = self._encode_texts("".join(pre_tokens[a:b]) for a, b in pairwise(cuts)).flatten()
@@ -120,6 +123,13 @@ class JsonVocabulary(Vocabulary):
         apart = self._encode_texts(words.distinct).take(words.codes)
         return apart.flatten() == self._encode_texts([probe]).flatten()
 
+    def _starts_pre_token(self, data: np.ndarray) -> np.ndarray:
+        starts = _starts_white_space(data)
+        if self._token_sizes is not None and self._tokenizer.pre_tokenizer.use_regex:
+            # The byte-level pattern never joins a letter with the punctuation after it.
+            starts |= _IS_LETTER[np.roll(data, 1)] & _IS_STOP[data]
+        return starts
+
     def _encode_texts(self, texts: Iterable[str]) -> pa.ListArray:
         encode = partial(self._tokenizer.encode_batch_fast, add_special_tokens=False)
         return pa.array([encode([text])[0].ids for text in texts], _ID_LISTS)
