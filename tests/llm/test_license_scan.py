@@ -2,6 +2,7 @@
 
 import textwrap
 from importlib.resources import files
+from pathlib import Path
 
 import pyarrow as pa
 import pytest
@@ -10,6 +11,9 @@ from tests.llm.corpus import ODD_DOCUMENTS, bag, documents, prose, table
 from tickerloom.llm import license_scan
 from tickerloom.llm.license_scan import scan_licenses
 
+# Where Debian and its relatives keep the published texts of the long licences.
+SYSTEM_LICENSES = Path("/usr/share/common-licenses")
+
 
 def wording(license_id):
     return files("tickerloom.llm").joinpath("license_texts", f"{license_id}.txt").read_text()
@@ -34,6 +38,30 @@ def test_layout_and_spelling_do_not_matter_but_terms_do(spark):
     assert dict(scanned.select("text", "licenses").collect()) == expected
 
 
+@pytest.mark.skipif(not SYSTEM_LICENSES.is_dir(), reason="This system has no licence files.")
+def test_long_licences_are_known_with_and_without_their_appendix(spark):
+    names = ("Apache-2.0", "GPL-3", "MPL-2.0")
+    apache, gpl, mpl = (SYSTEM_LICENSES.joinpath(name).read_text() for name in names)
+    expected = {
+        apache.replace("[yyyy] [name of copyright owner]", "2031 Nobody Ltd"): ["Apache-2.0"],
+        apache.split("APPENDIX")[0]: ["Apache-2.0"],
+        textwrap.indent(gpl.replace("License", "Licence"), "# "): ["GPL-3.0"],
+        mpl.upper(): ["MPL-2.0"],
+        apache.replace("royalty-free", "royalty-bearing"): [],
+    }
+    scanned = scan_licenses(documents(spark, enumerate(expected)), keep=["text"])
+    entire = "filter(matches, hit -> hit.scope = 'text').license_id"
+    assert dict(scanned.selectExpr("text", entire).collect()) == expected
+
+
+def test_a_digest_from_one_scan_names_the_licence_in_the_next(spark):
+    (first,) = scan_licenses(documents(spark, [(1, "Share it, but credit us.")])).collect()
+    listed = [("Own", None, first.digest), ("Broken", None, "no digest"), ("Blank", None, None)]
+    known = table(spark, listed, license_id=pa.string(), text=pa.string(), digest=pa.string())
+    scanned = scan_licenses(documents(spark, [(2, "SHARE IT\nBUT CREDIT US"), (3, "")]), known)
+    assert dict(scanned.select("doc_id", "licenses").collect()) == {2: ["Own"], 3: []}
+
+
 def test_notices_are_found_with_their_places_to_the_end_of_a_long_text(spark):
     notice, last_line = "# Released under\n# the MIT License.", "Licensed under CC BY-NC 4.0."
     text = f"🙂 title\n\n{notice}\n\n{prose(60_000, seed=1)}\n{last_line}"

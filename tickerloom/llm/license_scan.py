@@ -74,14 +74,16 @@ def scan_licenses(
 ) -> DataFrame:
     """Look up each entire text, and each of its paragraphs and lines, among ``known`` licences.
 
-    ``known`` has a ``license_id`` and a ``text``, and defaults to :func:`standard_licenses`. Each
-    row gives its ``keep`` columns, the ``digest`` of its entire text, the sorted ids of its
+    ``known`` has a ``license_id`` and a ``text``, and defaults to :func:`standard_licenses`. A row
+    may instead give the ``digest`` that an earlier scan returned for that text.
+
+    Each row gives its ``keep`` columns, the ``digest`` of its entire text, the sorted ids of its
     ``licenses``, and ``matches``: ``(start, end, scope, license_id)`` in code points, where the
     scope is ``text``, ``paragraph`` or ``line``. A wording that two licences share matches both.
 
     Null, empty and wordless texts match nothing, and long ones are read whole. Repeated rows and
-    null ids stay, and kept columns named like the results are replaced. Known rows that hold a null
-    or no word are ignored.
+    null ids stay, and kept columns named like the results are replaced. Known rows without an id,
+    or with neither a word nor a digest, are ignored.
     """
     kept = unclaimed(keep, ["digest", "licenses", "matches"])
     texts = documents.select(
@@ -120,13 +122,13 @@ def scan_licenses(
 
 
 def _known_digests(known: DataFrame) -> DataFrame:
-    wordings = known.where("license_id IS NOT NULL").select(
-        "license_id", *named(text=text_or_empty("text"))
-    )
-    entire = _digest_units(wordings, ["license_id"]).where(
-        f"scope = 'text' AND digest <> X'{_digest([]).hex()}'"
-    )
-    return materialize(entire.select("digest", "license_id").distinct(), "license-digests")
+    wordings = known.select("license_id", *named(text=text_or_empty("text")))
+    entire = _digest_units(wordings, ["license_id"]).where("scope = 'text'")
+    digests = entire.select("digest", "license_id")
+    if "digest" in known.columns:
+        digests = digests.union(known.selectExpr("unhex(digest)", "license_id"))
+    usable = digests.where(f"license_id IS NOT NULL AND digest <> X'{_digest([]).hex()}'")
+    return materialize(usable.distinct(), "license-digests")
 
 
 def _digest_units(texts: DataFrame, keep: Sequence[str]) -> DataFrame:
