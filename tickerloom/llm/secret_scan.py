@@ -192,10 +192,11 @@ def _search(unseen: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     steps = f"posexplode_outer(concat({', '.join(map(_steps, rules))})) AS (number, step)"
     end = "sum(step.advance) OVER (PARTITION BY blob, step.version ORDER BY number)"
     finding = "struct(step.version AS version, end - step.size AS start, end)"
+    # Repeated rows share a place, so each task drops their repeated steps before these meet.
     return (
         unseen.selectExpr("blob", "versions", steps)
-        .repartition("blob")
         .distinct()
+        .repartition("blob")
         .selectExpr("*", f"{end} AS end")
         .groupBy("blob", "versions")
         .agg(*named(findings=f"collect_list(IF(step.size IS NULL, NULL, {finding}))"))
