@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from xxhash import xxh64_intdigest
 
-from tests.llm.corpus import ODD_DOCUMENTS, bag, documents, prose, smallest_reachable
+from tests.llm.corpus import ODD_DOCUMENTS, bag, documents, plan_nodes, prose, smallest_reachable
 from tickerloom.llm import queries
 from tickerloom.llm.simhash import SimHash, drop_near_duplicates
 
@@ -57,3 +57,13 @@ def test_exactly_one_row_of_each_group_stays(spark):
     assert bag(drop_near_duplicates(documents(spark, rows))) == bag(
         [rows[1], (3, two), (None, three), (8, None)]
     )
+
+
+def test_dropping_copies_shuffles_the_texts_once(spark):
+    kept = drop_near_duplicates(documents(spark, [(1, "a text"), (2, "a text")]))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        sides = plan_nodes(kept, r"Exchange hashpartitioning\(((?:cast\()?key)")
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert sides == ["key", "key"]

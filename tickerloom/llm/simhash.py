@@ -132,12 +132,12 @@ def drop_near_duplicates(
         with_roots(nodes, _links(rows, scheme))
         .groupBy("root")
         .agg(*named(best="min(best)"))
-        .selectExpr("struct(best.id AS id, best.digest AS digest) AS key")
+        .select(*named(key=_row_key("best.id", "best.digest")))
     )
     keyed = documents.select(
         *named(
             document=as_struct(documents.columns),
-            key=f"struct({quoted(id_column)} AS id, xxhash64({text_or_empty(text)}) AS digest)",
+            key=_row_key(quoted(id_column), f"xxhash64({text_or_empty(text)})"),
             draw=row_hash(documents, documents.columns),
         )
     )
@@ -146,6 +146,11 @@ def drop_near_duplicates(
     return ranked.where("copy = 1").join(winners, "key").select("document.*")
 
 
+def _row_key(identity: str, digest: str) -> str:
+    # A struct would be cast for the join, and so the texts would be shuffled a second time.
+    return f"concat_ws(' ', {digest}, string({identity}))"
+
+
 def _fingerprinted(documents: DataFrame, scheme: SimHash, text: str, id_column: str) -> DataFrame:
     texts = documents.select(*named(id=quoted(id_column), text=text_or_empty(text)))
     digested = texts.selectExpr("*", "xxhash64(text) AS digest")
