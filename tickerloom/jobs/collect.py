@@ -19,7 +19,6 @@ from tickerloom.plans import csv_files, feeds
 from tickerloom.plans.csv_files import RESPONSE
 from tickerloom.plans.feeds import RESPONSE_ORDER
 from tickerloom.schema import LOADED_TABLES, PRICES, LoadedTable
-from tickerloom.session import spread
 from tickerloom.sources.staging import DATASET
 
 log = logging.getLogger(__name__)
@@ -59,7 +58,7 @@ def collect(
     chosen = _plan_collection(staging, expected, union_all(responses), subfolder)
 
     def chosen_rows(rows: DataFrame, dataset: str, row_id: str) -> DataFrame:
-        labelled = spread(rows).selectExpr("*", f"{dataset} AS dataset")
+        labelled = rows.selectExpr("*", f"{dataset} AS dataset")
         return blockwise_join(labelled, chosen, RESPONSE, row_id)
 
     if PRICES in tables:
@@ -70,7 +69,7 @@ def collect(
         matrices = chosen_rows(statement_feed, feeds.STATEMENT_DATASET, "line_id")
         lines.append(csv_files.statement_lines(matrices, statements, subfolder))
 
-    staging.folder.write(union_all(lines), csv_files.HEADERS)
+    staging.folder.write(lines, csv_files.HEADERS)
     log.info("Staged files in %s; rows saved and feeds skipped are in its _log.", staging.path)
 
 

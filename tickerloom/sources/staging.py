@@ -15,7 +15,7 @@ import hashlib
 import os
 import re
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from datetime import date
 from itertools import batched, chain, groupby, pairwise
 from operator import itemgetter
@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from tickerloom.functions.dates import date_literal, parse_date
-from tickerloom.session import materialize
+from tickerloom.session import concurrently, materialize
 from tickerloom.sources.folder import Folder
 from tickerloom.sources.store import Store
 
@@ -154,8 +154,8 @@ class StagingFolder:
             )
         )
 
-    def write(self, lines: DataFrame, headers: Mapping[str, str]) -> None:
-        """Stream sorted lines into headed files, and list them in the log in one commit.
+    def write(self, feeds: Sequence[DataFrame], headers: Mapping[str, str]) -> None:
+        """Stream each feed's sorted lines into headed files, side by side. One commit logs all.
 
         Each row has its text ``line`` and its ``date``. Its other columns tell its file and go into
         the log. Among them are ``subfolder``, ``file_name`` and ``layout``, a key of ``headers``.
@@ -164,7 +164,16 @@ class StagingFolder:
         lines lie in several tasks has a headed part in each one's folder. The log has an entry
         for every few megabytes of a part, and so no reader needs to hold more.
         """
-        uri, collection_no = self.uri, self._file_log.version + 1
+        collection_no = self._file_log.version + 1
+        entries = [self._written(lines, headers, collection_no) for lines in feeds]
+        folders = concurrently(self._spark, self._file_log.write, entries)
+        self._file_log.commit(folders, dict(entries[0].dtypes))
+
+    def _written(
+        self, lines: DataFrame, headers: Mapping[str, str], collection_no: int
+    ) -> DataFrame:
+        """The log's entries for these lines. Computing them writes the files."""
+        uri = self.uri
         key = lines.drop("line", "date").columns
         schema = lines.selectExpr(
             *key,
@@ -217,7 +226,7 @@ class StagingFolder:
                 yield pa.RecordBatch.from_pylist(entries, arrow_schema)
 
         written = lines.mapInArrow(write_partition, schema)
-        self._file_log.append(written.selectExpr("*", f"{collection_no} AS collection_no"))
+        return written.selectExpr("*", f"{collection_no} AS collection_no")
 
     def _opened(self, entries: DataFrame, *, recursive: bool) -> DataFrame:
         """Replace each folder among the entries with what it holds, a batch of names at a time."""
