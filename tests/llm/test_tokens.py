@@ -10,6 +10,7 @@ from hypothesis import strategies as st
 from sentencepiece import SentencePieceProcessor
 from sentencepiece.sentencepiece_model_pb2 import ModelProto
 from tokenizers import Tokenizer
+from xxhash import xxh3_64_intdigest
 
 from tests.llm.corpus import ODD_DOCUMENTS, bag, documents, plan_nodes, table
 from tickerloom.llm import queries, words
@@ -145,6 +146,19 @@ def test_counts_are_exact_whatever_the_table_holds(spark, name, size):
     assert plan_nodes(counts, "Exchange") == []
 
 
+def test_the_table_holds_the_most_used_words_and_keeps_its_size(spark):
+    path = tokenizer_path("byte_bpe_50k.json")
+    texts = [" often" * 50 + " usually" * 30 + f" only{letter}" * 3 for letter in "abcdefgh"]
+    rows = documents(spark, enumerate(texts)).repartition(8)
+    words = [" often", " usually", *(f" only{letter}" for letter in "abcdefgh")]
+    hashes = np.array([xxh3_64_intdigest(word.encode()) for word in words], np.uint64)
+
+    is_held = frequent_lengths(rows, path, size=4).lookup(hashes.view(np.int64)) > 0
+
+    assert is_held[:2].all()
+    assert is_held.sum() <= 4
+
+
 def test_the_sample_corpus_is_counted_and_encoded_like_the_library(spark, sample_dir, piece_model):
     encode = library_encoder(piece_model)
     ids = {row.doc_id: encode(row.text) for row in queries.read_corpus(spark, sample_dir).collect()}

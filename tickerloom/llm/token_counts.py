@@ -10,6 +10,7 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Sequence
 from functools import cached_property
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -22,9 +23,12 @@ from tickerloom.llm.columns import text_or_empty
 from tickerloom.llm.tasks import Batches, map_column, map_slices
 from tickerloom.llm.vocabulary import Vocabulary, load_vocabulary
 from tickerloom.llm.words import WordCache
+from tickerloom.session import Scratch
 
 _MAX_TABLE_WORDS = 2**22
 _ABSENT = -1
+# Ranks words in at most 2^15 levels: by their uses, in steps of 9%, and then by their hash.
+_LEVEL = "int(8 * log2(sum(uses))) * 64 + pmod(key, 64)"
 
 
 class LengthTable:
@@ -55,7 +59,7 @@ class LengthTable:
 def frequent_lengths(
     documents: DataFrame, tokenizer: str, size: int = 2**16, *, text: str = "text"
 ) -> LengthTable:
-    """A table of the ``size`` most frequent pre-tokens, found in one pass over all documents.
+    """A table of up to ``size`` most frequent pre-tokens, found in one pass over all documents.
 
     Each task keeps a tally of bounded size and reports only its own ``size`` most frequent, as
     hashes. A word near the cut-off may be missed, which costs time but changes no count.
@@ -78,14 +82,8 @@ def frequent_lengths(
             yield pa.record_batch({"key": _hashes(frequent), "length": lengths, "uses": uses})
 
     texts = documents.select(*named(text=text_or_empty(text)))
-    top = (
-        map_slices(texts, summarise, "key bigint, length bigint, uses bigint")
-        .groupBy("key", "length")
-        .agg(*named(uses="sum(uses)"))
-        .orderBy("uses", "key", ascending=False)
-        .limit(size)
-        .toArrow()
-    )
+    tallies = map_slices(texts, summarise, "key bigint, length bigint, uses bigint")
+    top = _most_used(tallies, size)
     return LengthTable(top["key"].to_numpy(), top["length"].to_numpy())
 
 
@@ -134,6 +132,19 @@ class _TokenCounter:
         return words.totals(lengths)
 
 
+def _most_used(tallies: DataFrame, size: int) -> pa.Table:
+    """The words of the highest levels that together hold at most ``size``.
+
+    A histogram gives the cut-off. Sorting with a limit would send every task's best to one task.
+    """
+    with Scratch(tallies.sparkSession) as scratch:
+        levelled = tallies.groupBy("key", "length").agg(*named(level=_LEVEL))
+        levelled = scratch.materialize(levelled, "word-levels")
+        words = dict(sorted(levelled.groupBy("level").count().collect(), reverse=True))
+        too_low = (level for level, held in zip(words, accumulate(words.values())) if held > size)
+        return levelled.where(f"level > {next(too_low, -1)}").toArrow()
+
+
 def _lengths(vocabulary: Vocabulary, words: list[str]) -> list[int]:
     return vocabulary.encode(words).value_lengths().to_numpy().tolist()
 
