@@ -1,5 +1,6 @@
 """The scheduled refresh, and the jobs that apply the vendor's later word."""
 
+from datetime import date
 from math import inf
 
 import pytest
@@ -33,7 +34,7 @@ from tickerloom.schema import (
 from tickerloom.sources.store import Store, StoredTable
 
 
-def run_refresh(store, bars, lines=(), tickers=("AAA",)):
+def run_refresh(store, bars, lines=(), tickers=("AAA",), **options):
     spark = store.spark
     entries = [{"entry_id": number, **company(ticker)} for number, ticker in enumerate(tickers)]
     watchlist = frame(spark, WATCHLIST, entries)
@@ -43,7 +44,7 @@ def run_refresh(store, bars, lines=(), tickers=("AAA",)):
         frame(spark, PRICE_FEED, bars),
         frame(spark, STATEMENT_FEED, lines),
         tickers=watchlist,
-        watchlist=watchlist,
+        **{"watchlist": watchlist, **options},
     )
 
 
@@ -110,6 +111,41 @@ def test_a_load_with_invalid_rows_is_retried_once_and_alone(store):
     assert attempts == [(str(RUN), 1), (str(RUN), 2), (str(NEXT_RUN), 1)]
 
 
+def test_a_rejected_run_waits_until_a_correction_lands(store):
+    bars = [bar("AAA", "2025-01-02", inf, fetch_id=1)]
+    failed_runs = run_refresh(store, bars).failed_runs
+    response_log = StagingArea(store.spark, f"{store.root}-staging").response_log
+    collections = response_log.version
+
+    repeated = run_refresh(store, bars)
+
+    assert list(failed_runs) == [RUN]
+    assert (repeated.failed_runs, repeated.loads) == (failed_runs, [])
+    assert response_log.version == collections
+
+    bars.append(bar("AAA", "2025-01-02", 2.0, fetch_id=2))
+    for _ in range(2):
+        assert run_refresh(store, bars).failed_runs == {}
+    assert values(store[PRICES].read(), "close") == [("2.00",)]
+
+
+def test_a_rejected_run_is_taken_up_on_request(store):
+    bars = [bar("AAA", "2024-12-30", inf), bar("AAA", "2025-01-02", 2.0)]
+    assert list(run_refresh(store, bars, retries=0).failed_runs) == [RUN]
+
+    report = run_refresh(store, bars, start=date(2025, 1, 1), retry_rejected=True)
+
+    assert report.failed_runs == run_refresh(store, bars).failed_runs == {}
+    assert values(store[PRICES].read(), "close") == [("2.00",)]
+
+
+def test_a_run_that_lacked_a_company_loads_once_that_is_registered(store):
+    bars = [bar("NEW", "2025-01-02", 2.0)]
+    report = run_refresh(store, bars, tickers=["NEW"], watchlist=None, retries=0)
+    assert "unknown_ticker" in report.failed_runs[RUN]
+    assert run_refresh(store, bars, tickers=["NEW"]).failed_runs == {}
+
+
 def test_a_run_that_keeps_failing_does_not_hold_up_the_next(store, monkeypatch):
     def fails_on_first_run(*arguments, price_feed, **options):
         if (str(RUN),) in values(price_feed, "run_date"):

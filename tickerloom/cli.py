@@ -149,6 +149,7 @@ def _refresh(spark: SparkSession, options: argparse.Namespace) -> bool:
         tickers=store[COMPANIES].read(),
         start=options.start,
         retry_delay_seconds=options.retry_delay,
+        retry_rejected=options.retry_rejected,
     )
     if report.loads:
         staging.summary().show()
@@ -261,6 +262,9 @@ def _parser() -> argparse.ArgumentParser:
     )
     withdrawing.add_argument("run_date", type=date.fromisoformat, help="the run to take out")
     refreshing.add_argument("--retry-delay", type=float, default=300, metavar="SECONDS")
+    refreshing.add_argument(
+        "--retry-rejected", action="store_true", help="take up rejected runs without new responses"
+    )
     compacting.add_argument(
         "--min-folders", type=int, default=16, help="leave tables with fewer small folders alone"
     )

@@ -13,6 +13,7 @@ import re
 import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -28,7 +29,7 @@ class _Commit:
     version: int = 0
     columns: dict[str, str] = field(default_factory=dict)
     folders: list[str] = field(default_factory=list)
-    progress: dict[str, int] = field(default_factory=dict)
+    progress: dict[str, Any] = field(default_factory=dict)
 
 
 def _commit_file(version: int) -> str:
@@ -62,7 +63,7 @@ class StoredTable:
         return list(self._latest().folders)
 
     @property
-    def progress(self) -> dict[str, int]:
+    def progress(self) -> dict[str, Any]:
         """What the jobs recorded with their commits, such as a stream's last batch."""
         return dict(self._latest().progress)
 
@@ -88,13 +89,13 @@ class StoredTable:
         columns = dict(self.spark.read.parquet(parquet_path).dtypes)
         self.commit([Folder(self.spark, parquet_path).uri], columns)
 
-    def append(self, rows: DataFrame, progress: Mapping[str, int] | None = None) -> DataFrame:
+    def append(self, rows: DataFrame, progress: Mapping[str, Any] | None = None) -> DataFrame:
         """Add rows in one commit, and return them as written."""
         folder = self.write(rows)
         self.commit([folder], dict(rows.dtypes), progress)
         return self.spark.read.schema(rows.schema).parquet(folder)
 
-    def replace(self, rows: DataFrame, progress: Mapping[str, int] | None = None) -> None:
+    def replace(self, rows: DataFrame, progress: Mapping[str, Any] | None = None) -> None:
         """Make these rows the whole table. They may be computed from the table itself."""
         version = self.version
         self.commit([self.write(rows)], dict(rows.dtypes), progress, replacing=version)
@@ -109,7 +110,7 @@ class StoredTable:
         self,
         folders: Sequence[str],
         columns: Mapping[str, str],
-        progress: Mapping[str, int] | None = None,
+        progress: Mapping[str, Any] | None = None,
         *,
         replacing: int | None = None,
     ) -> None:
@@ -138,7 +139,7 @@ class StoredTable:
         self,
         folders: Sequence[str],
         successors: Sequence[str],
-        progress: Mapping[str, int] | None = None,
+        progress: Mapping[str, Any] | None = None,
     ) -> None:
         """Exchange some folders for others in one commit. Folders that were added since stay."""
         latest, outdated = self._latest(), set(folders)
