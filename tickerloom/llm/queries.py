@@ -5,6 +5,8 @@ The data folder holds ``documents``, ``labels``, ``pages`` and ``embeddings`` as
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tickerloom.functions.sql import literal, literals
@@ -13,7 +15,7 @@ from tickerloom.llm.embedding_dedup import link_embeddings
 from tickerloom.llm.license_scan import scan_licenses
 from tickerloom.llm.packing import cut_pieces, pack_pieces
 from tickerloom.llm.quality import QualityModel, fit_quality_model
-from tickerloom.llm.secret_scan import BASE_RULES, SecretLedger
+from tickerloom.llm.secret_scan import BASE_RULES, DEFAULT_RULES, SecretLedger
 from tickerloom.llm.sentence_pieces import encode_documents
 from tickerloom.llm.simhash import SimHash, near_duplicate_groups
 from tickerloom.llm.token_counts import count_tokens
@@ -120,15 +122,19 @@ def simhash_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's secrets: counts and a digest of the three basic kinds, and all spans."""
+    """Each document's secrets: counts and a digest of the three basic kinds, and all spans.
+
+    A span of a basic kind is the whole match, so that of an assignment starts at its name.
+    """
     kinds = [rule.kind for rule in BASE_RULES]
+    rules = [replace(rule, whole_match=rule in BASE_RULES) for rule in DEFAULT_RULES]
 
     def listed(spans: str) -> str:
         spelled = f"transform({spans}, hit -> concat_ws(':', hit.kind, hit.start, hit.end))"
         return f"array_join({spelled}, ',')"
 
     basic = f"filter(spans, hit -> hit.kind IN ({literals(kinds)}))"
-    return SecretLedger(spark).scan(read_corpus(spark, data_dir)).selectExpr(
+    return SecretLedger(spark).scan(read_corpus(spark, data_dir), rules).selectExpr(
         "doc_id",
         *(f"bigint(size(filter(spans, hit -> hit.kind = {literal(k)}))) AS n_{k}" for k in kinds),
         f"sha2({listed(basic)}, 256) AS base_sha256",

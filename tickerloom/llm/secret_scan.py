@@ -28,13 +28,15 @@ class Rule:
     """The leftmost, non-overlapping matches of a Java pattern, none of which may be empty.
 
     The secret is the match's ``group``, which must end where the match ends. A match whose secret
-    is shorter than ``min_length`` is dropped.
+    is shorter than ``min_length`` is dropped. A span covers the secret alone, which suits masking,
+    or with ``whole_match`` also what leads up to it, such as the name that it is assigned to.
     """
 
     kind: str
     pattern: str
     group: int = 0
     min_length: int = 1
+    whole_match: bool = False
 
     @property
     def version(self) -> str:
@@ -204,15 +206,17 @@ def _search(unseen: DataFrame, rules: Sequence[Rule]) -> DataFrame:
 
 
 def _steps(rule: Rule) -> str:
-    """For each match, how far it ends after the one before, and its secret's size if it counts."""
+    """For each match, how far it ends after the one before, and its span's size if it counts."""
     pattern, version = literal(rule.pattern), literal(rule.version)
-    advances = f"""zip_with(
+    lengths = f"""zip_with(
         split(text, {pattern}), regexp_extract_all(text, {pattern}, 0),
-        (gap, hit) -> length(gap) + length(hit))"""
-    size = f"IF(length(secret) >= {rule.min_length}, length(secret), NULL)"
+        (gap, hit) -> struct(length(gap) AS gap, length(hit) AS hit))"""
+    span = "lengths.hit" if rule.whole_match else "length(secret)"
+    size = f"IF(length(secret) >= {rule.min_length}, {span}, NULL)"
     steps = f"""zip_with(
-        {advances}, regexp_extract_all(text, {pattern}, {rule.group}),
-        (advance, secret) -> struct({version} AS version, advance AS advance, {size} AS size))"""
+        {lengths}, regexp_extract_all(text, {pattern}, {rule.group}),
+        (lengths, secret) -> struct(
+            {version} AS version, lengths.gap + lengths.hit AS advance, {size} AS size))"""
     return f"IF(array_contains(versions, {version}) AND text RLIKE {pattern}, {steps}, array())"
 
 
