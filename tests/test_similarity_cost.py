@@ -8,6 +8,7 @@ from tests.event_log import task_metrics
 from tickerloom.operators import similarity
 
 COUNT, DIMENSIONS, PLANTED = 10_000, 366, 1000
+NEAR_COPIES = 400
 
 
 def search_planted_pairs(spark):
@@ -42,3 +43,30 @@ def test_few_pairs_are_compared_and_vectors_do_not_travel_per_band(tmp_path):
     shuffled = sum(task["Shuffle Write Metrics"]["Shuffle Bytes Written"] for task in tasks)
     print(f"{shuffled} bytes shuffled")
     assert shuffled < 4 * COUNT * DIMENSIONS * 8
+
+
+def test_a_movement_that_all_vectors_share_does_not_make_them_candidates(spark):
+    noise = np.random.default_rng(0)
+    # Any two have a cosine of about 0.4, and only the copies of the first twenty are similar.
+    matrix = noise.standard_normal((600, DIMENSIONS)) + 0.8 * noise.choice([-1, 1], DIMENSIONS)
+    matrix = np.vstack([matrix, matrix[:20]])
+    keys = [f"{n:03d}" for n in range(len(matrix))]
+    vectors = spark.createDataFrame(pa.table({"key": keys, "vector": list(matrix)}))
+
+    candidates = similarity.candidate_pairs(vectors, DIMENSIONS, 0.6, 0.03, 2048, 0).collect()
+
+    assert sorted(map(tuple, candidates)) == list(zip(keys[:20], keys[600:]))
+
+
+def search_near_copies(spark):
+    matrix = 1 + 0.1 * np.random.default_rng(0).standard_normal((NEAR_COPIES, DIMENSIONS))
+    vectors = pa.table({"key": list(map(str, range(NEAR_COPIES))), "vector": list(matrix)})
+    found = similarity.similar_pairs(spark.createDataFrame(vectors), DIMENSIONS, 0.6)
+    assert found.count() == NEAR_COPIES * (NEAR_COPIES - 1) // 2
+
+
+def test_vectors_do_not_travel_per_pair(tmp_path):
+    jobs, settings = {"search": search_near_copies}, {"spark.sql.shuffle.partitions": "8"}
+    tasks = [task for stage in task_metrics(jobs, settings, tmp_path)["search"] for task in stage]
+    shuffled = sum(task["Shuffle Write Metrics"]["Shuffle Bytes Written"] for task in tasks)
+    assert shuffled < 30 * NEAR_COPIES * DIMENSIONS * 8

@@ -3,8 +3,9 @@
 The sides of random hyperplanes on which a vector lies give it bits, and two vectors disagree in a
 bit with a chance that grows with their angle (Charikar, "Similarity estimation techniques from
 rounding algorithms", 2002). Each band of a few bits sorts the vectors into buckets. Only a key and
-a sketch of 512 further bits travel there, and pairs whose sketches differ too much are dropped. The
-vectors themselves are fetched for the few distinct pairs that remain.
+a sketch travel there: the direction, rounded to a byte per dimension, and the error of that
+rounding. Two sketches bound their cosine closely from above, so the pairs that they let pass are
+hardly more than the true ones. The vectors themselves are fetched for these alone.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from tickerloom.functions.sql import named
@@ -21,11 +23,15 @@ from tickerloom.session import Scratch, materialize
 
 _MIN_BITS = 3
 # About here, comparing a sketch with the rest of its bucket costs as much as shuffling it.
-_BUCKET_SIZE = 128
-_SKETCH_BITS = 512
-# The sketches of a pair at the threshold pass unless they are so many standard deviations off.
-_SKETCH_SLACK = 2.8
+_BUCKET_SIZE = 4096
+# The bands use a seed's planes from this one on. Changing it changes which pairs a seed misses.
+_FIRST_PLANE = 512
 _SIGNED_AT_ONCE = 512
+_SIEVED_AT_ONCE = 128
+_MEASURED_AT_ONCE = 512
+_MIN_BLOCKS = 4
+_VECTORS_PER_BLOCK = 2**14
+_PAIRS_PER_CELL = 2**21
 
 
 def similar_pairs(
@@ -34,7 +40,7 @@ def similar_pairs(
     threshold: float,
     *,
     miss_rate: float = 0.03,
-    tile_size: int = 2048,
+    tile_size: int = 4 * _BUCKET_SIZE,
     seed: int = 0,
 ) -> DataFrame:
     """Pairs ``key_a < key_b`` with their exact ``similarity``, which is at least ``threshold``.
@@ -46,18 +52,7 @@ def similar_pairs(
         raise ValueError("The threshold must lie strictly between 0 and 1.")
     vectors = materialize(vectors.selectExpr("key", "vector"), "vectors")
     pairs = candidate_pairs(vectors, dimensions, threshold, miss_rate, tile_size, seed)
-    for side in "ab":
-        pairs = pairs.join(vectors.toDF(f"key_{side}", side), f"key_{side}")
-
-    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            a, b = (batch[side].flatten().to_numpy().reshape(-1, dimensions) for side in "ab")
-            cosines = np.vecdot(a, b) / np.sqrt(np.vecdot(a, a) * np.vecdot(b, b))
-            keys = batch.select(["key_a", "key_b"])
-            yield keys.append_column("similarity", pa.array(cosines.clip(max=1)))
-
-    measured = pairs.mapInArrow(measure, "key_a string, key_b string, similarity double")
-    return measured.where(f"similarity >= {threshold!r}D")
+    return _with_cosines(pairs, vectors, dimensions).where(f"similarity >= {threshold!r}D")
 
 
 def candidate_pairs(
@@ -75,11 +70,12 @@ def candidate_pairs(
     """
     bits, bands = hash_shape(vectors.count(), threshold, miss_rate, _BUCKET_SIZE)
     signed = vectors.mapInArrow(
-        _signer(dimensions, bits, bands, seed), "key string, sketch binary, buckets array<bigint>"
+        _signer(dimensions, bits, bands, seed),
+        "key string, sketch binary, error double, buckets array<bigint>",
     )
     with Scratch(vectors.sparkSession) as scratch:
         members = scratch.materialize(signed, "sketches").selectExpr(
-            "key", "sketch", "posexplode_outer(buckets) AS (band, bucket)"
+            "key", "sketch", "error", "posexplode_outer(buckets) AS (band, bucket)"
         )
         # Written out, so that Spark knows its size and need not shuffle the members to meet it.
         crowded = scratch.materialize(
@@ -98,7 +94,7 @@ def candidate_pairs(
             .selectExpr("*", "least(tile, partner) AS low", "greatest(tile, partner) AS high")
             .drop("partner")
             .groupBy("band", "bucket", "low", "high")
-            .applyInArrow(_sieve(threshold), "one string, other string")
+            .applyInArrow(_sieve(dimensions, threshold), "one string, other string")
             .selectExpr("least(one, other) AS key_a", "greatest(one, other) AS key_b")
         )
         return materialize(pairs.distinct(), "candidate-pairs")
@@ -111,38 +107,90 @@ def hash_shape(count: int, threshold: float, miss_rate: float, bucket_size: int)
     return bits, math.ceil(math.log(miss_rate) / math.log1p(-same_bucket))
 
 
+def _with_cosines(pairs: DataFrame, vectors: DataFrame, dimensions: int) -> DataFrame:
+    """Add each pair's exact ``similarity``, without shuffling a vector for every pair.
+
+    Keys are dealt into blocks, and the pairs between two blocks make a cell. A vector goes once to
+    each cell that needs it, however many pairs it has there.
+    """
+    blocks = max(
+        _MIN_BLOCKS,
+        math.ceil(vectors.count() / _VECTORS_PER_BLOCK),
+        math.ceil(math.sqrt(2 * pairs.count() / _PAIRS_PER_CELL)),
+    )
+    both = ", ".join(f"pmod(xxhash64(key_{side}), {blocks})" for side in "ab")
+    cell = f"least({both}) * {blocks} + greatest({both}) AS cell"
+    needed = pairs.selectExpr(cell, "explode(array(key_a, key_b)) AS key").distinct()
+
+    def measure(asked: pa.Table, given: pa.Table) -> pa.Table:
+        matrix = given["vector"].combine_chunks().flatten().to_numpy().reshape(-1, dimensions)
+        a, b = (pc.index_in(asked[f"key_{side}"], given["key"]).to_numpy() for side in "ab")
+        squares, products = np.vecdot(matrix, matrix), np.empty(len(asked))
+        for start in range(0, len(asked), _MEASURED_AT_ONCE):
+            some = slice(start, start + _MEASURED_AT_ONCE)
+            products[some] = np.vecdot(matrix[a[some]], matrix[b[some]])
+        cosines = products / np.sqrt(squares[a] * squares[b])
+        return asked.drop_columns("cell").append_column("similarity", pa.array(cosines.clip(max=1)))
+
+    return (
+        pairs.selectExpr("key_a", "key_b", cell)
+        .groupBy("cell")
+        .cogroup(needed.join(vectors, "key").groupBy("cell"))
+        .applyInArrow(measure, "key_a string, key_b string, similarity double")
+    )
+
+
 def _signer(dimensions: int, bits: int, bands: int, seed: int) -> Callable:
+    def unit(matrix: np.ndarray) -> np.ndarray:
+        return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
+
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shape = (dimensions, _SKETCH_BITS + bands * bits)
-        planes = np.random.default_rng(seed).standard_normal(shape)
+        shape = (dimensions, _FIRST_PLANE + bands * bits)
+        planes = np.random.default_rng(seed).standard_normal(shape)[:, _FIRST_PLANE:]
         for batch in batches:
             for offset in range(0, batch.num_rows, _SIGNED_AT_ONCE):
                 rows = batch.slice(offset, _SIGNED_AT_ONCE)
-                sides = rows["vector"].flatten().to_numpy().reshape(-1, dimensions) @ planes > 0
-                sketches = list(map(bytes, np.packbits(sides[:, :_SKETCH_BITS], axis=1)))
-                numbers = sides[:, _SKETCH_BITS:].reshape(-1, bits) @ (1 << np.arange(bits))
+                exact = rows["vector"].flatten().to_numpy().reshape(-1, dimensions)
+                rounded = np.rint(exact / np.abs(exact).max(axis=1, keepdims=True) * 127)
+                numbers = (exact @ planes > 0).reshape(-1, bits) @ (1 << np.arange(bits))
                 buckets = pa.ListArray.from_arrays(np.arange(0, len(numbers) + 1, bands), numbers)
-                yield pa.record_batch({"key": rows["key"], "sketch": sketches, "buckets": buckets})
+                yield pa.record_batch(
+                    {
+                        "key": rows["key"],
+                        "sketch": [row.tobytes() for row in rounded.astype(np.int8)],
+                        "error": np.linalg.norm(unit(exact) - unit(rounded), axis=1).astype(float),
+                        "buckets": buckets,
+                    }
+                )
 
     return sign
 
 
-def _sieve(threshold: float) -> Callable:
-    chance = math.acos(threshold) / math.pi
-    limit = _SKETCH_BITS * chance + _SKETCH_SLACK * math.sqrt(_SKETCH_BITS * chance * (1 - chance))
+def _sieve(dimensions: int, threshold: float) -> Callable:
+    # Sketches are multiplied in single precision, which loses less than this.
+    limit = threshold - 4 * dimensions * float(np.finfo(np.float32).eps)
 
-    def sieve(group: tuple[pa.Scalar, ...], members: pa.Table) -> pa.Table:
+    def sieve(
+        group: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]
+    ) -> Iterator[pa.RecordBatch]:
         low, high = (part.as_py() for part in group[2:])
-        tile = members["tile"].to_numpy()
-        rows, columns = np.flatnonzero(tile == low), np.flatnonzero(tile == high)
-        words = np.frombuffer(b"".join(members["sketch"].to_pylist()), np.uint64)
-
-        distances = np.zeros((len(rows), len(columns)), np.uint16)
-        for word in words.reshape(len(tile), -1).T:
-            distances += np.bitwise_count(word[rows, None] ^ word[columns])
-        hits = distances <= limit
-        row, column = np.nonzero(np.triu(hits, 1) if low == high else hits)
-        keys = members["key"]
-        return pa.table({"one": keys.take(rows[row]), "other": keys.take(columns[column])})
+        members = pa.Table.from_batches(batches).sort_by("tile")
+        keys, errors = members["key"].combine_chunks(), np.float32(members["error"].to_numpy())
+        sketches = np.frombuffer(b"".join(members["sketch"].to_pylist()), np.int8)
+        directions = sketches.reshape(-1, dimensions).astype(np.float32)
+        directions /= np.linalg.norm(directions, axis=1, keepdims=True)
+
+        in_low = np.count_nonzero(members["tile"].to_numpy() == low)
+        for start in range(0, in_low, _SIEVED_AT_ONCE):
+            rows = slice(start, min(start + _SIEVED_AT_ONCE, in_low))
+            first = start if low == high else in_low
+            bounds = directions[rows] @ directions[first:].T
+            bounds += errors[first:]
+            hits = np.flatnonzero(bounds >= limit - errors[rows, None])
+            row, column = np.unravel_index(hits, bounds.shape)
+            one, other = row + start, column + first
+            yield pa.record_batch(
+                {"one": keys.take(one[one < other]), "other": keys.take(other[one < other])}
+            )
 
     return sieve
