@@ -4,9 +4,11 @@ import re
 
 import pytest
 
+from tests.builders import frame
 from tickerloom.jobs.offers import pending_offers
+from tickerloom.plans.corporate_actions import total_returns
 from tickerloom.queries.catalog import QUERIES
-from tickerloom.schema import LOADED_TABLES, STAGED_FILES
+from tickerloom.schema import LOADED_TABLES, PRICE_FEED, STAGED_FILES
 from tickerloom.session import Scratch
 from tickerloom.sources.tables import read_table
 
@@ -102,3 +104,15 @@ def test_staged_files_are_parsed_where_they_lie(spark, sample_dir, store, capsys
 
 def test_staged_rows_are_never_shuffled_by_ticker_alone(plan_of):
     assert not re.search(r"hashpartitioning\(ticker#\d+, \d+\)", plan_of("constraint_violations"))
+
+
+@pytest.mark.parametrize("days", [10**7, 10**8])
+def test_more_closes_give_total_returns_more_tasks_and_not_larger_ones(spark, capsys, days):
+    prices = spark.range(days).selectExpr(
+        "string(id div 1000) AS ticker",
+        "date_from_unix_date(int(id % 1000)) AS date",
+        "CAST(1 AS decimal(10,2)) AS close",
+    )
+    total_returns(prices, frame(spark, PRICE_FEED, [])).explain()
+    (tasks,) = re.findall(r"hashpartitioning\(ticker#\d+, (\d+)\)", capsys.readouterr().out)
+    assert days / int(tasks) < 10**6

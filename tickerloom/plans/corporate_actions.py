@@ -17,6 +17,8 @@ from tickerloom.plans.feeds import BAR_ORDER
 from tickerloom.plans.prices import positive_closes
 
 _DAY_VALUES = ("close", "run_date", "split_ratio", "dividend", "feed_close")
+# A day takes a few bytes in a shuffle, by which Spark sizes tasks, but hundreds in a task's memory.
+_DAYS_PER_TASK = 2**19
 
 
 def split_days(price_feed: DataFrame) -> DataFrame:
@@ -59,9 +61,11 @@ def total_returns(prices: DataFrame, price_feed: DataFrame) -> DataFrame:
     whose day it has a bar, and where it has no bar in the year at all, both returns are null.
     """
     bars = _newest_bars(price_feed, dividend="dividends", feed_close="close")
+    cores = prices.sparkSession.sparkContext.defaultParallelism
+    tasks = max(cores, 1 + (prices.count() + price_feed.count()) // _DAYS_PER_TASK)
     days = (
         union_all([positive_closes(prices), bars.drop("fetch_id", "bar_id")])
-        .repartition("ticker")
+        .repartition(tasks, "ticker")
         .groupBy("ticker", "date")
         .agg(*named(**{name: f"max({name})" for name in _DAY_VALUES}))
     )
