@@ -2,6 +2,7 @@
 
 import itertools
 import random
+from datetime import date, timedelta
 
 import numpy as np
 import pyarrow as pa
@@ -12,6 +13,7 @@ from tickerloom.operators import kmeans
 from tickerloom.operators.asof import asof_join
 from tickerloom.operators.keyed import (
     blockwise_join,
+    day_bits,
     first_per_key,
     join_summary,
     last_per_key,
@@ -47,6 +49,26 @@ def test_a_key_with_a_null_never_conflicts(spark):
     assert sorted_values(new_rows) == [("new", 2), (None, 4), (None, 5)]
 
 
+@pytest.mark.parametrize("dense", [True, False])
+def test_stored_days_are_told_apart_exactly(spark, dense):
+    dice = random.Random(0)
+    days = [None, date(9999, 12, 31), *(date(1970, 1, 1) + timedelta(n) for n in range(-70, 70))]
+    keys = list(itertools.product(["a", "b", None], days))
+    held, offers = dice.choices(keys, k=300), [*keys, *keys, ("c", days[1])]
+    stored = table(spark, key=[key for key, _ in held], day=[day for _, day in held])
+    names, dates = zip(*offers)
+    offered = table(spark, key=names, day=dates, place=range(len(offers)))
+
+    taken = day_bits(stored, ["key", "day"], "day", dense=dense)
+    new_rows = unseen_rows(offered, taken, ["key", "day"], "place", day="day")
+
+    assert sorted(place for (place,) in values(new_rows, "place")) == [
+        place
+        for place, key in enumerate(offers)
+        if None in key or key not in [*held, *offers[:place]]
+    ]
+
+
 def test_a_blockwise_join_drops_copies_and_nothing_else(spark):
     rows = table(spark, key=["a", "a", "a", "a", "b", "c"], id=[-1, 1, 1, 2**40, 2, 3])
     lookup = table(spark, key=["a", "b", "d"], value=[10, None, 30])
