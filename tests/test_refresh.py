@@ -1,12 +1,15 @@
 """The scheduled refresh, and the jobs that apply the vendor's later word."""
 
+import re
 from datetime import date
 from math import inf
+from pathlib import Path
 
 import pytest
 
 from tests.builders import (
     NEXT_RUN,
+    PRICE_HEADER,
     RUN,
     THIRD_RUN,
     bar,
@@ -20,17 +23,20 @@ from tests.builders import (
 from tickerloom.jobs import refresh as refresh_job
 from tickerloom.jobs import restate
 from tickerloom.jobs.collect import collect
+from tickerloom.jobs.offers import pending_offers
 from tickerloom.jobs.staging_area import StagingArea
 from tickerloom.plans import reports
 from tickerloom.schema import (
     BALANCE,
     FILE_REPORT,
     INCOME,
+    LOADED_TABLES,
     PRICE_FEED,
     PRICES,
     STATEMENT_FEED,
     WATCHLIST,
 )
+from tickerloom.session import Scratch
 from tickerloom.sources.store import Store, StoredTable
 
 
@@ -91,6 +97,34 @@ def test_tickers_that_no_cell_can_hold_survive_staging(store):
         assert sorted_values(rows, "ticker") == [(name,) for name in tickers]
 
 
+def test_many_tickers_share_a_few_headed_files(store):
+    tickers = [f"T{number:02d}" for number in range(40)]
+    bars = [bar(name, "2025-01-02", float(n)) for n, name in enumerate(tickers)]
+    lines = [line(name, "Total Revenue", {"2025-12-31": n + 0.5}) for n, name in enumerate(tickers)]
+
+    run_refresh(store, bars, lines, tickers=tickers)
+
+    run_folder = Path(f"{store.root}-staging", "_collected", str(RUN))
+    assert len(list(run_folder.glob("*/*.csv"))) <= 12
+    parts = [path.read_text().splitlines() for path in run_folder.glob("*/stock_prices.csv")]
+    assert {part[0] for part in parts} == {PRICE_HEADER}
+    assert sorted(row.split(",")[0] for part in parts for row in part[1:]) == tickers
+    for table, column, cents in ((PRICES, "close", "00"), (INCOME, "revenue", "50")):
+        assert sorted_values(store[table].read(), "ticker", column) == [
+            (name, f"{n}.{cents}") for n, name in enumerate(tickers)
+        ]
+
+
+def test_collected_rows_are_typed_by_methods_that_java_compiles(spark, store, tmp_path, capsys):
+    staging = StagingArea(spark, str(tmp_path / "staging"))
+    bars = frame(spark, PRICE_FEED, [bar("AAA", "2025-01-02", 1.0)])
+    collect(staging, ["AAA"], price_feed=bars, tables=[PRICES])
+    with Scratch(spark) as scratch:
+        files = scratch.materialize(staging.files(), "files")
+        pending_offers(store, files, LOADED_TABLES, scratch, collected=True).explain("codegen")
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) < 8000
+
+
 def test_a_step_that_fails_once_is_retried(store, monkeypatch):
     faults = [OSError("The storage went away.")]
 
