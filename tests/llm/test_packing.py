@@ -10,10 +10,10 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from tests.llm.corpus import ODD_DOCUMENTS, bag, documents, table
-from tickerloom.llm import queries
-from tickerloom.llm.packing import assemble_sequences, pack_pieces
+from tickerloom.llm import queries, words
+from tickerloom.llm.packing import _Encoder, assemble_sequences, pack_pieces
 from tickerloom.llm.packing_plan import plan_sequences
-from tickerloom.llm.vocabulary import tokenizer_path
+from tickerloom.llm.vocabulary import load_vocabulary, tokenizer_path
 
 
 def sequence_count(histogram, capacity, groups):
@@ -87,3 +87,28 @@ def test_the_sample_corpus_fills_its_sequences(spark, sample_dir):
     assert_gapless(pieces, 1024)
     room = 1024 * len({piece.sequence_id for piece in pieces})
     assert sum(piece.length for piece in pieces) > 0.995 * room
+
+
+def test_a_large_vocabulary_is_encoded_only_once(monkeypatch):
+    vocabulary, asked = load_vocabulary(tokenizer_path(queries.PACKING_TOKENIZER)), []
+
+    def as_numbers(unknown):
+        asked.extend(unknown)
+        return pa.array([[int(word)] for word in unknown], pa.list_(pa.int32()))
+
+    monkeypatch.setattr(vocabulary, "encode", as_numbers)
+    encoder = _Encoder(vocabulary)
+    for numbers in (range(300_000), range(300_000, 600_000), range(600_000, -1, -3)):
+        text = "".join(f" {number}" for number in numbers)
+        assert encoder.encode(pa.array([text])).to_pylist() == [list(numbers)]
+    assert len(asked) == 600_001
+
+
+def test_ids_stay_exact_when_words_are_forgotten(monkeypatch):
+    monkeypatch.setattr(words, "_TABLE_WORDS", 16)
+    monkeypatch.setattr(words, "_TABLE_CHUNKS", 2)
+    path = tokenizer_path(queries.PACKING_TOKENIZER)
+    encoder, library = _Encoder(load_vocabulary(path)), Tokenizer.from_file(path)
+    for texts in [[""], *([f"the {n % 23} café {n}", "", "long" * 20] for n in range(60))]:
+        expected = [library.encode(text, add_special_tokens=False).ids for text in texts]
+        assert encoder.encode(pa.array(texts)).to_pylist() == expected

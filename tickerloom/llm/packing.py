@@ -21,7 +21,7 @@ from tickerloom.llm.columns import as_struct, row_hash, text_or_empty, unclaimed
 from tickerloom.llm.packing_plan import Run, plan_sequences
 from tickerloom.llm.tasks import map_column
 from tickerloom.llm.vocabulary import Vocabulary, load_vocabulary
-from tickerloom.llm.words import ID_TYPE, WordCache, packed_ids
+from tickerloom.llm.words import ID_TYPE, IdTable, packed_ids
 from tickerloom.session import materialize
 
 _PIECE_COLUMNS = ("piece", "start", "length", "ids")
@@ -150,9 +150,9 @@ class _Encoder:
         self._vocabulary = vocabulary
 
     @cached_property
-    def _known_words(self) -> WordCache[bytes]:
-        return WordCache(lambda words: packed_ids(self._vocabulary.encode(words)))
+    def _known_words(self) -> IdTable:
+        return IdTable(self._vocabulary.encode)
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         words = self._vocabulary.pre_tokens(texts)
-        return words.join_ids(self._known_words.lookup(words.distinct))
+        return words.join_ids(self._known_words.lookup(words.dictionary))

@@ -4,32 +4,42 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 # Token ids travel as little-endian 32-bit numbers.
 ID_TYPE = np.dtype("<i4")
 
 _CACHED_WORDS = 2**19
 _CACHED_LENGTH = 40
+# In Arrow's columns, these take less memory than half as many in a dict.
+_TABLE_WORDS = 2**20
+_TABLE_CHUNKS = 128
 
 
 @dataclass(frozen=True)
 class Words:
     """Text ``i`` is made of ``distinct[code]`` for each of ``codes[bounds[i]:bounds[i + 1]]``."""
 
-    distinct: list[str]
+    dictionary: pa.Array
     codes: np.ndarray
     bounds: np.ndarray
 
+    @cached_property
+    def distinct(self) -> list[str]:
+        """The words of the ``dictionary``."""
+        return self.dictionary.to_numpy(zero_copy_only=False).tolist()
+
     def totals(self, per_word: np.ndarray) -> np.ndarray:
         """For each text, the sum of a whole number that is given for each distinct word."""
         running = np.cumulative_sum(per_word[self.codes], dtype=np.int64, include_initial=True)
         return np.diff(running[self.bounds])
 
-    def join_ids(self, per_word: Sequence[bytes]) -> pa.ListArray:
+    def join_ids(self, per_word: Sequence[bytes] | pa.Array) -> pa.ListArray:
         """For each text, its token ids, from the packed ids of each distinct word."""
         data, offsets = flat_bytes(pa.array(per_word, pa.large_binary()).take(self.codes))
         bounds = (offsets[self.bounds] // ID_TYPE.itemsize).astype(np.int32)
@@ -59,8 +69,7 @@ def cut_words(texts: pa.Array, starts_word: Callable[[np.ndarray], np.ndarray])
     cuts = np.flatnonzero(is_cut)
     buffers = [None, pa.py_buffer(cuts), pa.py_buffer(data)]
     coded = pa.Array.from_buffers(pa.large_string(), len(cuts) - 1, buffers).dictionary_encode()
-    distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
-    return Words(distinct, coded.indices.to_numpy(), np.searchsorted(cuts, offsets))
+    return Words(coded.dictionary, coded.indices.to_numpy(), np.searchsorted(cuts, offsets))
 
 
 def run_starts(marks: np.ndarray) -> np.ndarray:
@@ -88,3 +97,36 @@ class WordCache[Value]:
                 if len(word) <= _CACHED_LENGTH:
                     self._known[word] = value
         return values
+
+
+class IdTable:
+    """Remembers the packed ids of a million short words, without a Python object for each.
+
+    Once it is full, it keeps its older half, as frequent words are among the first to turn up.
+    """
+
+    def __init__(self, encode: Callable[[list[str]], pa.ListArray]):
+        self._encode = encode
+        self._known = pa.schema({"word": pa.large_string(), "ids": pa.large_binary()}).empty_table()
+
+    def lookup(self, words: pa.Array) -> pa.Array:
+        """The packed ids of distinct words. Those not remembered are encoded in one call."""
+        places = pc.index_in(self._known["word"], value_set=words)
+        found = places.drop_null().to_numpy()
+        ids = self._known["ids"].filter(places.is_valid()).chunks
+        missing = np.delete(np.arange(len(words)), found)
+        unknown = words.take(missing)
+        texts = unknown.to_numpy(zero_copy_only=False).tolist()
+        encoded = pa.array(packed_ids(self._encode(texts)) if texts else [], pa.large_binary())
+        self._remember(pa.table({"word": unknown, "ids": encoded}))
+        order = np.empty(len(words), np.int64)
+        order[np.concatenate([found, missing])] = np.arange(len(words))
+        return pa.concat_arrays([*ids, encoded]).take(order)
+
+    def _remember(self, encoded: pa.Table) -> None:
+        short = encoded.filter(pc.less_equal(pc.utf8_length(encoded["word"]), _CACHED_LENGTH))
+        is_full = len(self._known) + len(short) > _TABLE_WORDS
+        kept = self._known[: _TABLE_WORDS // 2] if is_full else self._known
+        self._known = pa.concat_tables([kept, short])
+        if self._known["word"].num_chunks > _TABLE_CHUNKS:
+            self._known = self._known.combine_chunks()
